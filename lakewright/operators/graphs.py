@@ -1,0 +1,143 @@
+"""Graph algorithms over an edge list with the columns ``source`` and ``target``.
+
+Every pass is a join and an aggregation, and its result goes to shared storage, so plans stay
+short and a lost executor never sends the job back to its start.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from lakewright.functions.numbers import or_zero
+from lakewright.operators.columns import union_all
+from lakewright.operators.sequences import numbered
+from lakewright.runtime.workspace import checkpoint, materialize
+
+_STEPS_PER_CHECKPOINT = 6
+_WORD_BITS = 64
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node`` and ``component`` for each node with an edge to another; the label is one of the component's nodes.
+
+    Randomised contraction (Bögeholz, Brand and Todor, 2020): each node merges into the neighbour
+    with the lowest draw, and the merged graph is treated likewise until no edge is left. It shrinks
+    by a constant share per pass, so even a long chain takes a logarithmic number of them.
+    """
+    both_ways = edges.select("source", "target").union(edges.select("target", "source"))
+    merges: list[DataFrame] = []
+    remaining = materialize(both_ways.where(F.col("source") != F.col("target")), "edges")
+    while not merges or not remaining.isEmpty():
+        merges.append(materialize(_choose_leaders(remaining, len(merges)), "leaders"))
+        remaining = materialize(_contract(remaining, merges[-1]), "edges")
+
+    labels = merges.pop()
+    for leaders in reversed(merges):
+        later = labels.toDF("component", "final")
+        labels = leaders.join(later, "component", "left").select(
+            "node", F.coalesce("final", "component").alias("component")
+        )
+    return labels
+
+
+def _choose_leaders(edges: DataFrame, pass_no: int) -> DataFrame:
+    def ticket(node: str) -> Column:
+        # The first pass goes by the nodes' own order, which finishes stars around a smallest node at once.
+        draw = F.xxhash64(node, F.lit(pass_no)) if pass_no else F.lit(0)
+        return F.struct(draw.alias("draw"), F.col(node).alias("node"))
+
+    leader = F.min(F.least(ticket("source"), ticket("target")))["node"]
+    return edges.groupBy(F.col("source").alias("node")).agg(leader.alias("component"))
+
+
+def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    for end in ("source", "target"):
+        edges = edges.join(leaders.toDF(end, "leader"), end).withColumn(end, F.col("leader")).drop("leader")
+    return edges.where(F.col("source") != F.col("target")).distinct()
+
+
+def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
+    """Weighted PageRank: ``node`` and ``score`` for the distinct ``nodes``, over ``edges`` with a ``weight``.
+
+    A node without outgoing edges spreads its score over all nodes. Iteration ends when the
+    scores, which add up to 1, are within ``tolerance`` of their limit in total.
+    """
+    out_weights = edges.groupBy("source").agg(F.sum("weight").alias("out_weight"))
+    shares = edges.join(out_weights, "source").select(
+        "source", "target", (F.col("weight") / F.col("out_weight")).alias("share"), F.lit(None).alias("is_sink")
+    )
+    # A loop of share 0 on every node keeps nodes that nothing points to, and carries each node's own facts along.
+    loops = nodes.toDF("source").join(out_weights, "source", "left")
+    loops = loops.select("source", "source", F.lit(0.0), F.col("out_weight").isNull())
+    links = materialize(shares.union(loops), "links")
+
+    own = F.col("is_sink").isNotNull()
+    size, sinks = links.agg(F.count("is_sink"), F.count_if("is_sink")).first()
+    scores = links.where(own).select("source", F.lit(1 / max(size, 1)).alias("score"))
+    sunk, error = sinks / max(size, 1), float("inf")
+    while size and error > tolerance:
+        # The share spread from sinks is held fixed between checkpoints, so that several steps make one plan.
+        evenly = (1 - damping + damping * sunk) / size
+        for _ in range(_STEPS_PER_CHECKPOINT):
+            scores = (
+                links.join(scores.select("source", "score"), "source")
+                .groupBy(F.col("target").alias("source"))
+                .agg(
+                    (evenly + damping * F.sum(F.col("share") * F.col("score"))).alias("score"),
+                    F.max(F.when(own, F.col("score"))).alias("former"),
+                    F.max("is_sink").alias("sink"),
+                )
+            )
+        scores = checkpoint(scores)
+        total, in_sinks, change = scores.agg(
+            F.sum("score"),
+            F.sum(F.when(F.col("sink"), F.col("score")).otherwise(0)),
+            F.sum(F.abs(F.col("score") - F.col("former"))),
+        ).first()
+        error = (change + abs(in_sinks - sunk)) * 2 * damping / (1 - damping)
+        scores, sunk = scores.select("source", (F.col("score") / total).alias("score")), in_sinks / total
+    return scores.toDF("node", "score")
+
+
+def shortest_chains(edges: DataFrame) -> DataFrame:
+    """For every node and each other node that it reaches: the fewest ``hops`` and the smallest ``first_hop``.
+
+    Breadth-first search from all nodes at once (Then et al., 2014). Targets travel as bits of
+    64-bit words, so a pass handles one row per edge and word, not per edge and target.
+    """
+    edges = materialize(edges.select("source", "target").distinct(), "edges")
+    names = edges.select(F.explode(F.array("source", "target")).alias("name")).distinct()
+    numbers = materialize(numbered(names, "number"), "nodes")
+
+    no_hop = F.lit(None).cast(edges.schema["target"].dataType).alias("first_hop")
+    levels = [
+        numbers.select(
+            F.col("name").alias("source"),
+            F.expr(f"number div {_WORD_BITS}").alias("word"),
+            no_hop,
+            F.expr(f"shiftleft(1L, int(number & {_WORD_BITS - 1}))").alias("bits"),
+        )
+    ]
+    while True:
+        frontier = levels[-1].groupBy(F.col("source").alias("first_hop"), "word").agg(F.bit_or("bits").alias("bits"))
+        offers = edges.toDF("source", "first_hop").join(frontier, "first_hop")
+        known = union_all(levels).groupBy("source", "word").agg(F.bit_or("bits").alias("bits")).select("*", no_hop)
+        found = checkpoint(_first_offers(offers.unionByName(known)))
+        if found.isEmpty():
+            break
+        levels.append(found)
+
+    reached = union_all(level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels))
+    set_bits = F.filter(F.sequence(F.lit(0), F.lit(_WORD_BITS - 1)), lambda bit: F.getbit("bits", bit) == 1)
+    return (
+        reached.where(F.col("hops") > 0)
+        .withColumn("bit", F.explode(set_bits))
+        .join(numbers, F.col("word") * _WORD_BITS + F.col("bit") == F.col("number"))
+        .select("source", F.col("name").alias("target"), "hops", "first_hop")
+    )
+
+
+def _first_offers(offers: DataFrame) -> DataFrame:
+    """Leave each target with the smallest first hop that offers it. Known targets sort first, with a null hop."""
+    earlier = Window.partitionBy("source", "word").orderBy("first_hop").rowsBetween(Window.unboundedPreceding, -1)
+    unclaimed = F.col("bits").bitwiseAND(F.bitwise_not(or_zero(F.bit_or("bits").over(earlier))))
+    return offers.withColumn("bits", unclaimed).where(F.col("first_hop").isNotNull() & (F.col("bits") != 0))
