@@ -1,7 +1,8 @@
 """First come, first served, where each claimant gets all of its keys or none.
 
-Claimants take turns. One wins unless an earlier *winner* holds any of its keys, so a
-claimant's fate can depend on a long chain of earlier ones.
+Claimants take turns. Each *brings* some keys and *needs* others. It loses as ``taken`` if an earlier
+winner brought one of its keys, else as ``unmet`` if no earlier winner brought one that it needs. Losers
+count for nothing, so a claimant's fate can hang on a long chain of earlier ones.
 """
 
 from itertools import groupby
@@ -12,46 +13,57 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.operators.columns import union_all
+from lakewright.operators.skew import rows_per_task, salted_join
 from lakewright.runtime.workspace import materialize
 
-CLAIMS_FOR_ONE_TASK = 200_000
+TAKEN = "taken"
+UNMET = "unmet"
 
 
-def first_come_winners(claims: DataFrame, claims_for_one_task: int = CLAIMS_FOR_ONE_TASK) -> DataFrame:
-    """The winning ``claimant`` values of distinct claims (``turn``, ``claimant``, ``key``); the last two are text.
+def losing_claimants(claims: DataFrame) -> DataFrame:
+    """``claimant`` and ``outcome`` of the losers, from stored claims of ``turn``, ``claimant``, ``key`` and ``brings``.
 
-    Each distributed pass settles all claimants that are first in line for every one of their keys,
-    and all that they beat (Blelloch, Fineman and Shun, 2012). A remainder that is counted to be at
-    most ``claims_for_one_task`` is walked through in turn order, which spares long chains their many passes.
+    Claimant and key are text, and all who need a key come after all who bring it. Each distributed pass
+    settles the claimants that wait for nobody and those that they beat (Blelloch, Fineman and Shun, 2012).
+    A remainder that is counted to fit one task is walked in turn order, which spares long chains their many passes.
     """
-    winners = [claims.select("claimant").limit(0)]
-    unsettled = materialize(claims, "claims")
-    while (remaining := unsettled.count()) > claims_for_one_task:
-        winners.append(materialize(_first_in_every_line(unsettled), "winners"))
-        taken = unsettled.join(winners[-1], "claimant", "left_semi").select("key")
-        settled = unsettled.join(taken, "key", "left_semi").select("claimant").distinct()
-        unsettled = materialize(unsettled.join(settled, "claimant", "left_anti"), "claims")
-    if remaining:
-        winners.append(_walk_in_order(unsettled))
-    return union_all(winners)
+    losers = []
+    while claims.count() > rows_per_task(claims.sparkSession):
+        ready = materialize(_waiting_for_nobody(claims), "claimants")
+        held = claims.join(ready.where(~F.col("unmet")), "claimant", "left_semi").select("key")
+        others = claims.join(ready, "claimant", "left_anti")
+        beaten = materialize(others.where("brings").join(held, "key", "left_semi").select("claimant").distinct(), "beaten")
+        losers += [ready.where("unmet").select("claimant", F.lit(UNMET)), beaten.select("claimant", F.lit(TAKEN))]
+        claims = materialize(others.join(beaten, "claimant", "left_anti").join(held, "key", "left_anti"), "claims")
+    return union_all(part.toDF("claimant", "outcome") for part in [*losers, _walk_in_order(claims)])
 
 
-def _first_in_every_line(claims: DataFrame) -> DataFrame:
-    leads = claims.groupBy("key").agg(F.min(F.struct("turn", "claimant"))["claimant"].alias("claimant"))
-    balance = claims.select("claimant", F.lit(1).alias("behind")).union(leads.select("claimant", F.lit(-1)))
-    return balance.groupBy("claimant").agg(F.sum("behind").alias("behind")).where("behind = 0").select("claimant")
+def _waiting_for_nobody(claims: DataFrame) -> DataFrame:
+    """The claimants none of whose keys an earlier one could still bring. Any need they have left is ``unmet``."""
+    next_up = claims.where("brings").groupBy("key").agg(F.min("turn").alias("next_up"))
+    claimants = (
+        salted_join(claims, next_up, ["key"], "left")
+        .groupBy("claimant")
+        .agg(F.count_if(F.col("next_up") < F.col("turn")).alias("waits"), F.max(~F.col("brings")).alias("unmet"))
+    )
+    return claimants.where(F.col("waits") == 0)
 
 
 def _walk_in_order(claims: DataFrame) -> DataFrame:
     def walk(batches):
-        rows = (row for batch in batches for row in zip(batch["claimant"].to_pylist(), batch["key"].to_pylist()))
-        taken, winners = set(), []
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
+        held, losers = set(), {}
         for claimant, own in groupby(rows, itemgetter(0)):
-            keys = {key for _, key in own}
-            if taken.isdisjoint(keys):
-                taken |= keys
-                winners.append(claimant)
-        yield pa.record_batch({"claimant": pa.array(winners, pa.string())})
+            brought, needed = set(), set()
+            for _, key, brings in own:
+                (brought if brings else needed).add(key)
+            if not held.isdisjoint(brought):
+                losers[claimant] = TAKEN
+            elif not needed <= held:
+                losers[claimant] = UNMET
+            else:
+                held |= brought
+        yield pa.record_batch([pa.array(part, pa.string()) for part in (losers, losers.values())], ["claimant", "outcome"])
 
     in_order = claims.repartition(1).sortWithinPartitions("turn", "claimant")
-    return in_order.select("claimant", "key").mapInArrow(walk, "claimant string")
+    return in_order.select("claimant", "key", "brings").mapInArrow(walk, "claimant string, outcome string")

@@ -2,16 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewright.session import shuffle_partitions
 
-LARGE_GROUP_SETTING = "spark.lakewright.largeGroupRows"
-DEFAULT_LARGE_GROUP_ROWS = 500_000
+ROWS_PER_TASK_SETTING = "spark.lakewright.rowsPerTask"
+DEFAULT_ROWS_PER_TASK = 500_000
 _SAMPLED_ROWS_PER_LARGE_GROUP = 200
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    """The most rows that an operator knowingly gives to a single task; anything larger is split."""
+    return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+
+
 def in_large_group(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition on ``keys`` that holds for the oversized groups of ``rows``, or None if there are none.
 
@@ -20,7 +25,7 @@ def in_large_group(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     shuffle partition is picked: any further one is smaller than an average partition.
     """
     spark = rows.sparkSession
-    limit = int(spark.conf.get(LARGE_GROUP_SETTING, str(DEFAULT_LARGE_GROUP_ROWS)))
+    limit = rows_per_task(spark)
     fraction = min(1.0, _SAMPLED_ROWS_PER_LARGE_GROUP / limit)
     fingerprint = F.xxhash64(*keys)
     sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(fingerprint.alias("fingerprint")).count()
@@ -28,16 +33,19 @@ def in_large_group(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return fingerprint.isin([group.fingerprint for group in largest]) if largest else None
 
 
-def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, sized_by: DataFrame | None = None
+) -> DataFrame:
     """Equi-join in which the ``facts`` of an oversized key are dealt out over all tasks.
 
     Only the ``lookup`` rows of those keys are copied, once per task. The salt is a hash of the
     whole fact, so a retried task sends each row where it went before. Exact copies of one fact
     share their salt and are left to adaptive execution, which splits oversized partitions.
+    Sizes are sampled from ``facts``, or from ``sized_by`` where a cheaper frame has the same keys.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the copied lookup rows")
-    large = in_large_group(facts, keys)
+    large = in_large_group(facts if sized_by is None else sized_by, keys)
     if large is None:
         return facts.join(lookup, list(keys), how)
     salts = shuffle_partitions(facts.sparkSession)

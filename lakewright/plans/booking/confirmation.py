@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from lakewright.functions.times import wall_clock
 from lakewright.plans.booking.datasets import CONFIRMED, LOST
-from lakewright.runtime.workspace import materialize
+from lakewright.runtime.workspace import checkpoint, materialize
 
-_KNOWN_AT_REQUEST = ("request_date", "seats", "flight_date", "office_type", "airport_origin", "airport_destination")
+_KNOWN_AT_REQUEST = ("request_date", "seats", "flight_date", "office_type", "airport_origin")
 _HASH_BUCKETS = 4096
 
 
@@ -35,10 +35,12 @@ def labelled_requests(requests: DataFrame, train_before: datetime | str) -> Data
 def train(examples: DataFrame, model_path: str) -> None:
     """Fit the model to labelled requests and save it at a new path."""
     features = _features()
+    # Requests that look alike become one weighted example, so the optimiser's passes don't grow with the data.
+    cells = checkpoint(examples.withColumns(features).groupBy("label", *features).count())
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_HASH_BUCKETS)
-    # Without standardisation the penalty keeps the weights of rarely seen airports near 0.
-    regression = LogisticRegression(regParam=0.002, standardization=False, maxIter=30, tol=1e-4)
-    Pipeline(stages=[hasher, regression]).fit(examples.withColumns(features)).save(model_path)
+    # Without standardisation the penalty keeps the weights of rarely seen values near 0.
+    regression = LogisticRegression(weightCol="count", regParam=0.002, standardization=False, maxIter=30, tol=1e-4)
+    Pipeline(stages=[hasher, regression]).fit(cells).save(model_path)
 
 
 def score(requests: DataFrame, model_path: str) -> DataFrame:
@@ -65,7 +67,6 @@ def _features() -> dict[str, Column]:
     return {
         "office": F.col("office_type"),
         "origin": F.col("airport_origin"),
-        "destination": F.col("airport_destination"),
         "size_band": F.floor(2 * F.log2(F.col("seats") + 1.0)).cast("string"),
         "lead_band": F.when(lead_months < 0, -1).when(lead_months > 9, 9).otherwise(lead_months).cast("string"),
     }

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakewright.operators.graphs import connected_components, page_rank, shortest_chains
+from lakewright.operators.components import connected_components
+from lakewright.operators.page_rank import page_rank
+from lakewright.operators.shortest_chains import shortest_chains
 from lakewright.operators.skew import salted_join
 from lakewright.plans.booking.datasets import CONFIRMED
 from lakewright.runtime.workspace import materialize

@@ -1,14 +1,15 @@
 """Checking parsed records against the declared keys and references."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakewright.operators.claims import first_come_winners
+from lakewright.operators.claims import TAKEN, losing_claimants
 from lakewright.operators.columns import union_all
 from lakewright.operators.keys import KEY, key_violations, missing_references
+from lakewright.operators.skew import salted_join
 from lakewright.plans.warehouse.config import TableSpec
 from lakewright.runtime.workspace import materialize
 
@@ -33,7 +34,7 @@ class Checks:
 
     def foreign_key_violations(self) -> DataFrame:
         """Per file and column, the referenced keys that neither stored rows nor well-formed records have."""
-        missing = self._missing_references(self.tables)
+        missing = self._missing_references()
         return missing.groupBy("file_name", "column_name", F.col("key_value").alias("missing_key"), "table_name").agg(
             F.count("*").alias("records"), F.min("record_no").alias("first_record_no")
         )
@@ -47,37 +48,58 @@ class Checks:
             [
                 _blame(self.parsed.where(F.col("reason").isNotNull()), MALFORMED),
                 _blame(self.primary_key_violations().withColumnRenamed("first_file", "file_name"), KEY_VIOLATION),
-                _blame(self._missing_references(self.tables), MISSING_REFERENCE),
+                _blame(self._missing_references(), MISSING_REFERENCE),
             ]
         )
 
     def faults_file_by_file(self) -> DataFrame:
         """``file_name`` and ``fault`` rows as if the files were tried one at a time, refused ones counting for nothing.
 
-        Files are tried by table, then arrival, then name. Rather than looping over them, all files of
-        all tables at the same depth of references are judged together. Only keys that occur in more
-        than one file make the order matter, and only those take part in settling it.
+        Files take turns by table, then arrival, then name. There is no loop over them: the order only matters
+        for keys that several files bring or that one file needs from another, and those are settled as claims.
         """
-        claims = materialize(self._disputed_claims(), "claims")
-        faults = union_all(
+        disputed = materialize(self._disputed_keys(), "claims")
+        null_key = _own_key(self.tables).isNull()
+        hopeless = union_all(
             [
                 _blame(self.parsed.where(F.col("reason").isNotNull()), MALFORMED),
-                _blame(self._new_keys(self.tables).where(F.col("key_value").isNull()), KEY_VIOLATION),
-                _blame(claims.where("hopeless"), KEY_VIOLATION),
+                _blame(self.parsed.where(null_key), KEY_VIOLATION),
+                _blame(disputed.where("hopeless"), KEY_VIOLATION),
             ]
         )
-        for tables in _by_depth(self.tables):
-            if any(table.references for table in tables):
-                missing = _blame(self._missing_references(tables, refused=faults), MISSING_REFERENCE)
-                faults = faults.union(missing)
-            faults = materialize(faults.distinct(), "faults")
-            beaten = _beaten_claims(claims.where(_of_tables(tables)), faults)
-            faults = faults.union(materialize(_blame(beaten, KEY_VIOLATION).distinct(), "faults"))
-        return faults
+        hopeless = materialize(hopeless.distinct(), "faults")
+        load_order = F.array_position(F.lit([table.name for table in self.tables]), F.col("file_table"))
+        claims = disputed.join(hopeless, "file_name", "left_anti").select(
+            F.struct(load_order.alias("load_order"), "arrived_at", "file_name").alias("turn"),
+            F.col("file_name").alias("claimant"),
+            F.concat_ws("/", *KEY).alias("key"),
+            "brings",
+        )
+        fault = F.when(F.col("outcome") == TAKEN, KEY_VIOLATION).otherwise(MISSING_REFERENCE)
+        return hopeless.union(losing_claimants(claims).select("claimant", fault))
+
+    def within_key_ranges(self) -> "Checks":
+        """The same checks on only the stored rows between the least and greatest key that the records mention.
+
+        It costs a pass over the records. As keys mostly grow with time, Parquet's statistics then skip most history.
+        """
+
+        def key_range(parent: TableSpec) -> Column:
+            mentions = [F.col(parent.values)[parent.key[0]]]
+            for child in self.tables:
+                mentions += [F.col(child.values)[name] for name, table in child.references.items() if table == parent.name]
+            keys = F.array(*mentions)
+            return F.array(F.min(F.array_min(keys)), F.max(F.array_max(keys))).cast("array<string>")
+
+        stored = {}
+        for table, ends in zip(self.tables, self.parsed.agg(*map(key_range, self.tables)).first(), strict=True):
+            key = table.stored_schema[0]
+            low, high = (F.lit(end).cast(key.dataType) for end in ends)
+            stored[table.name] = self.stored[table.name].where(F.col(key.name).between(low, high))
+        return replace(self, stored=stored)
 
     def _new_keys(self, tables: Sequence[TableSpec]) -> DataFrame:
-        key = F.coalesce(*[_key_text([F.col(table.values)[name] for name in table.key]) for table in tables])
-        return self._well_formed(tables).select("table_name", key.alias("key_value"), "file_name", "arrived_at")
+        return self._well_formed(tables).select("table_name", _own_key(tables).alias("key_value"), "file_name", "arrived_at")
 
     def _stored_keys(self, tables: Sequence[TableSpec]) -> DataFrame:
         return union_all(
@@ -85,55 +107,46 @@ class Checks:
             for table in tables
         )
 
-    def _missing_references(self, tables: Sequence[TableSpec], refused: DataFrame | None = None) -> DataFrame:
+    def _references(self) -> DataFrame:
+        children = [table for table in self.tables if table.references]
         pointers = [
             F.struct(F.lit(column), F.lit(parent), _key_text([F.col(table.values)[column]]))
-            for table in tables
+            for table in children
             for column, parent in table.references.items()
         ]
         typed = F.array(*pointers).cast("array<struct<column_name: string, parent: string, key_value: string>>")
-        references = self._well_formed(tables).select("file_name", "table_name", "record_no", F.inline(typed))
-        parents = [table for table in self.tables if any(table.name in child.references.values() for child in tables)]
-        if not parents:
-            return references
-        offered = self._new_keys(parents)
-        if refused is not None:
-            offered = offered.join(refused, "file_name", "left_anti")
-        return missing_references(references, self._stored_keys(parents).union(offered.select(*KEY)))
-
-    def _disputed_claims(self) -> DataFrame:
-        """Each file's violating keys. One that is stored or repeated within the file is ``hopeless``."""
-        disputed = self.primary_key_violations().select(*KEY, "already_stored")
+        return self._well_formed(children).select("file_name", "arrived_at", "table_name", "record_no", F.inline(typed))
+
+    def _missing_references(self) -> DataFrame:
+        referred = {parent for table in self.tables for parent in table.references.values()}
+        parents = [table for table in self.tables if table.name in referred] or self.tables
+        return missing_references(self._references(), self._stored_keys(parents).union(self._new_keys(parents).select(*KEY)))
+
+    def _disputed_keys(self) -> DataFrame:
+        """Per file, the keys it ``brings`` that are not its alone, and those it needs that aren't stored.
+
+        Bringing a key that is stored, or bringing one twice, is ``hopeless`` whatever the other files do.
+        """
+        file = ["file_name", "arrived_at", F.col("table_name").alias("file_table")]
+        brought = self._new_keys(self.tables).select(*KEY, *file, F.lit(True).alias("brings"))
+        mentions = brought.union(self._references().select("parent", "key_value", *file, F.lit(False)))
+        per_file = mentions.dropna(subset="key_value").groupBy(*mentions.columns).count()
+
+        keys = per_file.groupBy(*KEY).agg(F.sum("count").alias("mentions"), F.max("brings").alias("brought"))
+        keys = keys.join(self._stored_keys(self.tables).withColumn("stored", F.lit(True)), KEY, "left").fillna(False)
+        disputed = keys.where(F.when(F.col("stored"), F.col("brought")).otherwise(~F.col("brought") | (F.col("mentions") > 1)))
         return (
-            self._new_keys(self.tables)
-            .join(disputed, KEY)
-            .groupBy(*KEY, "file_name", "arrived_at")
-            .agg(((F.count("*") > 1) | F.max("already_stored")).alias("hopeless"))
+            salted_join(per_file, disputed, KEY, sized_by=mentions)
+            .where(F.col("brings") | ~F.col("stored"))
+            .withColumn("hopeless", F.col("brings") & (F.col("stored") | (F.col("count") > 1)))
         )
 
     def _well_formed(self, tables: Sequence[TableSpec]) -> DataFrame:
-        return self.parsed.where(F.col("reason").isNull() & _of_tables(tables))
-
+        return self.parsed.where(F.col("reason").isNull() & F.col("table_name").isin([table.name for table in tables]))
 
-def _beaten_claims(claims: DataFrame, faults: DataFrame) -> DataFrame:
-    """The claims to a key that an earlier file, which does load, brings too."""
-    claims = claims.select(
-        "file_name",
-        F.struct("arrived_at", "file_name").alias("turn"),
-        F.col("file_name").alias("claimant"),
-        F.concat_ws("/", *KEY).alias("key"),
-    )
-    winners = first_come_winners(claims.join(faults, "file_name", "left_anti").drop("file_name"))
-    owners = claims.join(winners, "claimant", "left_semi").select("key", F.col("turn").alias("owned_since"))
-    return claims.join(owners, "key").where(F.col("owned_since") < F.col("turn"))
 
-
-def _by_depth(tables: Sequence[TableSpec]) -> list[list[TableSpec]]:
-    """The tables in groups, each referring only to tables of earlier groups."""
-    depth: dict[str, int] = {}
-    for table in tables:
-        depth[table.name] = max((depth[parent] + 1 for parent in table.references.values()), default=0)
-    return [[table for table in tables if depth[table.name] == level] for level in sorted(set(depth.values()))]
+def _own_key(tables: Sequence[TableSpec]) -> Column:
+    return F.coalesce(*[_key_text([F.col(table.values)[name] for name in table.key]) for table in tables])
 
 
 def _key_text(parts: Sequence[Column]) -> Column:
@@ -142,9 +155,5 @@ def _key_text(parts: Sequence[Column]) -> Column:
     return texts[0] if len(texts) == 1 else F.when(F.concat(*texts).isNotNull(), F.to_json(F.array(*texts)))
 
 
-def _of_tables(tables: Sequence[TableSpec]) -> Column:
-    return F.col("table_name").isin([table.name for table in tables])
-
-
 def _blame(rows: DataFrame, fault: str) -> DataFrame:
     return rows.select("file_name", F.lit(fault).alias("fault"))

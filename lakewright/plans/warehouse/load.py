@@ -62,7 +62,7 @@ class Load:
         wanted = new.where(F.col("decision") == LOAD).select("file_name", "arrived_at", "table_name")
         parsed = materialize(parse_files(with_content(wanted, inbox), tables).drop("record"), "records")
 
-        checks = Checks(parsed, tables, {table.name: warehouse.table(table.name) for table in tables})
+        checks = Checks(parsed, tables, {table.name: warehouse.table(table.name) for table in tables}).within_key_ranges()
         faults = checks.faults_file_by_file() if on_bad_file == OnBadFile.QUARANTINE else checks.faults_of_whole_load()
         verdicts = materialize(_verdicts(new, parsed, faults), "verdicts")
         sound_table = F.when(F.col("status") == LOADED, F.col("table_name"))
@@ -81,14 +81,14 @@ class Load:
 
     def write_rows(self) -> None:
         """Write the sound files' rows, and the quarantine. They count only after :meth:`commit`."""
-        sound = self.parsed.join(self.verdicts.where(F.col("status") == LOADED), "file_name", "left_semi")
+        refused = self.verdicts.where(F.col("status") != LOADED)
+        sound = self.parsed.join(refused, "file_name", "left_anti") if self._sets_files_aside else self.parsed
         rows = {
             table.name: well_formed_rows(sound, table, "file_name").withColumnRenamed("file_name", "source_file")
             for table in self.warehouse.config.tables
             if table.name in self.tables_with_sound_files
         }
         if self._sets_files_aside:
-            refused = self.verdicts.where(F.col("status") != LOADED)
             contents = with_content(refused, self.warehouse.config.inbox).select("file_name", "content")
             rows[QUARANTINE] = refused.join(contents, "file_name", "left").fillna("", ["content"])
         self.warehouse.write_rows(rows)
@@ -109,15 +109,16 @@ class Load:
 
     def table_report(self) -> DataFrame:
         """One row per table: the load's ``status``, ``files_taken``, ``rows_added`` and ``rows_after``."""
-        taken = self.file_report().groupBy("table_name")
-        taken = taken.agg(F.count("*").alias("files_taken"), F.sum("rows_loaded").alias("rows_added"))
-        stored = union_all(
-            self.warehouse.table(table.name).select(F.lit(table.name), F.count("*")).toDF("table_name", "rows_after")
-            for table in self.warehouse.config.tables
-        )
+        names = [table.name for table in self.warehouse.config.tables]
+        tallies = [
+            self.warehouse.spark.tvf.explode(F.lit(names)).selectExpr("col", "0", "0", "0"),
+            self.file_report().where(F.col("table_name").isin(names)).selectExpr("table_name", "1", "rows_loaded", "0"),
+            *[self.warehouse.table(name).select(*map(F.lit, (name, 0, 0, 1))) for name in names],
+        ]
+        counts = ["files_taken", "rows_added", "rows_after"]
+        tables = union_all(tally.toDF("table_name", *counts) for tally in tallies).groupBy("table_name")
         status = F.lit(ROLLED_BACK if self.rolled_back else COMMITTED).alias("status")
-        report = stored.join(taken, "table_name", "left").fillna(0)
-        return report.select("table_name", status, "files_taken", "rows_added", "rows_after")
+        return tables.agg(status, *[F.sum(count).alias(count) for count in counts])
 
     @property
     def _sets_files_aside(self) -> bool:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakewright.plans.warehouse.config import WarehouseConfig
 from lakewright.schemas import LOAD_LEDGER, STRING, TIMESTAMP, schema_of
-from lakewright.sinks.batches import BatchFolder
+from lakewright.sinks.batches import BatchFolder, write_batches
 from lakewright.sources.tables import no_rows
 
 LEDGER = "load_ledger"
@@ -58,7 +58,8 @@ class Warehouse:
 
     def adopt(self, rows: Mapping[str, DataFrame], ledger_rows: DataFrame) -> None:
         """Take over the tables and ledger of an existing warehouse, unchecked and without source files."""
-        self.write_rows({name: table.to(self._data[name].schema) for name, table in rows.items()})
+        self.write_rows({})
+        write_batches(self._next_load, *[(self._data[name], table.to(self._data[name].schema)) for name, table in rows.items()])
         self.commit(ledger_rows)
 
     @property

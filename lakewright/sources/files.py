@@ -15,6 +15,7 @@ from lakewright.functions.times import EPOCH, in_utc, period_number
 from lakewright.runtime import filesystem
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+_BYTES_PER_TASK = 32 << 20
 _HOUR = 3600
 
 
@@ -25,7 +26,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every file in ``folder``."""
-    files = spark.read.load(folder, "binaryFile").select(*_file_columns())
+    files = packed(spark.read.load(folder, "binaryFile").select(*_file_columns()), folder)
     # Spark's file sources pass over zero-byte files, but an empty delivery is still a delivery.
     empty = [
         {"file_name": name, "arrived_at": EPOCH + timedelta(milliseconds=modified), "content": ""}
@@ -44,7 +45,16 @@ def with_content(listed: DataFrame, folder: str) -> DataFrame:
     hours = listed.agg(F.collect_set(period_number(F.col("arrived_at"), _HOUR))).first()[0]
     in_those_hours = period_number(in_utc(F.col("_metadata.file_modification_time")), _HOUR).isin(hours)
     files = listed.sparkSession.read.load(folder, "binaryFile").where(in_those_hours).select(*_file_columns())
-    return files.drop("arrived_at").join(listed, "file_name")
+    return packed(files.drop("arrived_at"), folder).join(listed, "file_name")
+
+
+def packed(scan: DataFrame, path: str) -> DataFrame:
+    """Give a scan of ``path`` no more tasks than its bytes and the cores call for.
+
+    Spark starts a task for every few dozen files however tiny they are, and each task would write a tiny file.
+    """
+    spark = scan.sparkSession
+    return scan.coalesce(max(spark.sparkContext.defaultParallelism, filesystem.total_bytes(spark, path) // _BYTES_PER_TASK))
 
 
 def stream_folder(spark: SparkSession, folder: str, *, files_per_batch: int | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ null unless it is quoted. Dates are ``yyyy-MM-dd`` or ``M/d/yyyy``.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from lakewright.functions import delimited
 from lakewright.functions.conversion import convert_text
 from lakewright.operators.columns import with_column_once
 from lakewright.operators.records import numbered_records
-from lakewright.schemas import STRING
+from lakewright.schemas import STRING, schema_of
 
 PLAIN = "plain"
 QUOTED = "quoted"
@@ -41,6 +42,37 @@ class FileLayout:
         """The struct column of :func:`parse_files` that holds this table's typed values."""
         return f"{self.name}_values"
 
+    @cached_property
+    def typed_values(self) -> Column:
+        """A record's ``fields`` as a struct of the declared columns, if it is this table's."""
+        values = [
+            convert_text(F.get("fields", position), column.dataType, month_first_dates=True).alias(column.name)
+            for position, column in enumerate(self.columns)
+        ]
+        return F.when(F.col("table_name") == self.name, F.struct(*values))
+
+    @cached_property
+    def defect(self) -> Column:
+        """The first thing wrong with a record of this table, as a struct of ``DEFECT_COLUMNS``."""
+        fields, values, nothing = F.col("fields"), F.col(self.values), F.lit(None).cast("string")
+
+        def found(reason: str, column_name: Column = nothing, raw_value: Column = nothing) -> Column:
+            return F.struct(F.lit(reason), column_name, raw_value)
+
+        open_quote = delimited.has_open_quote(F.col("record")) if self.file_format == QUOTED else F.lit(False)
+        defect = (
+            F.when(F.col("table_name") != self.name, None)
+            .when(open_quote, found("open_quote"))
+            .when(F.size(fields) < len(self.columns), found("too_few_fields"))
+            .when(F.size(fields) > len(self.columns), found("too_many_fields"))
+        )
+        for position, column in enumerate(self.columns):
+            if column.dataType != STRING:
+                text = fields[position]
+                lost = text.isNotNull() & values[column.name].isNull()
+                defect = defect.when(lost, found("bad_value", F.lit(column.name), text))
+        return defect.cast(schema_of(**dict.fromkeys(DEFECT_COLUMNS, STRING)))
+
 
 def parse_files(files: DataFrame, layouts: Sequence[FileLayout]) -> DataFrame:
     """Split and type ``files`` (``file_name``, ``table_name``, ``content``) of several tables in one pass.
@@ -55,31 +87,13 @@ def parse_files(files: DataFrame, layouts: Sequence[FileLayout]) -> DataFrame:
     """
     quoted = F.col("table_name").isin([layout.name for layout in layouts if layout.file_format == QUOTED])
     content, record = F.col("content"), F.col("record")
-    records = numbered_records(
-        files, F.when(quoted, delimited.quoted_records(content)).otherwise(delimited.lines(content))
-    )
-    records = with_column_once(
-        records, "fields", F.when(quoted, delimited.quoted_fields(record)).otherwise(delimited.plain_fields(record))
-    )
+    records = numbered_records(files, F.when(quoted, delimited.quoted_records(content)).otherwise(delimited.lines(content)))
+    fields = F.when(quoted, delimited.quoted_fields(record)).otherwise(delimited.plain_fields(record))
+    records = with_column_once(records, "fields", fields)
     for layout in layouts:
-        records = with_column_once(records, layout.values, _for_table(layout, _typed_values(layout)))
-
-    surplus = F.size("fields") - F.coalesce(*[_for_table(layout, F.lit(len(layout.columns))) for layout in layouts])
-    shape_defect = (
-        F.when(quoted & delimited.has_open_quote(record), "open_quote")
-        .when(surplus < 0, "too_few_fields")
-        .when(surplus > 0, "too_many_fields")
-    )
-    unreadable = F.coalesce(*[_for_table(layout, _first_unreadable(layout)) for layout in layouts])
-    records = records.withColumn("reason", shape_defect)
-    records = with_column_once(records, "unreadable", F.when(F.col("reason").isNull(), unreadable))
-    return records.withColumns(
-        {
-            "reason": F.when(F.col("unreadable").isNotNull(), "bad_value").otherwise(F.col("reason")),
-            "column_name": F.col("unreadable.column_name"),
-            "raw_value": F.col("unreadable.raw_value"),
-        }
-    ).drop("fields", "unreadable")
+        records = with_column_once(records, layout.values, layout.typed_values)
+    records = with_column_once(records, "defect", F.coalesce(*[layout.defect for layout in layouts]))
+    return records.select("*", "defect.*").drop("fields", "defect")
 
 
 def well_formed_rows(parsed: DataFrame, layout: FileLayout, *leading: str) -> DataFrame:
@@ -93,26 +107,3 @@ def malformed_records(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select(
         "file_name", "record_no", "table_name", *DEFECT_COLUMNS, "record"
     )
-
-
-def _for_table(layout: FileLayout, value: Column) -> Column:
-    return F.when(F.col("table_name") == layout.name, value)
-
-
-def _typed_values(layout: FileLayout) -> Column:
-    return F.struct(
-        *[
-            convert_text(F.get("fields", position), column.dataType, month_first_dates=True).alias(column.name)
-            for position, column in enumerate(layout.columns)
-        ]
-    )
-
-
-def _first_unreadable(layout: FileLayout) -> Column:
-    found = []
-    for position, column in enumerate(layout.columns):
-        if column.dataType != STRING:
-            text = F.get("fields", position)
-            lost = text.isNotNull() & F.col(layout.values)[column.name].isNull()
-            found.append(F.when(lost, F.struct(F.lit(column.name).alias("column_name"), text.alias("raw_value"))))
-    return F.coalesce(*found, F.lit(None).cast("struct<column_name: string, raw_value: string>"))
