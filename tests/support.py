@@ -3,12 +3,15 @@
 import math
 import os
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -24,6 +27,20 @@ def at(text: str) -> datetime:
     return datetime.fromisoformat(text)
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting of the session for a while."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def arrow_table(schema: StructType, rows) -> pa.Table:
     """Rows are tuples in column order, or dictionaries in which absent columns are null."""
     records = [row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True)) for row in rows]
@@ -40,6 +57,22 @@ def bag(rows: DataFrame, *columns: str) -> Counter:
     return Counter(tuple(row) for row in (rows.select(*columns) if columns else rows).collect())
 
 
+def evaluate(spark: SparkSession, expression: Column, texts) -> list:
+    """The values of an expression over the column ``text``, for each of ``texts`` in order."""
+    rows = frame(spark, "position int, text string", enumerate(texts)).select("position", expression)
+    return [value for _, value in sorted(rows.collect(), key=lambda row: row.position)]
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """The same rows, but computing them fails."""
+    return rows.where(F.raise_error(F.lit("made to fail")).isNull())
+
+
+def data_files(folder: Path | str) -> list[Path]:
+    """The Parquet files at any depth under ``folder``."""
+    return sorted(Path(str(folder).removeprefix("file:")).rglob("*.parquet"))
+
+
 def write_files(folder: Path, files: dict[str, str], arrived_at: float = 1_700_000_000) -> str:
     """Write text files that arrive a second apart, in the order given."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -58,7 +91,8 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in schemas.TABLES:
             path = Path(data_dir, f"{name}.parquet")
-            database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{path / '*.parquet' if path.is_dir() else path}')")
+            files = path / "*.parquet" if path.is_dir() else path
+            database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
         return pa.table(database.sql(sql))
 
 
