@@ -77,6 +77,6 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.select("*", F.explode(F.array(value)).alias(name))
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of the frames, matching columns by name."""
-    return reduce(DataFrame.unionByName, frames)
+def union_all(frames: Iterable[DataFrame], *, fill_missing: bool = False) -> DataFrame:
+    """All rows of the frames, matching columns by name. With ``fill_missing``, those that a frame lacks are null."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=fill_missing), frames)

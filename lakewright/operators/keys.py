@@ -3,12 +3,20 @@
 Keys of all tables share one shape, ``table_name`` and ``key_value``, so that a whole schema is checked in one plan.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KEY = ["table_name", "key_value"]
 
 
+def key_text(parts: Sequence[Column]) -> Column:
+    """A key as text, null if any part is. The parts of a composite key form a JSON array."""
+    texts = [part.cast("string") for part in parts]
+    return texts[0] if len(texts) == 1 else F.when(F.concat(*texts).isNotNull(), F.to_json(F.array(*texts)))
+
+
 def key_violations(new_keys: DataFrame, stored_keys: DataFrame) -> DataFrame:
     """The keys of new records (with their ``file_name``) that are null, repeated or stored already."""
     counted = new_keys.groupBy(*KEY).agg(

@@ -5,11 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakewright.runtime.sizes import estimated_bytes, fits_broadcast
 from lakewright.session import shuffle_partitions
 
 ROWS_PER_TASK_SETTING = "spark.lakewright.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 500_000
+
 _SAMPLED_ROWS_PER_LARGE_GROUP = 200
+# About the least that a row takes in compressed Parquet.
+_MIN_BYTES_PER_ROW = 8
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -26,6 +30,8 @@ def in_large_group(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """
     spark = rows.sparkSession
     limit = rows_per_task(spark)
+    if estimated_bytes(rows) < limit * _MIN_BYTES_PER_ROW:
+        return None
     fraction = min(1.0, _SAMPLED_ROWS_PER_LARGE_GROUP / limit)
     fingerprint = F.xxhash64(*keys)
     sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(fingerprint.alias("fingerprint")).count()
@@ -33,28 +39,20 @@ def in_large_group(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return fingerprint.isin([group.fingerprint for group in largest]) if largest else None
 
 
-def salted_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, sized_by: DataFrame | None = None
-) -> DataFrame:
+def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join in which the ``facts`` of an oversized key are dealt out over all tasks.
 
-    Only the ``lookup`` rows of those keys are copied, once per task. The salt is a hash of the
-    whole fact, so a retried task sends each row where it went before. Exact copies of one fact
-    share their salt and are left to adaptive execution, which splits oversized partitions.
-    Sizes are sampled from ``facts``, or from ``sized_by`` where a cheaper frame has the same keys.
+    A ``lookup`` within the broadcast limit needs no shuffle and so no salt. Of a larger one, only the rows of the
+    oversized keys are copied, once per task. The salt is a hash of the whole fact, so a retried task sends each
+    row where it went before. Exact copies of one fact share their salt and are left to adaptive execution, which
+    splits oversized partitions.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the copied lookup rows")
-    large = in_large_group(facts if sized_by is None else sized_by, keys)
+    large = None if fits_broadcast(lookup) else in_large_group(facts, keys)
     if large is None:
         return facts.join(lookup, list(keys), how)
     salts = shuffle_partitions(facts.sparkSession)
     salted = facts.withColumn("_salt", F.when(large, F.pmod(F.hash(*facts.columns), F.lit(salts))).otherwise(0))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(large, salts - 1).otherwise(0))))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
-
-
-def spread(scan: DataFrame) -> DataFrame:
-    """Use every core for costly per-row work on a scan with few splits. A large scan is left as it is."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan

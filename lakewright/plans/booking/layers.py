@@ -17,6 +17,7 @@ from lakewright.operators.joins import join_in_role
 from lakewright.operators.rules import passing, rejected
 from lakewright.operators.skew import salted_join
 from lakewright.plans.booking.datasets import DATASETS, BookingData, Dataset
+from lakewright.runtime.sizes import spread
 from lakewright.runtime.steps import run_together, with_retries
 from lakewright.schemas import BIGINT, BOOLEAN, INT, STRING, TIMESTAMP, schema_of, with_columns
 from lakewright.sinks.catalog import publish_folder
@@ -52,7 +53,7 @@ def group_bookings(requests: DataFrame, movements: DataFrame, airports: DataFram
     All joins are inner and nothing is deduplicated: unmatched rows vanish, repeated keys multiply.
     A request stuck in a retry loop can own much of the movement table, so that join is salted.
     """
-    rows = salted_join(movements, requests, ["id_request"])
+    rows = salted_join(spread(movements), requests, ["id_request"])
     for end in ("origin", "destination"):
         names = {"iata": f"iata_code_{end}", "name": f"airport_name_{end}"}
         rows = join_in_role(rows, f"airport_{end}", airports, "iata", names)

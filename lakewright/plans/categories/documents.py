@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lakewright.functions.names import base_name, decode_object_key
 from lakewright.operators.flatten import flatten_struct
-from lakewright.operators.skew import spread
+from lakewright.runtime.sizes import spread
 from lakewright.schemas import BOOLEAN, STRING, schema_of
 from lakewright.sources.files import read_folder
 from lakewright.sources.json_documents import UNREADABLE, parse_documents

@@ -4,17 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewright.functions.numbers import not_negative
+from lakewright.operators.columns import union_all
 from lakewright.operators.periods import every_day
 from lakewright.plans.video.statistics import REGIONS, in_regions, trending_entries, with_trending_day
 from lakewright.runtime import filesystem
 from lakewright.runtime.workspace import materialize
 from lakewright.schemas import BIGINT, DATE, STRING, TIMESTAMP, schema_of
+from lakewright.sinks.batches import BatchFolder
 from lakewright.sinks.folders import WriteMode, clustered, write_folder
 from lakewright.sinks.keyed import KeyedTable
 from lakewright.sources.tables import no_rows, read_parquet
 
 DAILY_LIST = ["region", "trending_day"]
 
+DELIVERY_SCHEMA = schema_of(region=STRING, trending_day=DATE, ingested_at=TIMESTAMP)
 DAILY_LISTS_SCHEMA = schema_of(
     region=STRING,
     trending_day=DATE,
@@ -64,11 +67,16 @@ def delivery_gaps(statistics: DataFrame) -> DataFrame:
 
 
 class DailyLists:
-    """A folder partitioned by region and day in which each partition holds its latest delivery only."""
+    """A table partitioned by region and day in which each partition holds its latest delivery only.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    A small log beside it names the deliveries that were applied, so a reload never reads or lists the table.
+    The log is written last: after a stop in between, applying the same rows again completes the reload.
+    """
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
         self._spark = spark
-        self._path = path
+        self._path = f"{root}/lists"
+        self._log = BatchFolder(spark, f"{root}/deliveries", DELIVERY_SCHEMA)
 
     def read(self) -> DataFrame:
         """All stored rows."""
@@ -78,11 +86,14 @@ class DailyLists:
 
     def apply(self, rows: DataFrame) -> None:
         """Replace the partitions for which ``rows`` hold a later delivery than the stored one, and no others."""
-        stored = self.read().groupBy(*DAILY_LIST).agg(F.max("ingested_at").alias("stored_at"))
-        latest = rows.groupBy(*DAILY_LIST).agg(F.max("ingested_at").alias("ingested_at"))
-        newer = latest.join(stored, DAILY_LIST, "left").where("stored_at IS NULL OR ingested_at > stored_at")
-        replacing = rows.join(materialize(newer, "deliveries"), [*DAILY_LIST, "ingested_at"], "left_semi")
-        write_folder(clustered(replacing, DAILY_LIST), self._path, WriteMode.OVERWRITE_PARTITIONS, partition_by=DAILY_LIST)
+        applied = self._log.read().withColumnRenamed("ingested_at", "applied_at")
+        lists = union_all([rows.select(*DELIVERY_SCHEMA.names), applied], fill_missing=True).groupBy(*DAILY_LIST)
+        latest = lists.agg(F.max("ingested_at").alias("ingested_at"), F.max("applied_at").alias("applied_at"))
+        newer = materialize(latest.where("applied_at IS NULL OR ingested_at > applied_at"), "deliveries")
+
+        replacing = clustered(rows.join(newer, DELIVERY_SCHEMA.names, "left_semi"), DAILY_LIST)
+        write_folder(replacing, self._path, WriteMode.OVERWRITE_PARTITIONS, partition_by=DAILY_LIST)
+        self._log.write((self._log.latest() or 0) + 1, newer)
 
 
 def merge_latest(spark: SparkSession, path: str, statistics: DataFrame) -> DataFrame:

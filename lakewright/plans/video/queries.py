@@ -20,7 +20,7 @@ def video_delivery_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def video_partition_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each day's list as first delivered, then replace only the partitions that were delivered again."""
-    table = deliveries.DailyLists(spark, f"{scratch_folder(spark, 'video')}/daily_lists")
+    table = deliveries.DailyLists(spark, scratch_folder(spark, "daily-lists"))
     rows = deliveries.daily_list_rows(_statistics(spark, data_dir))
     first = materialize(rows.groupBy(*deliveries.DAILY_LIST).agg(F.min("ingested_at").alias("ingested_at")), "first")
     table.apply(rows.join(first, first.columns, "left_semi"))

@@ -1,4 +1,7 @@
-"""Checking parsed records against the declared keys and references."""
+"""Checking parsed records against the declared keys and references.
+
+A record *brings* its own key and *needs* the keys that it refers to.
+"""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -8,9 +11,10 @@ from pyspark.sql import functions as F
 
 from lakewright.operators.claims import TAKEN, losing_claimants
 from lakewright.operators.columns import union_all
-from lakewright.operators.keys import KEY, key_violations, missing_references
+from lakewright.operators.keys import KEY, key_text, key_violations, missing_references
 from lakewright.operators.skew import salted_join
 from lakewright.plans.warehouse.config import TableSpec
+from lakewright.plans.warehouse.routing import is_for, load_order
 from lakewright.runtime.workspace import materialize
 
 # Why a file is refused. A file with several faults is reported under the first of these.
@@ -34,126 +38,119 @@ class Checks:
 
     def foreign_key_violations(self) -> DataFrame:
         """Per file and column, the referenced keys that neither stored rows nor well-formed records have."""
-        missing = self._missing_references()
-        return missing.groupBy("file_name", "column_name", F.col("key_value").alias("missing_key"), "table_name").agg(
-            F.count("*").alias("records"), F.min("record_no").alias("first_record_no")
+        referred = {parent for table in self.tables for parent in table.references.values()}
+        parents = [table for table in self.tables if table.name in referred] or self.tables
+        parent_keys = self._stored_keys(parents).union(self._new_keys(parents).select(*KEY))
+        return (
+            missing_references(self._references(), parent_keys)
+            .groupBy("file_name", "column_name", F.col("key_value").alias("missing_key"), "table_name")
+            .agg(F.count("*").alias("records"), F.min("record_no").alias("first_record_no"))
         )
 
     def faults_of_whole_load(self) -> DataFrame:
-        """``file_name`` and ``fault`` rows for loading all files as one; none if and only if that is sound.
-
-        A key that several files share is reported for the first of their names.
-        """
-        return union_all(
-            [
-                _blame(self.parsed.where(F.col("reason").isNotNull()), MALFORMED),
-                _blame(self.primary_key_violations().withColumnRenamed("first_file", "file_name"), KEY_VIOLATION),
-                _blame(self._missing_references(), MISSING_REFERENCE),
-            ]
-        )
+        """``file_name`` and ``fault`` rows for loading all files as one; none if and only if that is sound."""
+        holders, brings = F.col("brought") + F.col("stored"), F.col("brings")
+        mentions = self._mentions_of(((F.col("brought") > 0) & (holders > 1)) | (holders == 0))
+        fault = F.when(brings, KEY_VIOLATION).otherwise(MISSING_REFERENCE)
+        return self._faults_of_records().union(mentions.where(brings | (holders == 0)).select("file_name", fault))
 
     def faults_file_by_file(self) -> DataFrame:
-        """``file_name`` and ``fault`` rows as if the files were tried one at a time, refused ones counting for nothing.
+        """``file_name`` and ``fault`` rows as if the files were tried one by one, refused ones counting for nothing.
 
         Files take turns by table, then arrival, then name. There is no loop over them: the order only matters
         for keys that several files bring or that one file needs from another, and those are settled as claims.
         """
-        disputed = materialize(self._disputed_keys(), "claims")
-        null_key = _own_key(self.tables).isNull()
-        hopeless = union_all(
-            [
-                _blame(self.parsed.where(F.col("reason").isNotNull()), MALFORMED),
-                _blame(self.parsed.where(null_key), KEY_VIOLATION),
-                _blame(disputed.where("hopeless"), KEY_VIOLATION),
-            ]
-        )
-        hopeless = materialize(hopeless.distinct(), "faults")
-        load_order = F.array_position(F.lit([table.name for table in self.tables]), F.col("file_table"))
-        claims = disputed.join(hopeless, "file_name", "left_anti").select(
-            F.struct(load_order.alias("load_order"), "arrived_at", "file_name").alias("turn"),
-            F.col("file_name").alias("claimant"),
-            F.concat_ws("/", *KEY).alias("key"),
-            "brings",
+        brings, stored = F.col("brings"), F.col("stored") > 0
+        shared = (F.col("brought") > 0) & (F.col("brought") + F.col("stored") > 1)
+        disputed = self._mentions_of(shared | ((F.col("needed") > 0) & ~stored)).where(brings | ~stored)
+        per_file = materialize(disputed.groupBy(*disputed.columns).count(), "claims")
+
+        # Bringing a key that is stored, or bringing one twice, fails whatever the other files do.
+        clashes = per_file.where(brings & (stored | (F.col("count") > 1))).select("file_name", F.lit(KEY_VIOLATION))
+        certain = materialize(self._faults_of_records().union(clashes).distinct(), "faults")
+
+        turn = F.struct(load_order(self.tables, F.col("file_table")).alias("load_order"), "arrived_at", "file_name")
+        claims = per_file.join(certain, "file_name", "left_anti").select(
+            turn.alias("turn"), F.col("file_name").alias("claimant"), F.concat_ws("/", *KEY).alias("key"), "brings"
         )
         fault = F.when(F.col("outcome") == TAKEN, KEY_VIOLATION).otherwise(MISSING_REFERENCE)
-        return hopeless.union(losing_claimants(claims).select("claimant", fault))
+        return certain.union(losing_claimants(claims).select("claimant", fault))
 
     def within_key_ranges(self) -> "Checks":
         """The same checks on only the stored rows between the least and greatest key that the records mention.
 
         It costs a pass over the records. As keys mostly grow with time, Parquet's statistics then skip most history.
         """
-
-        def key_range(parent: TableSpec) -> Column:
-            mentions = [F.col(parent.values)[parent.key[0]]]
-            for child in self.tables:
-                mentions += [F.col(child.values)[name] for name, table in child.references.items() if table == parent.name]
-            keys = F.array(*mentions)
-            return F.array(F.min(F.array_min(keys)), F.max(F.array_max(keys))).cast("array<string>")
-
+        ranges = self.parsed.agg(*map(self._key_range, self.tables)).first()
         stored = {}
-        for table, ends in zip(self.tables, self.parsed.agg(*map(key_range, self.tables)).first(), strict=True):
+        for table, ends in zip(self.tables, ranges, strict=True):
             key = table.stored_schema[0]
             low, high = (F.lit(end).cast(key.dataType) for end in ends)
             stored[table.name] = self.stored[table.name].where(F.col(key.name).between(low, high))
         return replace(self, stored=stored)
 
+    def _key_range(self, table: TableSpec) -> Column:
+        """Aggregate: as text, the least and greatest value of the table's first key column that records mention."""
+        referring = [
+            F.col(child.values)[column]
+            for child in self.tables
+            for column, parent in child.references.items()
+            if parent == table.name
+        ]
+        keys = F.array(F.col(table.values)[table.key[0]], *referring)
+        return F.array(F.min(F.array_min(keys)), F.max(F.array_max(keys))).cast("array<string>")
+
+    def _faults_of_records(self) -> DataFrame:
+        """The faults that a record shows by itself: it is malformed, or its key is null."""
+        fault = F.when(F.col("reason").isNotNull(), MALFORMED).when(_own_key(self.tables).isNull(), KEY_VIOLATION)
+        return self.parsed.select("file_name", fault.alias("fault")).dropna()
+
+    def _mentions_of(self, chosen_keys: Column) -> DataFrame:
+        """One row each time that a record ``brings`` or needs one of the chosen keys.
+
+        Keys are chosen by how often they are ``brought``, ``needed`` and ``stored``. These counts take a single
+        aggregation, in which a key that most records need is combined before the shuffle.
+        """
+        file = ["file_name", "arrived_at", F.col("table_name").alias("file_table")]
+        brought = self._new_keys(self.tables).select(*KEY, *file, F.lit(True).alias("brings"))
+        needed = self._references().select("parent", "key_value", *file, F.lit(False))
+        mentions = brought.union(needed).dropna(subset="key_value")
+
+        brings = F.col("brings")
+        keys = (
+            mentions.unionByName(self._stored_keys(self.tables), allowMissingColumns=True)
+            .groupBy(*KEY)
+            .agg(
+                F.count_if(brings).alias("brought"),
+                F.count_if(~brings).alias("needed"),
+                F.count_if(brings.isNull()).alias("stored"),
+            )
+        )
+        return salted_join(mentions, keys.where(chosen_keys), KEY)
+
     def _new_keys(self, tables: Sequence[TableSpec]) -> DataFrame:
-        return self._well_formed(tables).select("table_name", _own_key(tables).alias("key_value"), "file_name", "arrived_at")
+        key_value = _own_key(tables).alias("key_value")
+        return self._well_formed(tables).select("table_name", key_value, "file_name", "arrived_at")
 
     def _stored_keys(self, tables: Sequence[TableSpec]) -> DataFrame:
         return union_all(
-            self.stored[table.name].select(F.lit(table.name), _key_text(list(map(F.col, table.key)))).toDF(*KEY)
+            self.stored[table.name].select(F.lit(table.name), key_text(list(map(F.col, table.key)))).toDF(*KEY)
             for table in tables
         )
 
     def _references(self) -> DataFrame:
         children = [table for table in self.tables if table.references]
         pointers = [
-            F.struct(F.lit(column), F.lit(parent), _key_text([F.col(table.values)[column]]))
+            F.struct(F.lit(column), F.lit(parent), key_text([F.col(table.values)[column]]))
             for table in children
             for column, parent in table.references.items()
         ]
         typed = F.array(*pointers).cast("array<struct<column_name: string, parent: string, key_value: string>>")
         return self._well_formed(children).select("file_name", "arrived_at", "table_name", "record_no", F.inline(typed))
 
-    def _missing_references(self) -> DataFrame:
-        referred = {parent for table in self.tables for parent in table.references.values()}
-        parents = [table for table in self.tables if table.name in referred] or self.tables
-        return missing_references(self._references(), self._stored_keys(parents).union(self._new_keys(parents).select(*KEY)))
-
-    def _disputed_keys(self) -> DataFrame:
-        """Per file, the keys it ``brings`` that are not its alone, and those it needs that aren't stored.
-
-        Bringing a key that is stored, or bringing one twice, is ``hopeless`` whatever the other files do.
-        """
-        file = ["file_name", "arrived_at", F.col("table_name").alias("file_table")]
-        brought = self._new_keys(self.tables).select(*KEY, *file, F.lit(True).alias("brings"))
-        mentions = brought.union(self._references().select("parent", "key_value", *file, F.lit(False)))
-        per_file = mentions.dropna(subset="key_value").groupBy(*mentions.columns).count()
-
-        keys = per_file.groupBy(*KEY).agg(F.sum("count").alias("mentions"), F.max("brings").alias("brought"))
-        keys = keys.join(self._stored_keys(self.tables).withColumn("stored", F.lit(True)), KEY, "left").fillna(False)
-        disputed = keys.where(F.when(F.col("stored"), F.col("brought")).otherwise(~F.col("brought") | (F.col("mentions") > 1)))
-        return (
-            salted_join(per_file, disputed, KEY, sized_by=mentions)
-            .where(F.col("brings") | ~F.col("stored"))
-            .withColumn("hopeless", F.col("brings") & (F.col("stored") | (F.col("count") > 1)))
-        )
-
     def _well_formed(self, tables: Sequence[TableSpec]) -> DataFrame:
-        return self.parsed.where(F.col("reason").isNull() & F.col("table_name").isin([table.name for table in tables]))
+        return self.parsed.where(F.col("reason").isNull() & is_for(tables))
 
 
 def _own_key(tables: Sequence[TableSpec]) -> Column:
-    return F.coalesce(*[_key_text([F.col(table.values)[name] for name in table.key]) for table in tables])
-
-
-def _key_text(parts: Sequence[Column]) -> Column:
-    """A key as text, null if any part is. The parts of a composite key form a JSON array."""
-    texts = [part.cast("string") for part in parts]
-    return texts[0] if len(texts) == 1 else F.when(F.concat(*texts).isNotNull(), F.to_json(F.array(*texts)))
-
-
-def _blame(rows: DataFrame, fault: str) -> DataFrame:
-    return rows.select("file_name", F.lit(fault).alias("fault"))
+    return F.coalesce(*[key_text([F.col(table.values)[name] for name in table.key]) for table in tables])

@@ -11,7 +11,7 @@ from lakewright.functions.times import in_utc
 from lakewright.operators.columns import union_all
 from lakewright.plans.warehouse.checks import FAULTS, Checks
 from lakewright.plans.warehouse.config import WarehouseConfig
-from lakewright.plans.warehouse.routing import LOAD, UNKNOWN_TABLE, route_files
+from lakewright.plans.warehouse.routing import UNKNOWN_TABLE, is_for, unseen_files
 from lakewright.plans.warehouse.store import LEDGER, QUARANTINE, Warehouse
 from lakewright.runtime.workspace import materialize
 from lakewright.sources.files import list_files, with_content
@@ -36,7 +36,7 @@ def load_new_files(spark: SparkSession, config: WarehouseConfig, on_bad_file: st
     set aside whole and the others load. Refused files stay out of the ledger, so the next load tries them again.
     """
     load = Load.prepare(Warehouse(spark, config), OnBadFile(on_bad_file))
-    if load.changes_anything:
+    if load.tables_to_write:
         load.write_rows()
         load.commit()
     return load
@@ -44,51 +44,51 @@ def load_new_files(spark: SparkSession, config: WarehouseConfig, on_bad_file: st
 
 @dataclass(frozen=True)
 class Load:
-    """One load, after its files have been read and judged."""
+    """One load, after its files have been read and judged.
+
+    ``verdicts`` has a row for each new file. ``tables_to_write`` names the tables that get sound
+    files, and the quarantine if a file is to be set aside; there are none if the load is ``rolled_back``.
+    """
 
     warehouse: Warehouse
-    on_bad_file: OnBadFile
     parsed: DataFrame
     verdicts: DataFrame
-    tables_with_sound_files: frozenset[str]
-    statuses: frozenset[str]
+    faulty_files: int
+    rolled_back: bool
+    tables_to_write: frozenset[str]
 
     @classmethod
     def prepare(cls, warehouse: Warehouse, on_bad_file: OnBadFile) -> "Load":
         """Find, read and check the new files. Nothing in the warehouse changes yet."""
         inbox, tables = warehouse.config.inbox, warehouse.config.tables
-        routed = route_files(list_files(warehouse.spark, inbox), warehouse.table(LEDGER), tables)
-        new = materialize(routed.where(F.col("decision").isin(LOAD, UNKNOWN_TABLE)), "new-files")
-        wanted = new.where(F.col("decision") == LOAD).select("file_name", "arrived_at", "table_name")
-        parsed = materialize(parse_files(with_content(wanted, inbox), tables).drop("record"), "records")
-
-        checks = Checks(parsed, tables, {table.name: warehouse.table(table.name) for table in tables}).within_key_ranges()
-        faults = checks.faults_file_by_file() if on_bad_file == OnBadFile.QUARANTINE else checks.faults_of_whole_load()
-        verdicts = materialize(_verdicts(new, parsed, faults), "verdicts")
-        sound_table = F.when(F.col("status") == LOADED, F.col("table_name"))
-        sound_tables, statuses = verdicts.agg(F.collect_set(sound_table), F.collect_set("status")).first()
-        return cls(warehouse, on_bad_file, parsed, verdicts, frozenset(sound_tables), frozenset(statuses))
-
-    @property
-    def rolled_back(self) -> bool:
-        """Whether a bad file keeps all files out."""
-        return self.on_bad_file == OnBadFile.ROLL_BACK and not self.statuses.isdisjoint(FAULTS)
-
-    @property
-    def changes_anything(self) -> bool:
-        """Whether there is a file to load or to set aside."""
-        return not self.rolled_back and (LOADED in self.statuses or self._sets_files_aside)
+        new = materialize(unseen_files(list_files(warehouse.spark, inbox), warehouse.table(LEDGER)), "new-files")
+        parsed = parse_files(with_content(new.where(is_for(tables)), inbox), tables)
+        parsed = materialize(parsed.drop("record"), "records")
+
+        stored = {table.name: warehouse.table(table.name) for table in tables}
+        checks = Checks(parsed, tables, stored).within_key_ranges()
+        if on_bad_file == OnBadFile.ROLL_BACK:
+            verdicts = _verdicts(new, checks, checks.faults_of_whole_load()).withColumn("set_aside", F.lit(False))
+        else:
+            verdicts = _verdicts(new, checks, checks.faults_file_by_file())
+            verdicts = _with_set_aside(verdicts, warehouse.table(QUARANTINE))
+        verdicts = materialize(verdicts, "verdicts")
+
+        target = F.when(F.col("status") == LOADED, F.col("table_name")).when(F.col("set_aside"), QUARANTINE)
+        targets, faulty_files = verdicts.agg(F.collect_set(target), F.count_if(F.col("status").isin(*FAULTS))).first()
+        rolled_back = on_bad_file == OnBadFile.ROLL_BACK and faulty_files > 0
+        return cls(warehouse, parsed, verdicts, faulty_files, rolled_back, frozenset(() if rolled_back else targets))
 
     def write_rows(self) -> None:
         """Write the sound files' rows, and the quarantine. They count only after :meth:`commit`."""
-        refused = self.verdicts.where(F.col("status") != LOADED)
-        sound = self.parsed.join(refused, "file_name", "left_anti") if self._sets_files_aside else self.parsed
+        sound = self.parsed.join(self.refused_files(), "file_name", "left_anti") if self.faulty_files else self.parsed
         rows = {
             table.name: well_formed_rows(sound, table, "file_name").withColumnRenamed("file_name", "source_file")
             for table in self.warehouse.config.tables
-            if table.name in self.tables_with_sound_files
+            if table.name in self.tables_to_write
         }
-        if self._sets_files_aside:
+        if QUARANTINE in self.tables_to_write:
+            refused = self.verdicts.where("set_aside")
             contents = with_content(refused, self.warehouse.config.inbox).select("file_name", "content")
             rows[QUARANTINE] = refused.join(contents, "file_name", "left").fillna("", ["content"])
         self.warehouse.write_rows(rows)
@@ -99,30 +99,30 @@ class Load:
 
     def file_report(self) -> DataFrame:
         """One row per new file: its ``table_name``, its ``status`` and the ``rows_loaded`` from it."""
-        sound = F.col("status") == LOADED
-        return self.verdicts.select(
-            "file_name",
-            "table_name",
-            F.when(sound & F.lit(self.rolled_back), ROLLED_BACK).otherwise(F.col("status")).alias("status"),
-            F.when(sound & F.lit(not self.rolled_back), F.col("records")).otherwise(0).alias("rows_loaded"),
-        )
+        files = self.verdicts.replace(LOADED, ROLLED_BACK, "status") if self.rolled_back else self.verdicts
+        rows_loaded = F.when(F.col("status") == LOADED, F.col("records")).otherwise(0)
+        return files.select("file_name", "table_name", "status", rows_loaded.alias("rows_loaded"))
+
+    def refused_files(self) -> DataFrame:
+        """The files with a fault of their own: ``file_name``, ``table_name`` and the fault as ``status``."""
+        return self.verdicts.where(F.col("status").isin(*FAULTS)).select("file_name", "table_name", "status")
 
     def table_report(self) -> DataFrame:
         """One row per table: the load's ``status``, ``files_taken``, ``rows_added`` and ``rows_after``."""
-        names = [table.name for table in self.warehouse.config.tables]
-        tallies = [
-            self.warehouse.spark.tvf.explode(F.lit(names)).selectExpr("col", "0", "0", "0"),
-            self.file_report().where(F.col("table_name").isin(names)).selectExpr("table_name", "1", "rows_loaded", "0"),
-            *[self.warehouse.table(name).select(*map(F.lit, (name, 0, 0, 1))) for name in names],
-        ]
-        counts = ["files_taken", "rows_added", "rows_after"]
-        tables = union_all(tally.toDF("table_name", *counts) for tally in tallies).groupBy("table_name")
-        status = F.lit(ROLLED_BACK if self.rolled_back else COMMITTED).alias("status")
-        return tables.agg(status, *[F.sum(count).alias(count) for count in counts])
-
-    @property
-    def _sets_files_aside(self) -> bool:
-        return self.on_bad_file == OnBadFile.QUARANTINE and bool(self.statuses - {LOADED})
+        tables = self.warehouse.config.tables
+        names = self.warehouse.spark.tvf.explode(F.lit([table.name for table in tables])).toDF("table_name")
+        files = self.file_report().where(is_for(tables)).select("table_name", "rows_loaded")
+        stored = union_all(
+            self.warehouse.table(table.name).select(F.lit(table.name).alias("table_name"), F.lit(True).alias("stored"))
+            for table in tables
+        )
+        tallies = union_all([names, files, stored], fill_missing=True)
+        return tallies.groupBy("table_name").agg(
+            F.lit(ROLLED_BACK if self.rolled_back else COMMITTED).alias("status"),
+            F.count("rows_loaded").alias("files_taken"),
+            or_zero(F.sum("rows_loaded")).alias("rows_added"),
+            F.count("stored").alias("rows_after"),
+        )
 
 
 def ledger_entries(files: DataFrame) -> DataFrame:
@@ -134,16 +134,24 @@ def ledger_entries(files: DataFrame) -> DataFrame:
     )
 
 
-def _verdicts(new: DataFrame, parsed: DataFrame, faults: DataFrame) -> DataFrame:
-    """Each new file with its number of ``records`` and its own ``status``."""
-    precedence = F.array_position(F.lit(list(FAULTS)), F.col("fault")).cast("int")
+def _verdicts(new: DataFrame, checks: Checks, faults: DataFrame) -> DataFrame:
+    """Each new file with its own ``status`` and its number of ``records``."""
+    in_order = F.lit(list(FAULTS))
+    first_fault = F.try_element_at(in_order, F.min(F.array_position(in_order, F.col("fault"))).cast("int"))
     findings = (
-        parsed.select("file_name", "record_no")
-        .unionByName(faults, allowMissingColumns=True)
+        union_all([checks.parsed.select("file_name", "record_no"), faults], fill_missing=True)
         .groupBy("file_name")
-        .agg(F.count("record_no").alias("records"), F.try_element_at(F.lit(list(FAULTS)), F.min(precedence)).alias("fault"))
+        .agg(F.count("record_no").alias("records"), first_fault.alias("fault"))
     )
-    status = F.when(F.col("decision") == UNKNOWN_TABLE, UNKNOWN_TABLE).otherwise(F.coalesce("fault", F.lit(LOADED)))
+    status = F.when(is_for(checks.tables), F.coalesce("fault", F.lit(LOADED))).otherwise(UNKNOWN_TABLE)
     return new.join(findings, "file_name", "left").select(
         "file_name", "arrived_at", "table_name", status.alias("status"), or_zero("records").alias("records")
     )
+
+
+def _with_set_aside(verdicts: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """Mark the refused files as ``set_aside``, unless an earlier load has done that for the same reason."""
+    refusal = ["file_name", "arrived_at", "status"]
+    kept = quarantine.select(*refusal, F.lit(True).alias("kept"))
+    set_aside = (F.col("status") != LOADED) & F.col("kept").isNull()
+    return verdicts.join(kept, refusal, "left").select(*verdicts.columns, set_aside.alias("set_aside"))

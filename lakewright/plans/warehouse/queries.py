@@ -7,47 +7,19 @@ from lakewright.functions.names import CSV_ENDING, routed_name
 from lakewright.plans.booking.datasets import DATASETS
 from lakewright.plans.warehouse.audits import header_drift, ledger_findings
 from lakewright.plans.warehouse.checks import Checks
-from lakewright.plans.warehouse.config import (
-    CUSTOMERS,
-    PRODUCTS,
-    SALES,
-    SHOP_TABLES,
-    SUBCATEGORIES,
-    TERRITORIES,
-    TableSpec,
-)
+from lakewright.plans.warehouse.config import CUSTOMERS, PRODUCTS, SHOP_TABLES, TERRITORIES, TableSpec
+from lakewright.plans.warehouse.inputs import SHOP_FEED, shop_files, stored_tables
 from lakewright.plans.warehouse.merges import CustomerDimension, PriceHistory, read_records
 from lakewright.plans.warehouse.routing import files_of, new_files, route_files
-from lakewright.runtime.workspace import materialize, scratch_folder
+from lakewright.runtime.workspace import scratch_folder
 from lakewright.sources.strict_csv import malformed_records, parse_files
 from lakewright.sources.tables import read_table
 
-SHOP_FEED = "shop"
-
-# The input table that holds each warehouse table's rows from before the delivered files.
-STORED_AS = {
-    TERRITORIES.name: "shop_territories",
-    SUBCATEGORIES.name: "shop_subcategories",
-    CUSTOMERS.name: "shop_customers",
-    PRODUCTS.name: "shop_products",
-    SALES.name: "shop_sales",
-}
-
-
-def shop_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files delivered for the shop."""
-    return read_table(spark, data_dir, "inbox_files").where(F.col("feed") == SHOP_FEED).drop("feed")
-
-
-def stored_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The rows of each warehouse table from before the delivered files."""
-    return {name: read_table(spark, data_dir, table) for name, table in STORED_AS.items()}
-
 
 def inbox_file_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan a load: whether each delivered shop file is new, and which table and reader it goes to."""
     ledger = read_table(spark, data_dir, "load_ledger")
-    return route_files(shop_files(spark, data_dir), ledger, SHOP_TABLES).drop("arrived_at")
+    return route_files(shop_files(spark, data_dir), ledger, SHOP_TABLES)
 
 
 def inbox_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,12 @@
-"""Deciding from names alone which delivered files a load takes, and for which table."""
+"""Deciding from names alone which delivered files a load takes, and for which table.
+
+The ending must be ``.csv`` in lower case. Otherwise case is ignored, so a file that is sent
+again in another spelling isn't loaded twice.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.functions.names import CSV_ENDING, routed_name
@@ -14,41 +18,66 @@ UNKNOWN_TABLE = "unknown_table"
 
 
 def route_files(files: DataFrame, ledger: DataFrame, tables: Sequence[FileLayout]) -> DataFrame:
-    """One row per file: its ``table_name``, the ``decision`` and, if that is to load, its order and format.
-
-    The ending must be ``.csv`` in lower case; otherwise case is ignored, so a file that is sent
-    again in another spelling isn't loaded twice.
-    """
-    folded = F.lower("file_name").alias("folded")
-    loaded = ledger.select(F.lower("filename").alias("folded"), F.lit(True).alias("loaded")).distinct()
-    right_ending = F.col("file_name").endswith(CSV_ENDING)
-    same_name = Window.partitionBy("folded").orderBy(right_ending.desc(), "arrived_at", "file_name")
-    position = F.array_position(F.lit([table.name for table in tables]), F.col("table_name")).cast("int")
+    """One row per file: its ``table_name``, the ``decision`` and, if that is to load, its order and format."""
     decision = (
-        F.when(~right_ending, "wrong_ending")
+        F.when(~_is_csv(), "wrong_ending")
         .when(F.col("loaded"), "already_loaded")
-        .when(F.row_number().over(same_name) > 1, "repeated_name")
-        .when(position == 0, UNKNOWN_TABLE)
+        .when(F.col("file_name") != F.col("first.file_name"), "repeated_name")
+        .when(~is_for(tables), UNKNOWN_TABLE)
         .otherwise(LOAD)
     )
-    load_order = F.when(F.col("decision") == LOAD, position)
-    file_format = F.try_element_at(F.lit([table.file_format for table in tables]), load_order)
+    position = F.when(F.col("decision") == LOAD, load_order(tables, F.col("table_name")))
+    file_format = F.try_element_at(F.lit([table.file_format for table in tables]), position)
     return (
-        files.select("file_name", "arrived_at", routed_name(F.col("file_name")).alias("table_name"), folded)
-        .join(loaded, "folded", "left")
-        .select("file_name", "arrived_at", "table_name", decision.alias("decision"))
-        .withColumns({"load_order": load_order, "file_format": file_format})
+        _with_table_name(files.select("file_name"))
+        .join(_folded_names(files, ledger), F.lower("file_name") == F.col("folded"), "left")
+        .select("file_name", "table_name", decision.alias("decision"))
+        .withColumns({"load_order": position, "file_format": file_format})
     )
 
 
+def unseen_files(files: DataFrame, ledger: DataFrame) -> DataFrame:
+    """``file_name``, ``arrived_at`` and ``table_name`` of the ``.csv`` files that the ledger lacks.
+
+    Of files whose names differ only in case, the first to arrive is taken.
+    """
+    unseen = _folded_names(files, ledger).where(~F.col("loaded"))
+    return _with_table_name(unseen.select("first.file_name", "first.arrived_at"))
+
+
 def new_files(files: DataFrame, ledger: DataFrame, tables: Sequence[FileLayout]) -> DataFrame:
-    """The files to load, with their ``table_name``. Only names go through the shuffles of the decision."""
-    chosen = route_files(files, ledger, tables).where(F.col("decision") == LOAD).select("file_name", "table_name")
+    """The files to load into the tables, with their ``table_name``. Only names are shuffled to decide that."""
+    chosen = unseen_files(files, ledger).where(is_for(tables)).drop("arrived_at")
     return files.join(materialize(chosen, "new-files"), "file_name")
 
 
 def files_of(files: DataFrame, tables: Sequence[FileLayout]) -> DataFrame:
     """All ``.csv`` files meant for the tables, loaded before or not, with their ``table_name``."""
-    routed = files.withColumn("table_name", routed_name(F.col("file_name")))
-    known = F.col("table_name").isin([table.name for table in tables])
-    return routed.where(F.col("file_name").endswith(CSV_ENDING) & known)
+    return _with_table_name(files).where(_is_csv() & is_for(tables))
+
+
+def is_for(tables: Sequence[FileLayout]) -> Column:
+    """Whether ``table_name`` is one of the tables."""
+    return F.col("table_name").isin([table.name for table in tables])
+
+
+def load_order(tables: Sequence[FileLayout], table_name: Column) -> Column:
+    """A table's position among the tables, from 1."""
+    return F.array_position(F.lit([table.name for table in tables]), table_name).cast("int")
+
+
+def _folded_names(files: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Per ``folded`` (lower-case) name, whether it is ``loaded``, and the ``first`` ``.csv`` file that bears it."""
+    file = F.struct("arrived_at", "file_name").alias("file")
+    delivered = files.where(_is_csv()).select(F.lower("file_name").alias("folded"), file)
+    recorded = ledger.select(F.lower("filename").alias("folded"))
+    names = delivered.unionByName(recorded, allowMissingColumns=True).groupBy("folded")
+    return names.agg(F.bool_or(F.col("file").isNull()).alias("loaded"), F.min("file").alias("first"))
+
+
+def _with_table_name(files: DataFrame) -> DataFrame:
+    return files.withColumn("table_name", routed_name(F.col("file_name")))
+
+
+def _is_csv() -> Column:
+    return F.col("file_name").endswith(CSV_ENDING)

@@ -1,11 +1,8 @@
 """File metadata through the session's Hadoop file systems, so that any path Spark can read works."""
 
-from pyspark.sql import SparkSession
-
+import os
 
-def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+from pyspark.sql import SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -28,20 +25,16 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in files.listStatus(location)]
 
 
-def total_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files under a folder."""
-    files, location = _locate(spark, path)
-    return files.getContentSummary(location).getLength()
-
-
-def empty_files(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
-    """Name and modification time (epoch milliseconds) of the zero-byte files in ``folder``."""
+def empty_files(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The modification times (epoch milliseconds) of the zero-byte files in ``folder``, by name."""
     files, location = _locate(spark, folder)
-    return [
-        (status.getPath().getName(), status.getModificationTime())
-        for status in files.listStatus(location)
-        if status.getLen() == 0 and status.isFile()
-    ]
+    uri = files.makeQualified(location).toUri()
+    if uri.getScheme() == "file":
+        # Asking the JVM takes several calls per file, so a mounted folder is listed directly.
+        entries = [entry for entry in os.scandir(uri.getPath()) if entry.is_file() and entry.stat().st_size == 0]
+        return {entry.name: entry.stat().st_mtime_ns // 1_000_000 for entry in entries}
+    statuses = [status for status in files.listStatus(location) if status.getLen() == 0 and status.isFile()]
+    return {status.getPath().getName(): status.getModificationTime() for status in statuses}
 
 
 def create_temporary_folder(spark: SparkSession, path: str) -> None:
@@ -51,3 +44,9 @@ def create_temporary_folder(spark: SparkSession, path: str) -> None:
         raise FileExistsError(path)
     files.mkdirs(location)
     files.deleteOnExit(location)
+
+
+def _locate(spark: SparkSession, path: str):
+    """The Hadoop ``FileSystem`` and ``Path`` objects for a path."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

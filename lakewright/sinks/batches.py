@@ -1,5 +1,6 @@
 """A Parquet folder that grows by numbered batches, each of which can safely be written again."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -45,11 +46,13 @@ class BatchFolder:
         """Whether the batch was written to the end."""
         return filesystem.exists(self.spark, f"{self._folder(number)}/_SUCCESS")
 
-    def numbers(self, *, before: int | None = None) -> list[int]:
-        """The complete batches in ascending order, all or those ``before`` a number."""
-        names = [name.partition("=") for name in filesystem.child_names(self.spark, self.path)]
-        started = sorted(int(number) for column, _, number in names if column == BATCH)
-        return [number for number in started if (before is None or number < before) and self.is_complete(number)]
+    def numbers(self, *, after: float = -math.inf, before: float = math.inf) -> list[int]:
+        """The complete batches in ascending order: all, or those ``after`` and ``before`` some number."""
+        return [number for number in self._started() if after < number < before and self.is_complete(number)]
+
+    def latest(self) -> int | None:
+        """The last complete batch, if there is one."""
+        return next(filter(self.is_complete, reversed(self._started())), None)
 
     def read(self, numbers: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default of all complete ones."""
@@ -75,6 +78,10 @@ class BatchFolder:
     def _numbered_schema(self) -> StructType:
         return with_columns(self.schema, **{BATCH: INT})
 
+    def _started(self) -> list[int]:
+        names = [name.partition("=") for name in filesystem.child_names(self.spark, self.path)]
+        return sorted(int(number) for column, _, number in names if column == BATCH)
+
     def _folder(self, number: int) -> str:
         return f"{self.path}/{BATCH}={number}"
 

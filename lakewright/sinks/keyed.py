@@ -68,5 +68,5 @@ class KeyedTable:
 
     def _current_batches(self) -> tuple[list[int], list[int]]:
         """The latest snapshot, if any, and the changes after it."""
-        snapshot = self._snapshots.numbers()[-1:]
-        return snapshot, [number for number in self._changes.numbers() if snapshot and number > snapshot[0]]
+        snapshot = self._snapshots.latest()
+        return ([], []) if snapshot is None else ([snapshot], self._changes.numbers(after=snapshot))

@@ -7,15 +7,15 @@ As everywhere in Spark, names that begin with ``_`` or ``.`` are hidden.
 from datetime import timedelta
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewright.functions.names import base_name
 from lakewright.functions.times import EPOCH, in_utc, period_number
 from lakewright.runtime import filesystem
+from lakewright.runtime.sizes import tasks_for
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
-_BYTES_PER_TASK = 32 << 20
 _HOUR = 3600
 
 
@@ -26,11 +26,12 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every file in ``folder``."""
-    files = packed(spark.read.load(folder, "binaryFile").select(*_file_columns()), folder)
+    scan = spark.read.load(folder, "binaryFile")
+    files = _as_files(scan).coalesce(tasks_for(scan))
     # Spark's file sources pass over zero-byte files, but an empty delivery is still a delivery.
     empty = [
         {"file_name": name, "arrived_at": EPOCH + timedelta(milliseconds=modified), "content": ""}
-        for name, modified in filesystem.empty_files(spark, folder)
+        for name, modified in filesystem.empty_files(spark, folder).items()
         if not name.startswith(("_", "."))
     ]
     return files.union(spark.createDataFrame(pa.Table.from_pylist(empty), files.schema)) if empty else files
@@ -43,24 +44,15 @@ def with_content(listed: DataFrame, folder: str) -> DataFrame:
     listed files and not the folder's history.
     """
     hours = listed.agg(F.collect_set(period_number(F.col("arrived_at"), _HOUR))).first()[0]
+    scan = listed.sparkSession.read.load(folder, "binaryFile")
     in_those_hours = period_number(in_utc(F.col("_metadata.file_modification_time")), _HOUR).isin(hours)
-    files = listed.sparkSession.read.load(folder, "binaryFile").where(in_those_hours).select(*_file_columns())
-    return packed(files.drop("arrived_at"), folder).join(listed, "file_name")
-
-
-def packed(scan: DataFrame, path: str) -> DataFrame:
-    """Give a scan of ``path`` no more tasks than its bytes and the cores call for.
-
-    Spark starts a task for every few dozen files however tiny they are, and each task would write a tiny file.
-    """
-    spark = scan.sparkSession
-    return scan.coalesce(max(spark.sparkContext.defaultParallelism, filesystem.total_bytes(spark, path) // _BYTES_PER_TASK))
+    files = _as_files(scan.where(in_those_hours)).drop("arrived_at")
+    return files.coalesce(tasks_for(scan)).join(listed, "file_name")
 
 
 def stream_folder(spark: SparkSession, folder: str, *, files_per_batch: int | None = None) -> DataFrame:
     """The files of ``folder`` that hold any bytes as a stream, oldest first, each once."""
-    files = spark.readStream.load(folder, "binaryFile", _BINARY_FILES, **batch_limit(files_per_batch))
-    return files.select(*_file_columns())
+    return _as_files(spark.readStream.load(folder, "binaryFile", _BINARY_FILES, **batch_limit(files_per_batch)))
 
 
 def batch_limit(files_per_batch: int | None) -> dict[str, int]:
@@ -68,9 +60,9 @@ def batch_limit(files_per_batch: int | None) -> dict[str, int]:
     return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
 
 
-def _file_columns() -> list[Column]:
-    return [
+def _as_files(scan: DataFrame) -> DataFrame:
+    return scan.select(
         base_name(F.col("path")).alias("file_name"),
         in_utc(F.col("modificationTime")).alias("arrived_at"),
         F.col("content").cast("string").alias("content"),
-    ]
+    )

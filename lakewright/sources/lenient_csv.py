@@ -14,8 +14,8 @@ from lakewright.functions.delimited import backslash_fields, lines
 from lakewright.functions.names import decode_uri_path
 from lakewright.operators.columns import with_column_once
 from lakewright.operators.records import numbered_records
+from lakewright.runtime.sizes import tasks_for
 from lakewright.schemas import STRING, schema_of
-from lakewright.sources.files import packed
 
 FIELD_OUTCOMES = ("missing", "empty", "unreadable", "readable")
 
@@ -26,7 +26,7 @@ def read_lenient_csv(spark: SparkSession, path: str, schema: StructType, *, with
     columns = [convert_text(F.col(field.name), field.dataType).alias(field.name) for field in schema]
     if with_file_name:
         columns.insert(0, decode_uri_path(F.col("_metadata.file_name")).alias("file_name"))
-    return packed(text.select(*columns), path)
+    return text.select(*columns).coalesce(tasks_for(text))
 
 
 def damage_report(files: DataFrame, schema: StructType) -> DataFrame:

@@ -21,6 +21,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.warehouse.dir": str(root / "warehouse"),
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.maxMetadataStringLength": "1000",
         # A zone with daylight saving time shows up any result that depends on the session's zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
