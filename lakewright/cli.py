@@ -16,13 +16,13 @@ from lakewright.plans.categories.documents import VERSION
 from lakewright.plans.categories.flatten import flatten_folder
 from lakewright.plans.shop import queries as shop_queries
 from lakewright.plans.video import queries as video_queries
-from lakewright.plans.video.cleanse import cleanse_statistics, compact_statistics
+from lakewright.plans.video.cleanse import cleanse_statistics, compact_statistics, register_raw_statistics
 from lakewright.plans.video.statistics import REGIONS
 from lakewright.plans.warehouse import queries as warehouse_queries
 from lakewright.plans.warehouse.config import WarehouseConfig
 from lakewright.plans.warehouse.load import OnBadFile, load_new_files
 from lakewright.session import build_session
-from lakewright.sinks.folders import WriteMode, write_folder
+from lakewright.sinks.folders import WriteMode
 from lakewright.sources.files import stream_folder
 from lakewright.sources.tables import no_rows, read_parquet, stream_parquet
 from lakewright.streaming import booking, categories, shop, video
@@ -87,14 +87,14 @@ def build_parser() -> ArgumentParser:
 
     query = command("query", _query, data_dir="folder that holds each input table as <name>.parquet")
     query.add_argument("name", choices=queries(), metavar="name", help="one of the queries below")
-    query.add_argument("--output", help="folder to overwrite with the result; without it, the first rows are shown")
+    query.add_argument("--output", help="new folder for the result as Parquet; without it, the first rows are shown")
     query.epilog = "\n".join(f"{name}\n    {inspect.getdoc(function)}" for name, function in queries().items())
     return parser
 
 
 def _add_batch_jobs(command: Callable[..., ArgumentParser]) -> None:
     exports = {name: f"folder of CSV files with the {name}" for name in ("requests", "movements", "airports")}
-    job = command("group-booking", _group_booking, **exports, lake="root folder of the layers", table="table to replace")
+    job = command("group-booking", _group_booking, **exports, lake="folder of the layers", table="table to replace")
     job.add_argument("--files", type=int, help="number of files per curated and functional folder")
 
     command("publish", _publish, folder="folder of functional Parquet files", table="table to replace")
@@ -103,6 +103,7 @@ def _add_batch_jobs(command: Callable[..., ArgumentParser]) -> None:
     job.add_argument("--on-bad-file", choices=list(map(str, OnBadFile)), default=OnBadFile.ROLL_BACK)
 
     job = command("cleanse-statistics", _cleanse, source_table="raw table, partitioned by region", target="folder")
+    job.add_argument("--csv-folder", help="folder of region=<code> folders of CSV files to register as that table")
     job.add_argument("--regions", nargs="+", default=REGIONS)
     job.add_argument("--files", type=int, help="number of files per region")
 
@@ -166,6 +167,8 @@ def _warehouse_load(spark: SparkSession, args: Namespace) -> None:
 
 def _cleanse(spark: SparkSession, args: Namespace) -> None:
     """Append the raw video statistics of some regions to a typed Parquet folder, partitioned by region."""
+    if args.csv_folder:
+        register_raw_statistics(spark, args.csv_folder, args.source_table)
     cleansed = cleanse_statistics(spark, args.source_table, args.target, args.regions, files=args.files)
     cleansed.groupBy("region").count().show()
 
@@ -177,9 +180,8 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
 
 def _flatten(spark: SparkSession, args: Namespace) -> None:
     """Flatten nested category documents into a table with one row per item."""
-    items = flatten_folder(
-        spark, args.folder, args.table, args.mode, partition_by=args.partition_by, fail_on_unreadable=args.fail_on_unreadable
-    )
+    options = {"partition_by": args.partition_by, "fail_on_unreadable": args.fail_on_unreadable}
+    items = flatten_folder(spark, args.folder, args.table, args.mode, **options)
     print(f"{args.table}: {items.count()} rows")
 
 
@@ -187,7 +189,7 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a report, check or model on a folder of input tables."""
     result = queries()[args.name](spark, args.data_dir)
     if args.output:
-        write_folder(result, args.output, WriteMode.OVERWRITE)
+        result.write.parquet(args.output)
     else:
         result.show()
 

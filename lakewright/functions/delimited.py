@@ -29,6 +29,11 @@ def first_line(content: Column) -> Column:
     return F.regexp_substr(content, F.lit(_LINE))
 
 
+def has_records(content: Column) -> Column:
+    """Whether a text has a non-empty line after its header."""
+    return content.rlike(rf"\A(?:\r?\n)*+{_LINE}(?:\r?\n)++{_LINE}")
+
+
 def quoted_records(content: Column) -> Column:
     """Like :func:`lines`, but line ends inside double quotes are data. An open quote takes the rest."""
     return F.regexp_extract_all(content, F.lit(_QUOTED_RECORD), 0)

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.operators.columns import union_all
-from lakewright.operators.skew import rows_per_task, salted_join
+from lakewright.operators.skew import salted_join
+from lakewright.runtime.sizes import rows_per_task
 from lakewright.runtime.workspace import materialize
 
 TAKEN = "taken"
@@ -32,7 +33,8 @@ def losing_claimants(claims: DataFrame) -> DataFrame:
         ready = materialize(_waiting_for_nobody(claims), "claimants")
         held = claims.join(ready.where(~F.col("unmet")), "claimant", "left_semi").select("key")
         others = claims.join(ready, "claimant", "left_anti")
-        beaten = materialize(others.where("brings").join(held, "key", "left_semi").select("claimant").distinct(), "beaten")
+        clashing = others.where("brings").join(held, "key", "left_semi")
+        beaten = materialize(clashing.select("claimant").distinct(), "beaten")
         losers += [ready.where("unmet").select("claimant", F.lit(UNMET)), beaten.select("claimant", F.lit(TAKEN))]
         claims = materialize(others.join(beaten, "claimant", "left_anti").join(held, "key", "left_anti"), "claims")
     return union_all(part.toDF("claimant", "outcome") for part in [*losers, _walk_in_order(claims)])
@@ -63,7 +65,8 @@ def _walk_in_order(claims: DataFrame) -> DataFrame:
                 losers[claimant] = UNMET
             else:
                 held |= brought
-        yield pa.record_batch([pa.array(part, pa.string()) for part in (losers, losers.values())], ["claimant", "outcome"])
+        names, outcomes = pa.array(losers, pa.string()), pa.array(losers.values(), pa.string())
+        yield pa.record_batch({"claimant": names, "outcome": outcomes})
 
     in_order = claims.repartition(1).sortWithinPartitions("turn", "claimant")
     return in_order.select("claimant", "key", "brings").mapInArrow(walk, "claimant string, outcome string")

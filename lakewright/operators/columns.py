@@ -1,6 +1,6 @@
 """Choosing, renaming and retyping columns."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -68,13 +68,14 @@ def column_named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column that is computed once per row.
+def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add costly columns that are computed once per row.
 
-    With ``withColumn`` the optimizer copies the expression into every later filter that
-    mentions the column. It moves nothing through a generator, so one of a single element is used.
+    With ``withColumns`` the optimizer copies an expression into every later filter that
+    mentions its column. It moves nothing through a generator, so one of a single element is used.
     """
-    return rows.select("*", F.explode(F.array(value)).alias(name))
+    values = F.named_struct(*[part for name, value in columns.items() for part in (F.lit(name), value)])
+    return rows.select("*", F.inline(F.array(values)))
 
 
 def union_all(frames: Iterable[DataFrame], *, fill_missing: bool = False) -> DataFrame:

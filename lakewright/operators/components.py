@@ -5,18 +5,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakewright.operators.skew import rows_per_task
+from lakewright.runtime.sizes import rows_per_task
 from lakewright.runtime.workspace import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``node`` and ``component``, one of its nodes, for the ends of integer edges (``source``, ``target``) that aren't loops.
+    """Each ``node`` with its ``component``, named by one of its nodes, from integer edges (``source``, ``target``).
+
+    Loops are ignored, so a node that has nothing else gets no row.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): each node merges into the neighbour with
     the lowest draw, and the merged graph is treated likewise. It shrinks by a constant share per pass, so
     even a long chain takes few of them. What is left once it is counted to fit one task is finished there.
     """
-    both_ways = F.array(F.struct("source", "target"), F.struct(F.col("target").alias("source"), F.col("source").alias("target")))
+    backwards = F.struct(F.col("target").alias("source"), F.col("source").alias("target"))
+    both_ways = F.array(F.struct("source", "target"), backwards)
     remaining = materialize(edges.where(F.col("source") != F.col("target")).select(F.inline(both_ways)), "edges")
     merges: list[DataFrame] = []
     while not merges or remaining.count() > rows_per_task(edges.sparkSession):

@@ -19,7 +19,7 @@ _FLAG_BITS = 62
 
 
 def frequent_pairs(memberships: DataFrame, min_groups: int, items_per_tile: int = ITEMS_PER_TILE) -> DataFrame:
-    """The pairs of items that share at least ``min_groups`` groups, from distinct rows of ``group`` and integer ``item``.
+    """The pairs of items that share at least ``min_groups``, from distinct rows of ``group`` and integer ``item``.
 
     Returns ``item_a`` < ``item_b``, the exact number of groups with ``both``, and each item's own ``groups_a``
     and ``groups_b``. The ``min_groups - 1`` largest groups cannot make a pair frequent by themselves, so they
@@ -37,7 +37,7 @@ def frequent_pairs(memberships: DataFrame, min_groups: int, items_per_tile: int
     for side in ("a", "b"):
         pairs = pairs.join(items.toDF(f"item_{side}", f"groups_{side}", f"flags_{side}"), f"item_{side}")
     both = F.col("both") + F.bit_count(F.col("flags_a").bitwiseAND(F.col("flags_b")))
-    return pairs.select("item_a", "item_b", both.alias("both"), "groups_a", "groups_b").where(F.col("both") >= min_groups)
+    return pairs.where(both >= min_groups).select("item_a", "item_b", both.alias("both"), "groups_a", "groups_b")
 
 
 def _count_pairs(memberships: DataFrame, tiles: int) -> DataFrame:
@@ -81,7 +81,7 @@ def _count_pairs(memberships: DataFrame, tiles: int) -> DataFrame:
 
 
 def compare_members(values: DataFrame) -> DataFrame:
-    """Compare each two members over the groups they share, from rows of ``group``, text ``member`` and integer ``value``.
+    """Compare each two members over their shared groups, from ``group``, text ``member`` and integer ``value``.
 
     For few members, such as regions, and any number of groups; a member occurs once per group. Returns
     ``member_a`` < ``member_b``, the number of groups ``shared``, in how many ``a_lower`` and ``b_lower``
@@ -99,7 +99,8 @@ def compare_members(values: DataFrame) -> DataFrame:
             for code, name in enumerate(names):
                 own = matrix[~np.isnan(matrix[:, code])]
                 lead = own[:, code + 1 :] - own[:, [code]]
-                totals = [np.nansum(term, axis=0).astype(np.int64) for term in (~np.isnan(lead), lead > 0, lead < 0, lead)]
+                terms = (~np.isnan(lead), lead > 0, lead < 0, lead)
+                totals = [np.nansum(term, axis=0).astype(np.int64) for term in terms]
                 members = [pa.array([name] * lead.shape[1], pa.string()), pa.array(names[code + 1 :], pa.string())]
                 yield pa.record_batch([*members, *totals], ["member_a", "member_b", *sums]).filter(totals[0] > 0)
 

@@ -29,6 +29,17 @@ def with_key_not_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) ->
     return _match_keys(rows, others, keys, "left_anti")
 
 
+def distinct_new_rows(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The distinct ``rows`` that the far larger ``stored`` lacks. ``key`` is a column that is never null.
+
+    An anti-join would shuffle all stored rows. Only those with a key of the new ones can
+    be copies, and while these keys fit a broadcast, a scan finds those rows.
+    """
+    suspects = stored.join(rows.select(key).distinct(), key, "left_semi")
+    both = rows.withColumn("_stored", F.lit(False)).unionByName(suspects.withColumn("_stored", F.lit(True)))
+    return both.groupBy(*rows.columns).agg(F.max("_stored").alias("_stored")).where("NOT _stored").drop("_stored")
+
+
 def _match_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     other_keys = others.select(*[F.col(key).alias(f"_other_{key}") for key in keys])
     return rows.join(other_keys, [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys], how)

@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakewright.functions.numbers import or_zero
+
 KEY = ["table_name", "key_value"]
 
 
@@ -35,3 +37,30 @@ def missing_references(references: DataFrame, parent_keys: DataFrame) -> DataFra
     """The references (``parent``, ``key_value``) that point to no key. A null reference is allowed."""
     parents = parent_keys.select(F.col("table_name").alias("parent"), "key_value")
     return references.where(F.col("key_value").isNotNull()).join(parents, ["parent", "key_value"], "left_anti")
+
+
+def primary_key_summary(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row on a stored table's key: how many rows have a null or repeated one."""
+    values = rows.groupBy(*key).count().withColumn("key_value", key_text(list(map(F.col, key))))
+    return _summary(values, F.isnull("key_value") | (F.col("count") > 1))
+
+
+def foreign_key_summary(rows: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
+    """One row on a stored table's reference: how many rows point to no row of ``parent``.
+
+    References are counted per value before they meet the keys, so a value that most rows hold costs nothing more.
+    """
+    references = rows.select(F.col(column).alias("value"), F.lit(1).alias("refers"))
+    keys = parent.select(parent_key, F.lit(0))
+    values = references.union(keys).groupBy("value").agg(F.sum("refers").alias("count"), F.min("refers").alias("lone"))
+    values = values.withColumn("key_value", key_text([F.col("value")]))
+    return _summary(values, F.isnotnull("value") & (F.col("lone") == 1))
+
+
+def _summary(values: DataFrame, violating: Column) -> DataFrame:
+    return values.agg(
+        or_zero(F.sum("count")).alias("rows_checked"),
+        or_zero(F.sum(F.when(violating, F.col("count")))).alias("violating_rows"),
+        F.count_if(violating).alias("violating_values"),
+        F.min(F.when(violating, F.col("key_value"))).alias("example_value"),
+    )

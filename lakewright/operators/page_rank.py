@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.functions.numbers import or_zero
-from lakewright.operators.skew import rows_per_task, salted_join
+from lakewright.operators.skew import salted_join
+from lakewright.runtime.sizes import rows_per_task
 from lakewright.runtime.workspace import materialize
 
 

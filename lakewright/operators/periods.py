@@ -18,6 +18,7 @@ def split_by_time(rows: DataFrame, column: str, cutoffs: Sequence[datetime | str
 
 def every_day(keys: DataFrame, dated: DataFrame, column: str) -> DataFrame:
     """Each row of ``keys`` with each day, as ``column``, from the first to the last in that column of ``dated``."""
-    first, last = (F.lit(day).cast("int") for day in dated.agg(*[F.unix_date(end(column)) for end in (F.min, F.max)]).first())
+    span = dated.agg(F.unix_date(F.min(column)), F.unix_date(F.max(column))).first()
+    first, last = (F.lit(day).cast("int") for day in span)
     days = keys.withColumn(column, F.explode(F.sequence(first, last)))
     return days.withColumn(column, F.date_from_unix_date(column))

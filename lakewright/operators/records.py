@@ -1,22 +1,73 @@
-"""From whole files to their numbered records."""
+"""From files to their records, numbered from 1 after the header."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakewright.functions.delimited import has_open_quote
+from lakewright.session import shuffle_partitions
+
 RECORDS_PER_CHUNK = 4096
 _ALL_THE_REST = 2**31 - 2
+_SPLIT = ["file_name", "split"]
 
 
-def numbered_records(files: DataFrame, records: Column, *, keep_empty_files: bool = False) -> DataFrame:
-    """Replace each file's ``content`` by one row per ``record`` after the header, with its ``record_no``.
+def records_of_texts(files: DataFrame, records: Column, *, keep_empty_files: bool = False) -> DataFrame:
+    """Replace each file's ``content`` by one row per ``record``, with its ``record_no``.
 
-    ``records`` cuts the content into an array. The rows are dealt out in chunks, so the far
-    costlier work on their fields is shared by all tasks even if one file holds most of them.
-    With ``keep_empty_files``, a file without records keeps one row with a null record.
+    ``records`` cuts the content into an array. With ``keep_empty_files``, a file without
+    records keeps one row with a null record.
     """
     explode = F.posexplode_outer if keep_empty_files else F.posexplode
     carried = [name for name in files.columns if name != "content"]
-    exploded = files.select(*carried, explode(F.slice(records, 2, _ALL_THE_REST)).alias("position", "record"))
-    return exploded.repartition("file_name", F.floor(F.col("position") / RECORDS_PER_CHUNK)).select(
-        *carried, (F.col("position").cast("bigint") + 1).alias("record_no"), "record"
+    exploded = files.select(*carried, explode(F.slice(records, 2, _ALL_THE_REST)).alias("record_no", "record"))
+    return exploded.withColumn("record_no", F.col("record_no").cast("bigint") + 1)
+
+
+def dealt_out(records: DataFrame) -> DataFrame:
+    """Deal records out in chunks, so that all tasks share the work on their fields even if one file holds most."""
+    chunk = F.floor(F.col("record_no") / RECORDS_PER_CHUNK)
+    return records.repartition(shuffle_partitions(records.sparkSession), "file_name", chunk)
+
+
+def records_of_lines(lines: DataFrame, quoted: Column) -> DataFrame:
+    """Like :func:`records_of_texts`, for files too large for one task, from their ``split``, ``line_no`` and ``line``.
+
+    In a ``quoted`` file a record may span lines, and a task that starts in the middle cannot see whether a quote
+    is open. It is open exactly if an odd number of the lines so far hold an odd number of quotes, which
+    a running count over the file tells. A quote that is never closed makes the whole rest of the file
+    one broken record; that record is represented by the line that opens the quote.
+    """
+    carried = [name for name in lines.columns if name not in ("split", "line_no", "line")]
+    line = F.col("line")
+    lines = lines.withColumns({"toggles": quoted & has_open_quote(line), "blank": line.isin("", "\r")})
+    lines = _with_running_count(lines, "toggles")
+    open_at_end = F.col("toggles_so_far").bitwiseAND(1) == 1
+    open_at_start = open_at_end != F.col("toggles")
+    never_closed = open_at_end & (F.col("toggles_so_far") == F.col("toggles_in_file"))
+
+    lines = lines.where(F.when(open_at_start, ~never_closed).otherwise(~F.col("blank")))
+    lines = _with_running_count(lines.withColumn("starts", ~open_at_start), "starts")
+    lines = lines.withColumn("record_no", F.col("starts_so_far") - 1).where(F.col("record_no") > 0)
+
+    spanning = open_at_start | open_at_end
+    in_order = F.sort_array(F.collect_list(F.struct("split", "line_no", "line")))["line"]
+    joined = lines.where(spanning).groupBy(*carried, "record_no").agg(F.array_join(in_order, "\n").alias("line"))
+    records = lines.where(~spanning).select(joined.columns).union(joined)
+    return records.select(*carried, "record_no", F.regexp_replace(line, r"\r\z", "").alias("record"))
+
+
+def _with_running_count(lines: DataFrame, flag: str) -> DataFrame:
+    """Add ``<flag>_so_far``, the file's flagged lines up to this one, and ``<flag>_in_file``, all of them.
+
+    Each split is counted through by itself and then given the sum of the splits before it.
+    """
+    file = Window.partitionBy("file_name")
+    splits = lines.groupBy(*_SPLIT).agg(F.count_if(flag).alias("flagged"))
+    splits = splits.select(
+        *_SPLIT,
+        (F.sum("flagged").over(file.orderBy("split")) - F.col("flagged")).alias("before_split"),
+        F.sum("flagged").over(file).alias(f"{flag}_in_file"),
     )
+    in_split = Window.partitionBy(*_SPLIT).orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = F.col("before_split") + F.count_if(flag).over(in_split)
+    return lines.join(splits, _SPLIT).withColumn(f"{flag}_so_far", so_far).drop("before_split")

@@ -57,16 +57,32 @@ class Sequences:
         large = in_large_group(rows if sized_by is None else sized_by, keys)
         if large is None:
             return cls(tuple(keys), tuple(order), rows, None)
-        ranges = rows.where(large).repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
-        # The ranges come from a sample, so the slice numbers are written down before anything relies on them.
-        sliced = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()), "slices")
-        return cls(tuple(keys), tuple(order), rows.where(~large), sliced)
+        return cls(tuple(keys), tuple(order), rows.where(~large), _slices(rows.where(large), [*keys, *order]))
+
+    @classmethod
+    def merging_ties(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], *merged: Column) -> Sequences:
+        """Like :meth:`of`, after rows that tie have become one, whose other columns are the ``merged`` aggregates.
+
+        Ordinary keys are merged in the task that then windows them, which saves a shuffle.
+        """
+
+        def merge(part: DataFrame) -> DataFrame:
+            return part.groupBy(*keys, *order).agg(*merged) if merged else part.select(*keys, *order).distinct()
+
+        large = in_large_group(rows, keys)
+        ordinary = rows if large is None else rows.where(~large)
+        sliced = None if large is None else _slices(merge(rows.where(large)), [*keys, *order])
+        return cls(tuple(keys), tuple(order), merge(ordinary.repartition(*keys)), sliced)
 
     @property
     def rows(self) -> DataFrame:
         """All rows, with the columns added so far."""
-        rows = self.whole if self.sliced is None else self.whole.unionByName(self.sliced.drop(_SLICE))
-        return rows.drop("_all")
+        return self.per_key(lambda rows: rows.drop("_all"))
+
+    def per_key(self, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """``summarise(self.rows)`` for a summary that keeps keys apart; ordinary keys need no shuffle for it."""
+        summary = summarise(self.whole)
+        return summary if self.sliced is None else summary.unionByName(summarise(self.sliced.drop(_SLICE)))
 
     def where(self, condition: Column) -> Sequences:
         """Keep some rows; later steps see only these."""
@@ -128,5 +144,11 @@ def numbered(values: DataFrame, name: str) -> DataFrame:
     return counted.withColumn(name, F.coalesce(name, F.lit(0)))
 
 
+def _slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The ranges come from a sample, so the slice numbers are written down before anything relies on them."""
+    ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *order)
+    return materialize(ranges.withColumn(_SLICE, F.spark_partition_id()), "slices")
+
+
 def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)

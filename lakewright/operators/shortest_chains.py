@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from lakewright.functions.numbers import or_zero
 from lakewright.operators.columns import union_all
 from lakewright.operators.sequences import numbered
-from lakewright.operators.skew import rows_per_task
+from lakewright.runtime.sizes import rows_per_task
 from lakewright.runtime.workspace import materialize
 
 _WORD_BITS = 64
 
 
 def shortest_chains(edges: DataFrame) -> DataFrame:
-    """For each text ``source`` and every other ``target`` it reaches, the fewest ``hops`` and the smallest ``first_hop``.
+    """For each text ``source`` and other ``target`` it reaches, the fewest ``hops`` and the smallest ``first_hop``.
 
     Edges that are counted to fit a task are copied to every task, and the tasks share out the sources.
     A larger graph is searched with one join per hop.
@@ -52,7 +52,8 @@ def _search_in_tasks(edges: DataFrame) -> DataFrame:
                 }
             )
 
-    copies = edges.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).repartitionById(shards, "shard")
+    copies = edges.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    copies = copies.repartitionById(shards, "shard")
     return copies.mapInArrow(search, "source string, target string, hops int, first_hop string")
 
 

@@ -4,8 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
-from lakewright.functions.numbers import or_zero
-
 # 2^14 HyperLogLog registers: at most about 8 KB per sketch and a standard error of 0.8%.
 _REGISTER_BITS = 14
 # Each task's summary goes to one of this many mergers first, so that no task has to merge them all.
@@ -20,31 +18,23 @@ def distinct_sketch(value: Column) -> Column:
 def profile_columns(rows: DataFrame) -> DataFrame:
     """One row per column from one scan: exact counts of nulls and empty texts, the longest text, distinct values."""
 
-    def measures(position: int, field: StructField) -> Column:
-        value = F.col(field.name)
-        length = F.length(value) if isinstance(field.dataType, StringType) else F.lit(None).cast("int")
-        return F.struct(
-            F.count_if(value.isNull()).alias("nulls"),
-            F.count_if(length == 0).alias("empties"),
-            F.max(length).alias("longest"),
-            distinct_sketch(value).alias("sketch"),
-        ).alias(f"column_{position}")
-
-    def merged(position: int, field: StructField) -> Column:
-        part = F.col(f"column_{position}")
-        is_text = F.lit(isinstance(field.dataType, StringType))
-        return F.struct(
-            F.lit(field.name).alias("column_name"),
-            or_zero(F.sum("row_count")).alias("row_count"),
-            or_zero(F.sum(part["nulls"])).alias("null_count"),
-            F.when(is_text, or_zero(F.sum(part["empties"]))).alias("empty_count"),
-            F.max(part["longest"]).alias("max_length"),
-            or_zero(F.hll_sketch_estimate(F.hll_union_agg(part["sketch"]))).alias("distinct_values"),
-        )
-
-    fields = list(enumerate(rows.schema))
-    parts = rows.groupBy(_merger()).agg(F.count("*").alias("row_count"), *[measures(*field) for field in fields])
-    return parts.agg(F.array(*[merged(*field) for field in fields]).alias("columns")).select(F.inline("columns"))
+    def measures(field: StructField) -> Column:
+        length = F.length(field.name) if isinstance(field.dataType, StringType) else F.lit(None).cast("int")
+        empties = F.count_if(length == 0) if isinstance(field.dataType, StringType) else F.lit(None).cast("bigint")
+        sketch = distinct_sketch(F.col(field.name))
+        return F.struct(F.lit(field.name), F.count(field.name), empties, F.max(length), sketch)
+
+    summary = [F.count("*").alias("rows"), F.array(*map(measures, rows.schema)).alias("columns")]
+    # The summary of no rows is added so that the columns of an empty table are reported too.
+    parts = rows.groupBy(_merger()).agg(*summary).drop("_merger").union(rows.limit(0).agg(*summary))
+    columns = parts.select("rows", F.inline("columns").alias("column_name", "values", "empties", "longest", "sketch"))
+    return columns.groupBy("column_name").agg(
+        F.sum("rows").alias("row_count"),
+        (F.sum("rows") - F.sum("values")).alias("null_count"),
+        F.sum("empties").alias("empty_count"),
+        F.max("longest").alias("max_length"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_values"),
+    )
 
 
 def frequent_items(rows: DataFrame, column: str, share: float) -> DataFrame:

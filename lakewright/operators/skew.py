@@ -2,23 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakewright.runtime.sizes import estimated_bytes, fits_broadcast
+from lakewright.runtime.sizes import estimated_bytes, fits_broadcast, rows_per_task
 from lakewright.session import shuffle_partitions
 
-ROWS_PER_TASK_SETTING = "spark.lakewright.rowsPerTask"
-DEFAULT_ROWS_PER_TASK = 500_000
-
 _SAMPLED_ROWS_PER_LARGE_GROUP = 200
 # About the least that a row takes in compressed Parquet.
 _MIN_BYTES_PER_ROW = 8
-
-
-def rows_per_task(spark: SparkSession) -> int:
-    """The most rows that an operator knowingly gives to a single task; anything larger is split."""
-    return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+# Salts are hashed to tasks, so it takes several for each task to get about the same share.
+_SALTS_PER_TASK = 4
 
 
 def in_large_group(rows: DataFrame, keys: Sequence[str]) -> Column | None:
@@ -43,16 +37,16 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     """Equi-join in which the ``facts`` of an oversized key are dealt out over all tasks.
 
     A ``lookup`` within the broadcast limit needs no shuffle and so no salt. Of a larger one, only the rows of the
-    oversized keys are copied, once per task. The salt is a hash of the whole fact, so a retried task sends each
-    row where it went before. Exact copies of one fact share their salt and are left to adaptive execution, which
-    splits oversized partitions.
+    oversized keys are copied, once per salt. The salt follows from the fact and the partition it comes from:
+    that scatters even exact copies, and unlike with a random salt, a retried task sends each row where it went before.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the copied lookup rows")
     large = None if fits_broadcast(lookup) else in_large_group(facts, keys)
     if large is None:
         return facts.join(lookup, list(keys), how)
-    salts = shuffle_partitions(facts.sparkSession)
-    salted = facts.withColumn("_salt", F.when(large, F.pmod(F.hash(*facts.columns), F.lit(salts))).otherwise(0))
+    salts = _SALTS_PER_TASK * shuffle_partitions(facts.sparkSession)
+    salt = F.pmod(F.hash(*facts.columns).cast("bigint") + F.spark_partition_id(), F.lit(salts)).cast("int")
+    salted = facts.withColumn("_salt", F.when(large, salt).otherwise(0))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(large, salts - 1).otherwise(0))))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")

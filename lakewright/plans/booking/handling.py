@@ -20,14 +20,16 @@ SECONDS_PER_DAY = 86_400
 def movement_transitions(movements: DataFrame) -> DataFrame:
     """How often each handling step follows another on the same request, and how long that takes."""
     order = ["movement_date", "id_request_movement", "movement"]
-    named = movements.where(F.col("movement").isNotNull())
-    steps = Sequences.of(named.select("id_request", *order).distinct(), ["id_request"], order, sized_by=named)
-    moves = steps.previous("before").rows.where(F.col("before").isNotNull())
-
-    seconds = seconds_between(F.col("before.movement_date"), F.col("movement_date")).cast("double")
-    per_request = moves.groupBy(
-        F.col("before.movement").alias("from_movement"), F.col("movement").alias("to_movement"), "id_request"
-    ).agg(F.count("*").alias("moves"), F.sum(seconds).alias("seconds"), F.max(seconds).alias("longest"))
+    steps = Sequences.merging_ties(movements.dropna(subset="movement"), ["id_request"], order)
+
+    def count_moves(rows: DataFrame) -> DataFrame:
+        seconds = seconds_between(F.col("before.movement_date"), F.col("movement_date")).cast("double")
+        moves = rows.where(F.isnotnull("before")).groupBy(
+            "id_request", F.col("before.movement").alias("from_movement"), F.col("movement").alias("to_movement")
+        )
+        return moves.agg(F.count("*").alias("moves"), F.sum(seconds).alias("seconds"), F.max(seconds).alias("longest"))
+
+    per_request = steps.previous("before").per_key(count_moves)
     transitions = per_request.groupBy("from_movement", "to_movement").agg(
         F.sum("moves").alias("transitions"),
         F.count("*").alias("requests"),
@@ -44,18 +46,19 @@ def error_bursts(movements: DataFrame, min_failures: int = 3) -> DataFrame:
     The failures of one run are exactly those that share their next successful event.
     """
     order = ["movement_date", "id_request_movement"]
-    events = movements.groupBy("id_request", *order).agg((F.count_if("movement_error_flag") > 0).alias("failed"))
-    success = F.when(~F.col("failed"), F.struct(*order))
-    timeline = Sequences.of(events, ["id_request"], order, sized_by=movements).after("recovery", MIN, success)
-    runs = (
-        timeline.rows.where("failed")
-        .groupBy("id_request", "recovery")
-        .agg(
+    failed = (F.count_if("movement_error_flag") > 0).alias("failed")
+    events = Sequences.merging_ties(movements, ["id_request"], order, failed)
+
+    def runs_of_failures(rows: DataFrame) -> DataFrame:
+        failures = rows.where("failed").groupBy("id_request", "recovery")
+        return failures.agg(
             F.min(F.struct(*order)).alias("first"),
             F.max("movement_date").alias("ended_at"),
             F.count("*").alias("failures"),
         )
-    )
+
+    success = F.when(~F.col("failed"), F.struct(*order))
+    runs = events.after("recovery", MIN, success).per_key(runs_of_failures)
     return runs.where(F.col("failures") >= min_failures).select(
         "id_request",
         F.col("first.movement_date").alias("started_at"),
@@ -72,12 +75,14 @@ def response_times(requests: DataFrame, movements: DataFrame) -> DataFrame:
     Requests and quotes are put on one timeline per id, where each request looks ahead to the
     next quote. A join would pair every version of a request with every one of its quotes.
     """
-    cases = requests.select("id_request", F.col("request_date").alias("at"), F.lit(False).alias("is_quote"), "office_type")
+    cases = requests.select(
+        "id_request", F.col("request_date").alias("at"), F.lit(False).alias("is_quote"), "office_type"
+    )
     quotes = movements.where(F.col("movement") == QUOTED).select(
         "id_request", F.col("movement_date").alias("at"), F.lit(True).alias("is_quote")
     )
     entries = cases.unionByName(quotes, allowMissingColumns=True)
-    timeline = Sequences.of(entries.distinct(), ["id_request"], ["at", "is_quote", "office_type"], sized_by=entries)
+    timeline = Sequences.merging_ties(entries, ["id_request"], ["at", "is_quote", "office_type"])
     answered = timeline.after("quoted_at", MIN, F.when(F.col("is_quote"), F.col("at"))).rows
     waits = answered.where(~F.col("is_quote")).select(
         month_start("at").alias("request_month"),

@@ -59,7 +59,7 @@ def fewest_legs(requests: DataFrame, airports: DataFrame) -> DataFrame:
 
 def _trips(requests: DataFrame, codes: DataFrame) -> DataFrame:
     """The requests between two different known airports, as edges."""
-    trips = requests.select("airport_origin", "airport_destination", "id_request").toDF("source", "target", "id_request")
+    trips = requests.selectExpr("airport_origin AS source", "airport_destination AS target", "id_request")
     for end in ("source", "target"):
         trips = trips.join(codes.toDF(end), end, "left_semi")
     return trips.where(F.col("source") != F.col("target"))

@@ -5,10 +5,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakewright.functions.numbers import or_zero
+from lakewright.functions.times import month_start
 from lakewright.operators.columns import union_all
 from lakewright.operators.rules import all_hold, rule_report
 from lakewright.operators.sketches import profile_columns
-from lakewright.plans.booking.datasets import DATASETS, REQUEST, BookingData, Dataset
+from lakewright.plans.booking.datasets import DATASETS, MOVEMENT, REQUEST, BookingData, Dataset
 from lakewright.sources.lenient_csv import FIELD_OUTCOMES, damage_report
 
 
@@ -101,6 +103,35 @@ def orphan_movements(landed_requests: DataFrame, curated_movements: DataFrame) -
     )
 
 
+def reconciliation(landed: BookingData, written: DataFrame) -> DataFrame:
+    """Per month of ``movement_date``, what became of the landed movements, next to the group booking rows ``written``.
+
+    A movement is ``rejected``, has no curated request, has none with known airports, or gives one row plus
+    ``extra_copies`` for repeated requests and airports. A month is ``balanced`` if that explains its written rows.
+    The expectation is built from counts per key, so it shares no join with the job that it checks.
+    """
+    requests, _, airports = landed.validated()
+    for end in ("origin", "destination"):
+        requests = requests.join(airports.groupBy("iata").count().toDF(f"airport_{end}", end), f"airport_{end}", "left")
+    fan_outs = requests.groupBy("id_request").agg(or_zero(F.sum(F.expr("origin * destination"))).alias("fan_out"))
+
+    month = month_start("movement_date").alias("movement_month")
+    movements = landed.movements.groupBy(month, "id_request", all_hold(MOVEMENT.rules).alias("curated")).count()
+    curated, fan_out, count = F.col("curated"), F.col("fan_out"), F.col("count")
+    fates = {
+        "landed": count,
+        "rejected": F.when(~curated, count),
+        "without_request": F.when(curated & fan_out.isNull(), count),
+        "without_airport": F.when(curated & (fan_out == 0), count),
+        "extra_copies": F.when(curated & (fan_out > 1), count * (fan_out - 1)),
+    }
+    expected = movements.join(fan_outs, "id_request", "left").withColumns(fates)
+    months = union_all([expected, written.select(month, F.lit(1).alias("written"))], fill_missing=True)
+    totals = months.groupBy("movement_month").agg(*[or_zero(F.sum(name)).alias(name) for name in (*fates, "written")])
+    balanced = F.expr("landed - rejected - without_request - without_airport + extra_copies = written")
+    return totals.withColumn("balanced", balanced)
+
+
 def _per_dataset(data: BookingData, report: Callable[[Dataset, DataFrame], DataFrame]) -> DataFrame:
     return union_all(
         report(dataset, rows).select(F.lit(dataset.name).alias("dataset"), "*") for dataset, rows in data.by_dataset()

@@ -22,13 +22,10 @@ def group_booking_incremental_refresh(spark: SparkSession, data_dir: str, cutoff
     """Build the functional table from the rows before ``cutoff``, then add only what the later rows bring."""
     table = IncrementalGroupBooking(spark, scratch_folder(spark, "lake"))
     requests, movements, airports = BookingData.landed(spark, data_dir)
-    loads = zip(
-        split_by_time(requests, "request_date", [cutoff]),
-        split_by_time(movements, "movement_date", [cutoff]),
-        strict=True,
-    )
-    for number, (new_requests, new_movements) in enumerate(loads, start=1):
-        table.load(number, BookingData(new_requests, new_movements, airports))
+    earlier_requests, later_requests = split_by_time(requests, "request_date", [cutoff])
+    earlier_movements, later_movements = split_by_time(movements, "movement_date", [cutoff])
+    table.load(1, BookingData(earlier_requests, earlier_movements, airports))
+    table.load(2, BookingData(later_requests, later_movements, airports))
     return table.functional.read_numbered().withColumnRenamed(BATCH, "load_no")
 
 
@@ -67,6 +64,13 @@ def booking_orphan_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.orphan_movements(REQUEST.landed(spark, data_dir), MOVEMENT.curated(spark, data_dir))
 
 
+def group_booking_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the functional layer, then account month by month for every landed movement and every row written."""
+    landed = BookingData.landed(spark, data_dir)
+    functional = Lake(spark, scratch_folder(spark, "lake")).build_functional(landed.validated())
+    return quality.reconciliation(landed, functional)
+
+
 def booking_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated keys in the landed data, with plain copies told from conflicting versions."""
     return quality.duplicate_keys(BookingData.landed(spark, data_dir))

@@ -89,7 +89,8 @@ fields AS (
     FROM inbox_files JOIN declared USING (feed) LEFT JOIN exported USING (file_name, feed))
 SELECT file_name, column_name, feed,
        count(*) FILTER (f IS NOT NULL AND text IS NULL) AS missing, count(*) FILTER (text = '') AS empty,
-       count(*) FILTER (text <> '' AND NOT converts) AS unreadable, count(*) FILTER (text <> '' AND converts) AS readable,
+       count(*) FILTER (text <> '' AND NOT converts) AS unreadable,
+       count(*) FILTER (text <> '' AND converts) AS readable,
        count(*) FILTER (len(f) > width) AS long_records
 FROM fields GROUP BY ALL
 """
@@ -100,13 +101,15 @@ WITH results AS (
            coalesce(length(pos) <= 6, false), coalesce(seats >= 0, false)] AS passed FROM booking_requests
     UNION ALL SELECT 'movement', [id_request IS NOT NULL, id_request_movement IS NOT NULL, movement_date IS NOT NULL]
     FROM booking_movements
-    UNION ALL SELECT 'airport', [iata IS NOT NULL, icao IS NOT NULL, name IS NOT NULL, country IS NOT NULL] FROM airports),
+    UNION ALL SELECT 'airport', [iata IS NOT NULL, icao IS NOT NULL, name IS NOT NULL, country IS NOT NULL]
+    FROM airports),
 rules AS (
     SELECT dataset, generate_subscripts(names, 1)::INTEGER AS rule_no, unnest(names) AS column_name
     FROM (VALUES ('request', ['id_request', 'request_date', 'pos', 'seats']),
                  ('movement', ['id_request', 'id_request_movement', 'movement_date']),
                  ('airport', ['iata', 'icao', 'name', 'country'])) t(dataset, names))
-SELECT dataset, rule_no, column_name, count(passed) AS rows_total, count(*) FILTER (NOT passed[rule_no]) AS rows_failing,
+SELECT dataset, rule_no, column_name, count(passed) AS rows_total,
+       count(*) FILTER (NOT passed[rule_no]) AS rows_failing,
        count(*) FILTER (list_position(passed, false) = rule_no) AS rows_failing_first,
        count(*) FILTER (NOT list_contains(passed[:rule_no], false)) AS rows_remaining
 FROM rules LEFT JOIN results USING (dataset) GROUP BY ALL
@@ -171,7 +174,8 @@ FROM per_request GROUP BY origin_country, destination_country
 
 MOVEMENT_TRANSITIONS = f"""
 WITH {CURATED},
-steps AS (SELECT DISTINCT id_request, movement_date, id_request_movement, movement FROM movements WHERE movement IS NOT NULL),
+steps AS (
+    SELECT DISTINCT id_request, movement_date, id_request_movement, movement FROM movements WHERE movement IS NOT NULL),
 moves AS (
     SELECT id_request, lag(movement) OVER w AS from_movement, movement AS to_movement,
            date_diff('microsecond', lag(movement_date) OVER w, movement_date) / 1e6 AS seconds
@@ -188,7 +192,8 @@ steps AS (
     SELECT id_request, movement_date, id_request_movement, coalesce(bool_or(movement_error_flag), false) AS failed
     FROM movements GROUP BY ALL),
 runs AS (
-    SELECT *, count(*) FILTER (NOT failed) OVER w AS run, lead(movement_date) OVER w AS next_date, row_number() OVER w AS n
+    SELECT *, count(*) FILTER (NOT failed) OVER w AS run, lead(movement_date) OVER w AS next_date,
+           row_number() OVER w AS n
     FROM steps WINDOW w AS (PARTITION BY id_request ORDER BY movement_date, id_request_movement))
 SELECT id_request, min(movement_date) AS started_at, first(id_request_movement ORDER BY n) AS first_movement_id,
        max(movement_date) AS ended_at, count(*) AS failures, last(next_date ORDER BY n) AS recovered_at
@@ -210,7 +215,8 @@ FROM waits GROUP BY ALL
 
 DAILY_BACKLOG = f"""
 WITH {CURATED},
-openings AS (SELECT id_request, min(request_date) AS opened_at, min(office_type) AS office_type FROM requests GROUP BY ALL),
+openings AS (
+    SELECT id_request, min(request_date) AS opened_at, min(office_type) AS office_type FROM requests GROUP BY ALL),
 changes AS (
     SELECT office_type, opened_at::DATE AS backlog_date, 1 AS change FROM openings
     UNION ALL
@@ -229,7 +235,8 @@ reach(id_request, other) AS (
     SELECT id_request, id_request FROM requests
     UNION
     SELECT r.id_request, b.id_request FROM reach r JOIN links a ON a.id_request = r.other JOIN links b USING (booking))
-SELECT r.id_request, min(other) AS party_id, count(DISTINCT other) AS party_requests, count(DISTINCT booking) AS party_bookings
+SELECT r.id_request, min(other) AS party_id, count(DISTINCT other) AS party_requests,
+       count(DISTINCT booking) AS party_bookings
 FROM reach r LEFT JOIN links l ON l.id_request = r.other GROUP BY ALL
 """
 
@@ -247,3 +254,21 @@ chains(origin, destination, legs, first_stop) USING KEY (origin, destination) AS
     WHERE b <> c.origin GROUP BY c.origin, b)
 SELECT * FROM chains
 """
+
+RECONCILIATION = f"""
+WITH {CURATED},
+functional AS ({GROUP_BOOKINGS}),
+marks AS (
+    SELECT movement_date, CASE
+        WHEN id_request IS NULL OR id_request_movement IS NULL OR movement_date IS NULL THEN 'rejected'
+        WHEN id_request NOT IN (SELECT id_request FROM requests) THEN 'without_request'
+        WHEN id_request NOT IN (SELECT id_request FROM functional) THEN 'without_airport' ELSE 'kept' END AS mark
+    FROM booking_movements
+    UNION ALL SELECT movement_date, 'written' FROM functional)
+SELECT date_trunc('month', movement_date)::DATE AS movement_month, count(*) FILTER (mark <> 'written') AS landed,
+       count(*) FILTER (mark = 'rejected') AS rejected, count(*) FILTER (mark = 'without_request') AS without_request,
+       count(*) FILTER (mark = 'without_airport') AS without_airport,
+       count(*) FILTER (mark = 'written') - count(*) FILTER (mark = 'kept') AS extra_copies,
+       count(*) FILTER (mark = 'written') AS written, true AS balanced
+FROM marks GROUP BY movement_month
+"""

@@ -7,7 +7,7 @@ from lakewright.functions.names import base_name, decode_object_key
 from lakewright.operators.flatten import flatten_struct
 from lakewright.runtime.sizes import spread
 from lakewright.schemas import BOOLEAN, STRING, schema_of
-from lakewright.sources.files import read_folder
+from lakewright.sources.files import Folder
 from lakewright.sources.json_documents import UNREADABLE, parse_documents
 from lakewright.sources.tables import read_table
 
@@ -25,7 +25,7 @@ def notified_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_files(spark: SparkSession, folder: str) -> DataFrame:
     """A folder with one document per file, each named by its URL-encoded object key."""
-    return read_folder(spark, folder).toDF(*VERSION, "body")
+    return Folder(spark, folder).files().drop("size").toDF(*VERSION, "body")
 
 
 def with_region(documents: DataFrame) -> DataFrame:

@@ -42,7 +42,8 @@ islands AS (
             - row_number() OVER (PARTITION BY region, id, title ORDER BY arrived_at) AS island
     FROM observations)
 SELECT region, id, min(arrived_at) AS valid_from, title, max(arrived_at) AS last_seen,
-       lead(min(arrived_at)) OVER (PARTITION BY region, id ORDER BY min(arrived_at)) AS valid_to, count(*) AS observations
+       lead(min(arrived_at)) OVER (PARTITION BY region, id ORDER BY min(arrived_at)) AS valid_to,
+           count(*) AS observations
 FROM islands GROUP BY region, id, title, island
 """
 

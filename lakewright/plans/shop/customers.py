@@ -21,7 +21,10 @@ def purchases(sales: DataFrame, *known: str) -> DataFrame:
 
 
 def buyer_activity(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Per customer with a dated sale: ``recency_days`` before the latest of all, ``orders``, ``order_days``, ``revenue``."""
+    """Per customer with a dated sale: ``orders``, ``order_days``, ``revenue`` and ``recency_days``.
+
+    Recency counts the days from the customer's last sale to the last of all.
+    """
     per_day = (
         priced(sales.dropna(subset=["customerkey", "orderdate"]), products)
         .groupBy("customerkey", "orderdate")
@@ -56,16 +59,16 @@ def customer_value(activity: DataFrame) -> DataFrame:
 
 def cohort_retention(sales: DataFrame) -> DataFrame:
     """For each month's first-time buyers, how many buy in each later month and how much."""
-    months = purchases(sales, "customerkey", "orderdate").groupBy("customerkey", month_start("orderdate").alias("month"))
-    active = months.agg(F.sum("orderquantity").alias("units"))
+    bought = purchases(sales, "customerkey", "orderdate").withColumn("month", month_start("orderdate"))
+    active = bought.groupBy("customerkey", "month").agg(F.sum("orderquantity").alias("units"))
     active = active.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customerkey")))
     cohorts = active.groupBy(
         "cohort_month", (month_number("month") - month_number("cohort_month")).alias("months_since")
     ).agg(F.count("*").alias("active_customers"), F.sum("units").alias("units"))
     # A cohort is never larger than in its first month, in which all of it buys.
     size = F.max("active_customers").over(Window.partitionBy("cohort_month"))
-    retention = ratio(F.col("active_customers"), size).alias("retention")
-    return cohorts.select("cohort_month", "months_since", size.alias("cohort_size"), "active_customers", "units", retention)
+    cohorts = cohorts.withColumns({"cohort_size": size, "retention": ratio(F.col("active_customers"), size)})
+    return cohorts.select("cohort_month", "months_since", "cohort_size", "active_customers", "units", "retention")
 
 
 def revenue_by_demographics(customers: DataFrame, sales: DataFrame, products: DataFrame) -> DataFrame:

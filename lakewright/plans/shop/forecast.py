@@ -60,6 +60,5 @@ def forecast(history: DataFrame, start: int, horizon_days: int) -> DataFrame:
 
     shares = history.groupBy("territorykey").agg((units_where(ago <= SHARE_DAYS) / max(shared, 1)).alias("share"))
     days = shares.select("*", F.posexplode(F.lit(shop_units)).alias("ahead", "shop_units"))
-    return days.select(
-        "territorykey", (start + F.col("ahead")).alias("day"), (F.col("share") * F.col("shop_units")).alias("forecast_units")
-    )
+    units = F.col("share") * F.col("shop_units")
+    return days.select("territorykey", (start + F.col("ahead")).alias("day"), units.alias("forecast_units"))

@@ -46,12 +46,11 @@ def recommendations(sales: DataFrame, train_before: date | str, offers: int = 10
     ratings = bought.join(customers.toDF("customerkey", "user"), "customerkey")
     ratings = ratings.join(products.toDF("productkey", "item"), "productkey").withColumn("rating", F.lit(1.0))
     blocks = sales.sparkSession.sparkContext.defaultParallelism
-    model = ALS(
-        implicitPrefs=True, rank=16, alpha=5.0, regParam=0.5, maxIter=6, seed=7, numUserBlocks=blocks, numItemBlocks=blocks
-    ).fit(ratings)
-    return best_offers(
-        customers.join(model.userFactors, "id").drop("id"), products.join(model.itemFactors, "id").drop("id"), bought, offers
-    )
+    learner = ALS(implicitPrefs=True, rank=16, alpha=5.0, regParam=0.5, maxIter=6, seed=7).setNumBlocks(blocks)
+    model = learner.fit(ratings)
+    tastes = customers.join(model.userFactors, "id").drop("id")
+    traits = products.join(model.itemFactors, "id").drop("id")
+    return best_offers(tastes, traits, bought, offers)
 
 
 def best_offers(
@@ -91,8 +90,8 @@ def best_offers(
             }
         )
 
-    tasks = shuffle_partitions(bought.sparkSession)
-    shoppers, shelves = (side.repartition(tasks, "block", "tile").groupBy("block", "tile") for side in (shoppers, shelves))
+    tasks, cell = shuffle_partitions(bought.sparkSession), ["block", "tile"]
+    shoppers, shelves = (side.repartition(tasks, *cell).groupBy(*cell) for side in (shoppers, shelves))
     scored = shoppers.cogroup(shelves).applyInArrow(best_of_tile, "customerkey bigint, productkey bigint, score double")
     best = top_rows(scored, ["customerkey"], [F.desc("score"), F.asc("productkey")], offers, "offer_rank")
     return best.select("customerkey", "offer_rank", "productkey", "score")

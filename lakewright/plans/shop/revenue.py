@@ -8,6 +8,7 @@ from lakewright.functions.times import month_number, month_start
 from lakewright.operators.periods import every_day
 from lakewright.operators.ranking import top_rows
 from lakewright.operators.skew import salted_join
+from lakewright.runtime.sizes import spread
 from lakewright.schemas import AMOUNT
 
 
@@ -36,7 +37,7 @@ def sales_star(
     """
     quantity, price = F.col("orderquantity"), F.col("productprice")
     return (
-        salted_join(sales, customers.select("customerkey", "firstname", "lastname"), ["customerkey"], "left")
+        salted_join(spread(sales), customers.select("customerkey", "firstname", "lastname"), ["customerkey"], "left")
         .join(products, "productkey", "left")
         .join(subcategories, "productsubcategorykey", "left")
         .join(by_territory_key(territories), "territorykey", "left")
@@ -76,8 +77,9 @@ def calendar_revenue(sales: DataFrame, products: DataFrame, territories: DataFra
     keys = by_territory_key(territories).select("territorykey")
     used = sales.dropna(subset="orderdate").join(keys, "territorykey", "left_semi")
     used = used.withColumnRenamed("orderdate", "calendar_date")
-    daily = priced(used, products).groupBy("territorykey", "calendar_date").agg(F.count("*").alias("orders"), total_revenue())
-    calendar = every_day(keys, used, "calendar_date").join(daily, ["territorykey", "calendar_date"], "left")
+    day = ["territorykey", "calendar_date"]
+    daily = priced(used, products).groupBy(*day).agg(F.count("*").alias("orders"), total_revenue())
+    calendar = every_day(keys, used, "calendar_date").join(daily, day, "left")
 
     revenue = or_zero("revenue")
     week = Window.partitionBy("territorykey").orderBy("calendar_date").rowsBetween(-6, 0)
@@ -126,7 +128,8 @@ def top_products(sales: DataFrame, products: DataFrame, count: int = 10) -> Data
     totals = earners.groupBy(*market).agg(F.sum("revenue").alias("market_revenue"))
     best = top_rows(earners, market, [F.desc("revenue"), F.asc("productkey")], count, "product_rank")
     share = ratio(F.col("revenue"), F.col("market_revenue")).alias("revenue_share")
-    return best.join(totals, market).select(*market, "product_rank", "productkey", "productname", "units", "revenue", share)
+    ranked = best.join(totals, market)
+    return ranked.select(*market, "product_rank", "productkey", "productname", "units", "revenue", share)
 
 
 def _units_per_product(sales: DataFrame, *groups: Column) -> DataFrame:

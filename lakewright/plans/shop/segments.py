@@ -23,7 +23,8 @@ def customer_segments(activity: DataFrame, segments: int = 5) -> DataFrame:
     if not buyers:
         return result.withColumn("segment", F.lit(0))
 
-    point = F.array(*[(log - mean) / (deviation or 1.0) for log, mean, deviation in zip(logs, means, deviations, strict=True)])
+    scales = zip(logs, means, deviations, strict=True)
+    point = F.array(*[(log - mean) / (deviation or 1.0) for log, mean, deviation in scales])
     points = result.withColumn("point", array_to_vector(point))
     model = KMeans(k=segments, seed=7, maxIter=50, tol=0.005, featuresCol="point", predictionCol="segment").fit(points)
     return model.transform(points).drop("point")

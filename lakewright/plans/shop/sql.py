@@ -12,12 +12,14 @@ SELECT ordernumber, orderdate, orderquantity, customerkey, firstname, lastname,
        (orderquantity::DECIMAL(20, 0) * productprice)::DECIMAL(38, 2) AS revenue,
        (orderquantity::DECIMAL(20, 0) * (productprice - productcost))::DECIMAL(38, 2) AS margin
 FROM shop_sales LEFT JOIN shop_customers USING (customerkey) LEFT JOIN shop_products USING (productkey)
-LEFT JOIN shop_subcategories USING (productsubcategorykey) LEFT JOIN shop_territories ON salesterritorykey = territorykey
+LEFT JOIN shop_subcategories USING (productsubcategorykey)
+LEFT JOIN shop_territories ON salesterritorykey = territorykey
 """
 
 REVENUE_ROLLUP = f"""
 WITH {PRICED}
-SELECT year(orderdate)::INTEGER AS order_year, (3 - grouping(continent) - grouping(country) - grouping(region))::INTEGER AS depth,
+SELECT year(orderdate)::INTEGER AS order_year,
+       (3 - grouping(continent) - grouping(country) - grouping(region))::INTEGER AS depth,
        continent, country, region, count(*) AS orders, count(DISTINCT customerkey) AS buyers,
        coalesce(sum(orderquantity), 0)::BIGINT AS units, sum(amount) AS revenue
 FROM priced LEFT JOIN shop_territories ON salesterritorykey = territorykey
@@ -27,12 +29,16 @@ WHERE orderdate IS NOT NULL GROUP BY order_year, ROLLUP (continent, country, reg
 CALENDAR_REVENUE = f"""
 WITH {PRICED},
 used AS (FROM priced WHERE orderdate IS NOT NULL AND territorykey IN (SELECT salesterritorykey FROM shop_territories)),
-days AS (SELECT unnest(generate_series(min(orderdate), max(orderdate), INTERVAL 1 DAY))::DATE AS calendar_date FROM used),
+days AS (
+    SELECT unnest(generate_series(min(orderdate), max(orderdate), INTERVAL 1 DAY))::DATE AS calendar_date FROM used),
 daily AS (
-    SELECT salesterritorykey AS territorykey, calendar_date, count(ordernumber) AS orders, coalesce(sum(amount), 0) AS revenue
-    FROM (SELECT salesterritorykey, unnest((SELECT list(calendar_date) FROM days)) AS calendar_date FROM shop_territories)
+    SELECT salesterritorykey AS territorykey, calendar_date, count(ordernumber) AS orders,
+           coalesce(sum(amount), 0) AS revenue
+    FROM (SELECT salesterritorykey, unnest((SELECT list(calendar_date) FROM days)) AS calendar_date
+        FROM shop_territories)
     LEFT JOIN used ON used.territorykey = salesterritorykey AND orderdate = calendar_date GROUP BY ALL)
-SELECT *, sum(revenue) OVER (PARTITION BY territorykey ORDER BY calendar_date RANGE INTERVAL 6 DAYS PRECEDING) AS revenue_7_days,
+SELECT *, sum(revenue) OVER (
+           PARTITION BY territorykey ORDER BY calendar_date RANGE INTERVAL 6 DAYS PRECEDING) AS revenue_7_days,
        sum(revenue) OVER (PARTITION BY territorykey, year(calendar_date) ORDER BY calendar_date) AS revenue_year_to_date
 FROM daily
 """
@@ -59,9 +65,11 @@ WITH earners AS (
     FROM shop_sales JOIN shop_products USING (productkey)
     WHERE orderdate IS NOT NULL AND territorykey IS NOT NULL AND orderquantity IS NOT NULL AND productprice IS NOT NULL
     GROUP BY ALL)
-SELECT order_year, territorykey, (row_number() OVER (market ORDER BY revenue DESC, productkey))::INTEGER AS product_rank,
+SELECT order_year, territorykey,
+       (row_number() OVER (market ORDER BY revenue DESC, productkey))::INTEGER AS product_rank,
        productkey, productname, units, revenue,
-       CASE WHEN sum(revenue) OVER market > 0 THEN revenue::DOUBLE / (sum(revenue) OVER market)::DOUBLE END AS revenue_share
+       CASE WHEN sum(revenue) OVER market > 0
+            THEN revenue::DOUBLE / (sum(revenue) OVER market)::DOUBLE END AS revenue_share
 FROM earners WINDOW market AS (PARTITION BY order_year, territorykey) QUALIFY product_rank <= 10
 """
 
@@ -104,7 +112,8 @@ WITH bought AS (
     FROM (SELECT DISTINCT customerkey, productkey FROM shop_sales
           WHERE customerkey IS NOT NULL AND productkey IS NOT NULL AND orderquantity > 0)),
 pairs AS (
-    SELECT a.productkey AS product_a, b.productkey AS product_b, count(*) AS buyers_both, a.buyers AS buyers_a, b.buyers AS buyers_b
+    SELECT a.productkey AS product_a, b.productkey AS product_b, count(*) AS buyers_both, a.buyers AS buyers_a,
+           b.buyers AS buyers_b
     FROM bought a JOIN bought b ON a.customerkey = b.customerkey AND a.productkey < b.productkey GROUP BY ALL)
 SELECT *, buyers_both / buyers_a AS confidence_a_to_b, buyers_both / buyers_b AS confidence_b_to_a,
        buyers_both * (SELECT count(DISTINCT customerkey) FROM bought) / (buyers_a * buyers_b) AS lift

@@ -8,7 +8,8 @@ from pyspark.sql.types import StructType
 
 from lakewright.operators.columns import apply_mapping, mapping_to
 from lakewright.plans.video.statistics import REGIONS
-from lakewright.schemas import BIGINT, VIDEO_STATISTICS, with_columns
+from lakewright.schemas import BIGINT, STRING, VIDEO_STATISTICS, schema_of, with_columns
+from lakewright.sinks.catalog import register_table, sync_partitions
 from lakewright.sinks.compaction import compact_partitions
 from lakewright.sinks.folders import WriteMode, write_folder
 from lakewright.sources.tables import read_parquet, read_partitions
@@ -18,6 +19,19 @@ CLEANSED_SCHEMA = with_columns(
 )
 CLEANSING = mapping_to(CLEANSED_SCHEMA)
 
+# Values may span lines and double their quotes. No text is the null marker, so that "" stays empty text.
+RAW_CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "nullValue": "\uffff"}
+
+
+def register_raw_statistics(spark: SparkSession, folder: str, table: str) -> None:
+    """Show the CSV files in ``<folder>/region=<code>`` as a catalog table of text columns, bound by position.
+
+    Call it again after a delivery, so that the table shows new regions and files.
+    """
+    schema = schema_of(**dict.fromkeys(CLEANSED_SCHEMA.names, STRING))
+    register_table(spark, table, folder, schema, ["region"], file_format="csv", options=RAW_CSV_OPTIONS)
+    sync_partitions(spark, table)
+
 
 def cleanse_statistics(
     spark: SparkSession, source_table: str, target: str, regions: Sequence[str] = REGIONS, *, files: int | None = None
@@ -38,6 +52,8 @@ def compact_statistics(
     compact_partitions(spark, folder, schema, ["region"], max_rows_per_file)
     rows = read_parquet(spark, folder, schema)
     files = rows.groupBy("region", "_metadata.file_path").count().groupBy("region")
-    layout = files.agg(F.sum("count").alias("row_count"), F.count("*").alias("files"), F.max("count").alias("largest_file_rows"))
+    layout = files.agg(
+        F.sum("count").alias("row_count"), F.count("*").alias("files"), F.max("count").alias("largest_file_rows")
+    )
     content = rows.groupBy("region").agg(F.count_distinct("video_id").alias("videos"), F.sum("views").alias("views"))
     return layout.join(content, "region")

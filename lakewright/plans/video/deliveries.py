@@ -51,7 +51,9 @@ def delivery_gaps(statistics: DataFrame) -> DataFrame:
     """For every analysed region and day of the data's span, whether its list is missing, resent, late or ok."""
     deliveries = materialize(daily_list_rows(statistics).groupBy(*DAILY_LIST, "ingested_at").count(), "deliveries")
     lists = deliveries.groupBy(*DAILY_LIST).agg(
-        F.sum("count").alias("row_count"), F.count("*").alias("deliveries"), F.min("ingested_at").alias("first_ingested")
+        F.sum("count").alias("row_count"),
+        F.count("*").alias("deliveries"),
+        F.min("ingested_at").alias("first_ingested"),
     )
     regions = statistics.sparkSession.tvf.explode(F.lit(list(REGIONS))).toDF("region")
     expected = every_day(regions, deliveries, "trending_day").join(lists, DAILY_LIST, "left").fillna(0)

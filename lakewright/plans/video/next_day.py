@@ -16,7 +16,7 @@ _OBSERVATION = ["region", "video_id", "trending_day"]
 
 
 def observations(statistics: DataFrame) -> DataFrame:
-    """A video's ``views`` on each day, ``next_views`` if it trends the day after, and ``features`` known by that day."""
+    """A video's ``views`` on each day, ``next_views`` if it trends the day after, and ``features`` known by then."""
     days = (
         trending_entries(statistics.where(F.col("views") > 0))
         .groupBy(*_OBSERVATION)

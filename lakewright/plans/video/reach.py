@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lakewright.functions.conversion import utc_instant
 from lakewright.functions.numbers import not_negative, ratio
 from lakewright.functions.times import month_start
-from lakewright.operators.columns import with_column_once
+from lakewright.operators.columns import with_columns_once
 from lakewright.operators.ranking import exact_quantiles, top_rows
 from lakewright.operators.sketches import frequent_items
 from lakewright.plans.video.statistics import in_regions, tag_list, trending_entries
@@ -50,7 +50,8 @@ def top_channels(statistics: DataFrame, count: int = 20) -> DataFrame:
         .groupBy(*chart, "channel_title")
         .agg(F.sum("days").alias("appearances"), F.count("*").alias("videos"), F.sum("views").alias("views"))
     )
-    best = top_rows(channels, chart, [F.desc("appearances"), F.desc("views"), F.asc("channel_title")], count, "channel_rank")
+    most_present_first = [F.desc("appearances"), F.desc("views"), F.asc("channel_title")]
+    best = top_rows(channels, chart, most_present_first, count, "channel_rank")
     return best.select(*chart, "channel_rank", "channel_title", "appearances", "videos", "views")
 
 
@@ -75,7 +76,7 @@ def tag_performance(statistics: DataFrame) -> DataFrame:
 
 def publish_slots(statistics: DataFrame) -> DataFrame:
     """Per region, UTC weekday (1 is Monday) and hour of publication: videos, mean days until trending, median views."""
-    entries = with_column_once(trending_entries(statistics), "published", utc_instant(F.col("publish_time")))
+    entries = with_columns_once(trending_entries(statistics), {"published": utc_instant(F.col("publish_time"))})
     videos = (
         entries.dropna(subset="published")
         .groupBy("region", "video_id")
@@ -86,15 +87,17 @@ def publish_slots(statistics: DataFrame) -> DataFrame:
     videos = videos.withColumns({"publish_weekday": F.weekday(publish_day) + 1, "publish_hour": F.hour("published")})
     sums = {"videos": F.lit(1), "lag_days": F.datediff("first_day", publish_day)}
     slots = exact_quantiles(videos, slot, "views", {"median_views": 0.5}, sums)
-    return slots.select(*slot, "videos", ratio(F.col("lag_days"), F.col("videos")).alias("mean_lag_days"), "median_views")
+    mean_lag = ratio(F.col("lag_days"), F.col("videos"))
+    return slots.select(*slot, "videos", mean_lag.alias("mean_lag_days"), "median_views")
 
 
 def view_quantiles(statistics: DataFrame) -> DataFrame:
     """Per region and category, estimated quantiles of the entries' views, within 0.1% of their rank."""
     shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     groups = in_regions(statistics).where(F.col("views") >= 0).groupBy(*CATEGORY)
-    found = groups.agg(F.count("*").alias("row_count"), F.percentile_approx("views", list(shares.values()), 1000).alias("at"))
-    return found.select(*CATEGORY, "row_count", *[F.col("at")[position].alias(name) for position, name in enumerate(shares)])
+    estimates = F.percentile_approx("views", list(shares.values()), 1000)
+    quantiles = [estimates[position].alias(name) for position, name in enumerate(shares)]
+    return groups.agg(F.count("*").alias("row_count"), *quantiles)
 
 
 def frequent_tags(statistics: DataFrame, share: float = 0.002) -> DataFrame:

@@ -24,11 +24,14 @@ titles AS (
 
 DELIVERY_GAPS = f"""
 WITH {ENTRIES},
-days AS (SELECT unnest(generate_series(min(trending_day), max(trending_day), INTERVAL 1 DAY))::DATE AS trending_day FROM dated),
+days AS (
+    SELECT unnest(generate_series(min(trending_day), max(trending_day), INTERVAL 1 DAY))::DATE AS trending_day
+    FROM dated),
 lists AS (
     SELECT region, trending_day, count(ingested_at) AS row_count, count(DISTINCT ingested_at) AS deliveries,
            min(ingested_at) AS first_ingested
-    FROM (SELECT unnest(['ca', 'gb', 'us']) AS region, trending_day FROM days) LEFT JOIN dated USING (region, trending_day)
+    FROM (SELECT unnest(['ca', 'gb', 'us']) AS region, trending_day FROM days)
+        LEFT JOIN dated USING (region, trending_day)
     GROUP BY ALL)
 SELECT *, CASE WHEN row_count > 0 THEN greatest(first_ingested::DATE - trending_day - 1, 0)::INTEGER END AS days_late,
        CASE WHEN row_count = 0 THEN 'missing' WHEN deliveries > 1 THEN 'resent' WHEN days_late > 0 THEN 'late'
@@ -44,10 +47,12 @@ FROM dated QUALIFY ingested_at = max(ingested_at) OVER (PARTITION BY region, tre
 
 LATEST_VIDEOS = f"""
 WITH {ENTRIES}
-SELECT region, video_id, min(trending_day) OVER video AS first_day, trending_day AS last_day, title, views, likes, ingested_at
+SELECT region, video_id, min(trending_day) OVER video AS first_day, trending_day AS last_day, title, views, likes,
+       ingested_at
 FROM entries WINDOW video AS (PARTITION BY region, video_id)
 QUALIFY row_number() OVER (
-    video ORDER BY trending_day DESC, ingested_at DESC, views DESC NULLS LAST, likes DESC NULLS LAST, title DESC NULLS LAST) = 1
+    video ORDER BY trending_day DESC, ingested_at DESC, views DESC NULLS LAST, likes DESC NULLS LAST,
+        title DESC NULLS LAST) = 1
 """
 
 TITLED_STATISTICS = f"""
@@ -74,9 +79,11 @@ videos AS (
            count(DISTINCT trending_day) AS days, greatest(max(views), 0) AS peak
     FROM entries WHERE channel_title IS NOT NULL GROUP BY ALL),
 channels AS (
-    SELECT region, trending_month, channel_title, sum(days)::BIGINT AS appearances, count(*) AS videos, sum(peak)::BIGINT AS views
+    SELECT region, trending_month, channel_title, sum(days)::BIGINT AS appearances, count(*) AS videos,
+           sum(peak)::BIGINT AS views
     FROM videos GROUP BY ALL)
-SELECT region, trending_month, (row_number() OVER chart)::INTEGER AS channel_rank, channel_title, appearances, videos, views
+SELECT region, trending_month, (row_number() OVER chart)::INTEGER AS channel_rank, channel_title, appearances, videos,
+       views
 FROM channels WINDOW chart AS (PARTITION BY region, trending_month ORDER BY appearances DESC, views DESC, channel_title)
 QUALIFY channel_rank <= 20
 """
@@ -84,7 +91,8 @@ QUALIFY channel_rank <= 20
 TAG_PERFORMANCE = f"""
 WITH {ENTRIES},
 reached AS (
-    SELECT *, greatest(max(views) OVER (PARTITION BY region, video_id), 0) AS reach FROM analysed WHERE video_id IS NOT NULL),
+    SELECT *, greatest(max(views) OVER (PARTITION BY region, video_id), 0) AS reach FROM analysed
+    WHERE video_id IS NOT NULL),
 carried AS (SELECT DISTINCT region, video_id, reach, unnest(tag_list) AS tag FROM reached)
 SELECT region, tag, count(*) AS videos, sum(reach)::BIGINT AS views, avg(reach) AS mean_views,
        first(video_id ORDER BY reach DESC, video_id) AS top_video_id
@@ -99,7 +107,8 @@ timed AS (
 videos AS (
     SELECT region, video_id, min(moment) AS published, min(trending_day) AS first_day, greatest(max(views), 0) AS peak
     FROM timed WHERE moment IS NOT NULL GROUP BY ALL)
-SELECT region, isodow(published)::INTEGER AS publish_weekday, hour(published)::INTEGER AS publish_hour, count(*) AS videos,
+SELECT region, isodow(published)::INTEGER AS publish_weekday, hour(published)::INTEGER AS publish_hour,
+       count(*) AS videos,
        avg(first_day - published::DATE) AS mean_lag_days, median(peak::DOUBLE) AS median_views
 FROM videos GROUP BY ALL
 """
@@ -107,13 +116,15 @@ FROM videos GROUP BY ALL
 TRENDING_STREAKS = f"""
 WITH {ENTRIES},
 islands AS (
-    SELECT *, trending_day - (dense_rank() OVER (PARTITION BY region, video_id ORDER BY trending_day))::INTEGER AS island
+    SELECT *, trending_day - (dense_rank() OVER (PARTITION BY region,
+           video_id ORDER BY trending_day))::INTEGER AS island
     FROM entries),
 streaks AS (
     SELECT region, video_id, min(trending_day) AS first_day, max(trending_day) AS last_day, max(views) AS peak_views
     FROM islands GROUP BY region, video_id, island)
 SELECT region, video_id, (row_number() OVER w)::INTEGER AS streak_no, first_day, last_day,
-       (last_day - first_day + 1)::INTEGER AS streak_days, peak_views, (first_day - lag(last_day) OVER w - 1)::INTEGER AS days_away
+       (last_day - first_day + 1)::INTEGER AS streak_days, peak_views,
+       (first_day - lag(last_day) OVER w - 1)::INTEGER AS days_away
 FROM streaks WINDOW w AS (PARTITION BY region, video_id ORDER BY first_day)
 """
 

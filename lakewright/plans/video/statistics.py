@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.functions.conversion import spelled_as
-from lakewright.operators.columns import with_column_once
+from lakewright.operators.columns import with_columns_once
 
 # The regions that are analysed. Other spellings of them are not.
 REGIONS = ("ca", "gb", "us")
@@ -24,7 +24,7 @@ def with_trending_day(statistics: DataFrame) -> DataFrame:
     text = F.col("trending_date")
     iso = F.concat(F.lit("20"), F.concat_ws("-", text.substr(1, 2), text.substr(7, 2), text.substr(4, 2)))
     day = F.when(spelled_as(text, r"[0-9]{2}\.[0-9]{2}\.[0-9]{2}"), iso.try_cast("date"))
-    return with_column_once(statistics, "trending_day", day).where(F.col("trending_day").isNotNull())
+    return with_columns_once(statistics, {"trending_day": day}).where(F.col("trending_day").isNotNull())
 
 
 def trending_entries(statistics: DataFrame) -> DataFrame:

@@ -40,9 +40,8 @@ def view_growth(statistics: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("ingested_at", "views"))["views"].alias("views"))
     )
     in_order = Window.partitionBy(*VIDEO).orderBy("trending_day")
-    gains = days.withColumns(
-        {"previous_day": F.lag("trending_day").over(in_order), "views_gained": F.col("views") - F.lag("views").over(in_order)}
-    )
+    previous_day, previous_views = (F.lag(name).over(in_order) for name in ("trending_day", "views"))
+    gains = days.withColumns({"previous_day": previous_day, "views_gained": F.col("views") - previous_views})
     return gains.withColumn("gain_per_day", ratio(F.col("views_gained"), F.datediff("trending_day", "previous_day")))
 
 

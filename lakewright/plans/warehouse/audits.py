@@ -1,12 +1,18 @@
-"""Checks on what a load doesn't look at: file headers and the ledger itself."""
+"""Checks on what a load doesn't look at: file headers, resent content, the ledger and the rows stored before."""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakewright.functions.delimited import first_line
+from lakewright.functions.delimited import first_line, has_records
 from lakewright.functions.names import routed_name
+from lakewright.operators.columns import union_all
+from lakewright.operators.keys import foreign_key_summary, primary_key_summary
+from lakewright.operators.skew import salted_join
+from lakewright.plans.warehouse.config import TableSpec
+from lakewright.plans.warehouse.routing import is_for
+from lakewright.runtime.workspace import materialize, materialize_and_measure
 
 
 def header_drift(files: DataFrame, kind: Column, declared: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -17,15 +23,35 @@ def header_drift(files: DataFrame, kind: Column, declared: Mapping[str, Sequence
     """
     names = F.create_map(*[F.lit(part) for name, columns in declared.items() for part in (name, list(columns))])
     header = F.lower(F.replace(first_line(F.col("content")), F.lit('"')))
-    compared = files.where(kind.isin(*declared)).select(
-        "*", names[kind].alias("expected_name"), F.transform(F.split(header, ","), lambda name: F.trim(name)).alias("found_name")
-    )
+    found = F.transform(F.split(header, ","), lambda name: F.trim(name))
+    compared = files.where(kind.isin(*declared)).withColumns({"expected_name": names[kind], "found_name": found})
     carried = [name for name in files.columns if name != "content"]
     fields = compared.select(*carried, F.posexplode(F.arrays_zip("expected_name", "found_name")))
     drifted = fields.where(~F.col("col.expected_name").eqNullSafe(F.col("col.found_name")))
     return drifted.select(*carried, (F.col("pos") + 1).alias("field_no"), "col.*")
 
 
+def resent_files(files: DataFrame) -> DataFrame:
+    """The files with records whose whole content an earlier file of their ``feed`` had, with that original.
+
+    The ledger goes by names, so it only catches those with the ``same_name``. Contents are
+    compared by their SHA-256 digests, so no text is shuffled.
+    """
+    file = F.struct("arrived_at", "file_name")
+    digests = files.where(has_records(F.col("content"))).withColumn("digest", F.sha2("content", 256))
+    digests = materialize(digests.drop("content"), "digests")
+    contents = digests.groupBy("feed", "digest").agg(F.min(file).alias("original"), F.count("*").alias("deliveries"))
+    copies = salted_join(digests, contents.where(F.col("deliveries") > 1), ["feed", "digest"])
+    return copies.where(file != F.col("original")).select(
+        "file_name",
+        "feed",
+        "arrived_at",
+        F.col("original.file_name").alias("original_file"),
+        F.col("original.arrived_at").alias("original_arrived_at"),
+        (F.lower("file_name") == F.lower("original.file_name")).alias("same_name"),
+    )
+
+
 def ledger_findings(ledger: DataFrame) -> DataFrame:
     """The files that the ledger lists more than once, under the wrong table or without a time."""
     entries = ledger.where(F.col("filename").isNotNull()).withColumns(
@@ -39,3 +65,49 @@ def ledger_findings(ledger: DataFrame) -> DataFrame:
         F.max("timeloaded").alias("last_loaded"),
     )
     return files.where("entries > 1 OR wrong_table_entries > 0 OR untimed_entries > 0")
+
+
+def load_freshness(ledger: DataFrame, tables: Sequence[TableSpec]) -> DataFrame:
+    """How regularly each table has been loaded, and by how many days its last load trails that of any table.
+
+    A file counts for the table that its name routes to, on the day of its first entry.
+    """
+    files = ledger.groupBy(F.lower("filename").alias("file_name")).agg(F.min("timeloaded").cast("date").alias("day"))
+    files = files.dropna().withColumn("table_name", routed_name(F.col("file_name"))).where(is_for(tables))
+    earlier_day = F.lag("day").over(Window.partitionBy("table_name").orderBy("day"))
+    days = files.groupBy("table_name", "day").count().withColumn("pause", F.datediff("day", earlier_day) - 1)
+    loads = days.groupBy("table_name").agg(
+        F.sum("count").alias("files"),
+        F.count("*").alias("load_days"),
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        F.max("pause").alias("longest_pause_days"),
+    )
+    loads, found = materialize_and_measure(loads, "loads", latest=F.max(F.unix_date("last_day")))
+    return loads.withColumn("days_behind", F.lit(found["latest"]).cast("int") - F.unix_date("last_day"))
+
+
+def integrity_findings(stored: Mapping[str, DataFrame], tables: Sequence[TableSpec]) -> DataFrame:
+    """One row per declared key and reference, with the ``stored`` rows that break it.
+
+    Spark enforces neither, so this is the check for adopted tables and for those that other jobs write to.
+    """
+    keys = {table.name: table.key for table in tables}
+
+    def labelled(summary: DataFrame, table: TableSpec, columns: Sequence[str], parent: str | None) -> DataFrame:
+        return summary.select(
+            F.lit(table.name).alias("table_name"),
+            F.lit("foreign_key" if parent else "primary_key").alias("constraint_type"),
+            F.lit(",".join(columns)).alias("column_names"),
+            F.lit(parent).cast("string").alias("parent_table"),
+            "*",
+        )
+
+    findings = []
+    for table in tables:
+        rows = stored[table.name]
+        findings.append(labelled(primary_key_summary(rows, table.key), table, table.key, None))
+        for column, parent in table.references.items():
+            summary = foreign_key_summary(rows, column, stored[parent], keys[parent][0])
+            findings.append(labelled(summary, table, [column], parent))
+    return union_all(findings)

@@ -4,7 +4,6 @@ A record *brings* its own key and *needs* the keys that it refers to.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from lakewright.operators.keys import KEY, key_text, key_violations, missing_ref
 from lakewright.operators.skew import salted_join
 from lakewright.plans.warehouse.config import TableSpec
 from lakewright.plans.warehouse.routing import is_for, load_order
-from lakewright.runtime.workspace import materialize
+from lakewright.runtime.workspace import materialize, materialize_and_measure
 
 # Why a file is refused. A file with several faults is reported under the first of these.
 MALFORMED = "malformed"
@@ -24,13 +23,13 @@ MISSING_REFERENCE = "missing_reference"
 FAULTS = (MALFORMED, KEY_VIOLATION, MISSING_REFERENCE)
 
 
-@dataclass(frozen=True)
-class Checks:
-    """The checks on ``parsed`` records of ``tables``, given each table's ``stored`` rows."""
+class KeyChecks:
+    """Which keys and references the ``parsed`` records of ``tables`` break, given each table's ``stored`` rows."""
 
-    parsed: DataFrame
-    tables: Sequence[TableSpec]
-    stored: Mapping[str, DataFrame]
+    def __init__(self, parsed: DataFrame, tables: Sequence[TableSpec], stored: Mapping[str, DataFrame]) -> None:
+        self.parsed = parsed
+        self.tables = tables
+        self.stored = stored
 
     def primary_key_violations(self) -> DataFrame:
         """Keys of well-formed records that are null, repeated within or across files, or stored already."""
@@ -47,6 +46,51 @@ class Checks:
             .agg(F.count("*").alias("records"), F.min("record_no").alias("first_record_no"))
         )
 
+    def _new_keys(self, tables: Sequence[TableSpec]) -> DataFrame:
+        key_value = _own_key(tables).alias("key_value")
+        return self._well_formed(tables).select("table_name", key_value, "file_name", "arrived_at")
+
+    def _stored_keys(self, tables: Sequence[TableSpec]) -> DataFrame:
+        return union_all(
+            self.stored[table.name].select(
+                F.lit(table.name).alias("table_name"), key_text(list(map(F.col, table.key))).alias("key_value")
+            )
+            for table in tables
+        )
+
+    def _references(self) -> DataFrame:
+        children = [table for table in self.tables if table.references]
+        pointers = [
+            F.struct(F.lit(column), F.lit(parent), key_text([table.value(column)]).alias("key_value"))
+            for table in children
+            for column, parent in table.references.items()
+        ]
+        typed = F.array(*pointers).cast("array<struct<column_name: string, parent: string, key_value: string>>")
+        return self._well_formed(children).select("file_name", "arrived_at", "table_name", "record_no", F.inline(typed))
+
+    def _well_formed(self, tables: Sequence[TableSpec]) -> DataFrame:
+        return self.parsed.where(F.isnull("reason") & is_for(tables))
+
+
+class LoadChecks(KeyChecks):
+    """Which files a load must refuse.
+
+    The records are parsed only once, into scratch space. That pass also counts the ``flawed_records`` and finds
+    the range of keys that the records mention. As keys mostly grow with time, Parquet's statistics then let
+    the checks skip most of the stored history.
+    """
+
+    def __init__(self, parsed: DataFrame, tables: Sequence[TableSpec], stored: Mapping[str, DataFrame]) -> None:
+        key_ranges = F.array(*[_key_range(table, tables) for table in tables])
+        parsed, found = materialize_and_measure(parsed, "records", flawed=F.count(_flaw(tables)), ranges=key_ranges)
+        in_range = {}
+        for table, ends in zip(tables, found["ranges"], strict=True):
+            key = table.stored_schema[0]
+            low, high = (F.lit(end).cast(key.dataType.simpleString()) for end in ends)
+            in_range[table.name] = stored[table.name].where(F.col(key.name).between(low, high))
+        super().__init__(parsed, tables, in_range)
+        self.flawed_records: int = found["flawed"]
+
     def faults_of_whole_load(self) -> DataFrame:
         """``file_name`` and ``fault`` rows for loading all files as one; none if and only if that is sound."""
         holders, brings = F.col("brought") + F.col("stored"), F.col("brings")
@@ -76,34 +120,8 @@ class Checks:
         fault = F.when(F.col("outcome") == TAKEN, KEY_VIOLATION).otherwise(MISSING_REFERENCE)
         return certain.union(losing_claimants(claims).select("claimant", fault))
 
-    def within_key_ranges(self) -> "Checks":
-        """The same checks on only the stored rows between the least and greatest key that the records mention.
-
-        It costs a pass over the records. As keys mostly grow with time, Parquet's statistics then skip most history.
-        """
-        ranges = self.parsed.agg(*map(self._key_range, self.tables)).first()
-        stored = {}
-        for table, ends in zip(self.tables, ranges, strict=True):
-            key = table.stored_schema[0]
-            low, high = (F.lit(end).cast(key.dataType) for end in ends)
-            stored[table.name] = self.stored[table.name].where(F.col(key.name).between(low, high))
-        return replace(self, stored=stored)
-
-    def _key_range(self, table: TableSpec) -> Column:
-        """Aggregate: as text, the least and greatest value of the table's first key column that records mention."""
-        referring = [
-            F.col(child.values)[column]
-            for child in self.tables
-            for column, parent in child.references.items()
-            if parent == table.name
-        ]
-        keys = F.array(F.col(table.values)[table.key[0]], *referring)
-        return F.array(F.min(F.array_min(keys)), F.max(F.array_max(keys))).cast("array<string>")
-
     def _faults_of_records(self) -> DataFrame:
-        """The faults that a record shows by itself: it is malformed, or its key is null."""
-        fault = F.when(F.col("reason").isNotNull(), MALFORMED).when(_own_key(self.tables).isNull(), KEY_VIOLATION)
-        return self.parsed.select("file_name", fault.alias("fault")).dropna()
+        return self.parsed.select("file_name", _flaw(self.tables).alias("fault")).dropna()
 
     def _mentions_of(self, chosen_keys: Column) -> DataFrame:
         """One row each time that a record ``brings`` or needs one of the chosen keys.
@@ -126,31 +144,24 @@ class Checks:
                 F.count_if(brings.isNull()).alias("stored"),
             )
         )
-        return salted_join(mentions, keys.where(chosen_keys), KEY)
+        # The chosen keys are usually few or none. Once that is known, the records need not be shuffled to meet them.
+        keys, found = materialize_and_measure(keys.where(chosen_keys), "keys", count=F.count("*"))
+        return salted_join(mentions, keys if found["count"] else keys.limit(0), KEY)
 
-    def _new_keys(self, tables: Sequence[TableSpec]) -> DataFrame:
-        key_value = _own_key(tables).alias("key_value")
-        return self._well_formed(tables).select("table_name", key_value, "file_name", "arrived_at")
 
-    def _stored_keys(self, tables: Sequence[TableSpec]) -> DataFrame:
-        return union_all(
-            self.stored[table.name].select(F.lit(table.name), key_text(list(map(F.col, table.key)))).toDF(*KEY)
-            for table in tables
-        )
+def _own_key(tables: Sequence[TableSpec]) -> Column:
+    return F.coalesce(*[key_text(list(map(table.value, table.key))) for table in tables])
 
-    def _references(self) -> DataFrame:
-        children = [table for table in self.tables if table.references]
-        pointers = [
-            F.struct(F.lit(column), F.lit(parent), key_text([F.col(table.values)[column]]))
-            for table in children
-            for column, parent in table.references.items()
-        ]
-        typed = F.array(*pointers).cast("array<struct<column_name: string, parent: string, key_value: string>>")
-        return self._well_formed(children).select("file_name", "arrived_at", "table_name", "record_no", F.inline(typed))
 
-    def _well_formed(self, tables: Sequence[TableSpec]) -> DataFrame:
-        return self.parsed.where(F.col("reason").isNull() & is_for(tables))
+def _flaw(tables: Sequence[TableSpec]) -> Column:
+    """The fault that a record shows by itself, if any: it is malformed, or its key is null."""
+    return F.when(F.isnotnull("reason"), MALFORMED).when(_own_key(tables).isNull(), KEY_VIOLATION)
 
 
-def _own_key(tables: Sequence[TableSpec]) -> Column:
-    return F.coalesce(*[key_text([F.col(table.values)[name] for name in table.key]) for table in tables])
+def _key_range(table: TableSpec, tables: Sequence[TableSpec]) -> Column:
+    """Aggregate: as text, the least and greatest value of the table's first key column that records mention."""
+    referring = [
+        child.value(column) for child in tables for column, parent in child.references.items() if parent == table.name
+    ]
+    keys = F.array(table.value(table.key[0]), *referring)
+    return F.array(F.min(F.array_min(keys)), F.max(F.array_max(keys))).cast("array<string>")

@@ -13,7 +13,7 @@ from lakewright.schemas import DATE, STRING, schema_of, with_columns
 from lakewright.sources.strict_csv import PLAIN, QUOTED, FileLayout
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class TableSpec(FileLayout):
     """A table's files, its primary ``key``, and its ``references`` from a column to a parent table."""
 

@@ -2,6 +2,8 @@
 
 from dataclasses import dataclass
 from enum import StrEnum
+from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,13 +11,13 @@ from pyspark.sql import functions as F
 from lakewright.functions.numbers import or_zero
 from lakewright.functions.times import in_utc
 from lakewright.operators.columns import union_all
-from lakewright.plans.warehouse.checks import FAULTS, Checks
+from lakewright.plans.warehouse.checks import FAULTS, LoadChecks
 from lakewright.plans.warehouse.config import WarehouseConfig
 from lakewright.plans.warehouse.routing import UNKNOWN_TABLE, is_for, unseen_files
 from lakewright.plans.warehouse.store import LEDGER, QUARANTINE, Warehouse
-from lakewright.runtime.workspace import materialize
-from lakewright.sources.files import list_files, with_content
-from lakewright.sources.strict_csv import parse_files, well_formed_rows
+from lakewright.runtime.workspace import materialize_and_measure
+from lakewright.sources.files import ChosenFiles, Folder
+from lakewright.sources.strict_csv import parse_chosen_files, well_formed_rows
 
 LOADED = "loaded"
 COMMITTED = "committed"
@@ -42,87 +44,126 @@ def load_new_files(spark: SparkSession, config: WarehouseConfig, on_bad_file: st
     return load
 
 
+class _Verdicts(NamedTuple):
+    """Each new file with its own ``status`` and whether to ``set_aside``, and what follows from them."""
+
+    files: DataFrame
+    faulty_files: int
+    target_tables: frozenset[str]
+
+
 @dataclass(frozen=True)
 class Load:
-    """One load, after its files have been read and judged.
-
-    ``verdicts`` has a row for each new file. ``tables_to_write`` names the tables that get sound
-    files, and the quarantine if a file is to be set aside; there are none if the load is ``rolled_back``.
-    """
+    """One load, after its files have been read. They are judged when the outcome is first asked for."""
 
     warehouse: Warehouse
-    parsed: DataFrame
-    verdicts: DataFrame
-    faulty_files: int
-    rolled_back: bool
-    tables_to_write: frozenset[str]
+    on_bad_file: OnBadFile
+    new_files: ChosenFiles
+    checks: LoadChecks
 
     @classmethod
     def prepare(cls, warehouse: Warehouse, on_bad_file: OnBadFile) -> "Load":
-        """Find, read and check the new files. Nothing in the warehouse changes yet."""
-        inbox, tables = warehouse.config.inbox, warehouse.config.tables
-        new = materialize(unseen_files(list_files(warehouse.spark, inbox), warehouse.table(LEDGER)), "new-files")
-        parsed = parse_files(with_content(new.where(is_for(tables)), inbox), tables)
-        parsed = materialize(parsed.drop("record"), "records")
-
+        """Find and read the new files. Nothing in the warehouse changes yet."""
+        inbox, tables = Folder(warehouse.spark, warehouse.config.inbox), warehouse.config.tables
+        new_files = ChosenFiles(inbox, unseen_files(inbox.listing(), warehouse.table(LEDGER)), to_read=is_for(tables))
+        parsed = parse_chosen_files(new_files, tables).drop("record")
         stored = {table.name: warehouse.table(table.name) for table in tables}
-        checks = Checks(parsed, tables, stored).within_key_ranges()
-        if on_bad_file == OnBadFile.ROLL_BACK:
-            verdicts = _verdicts(new, checks, checks.faults_of_whole_load()).withColumn("set_aside", F.lit(False))
-        else:
-            verdicts = _verdicts(new, checks, checks.faults_file_by_file())
-            verdicts = _with_set_aside(verdicts, warehouse.table(QUARANTINE))
-        verdicts = materialize(verdicts, "verdicts")
+        return cls(warehouse, on_bad_file, new_files, LoadChecks(parsed, tables, stored))
+
+    @property
+    def rolled_back(self) -> bool:
+        """Whether a bad file keeps all files out. A flawed record settles that without a look at the keys."""
+        return self.on_bad_file == OnBadFile.ROLL_BACK and (self.checks.flawed_records > 0 or self.faulty_files > 0)
 
-        target = F.when(F.col("status") == LOADED, F.col("table_name")).when(F.col("set_aside"), QUARANTINE)
-        targets, faulty_files = verdicts.agg(F.collect_set(target), F.count_if(F.col("status").isin(*FAULTS))).first()
-        rolled_back = on_bad_file == OnBadFile.ROLL_BACK and faulty_files > 0
-        return cls(warehouse, parsed, verdicts, faulty_files, rolled_back, frozenset(() if rolled_back else targets))
+    @property
+    def faulty_files(self) -> int:
+        """The number of :meth:`refused_files`."""
+        return self._verdicts.faulty_files
+
+    @property
+    def tables_to_write(self) -> frozenset[str]:
+        """The tables that get sound files, and the quarantine if a file is to be set aside."""
+        return frozenset() if self.rolled_back else self._verdicts.target_tables
 
     def write_rows(self) -> None:
         """Write the sound files' rows, and the quarantine. They count only after :meth:`commit`."""
-        sound = self.parsed.join(self.refused_files(), "file_name", "left_anti") if self.faulty_files else self.parsed
+        records = self._accepted_records().withColumnRenamed("file_name", "source_file")
         rows = {
-            table.name: well_formed_rows(sound, table, "file_name").withColumnRenamed("file_name", "source_file")
+            table.name: well_formed_rows(records, table, "source_file")
             for table in self.warehouse.config.tables
             if table.name in self.tables_to_write
         }
         if QUARANTINE in self.tables_to_write:
-            refused = self.verdicts.where("set_aside")
-            contents = with_content(refused, self.warehouse.config.inbox).select("file_name", "content")
-            rows[QUARANTINE] = refused.join(contents, "file_name", "left").fillna("", ["content"])
+            rows[QUARANTINE] = self._files_to_set_aside()
         self.warehouse.write_rows(rows)
 
     def commit(self) -> None:
         """Record the sound files in the ledger."""
-        self.warehouse.commit(ledger_entries(self.verdicts.where(F.col("status") == LOADED)))
+        self.warehouse.commit(ledger_entries(self._verdicts.files.where(F.col("status") == LOADED)))
 
     def file_report(self) -> DataFrame:
         """One row per new file: its ``table_name``, its ``status`` and the ``rows_loaded`` from it."""
-        files = self.verdicts.replace(LOADED, ROLLED_BACK, "status") if self.rolled_back else self.verdicts
-        rows_loaded = F.when(F.col("status") == LOADED, F.col("records")).otherwise(0)
-        return files.select("file_name", "table_name", "status", rows_loaded.alias("rows_loaded"))
+        files = self._verdicts.files.join(self._accepted_records().groupBy("file_name").count(), "file_name", "left")
+        report = files.select("file_name", "table_name", "status", or_zero("count").alias("rows_loaded"))
+        return report.replace(LOADED, ROLLED_BACK, "status") if self.rolled_back else report
 
     def refused_files(self) -> DataFrame:
         """The files with a fault of their own: ``file_name``, ``table_name`` and the fault as ``status``."""
-        return self.verdicts.where(F.col("status").isin(*FAULTS)).select("file_name", "table_name", "status")
+        return self._verdicts.files.where(F.col("status").isin(*FAULTS)).select("file_name", "table_name", "status")
 
     def table_report(self) -> DataFrame:
         """One row per table: the load's ``status``, ``files_taken``, ``rows_added`` and ``rows_after``."""
         tables = self.warehouse.config.tables
+        stored = [self.warehouse.table(table.name).select(F.lit(table.name).alias("table_name")) for table in tables]
+        counted = {
+            "files_taken": self.new_files.listing.where(self.new_files.to_read),
+            "rows_added": self._accepted_records(),
+            "rows_after": union_all(stored),
+        }
         names = self.warehouse.spark.tvf.explode(F.lit([table.name for table in tables])).toDF("table_name")
-        files = self.file_report().where(is_for(tables)).select("table_name", "rows_loaded")
-        stored = union_all(
-            self.warehouse.table(table.name).select(F.lit(table.name).alias("table_name"), F.lit(True).alias("stored"))
-            for table in tables
-        )
-        tallies = union_all([names, files, stored], fill_missing=True)
-        return tallies.groupBy("table_name").agg(
-            F.lit(ROLLED_BACK if self.rolled_back else COMMITTED).alias("status"),
-            F.count("rows_loaded").alias("files_taken"),
-            or_zero(F.sum("rows_loaded")).alias("rows_added"),
-            F.count("stored").alias("rows_after"),
-        )
+        marks = [rows.select("table_name", F.lit(1).alias(measure)) for measure, rows in counted.items()]
+        status = F.lit(ROLLED_BACK if self.rolled_back else COMMITTED).alias("status")
+        per_table = union_all([names, *marks], fill_missing=True).groupBy("table_name")
+        return per_table.agg(status, *[F.count(measure).alias(measure) for measure in counted])
+
+    @cached_property
+    def _verdicts(self) -> _Verdicts:
+        if self.on_bad_file == OnBadFile.ROLL_BACK:
+            files = self._with_status(self.checks.faults_of_whole_load()).withColumn("set_aside", F.lit(False))
+        else:
+            files = self._with_set_aside(self._with_status(self.checks.faults_file_by_file()))
+        status = F.col("status")
+        target = F.when(status == LOADED, F.col("table_name")).when(F.col("set_aside"), QUARANTINE)
+        measures = {"faulty": F.count_if(status.isin(*FAULTS)), "targets": F.collect_set(target)}
+        files, found = materialize_and_measure(files, "verdicts", **measures)
+        return _Verdicts(files, found["faulty"], frozenset(found["targets"]))
+
+    def _with_status(self, faults: DataFrame) -> DataFrame:
+        """The new files, each with the first of its ``faults``, or else as loaded or meant for no known table."""
+        in_order = F.lit(list(FAULTS))
+        first_fault = F.try_element_at(in_order, F.min(F.array_position(in_order, F.col("fault"))).cast("int"))
+        faulty = faults.groupBy("file_name").agg(first_fault.alias("fault"))
+        status = F.when(self.new_files.to_read, F.coalesce("fault", F.lit(LOADED))).otherwise(UNKNOWN_TABLE)
+        return self.new_files.listing.join(faulty, "file_name", "left").withColumn("status", status).drop("fault")
+
+    def _with_set_aside(self, files: DataFrame) -> DataFrame:
+        """Mark the files that don't load as ``set_aside``, unless an earlier load did that for the same reason."""
+        refusal = ["file_name", "arrived_at", "status"]
+        kept = self.warehouse.table(QUARANTINE).select(*refusal, F.lit(True).alias("kept"))
+        set_aside = (F.col("status") != LOADED) & F.isnull("kept")
+        return files.join(kept, refusal, "left").withColumn("set_aside", set_aside).drop("kept")
+
+    def _accepted_records(self) -> DataFrame:
+        records = self.checks.parsed
+        if self.rolled_back:
+            return records.limit(0)
+        return records.join(self.refused_files(), "file_name", "left_anti") if self.faulty_files else records
+
+    def _files_to_set_aside(self) -> DataFrame:
+        """A file too large for one row is listed with null ``content``; like every file, it stays in the inbox."""
+        refused = ChosenFiles(self.new_files.folder, self._verdicts.files.where("set_aside"))
+        files = refused.listing.join(refused.small_files().select("file_name", "content"), "file_name", "left")
+        return files.withColumn("content", F.when(F.col("size") == 0, "").otherwise(F.col("content")))
 
 
 def ledger_entries(files: DataFrame) -> DataFrame:
@@ -132,26 +173,3 @@ def ledger_entries(files: DataFrame) -> DataFrame:
         F.col("table_name").alias("tablename"),
         in_utc(F.current_timestamp()).alias("timeloaded"),
     )
-
-
-def _verdicts(new: DataFrame, checks: Checks, faults: DataFrame) -> DataFrame:
-    """Each new file with its own ``status`` and its number of ``records``."""
-    in_order = F.lit(list(FAULTS))
-    first_fault = F.try_element_at(in_order, F.min(F.array_position(in_order, F.col("fault"))).cast("int"))
-    findings = (
-        union_all([checks.parsed.select("file_name", "record_no"), faults], fill_missing=True)
-        .groupBy("file_name")
-        .agg(F.count("record_no").alias("records"), first_fault.alias("fault"))
-    )
-    status = F.when(is_for(checks.tables), F.coalesce("fault", F.lit(LOADED))).otherwise(UNKNOWN_TABLE)
-    return new.join(findings, "file_name", "left").select(
-        "file_name", "arrived_at", "table_name", status.alias("status"), or_zero("records").alias("records")
-    )
-
-
-def _with_set_aside(verdicts: DataFrame, quarantine: DataFrame) -> DataFrame:
-    """Mark the refused files as ``set_aside``, unless an earlier load has done that for the same reason."""
-    refusal = ["file_name", "arrived_at", "status"]
-    kept = quarantine.select(*refusal, F.lit(True).alias("kept"))
-    set_aside = (F.col("status") != LOADED) & F.col("kept").isNull()
-    return verdicts.join(kept, refusal, "left").select(*verdicts.columns, set_aside.alias("set_aside"))

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from lakewright.functions.names import CSV_ENDING, routed_name
 from lakewright.plans.booking.datasets import DATASETS
-from lakewright.plans.warehouse.audits import header_drift, ledger_findings
-from lakewright.plans.warehouse.checks import Checks
+from lakewright.plans.warehouse import audits
+from lakewright.plans.warehouse.checks import KeyChecks
 from lakewright.plans.warehouse.config import CUSTOMERS, PRODUCTS, SHOP_TABLES, TERRITORIES, TableSpec
 from lakewright.plans.warehouse.inputs import SHOP_FEED, shop_files, stored_tables
 from lakewright.plans.warehouse.merges import CustomerDimension, PriceHistory, read_records
@@ -29,13 +29,28 @@ def inbox_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     name, feed = F.col("file_name"), F.col("feed")
     kind = F.when(feed != SHOP_FEED, F.concat(F.lit("feed "), feed))
     kind = kind.when(name.endswith(CSV_ENDING), F.concat(F.lit("table "), routed_name(name)))
-    drift = header_drift(read_table(spark, data_dir, "inbox_files"), kind, declared)
+    drift = audits.header_drift(read_table(spark, data_dir, "inbox_files"), kind, declared)
     return drift.select("file_name", "field_no", "feed", "expected_name", "found_name")
 
 
+def inbox_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered files that only repeat the content of an earlier one, under whatever name."""
+    return audits.resent_files(read_table(spark, data_dir, "inbox_files"))
+
+
 def ledger_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that the ledger lists more than once, under the wrong table or without a time."""
-    return ledger_findings(read_table(spark, data_dir, "load_ledger"))
+    return audits.ledger_findings(read_table(spark, data_dir, "load_ledger"))
+
+
+def ledger_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How regularly each warehouse table has been loaded, and which ones have fallen behind."""
+    return audits.load_freshness(read_table(spark, data_dir, "load_ledger"), SHOP_TABLES)
+
+
+def star_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each declared key and reference, how many rows of the stored tables break it."""
+    return audits.integrity_findings(stored_tables(spark, data_dir), SHOP_TABLES)
 
 
 def strict_csv_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,9 +104,9 @@ def _new_files(spark: SparkSession, data_dir: str, *tables: TableSpec) -> DataFr
     return new_files(shop_files(spark, data_dir), read_table(spark, data_dir, "load_ledger"), tables)
 
 
-def _checks(spark: SparkSession, data_dir: str) -> Checks:
+def _checks(spark: SparkSession, data_dir: str) -> KeyChecks:
     parsed = parse_files(_new_files(spark, data_dir, *SHOP_TABLES), SHOP_TABLES)
-    return Checks(parsed, SHOP_TABLES, stored_tables(spark, data_dir))
+    return KeyChecks(parsed, SHOP_TABLES, stored_tables(spark, data_dir))
 
 
 def _all_records(spark: SparkSession, data_dir: str, table: TableSpec) -> DataFrame:

@@ -37,17 +37,17 @@ def route_files(files: DataFrame, ledger: DataFrame, tables: Sequence[FileLayout
 
 
 def unseen_files(files: DataFrame, ledger: DataFrame) -> DataFrame:
-    """``file_name``, ``arrived_at`` and ``table_name`` of the ``.csv`` files that the ledger lacks.
+    """The ``.csv`` files that the ledger lacks, with their ``table_name`` and without any ``content``.
 
     Of files whose names differ only in case, the first to arrive is taken.
     """
     unseen = _folded_names(files, ledger).where(~F.col("loaded"))
-    return _with_table_name(unseen.select("first.file_name", "first.arrived_at"))
+    return _with_table_name(unseen.select("first.*"))
 
 
 def new_files(files: DataFrame, ledger: DataFrame, tables: Sequence[FileLayout]) -> DataFrame:
     """The files to load into the tables, with their ``table_name``. Only names are shuffled to decide that."""
-    chosen = unseen_files(files, ledger).where(is_for(tables)).drop("arrived_at")
+    chosen = unseen_files(files, ledger).where(is_for(tables)).select("file_name", "table_name")
     return files.join(materialize(chosen, "new-files"), "file_name")
 
 
@@ -68,7 +68,8 @@ def load_order(tables: Sequence[FileLayout], table_name: Column) -> Column:
 
 def _folded_names(files: DataFrame, ledger: DataFrame) -> DataFrame:
     """Per ``folded`` (lower-case) name, whether it is ``loaded``, and the ``first`` ``.csv`` file that bears it."""
-    file = F.struct("arrived_at", "file_name").alias("file")
+    order = ["arrived_at", "file_name"]
+    file = F.struct(*order, *[name for name in files.columns if name not in (*order, "content")]).alias("file")
     delivered = files.where(_is_csv()).select(F.lower("file_name").alias("folded"), file)
     recorded = ledger.select(F.lower("filename").alias("folded"))
     names = delivered.unionByName(recorded, allowMissingColumns=True).groupBy("folded")

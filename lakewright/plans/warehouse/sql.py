@@ -76,15 +76,18 @@ split_records AS (
                     regexp_extract_all(record || ',', '((?:[^",]|"[^"]*")*),', 1),
                     lambda t: replace(regexp_replace(nullif(t, ''), '"((?:[^"]|"")*)"', '\1', 'g'), '""', '"'))
                 ELSE list_transform(string_split(record, ','), lambda t: nullif(t, '\N')) END AS f
-    FROM (SELECT * EXCLUDE (records), unnest(records) AS record, generate_subscripts(records, 1) AS record_no FROM texts)),
+    FROM (SELECT * EXCLUDE (records), unnest(records) AS record, generate_subscripts(records, 1) AS record_no
+        FROM texts)),
 {",".join(map(_typed_records, FILE_COLUMNS))},
 new_records AS (
     SELECT file_name, arrived_at, table_name, record_no, defect, salesterritorykey::VARCHAR AS key_value
     FROM territories_records WHERE is_new
     UNION ALL SELECT file_name, arrived_at, table_name, record_no, defect, productsubcategorykey::VARCHAR
     FROM product_subcategories_records WHERE is_new
-    UNION ALL SELECT file_name, arrived_at, table_name, record_no, defect, customerkey::VARCHAR FROM customers_records WHERE is_new
-    UNION ALL SELECT file_name, arrived_at, table_name, record_no, defect, productkey::VARCHAR FROM products_records WHERE is_new
+    UNION ALL SELECT file_name, arrived_at, table_name, record_no, defect, customerkey::VARCHAR FROM customers_records
+    WHERE is_new
+    UNION ALL SELECT file_name, arrived_at, table_name, record_no, defect, productkey::VARCHAR FROM products_records
+    WHERE is_new
     UNION ALL SELECT file_name, arrived_at, table_name, record_no, defect, ordernumber FROM sales_records WHERE is_new)
 """
 
@@ -96,11 +99,14 @@ stored_keys AS (
     UNION ALL SELECT 'products', productkey::VARCHAR FROM shop_products
     UNION ALL SELECT 'sales', ordernumber FROM shop_sales),
 pointers AS (
-    SELECT file_name, arrived_at, table_name, record_no, unnest(['productkey', 'customerkey', 'territorykey']) AS column_name,
-           unnest(['products', 'customers', 'territories']) AS parent, unnest([productkey, customerkey, territorykey]) AS target
+    SELECT file_name, arrived_at, table_name, record_no,
+           unnest(['productkey', 'customerkey', 'territorykey']) AS column_name,
+           unnest(['products', 'customers', 'territories']) AS parent,
+           unnest([productkey, customerkey, territorykey]) AS target
     FROM sales_records WHERE is_new AND defect IS NULL
     UNION ALL
-    SELECT file_name, arrived_at, table_name, record_no, 'productsubcategorykey', 'product_subcategories', productsubcategorykey
+    SELECT file_name, arrived_at, table_name, record_no, 'productsubcategorykey', 'product_subcategories',
+           productsubcategorykey
     FROM products_records WHERE is_new AND defect IS NULL)
 """
 
@@ -117,13 +123,17 @@ shop_columns(table_name, names) AS (
     VALUES {", ".join(f"('{table}', {[name for name, _, _ in _columns(table)]})" for table in FILE_COLUMNS)}),
 feed_columns AS (
     SELECT rtrim(table_name, 's') AS feed, list(column_name ORDER BY ordinal_position) AS names
-    FROM information_schema.columns WHERE table_name IN ('booking_requests', 'booking_movements', 'airports') GROUP BY ALL),
+    FROM information_schema.columns WHERE table_name IN ('booking_requests', 'booking_movements', 'airports')
+    GROUP BY ALL),
 files AS (
-    SELECT file_name, feed, content, names FROM routed JOIN shop_columns USING (table_name) WHERE decision <> 'wrong_ending'
+    SELECT file_name, feed, content, names FROM routed JOIN shop_columns USING (table_name)
+    WHERE decision <> 'wrong_ending'
     UNION ALL SELECT file_name, feed, content, names FROM inbox_files JOIN feed_columns USING (feed)),
 headers AS (
-    SELECT *, string_split(list_filter(regexp_split_to_array(content, '\r?\n'), lambda l: l <> '')[1], ',') AS found FROM files),
-fields AS (SELECT *, unnest(generate_series(1, greatest(len(names), len(found)))) AS n FROM headers WHERE found IS NOT NULL)
+    SELECT *, string_split(list_filter(regexp_split_to_array(content, '\r?\n'), lambda l: l <> '')[1], ',') AS found
+    FROM files),
+fields AS (
+    SELECT *, unnest(generate_series(1, greatest(len(names), len(found)))) AS n FROM headers WHERE found IS NOT NULL)
 SELECT file_name, n::INTEGER AS field_no, feed, names[n] AS expected_name,
        lower(trim(replace(found[n], '"', ''), ' ')) AS found_name
 FROM fields WHERE expected_name IS DISTINCT FROM found_name
@@ -133,11 +143,58 @@ LEDGER_FINDINGS = """
 SELECT file_name, routed_table, count(*) AS entries,
        count(*) FILTER (lower(tablename) IS DISTINCT FROM routed_table) AS wrong_table_entries,
        count(*) - count(timeloaded) AS untimed_entries, min(timeloaded) AS first_loaded, max(timeloaded) AS last_loaded
-FROM (SELECT *, lower(filename) AS file_name, regexp_replace(replace(file_name, '.csv', ''), '_[^_]*$', '') AS routed_table
+FROM (SELECT *, lower(filename) AS file_name,
+    regexp_replace(replace(file_name, '.csv', ''), '_[^_]*$', '') AS routed_table
       FROM load_ledger WHERE filename IS NOT NULL)
 GROUP BY file_name, routed_table HAVING entries > 1 OR wrong_table_entries > 0 OR untimed_entries > 0
 """
 
+RESENT_FILES = r"""
+SELECT file_name, feed, arrived_at, first_value(file_name) OVER copies AS original_file,
+       first_value(arrived_at) OVER copies AS original_arrived_at, lower(file_name) = lower(original_file) AS same_name
+FROM inbox_files WHERE len(list_filter(regexp_split_to_array(content, '\r?\n'), lambda l: l <> '')) > 1
+WINDOW copies AS (PARTITION BY feed, content ORDER BY arrived_at, file_name) QUALIFY row_number() OVER copies > 1
+"""
+
+LOAD_FRESHNESS = f"""
+WITH files AS (
+    SELECT regexp_replace(replace(lower(filename), '.csv', ''), '_[^_]*$', '') AS table_name, lower(filename),
+           min(timeloaded)::DATE AS loaded_on
+    FROM load_ledger WHERE timeloaded IS NOT NULL GROUP BY ALL),
+paused AS (
+    SELECT *, loaded_on - 1 - (
+        SELECT max(loaded_on) FROM files e WHERE e.table_name = f.table_name AND e.loaded_on < f.loaded_on) AS pause
+    FROM files f WHERE table_name IN {tuple(FILE_COLUMNS)})
+SELECT table_name, count(*) AS files, count(DISTINCT loaded_on) AS load_days, min(loaded_on) AS first_day,
+       max(loaded_on) AS last_day, max(pause)::INTEGER AS longest_pause_days,
+       (max(max(loaded_on)) OVER () - max(loaded_on))::INTEGER AS days_behind
+FROM paused GROUP BY table_name
+"""
+
+INTEGRITY_FINDINGS = """
+WITH declared(table_name, column_names, parent_table) AS (VALUES
+    ('territories', 'salesterritorykey', NULL), ('product_subcategories', 'productsubcategorykey', NULL),
+    ('customers', 'customerkey', NULL), ('products', 'productkey', NULL), ('sales', 'ordernumber', NULL),
+    ('products', 'productsubcategorykey', 'product_subcategories'), ('sales', 'productkey', 'products'),
+    ('sales', 'customerkey', 'customers'), ('sales', 'territorykey', 'territories')),
+stored(table_name, stored_row) AS (
+    SELECT 'territories', to_json(t) FROM shop_territories t
+    UNION ALL SELECT 'product_subcategories', to_json(t) FROM shop_subcategories t
+    UNION ALL SELECT 'customers', to_json(t) FROM shop_customers t
+    UNION ALL SELECT 'products', to_json(t) FROM shop_products t
+    UNION ALL SELECT 'sales', to_json(t) FROM shop_sales t),
+cells AS (SELECT *, stored_row ->> column_names AS cell FROM declared LEFT JOIN stored USING (table_name)),
+holders AS (SELECT table_name AS holder, cell, count(*) AS uses FROM cells WHERE parent_table IS NULL GROUP BY ALL),
+judged AS (
+    SELECT c.*, stored_row IS NOT NULL AND CASE
+        WHEN parent_table IS NULL THEN c.cell IS NULL OR uses > 1 ELSE c.cell IS NOT NULL AND uses IS NULL END AS bad
+    FROM cells c LEFT JOIN holders h ON holder = coalesce(parent_table, table_name) AND h.cell = c.cell)
+SELECT table_name, CASE WHEN parent_table IS NULL THEN 'primary_key' ELSE 'foreign_key' END AS constraint_type,
+       column_names, parent_table, count(stored_row) AS rows_checked, count(*) FILTER (bad) AS violating_rows,
+       count(DISTINCT [cell]) FILTER (bad) AS violating_values, min(cell) FILTER (bad) AS example_value
+FROM judged GROUP BY ALL
+"""
+
 _WELL_FORMED = "SELECT * EXCLUDE (arrived_at, table_name, is_new, defect) FROM {}_records WHERE defect IS NULL"
 CUSTOMER_RECORDS = f"WITH {RECORDS} {_WELL_FORMED.format('customers')}"
 PRODUCT_RECORDS = f"WITH {RECORDS} {_WELL_FORMED.format('products')}"
@@ -152,7 +209,8 @@ FROM new_records WHERE defect IS NOT NULL
 PRIMARY_KEY_VIOLATIONS = f"""
 WITH {RECORDS}, {KEYS},
 counted AS (
-    SELECT table_name, key_value, count(*) AS new_records, count(DISTINCT file_name) AS new_files, min(file_name) AS first_file
+    SELECT table_name, key_value, count(*) AS new_records, count(DISTINCT file_name) AS new_files,
+           min(file_name) AS first_file
     FROM new_records WHERE defect IS NULL GROUP BY ALL)
 SELECT c.*, s.key_value IS NOT NULL AS already_stored
 FROM counted c LEFT JOIN stored_keys s ON s.table_name = c.table_name AND s.key_value = c.key_value
@@ -175,7 +233,8 @@ changes AS (
     WHERE is_new AND defect IS NULL AND customerkey IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY customerkey ORDER BY arrived_at DESC, file_name DESC, record_no DESC) = 1),
 real_changes AS (FROM changes EXCEPT FROM shop_customers)
-SELECT *, CASE WHEN customerkey IN (SELECT customerkey FROM shop_customers) THEN 'updated' ELSE 'inserted' END AS merge_action
+SELECT *, CASE WHEN customerkey IN (SELECT customerkey
+FROM shop_customers) THEN 'updated' ELSE 'inserted' END AS merge_action
 FROM real_changes
 UNION ALL SELECT *, 'unchanged' FROM shop_customers ANTI JOIN real_changes USING (customerkey)
 """

@@ -40,26 +40,29 @@ class Warehouse:
         return folder.read(self._visible(folder))
 
     def write_rows(self, rows: Mapping[str, DataFrame]) -> None:
-        """Write the next load's rows by table name, in load order. They stay invisible until :meth:`commit`."""
-        for name, folder in self._data.items():
-            if name in rows:
-                folder.write(self._next_load, rows[name])
-            elif folder.was_started(self._next_load):
-                folder.write(self._next_load, no_rows(self.spark, folder.schema))
+        """Write the next load's rows by table name, side by side. They stay invisible until :meth:`commit`."""
+        parts = [
+            (folder, rows[name] if name in rows else no_rows(self.spark, folder.schema))
+            for name, folder in self._data.items()
+            if name in rows or folder.was_started(self._next_load)
+        ]
+        write_batches(self._next_load, *parts)
 
     def commit(self, ledger_rows: DataFrame) -> None:
-        """Append to the ledger, which makes the rows written by :meth:`write_rows` part of the tables."""
+        """Append to the ledger, and with that the rows written by :meth:`write_rows` to their tables.
+
+        The catalog tables get them in load order, so that no reader sees a row before those that it refers to.
+        """
         number = self._next_load
         self._ledger.write(number, ledger_rows)
         self._committed.append(number)
         for name, folder in self._folders().items():
             if folder.is_complete(number):
-                folder.register(f"{self.config.database}.{name}", [number])
+                folder.add_to_table(f"{self.config.database}.{name}", [number])
 
     def adopt(self, rows: Mapping[str, DataFrame], ledger_rows: DataFrame) -> None:
         """Take over the tables and ledger of an existing warehouse, unchecked and without source files."""
-        self.write_rows({})
-        write_batches(self._next_load, *[(self._data[name], table.to(self._data[name].schema)) for name, table in rows.items()])
+        self.write_rows({name: table.to(self._data[name].schema) for name, table in rows.items()})
         self.commit(ledger_rows)
 
     @property

@@ -1,8 +1,22 @@
 """How large a frame is, and fitting the number of its tasks to that. Nothing here runs a job or changes a result."""
 
-from pyspark.sql import DataFrame
+from math import ceil
+
+from pyspark.sql import DataFrame, SparkSession
+
+ROWS_PER_TASK_SETTING = "spark.lakewright.rowsPerTask"
+DEFAULT_ROWS_PER_TASK = 500_000
 
 _BYTES_PER_TASK = 32 << 20
+# With less text than this, a task spends more time starting than working.
+_MIN_BYTES_PER_TASK = 512 << 10
+# Spark cuts no split below 4 MB, so a scan with less than this per core leaves three in four cores idle.
+_SPREAD_BELOW_BYTES_PER_CORE = 1 << 20
+
+
+def rows_per_task(spark: SparkSession) -> int:
+    """The most rows that an operator knowingly gives to a single task; anything larger is split."""
+    return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -16,14 +30,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Use every core for costly per-row work on a scan with few splits. A large scan is left as it is."""
+    """Use every core for costly per-row work on a scan too small to be split. A larger scan is left as it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if estimated_bytes(scan) < cores * _SPREAD_BELOW_BYTES_PER_CORE else scan
 
 
-def tasks_for(scan: DataFrame) -> int:
-    """The number of tasks that the bytes of a file scan and the cluster's cores call for.
+def in_fewer_tasks(scan: DataFrame, total_bytes: int) -> DataFrame:
+    """A scan of files in no more tasks than their ``total_bytes`` and the cluster's cores call for.
 
     Spark starts a task for every few dozen files however tiny they are, and each task would write a tiny file.
     """
-    return max(scan.sparkSession.sparkContext.defaultParallelism, estimated_bytes(scan) // _BYTES_PER_TASK)
+    busy_cores = min(scan.sparkSession.sparkContext.defaultParallelism, ceil(total_bytes / _MIN_BYTES_PER_TASK))
+    return scan.coalesce(max(busy_cores, total_bytes // _BYTES_PER_TASK, 1))

@@ -6,8 +6,11 @@ executor only costs its running tasks.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from lakewright.runtime import filesystem
 
@@ -53,7 +56,27 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_and_measure(rows: DataFrame, label: str, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like :func:`materialize`, and also the values of some aggregates, which are taken during the write."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, *[value.alias(name) for name, value in measures.items()]), label)
+    return stored, observation.get
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a reliable checkpoint; cheaper than Parquet for narrow rows read whole."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for a while; lost parts are computed again.
+
+    A stream uses this for each batch, since scratch space is only freed when the application ends.
+    """
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

@@ -70,6 +70,10 @@ class BatchFolder:
         if self.partition_by:
             raise ValueError("only batches without partitions of their own can be registered")
         register_table(self.spark, table, self.path, self._numbered_schema, [BATCH])
+        self.add_to_table(table, numbers)
+
+    def add_to_table(self, table: str, numbers: Sequence[int]) -> None:
+        """Show further batches in the registered table."""
         if numbers:
             partitions = " ".join(f"PARTITION ({BATCH} = {number})" for number in numbers)
             self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partitions}")
@@ -88,4 +92,5 @@ class BatchFolder:
 
 def write_batches(number: int, *parts: tuple[BatchFolder, DataFrame]) -> None:
     """Write the same batch of several folders side by side."""
-    run_together(parts[0][0].spark, [partial(folder.write, number, rows) for folder, rows in parts])
+    if parts:
+        run_together(parts[0][0].spark, [partial(folder.write, number, rows) for folder, rows in parts])

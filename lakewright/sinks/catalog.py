@@ -1,8 +1,8 @@
-"""Parquet folders that are registered as catalog tables."""
+"""Folders that are registered as catalog tables."""
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -14,14 +14,28 @@ from lakewright.sources.tables import find_parquet
 
 
 def register_table(
-    spark: SparkSession, table: str, path: str, schema: StructType, partition_by: Sequence[str] = ()
+    spark: SparkSession,
+    table: str,
+    path: str,
+    schema: StructType,
+    partition_by: Sequence[str] = (),
+    *,
+    file_format: str = "parquet",
+    options: Mapping[str, str] | None = None,
 ) -> None:
-    """Create an external table over ``path`` unless the table exists."""
+    """Create an external table over ``path`` unless the table exists. ``options`` go to the format's reader."""
+    options = {**(options or {}), "path": filesystem.qualified(spark, path)}
+    settings = ", ".join(f"{name} {{{name}}}" for name in options)
     partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table} ({schema.toDDL()}) USING parquet {partitioning} LOCATION {{path}}",
-        path=filesystem.qualified(spark, path),
-    )
+    # Braces mark the placeholders, so any in a column's name or comment are doubled.
+    columns = schema.toDDL().replace("{", "{{").replace("}", "}}")
+    definition = f"({columns}) USING {file_format} OPTIONS ({settings}) {partitioning}"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} {definition}", **options)
+
+
+def sync_partitions(spark: SparkSession, table: str) -> None:
+    """Make the catalog's partitions of a table those that its folder has."""
+    spark.sql(f"REPAIR TABLE {table} SYNC PARTITIONS")
 
 
 def write_table(
@@ -54,7 +68,7 @@ def write_table(
     write_folder(rows, path, mode, partition_by=partition_by)
     register_table(spark, table, path, rows.schema, partition_by)
     if partition_by:
-        spark.sql(f"REPAIR TABLE {table} SYNC PARTITIONS")
+        sync_partitions(spark, table)
     spark.catalog.refreshTable(table)
 
 

@@ -1,58 +1,103 @@
-"""A folder of delivered files as rows of ``file_name``, ``arrived_at`` and ``content``.
+"""A folder of delivered files as rows.
 
-A file arrives at its modification time. Files are UTF-8 text, and each is read whole by one task.
-As everywhere in Spark, names that begin with ``_`` or ``.`` are hidden.
+A file arrives at its modification time, and is UTF-8 text. As everywhere in Spark, names that
+begin with ``_`` or ``.`` are hidden.
 """
 
 from datetime import timedelta
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewright.functions.names import base_name
-from lakewright.functions.times import EPOCH, in_utc, period_number
+from lakewright.functions.names import base_name, decode_uri_path
+from lakewright.functions.times import EPOCH, in_utc, seconds_between, wall_clock
 from lakewright.runtime import filesystem
-from lakewright.runtime.sizes import tasks_for
+from lakewright.runtime.sizes import estimated_bytes, in_fewer_tasks, rows_per_task
+from lakewright.runtime.workspace import materialize_and_measure
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
-_HOUR = 3600
+_SECONDS_PER_HOUR = 3600
+_TYPICAL_BYTES_PER_RECORD = 64
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name`` and ``arrived_at`` of every file in ``folder``, without opening any."""
-    return read_folder(spark, folder).drop("content")
+class Folder:
+    """The files in a folder, which is listed only once."""
 
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.path = path
+        self.scan = spark.read.load(path, "binaryFile")
 
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file in ``folder``."""
-    scan = spark.read.load(folder, "binaryFile")
-    files = _as_files(scan).coalesce(tasks_for(scan))
-    # Spark's file sources pass over zero-byte files, but an empty delivery is still a delivery.
-    empty = [
-        {"file_name": name, "arrived_at": EPOCH + timedelta(milliseconds=modified), "content": ""}
-        for name, modified in filesystem.empty_files(spark, folder).items()
-        if not name.startswith(("_", "."))
-    ]
-    return files.union(spark.createDataFrame(pa.Table.from_pylist(empty), files.schema)) if empty else files
+    def files(self) -> DataFrame:
+        """``file_name``, ``arrived_at``, ``size`` in bytes and the whole ``content`` of every file."""
+        files = in_fewer_tasks(_as_files(self.scan), estimated_bytes(self.scan))
+        # Spark's file sources pass over zero-byte files, but an empty delivery is still a delivery.
+        empty = [
+            {"file_name": name, "arrived_at": EPOCH + timedelta(milliseconds=modified), "size": 0, "content": ""}
+            for name, modified in filesystem.empty_files(self.spark, self.path).items()
+            if not name.startswith(("_", "."))
+        ]
+        return files.union(self.spark.createDataFrame(pa.Table.from_pylist(empty), files.schema)) if empty else files
 
+    def listing(self) -> DataFrame:
+        """Like :meth:`files` without ``content``, so that no file is opened."""
+        return self.files().drop("content")
 
-def with_content(listed: DataFrame, folder: str) -> DataFrame:
-    """Add ``content`` to some rows of :func:`list_files`, leaving out zero-byte files.
 
-    Only files from the hours in which a listed one arrived are opened, so the cost follows the
-    listed files and not the folder's history.
+class ChosenFiles:
+    """Some rows of a folder's ``listing``, and the text of all those files or only of those ``to_read``.
+
+    Small files are read whole and large ones by many tasks. Only files from the hours in which a wanted
+    one arrived are opened, so the cost of reading follows the chosen files and not the folder's history.
     """
-    hours = listed.agg(F.collect_set(period_number(F.col("arrived_at"), _HOUR))).first()[0]
-    scan = listed.sparkSession.read.load(folder, "binaryFile")
-    in_those_hours = period_number(in_utc(F.col("_metadata.file_modification_time")), _HOUR).isin(hours)
-    files = _as_files(scan.where(in_those_hours)).drop("arrived_at")
-    return files.coalesce(tasks_for(scan)).join(listed, "file_name")
+
+    def __init__(self, folder: Folder, listing: DataFrame, to_read: Column | None = None) -> None:
+        self.folder = folder
+        self.to_read = F.lit(True) if to_read is None else to_read
+        hour = F.floor(seconds_between(wall_clock(EPOCH), F.col("arrived_at")) / _SECONDS_PER_HOUR)
+        size = F.when(self.to_read, F.col("size"))
+        self.listing, found = materialize_and_measure(
+            listing, "files", hours=F.collect_set(F.when(self.to_read, hour)), total=F.sum(size), largest=F.max(size)
+        )
+        self._hours, self._total_bytes = found["hours"], found["total"] or 0
+        self._size_limit = rows_per_task(folder.spark) * _TYPICAL_BYTES_PER_RECORD
+        self.has_large_files = (found["largest"] or 0) > self._size_limit
+
+    def small_files(self) -> DataFrame:
+        """The listing's rows with their ``content``, for the files that are neither large nor of zero bytes."""
+        opened = _as_files(self.folder.scan.where(self._in_wanted_hours() & ~self._is_large()))
+        return self._with_listing(in_fewer_tasks(opened.select("file_name", "content"), self._total_bytes))
+
+    def lines_of_large_files(self) -> DataFrame:
+        """The listing's rows with each ``line`` of the large files, cut at LF only.
+
+        A file's lines are in order of ``split``, the part that one task reads, and then ``line_no``.
+        """
+        text = self.folder.spark.read.text(self.folder.path, lineSep="\n")
+        lines = text.where(self._in_wanted_hours() & self._is_large()).select(
+            decode_uri_path(F.col("_metadata.file_name")).alias("file_name"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("line_no"),
+            F.col("value").alias("line"),
+        )
+        return self._with_listing(lines)
+
+    def _in_wanted_hours(self) -> Column:
+        hour = f"floor(unix_seconds(_metadata.file_modification_time) / {_SECONDS_PER_HOUR})"
+        return F.expr(f"{hour} IN ({', '.join(map(str, self._hours))})") if self._hours else F.lit(False)
+
+    def _is_large(self) -> Column:
+        return F.col("_metadata.file_size") > self._size_limit
+
+    def _with_listing(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self.listing.where(self.to_read).drop("size"), "file_name")
 
 
 def stream_folder(spark: SparkSession, folder: str, *, files_per_batch: int | None = None) -> DataFrame:
-    """The files of ``folder`` that hold any bytes as a stream, oldest first, each once."""
-    return _as_files(spark.readStream.load(folder, "binaryFile", _BINARY_FILES, **batch_limit(files_per_batch)))
+    """``file_name``, ``arrived_at`` and ``content`` of the non-empty files as a stream, oldest first, each once."""
+    scan = spark.readStream.load(folder, "binaryFile", _BINARY_FILES, **batch_limit(files_per_batch))
+    return _as_files(scan).drop("size")
 
 
 def batch_limit(files_per_batch: int | None) -> dict[str, int]:
@@ -64,5 +109,6 @@ def _as_files(scan: DataFrame) -> DataFrame:
     return scan.select(
         base_name(F.col("path")).alias("file_name"),
         in_utc(F.col("modificationTime")).alias("arrived_at"),
+        F.col("length").alias("size"),
         F.col("content").cast("string").alias("content"),
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from lakewright.functions.json_text import STRICT_JSON, is_valid_json
-from lakewright.operators.columns import with_column_once
+from lakewright.operators.columns import with_columns_once
 from lakewright.schemas import schema_of
 
 OK = "ok"
@@ -38,5 +38,5 @@ def _with_status(documents: DataFrame, items: Column) -> DataFrame:
         .when(F.size("items") == 0, EMPTY)
         .otherwise(OK)
     )
-    parsed = with_column_once(with_column_once(documents, "items", items), "status", status)
+    parsed = with_columns_once(with_columns_once(documents, {"items": items}), {"status": status})
     return parsed.drop("body").withColumn("items", F.when(~F.col("status").isin(*UNREADABLE), F.col("items")))

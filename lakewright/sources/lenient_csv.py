@@ -5,16 +5,16 @@ may be enclosed in double quotes, inside which ``\"`` and ``\\`` are a quote and
 Empty, missing and unreadable fields are null, and surplus fields are dropped.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakewright.functions.conversion import convert_text
 from lakewright.functions.delimited import backslash_fields, lines
 from lakewright.functions.names import decode_uri_path
-from lakewright.operators.columns import with_column_once
-from lakewright.operators.records import numbered_records
-from lakewright.runtime.sizes import tasks_for
+from lakewright.operators.columns import with_columns_once
+from lakewright.operators.records import dealt_out, records_of_texts
+from lakewright.runtime.sizes import estimated_bytes, in_fewer_tasks
 from lakewright.schemas import STRING, schema_of
 
 FIELD_OUTCOMES = ("missing", "empty", "unreadable", "readable")
@@ -26,7 +26,7 @@ def read_lenient_csv(spark: SparkSession, path: str, schema: StructType, *, with
     columns = [convert_text(F.col(field.name), field.dataType).alias(field.name) for field in schema]
     if with_file_name:
         columns.insert(0, decode_uri_path(F.col("_metadata.file_name")).alias("file_name"))
-    return text.select(*columns).coalesce(tasks_for(text))
+    return in_fewer_tasks(text.select(*columns), estimated_bytes(text))
 
 
 def damage_report(files: DataFrame, schema: StructType) -> DataFrame:
@@ -35,23 +35,27 @@ def damage_report(files: DataFrame, schema: StructType) -> DataFrame:
     One row per file and column, with the number of records for each of ``FIELD_OUTCOMES``
     and ``long_records``, the file's records with surplus fields.
     """
-    records = numbered_records(files.select("file_name", "content"), lines(F.col("content")), keep_empty_files=True)
-    records = with_column_once(records, "fields", backslash_fields(F.col("record")))
+    records = records_of_texts(files.select("file_name", "content"), lines(F.col("content")), keep_empty_files=True)
+    records = with_columns_once(dealt_out(records), {"fields": backslash_fields(F.col("record"))})
 
-    def outcomes(position: int) -> Column:
+    tallies = []
+    for position, column in enumerate(schema):
         text = F.get("fields", position)
         filled = F.when(text != "", text)
-        readable = F.count(convert_text(filled, schema[position].dataType))
-        return F.struct(
-            F.lit(schema.names[position]).alias("column_name"),
-            (F.count("record") - F.count(text)).alias("missing"),
-            (F.count(text) - F.count(filled)).alias("empty"),
-            (F.count(filled) - readable).alias("unreadable"),
-            readable.alias("readable"),
-        )
-
+        readable = convert_text(filled, column.dataType)
+        tallies.append(F.struct(F.lit(column.name), F.count(text), F.count(filled), F.count(readable)))
     per_file = records.groupBy("file_name").agg(
-        F.array(*map(outcomes, range(len(schema)))).alias("columns"),
+        F.count("record").alias("records"),
         F.count_if(F.array_size("fields") > len(schema)).alias("long_records"),
+        F.array(*tallies).alias("tallies"),
+    )
+    per_column = per_file.select("*", F.inline("tallies").alias("column_name", "present", "filled", "readable"))
+    return per_column.select(
+        "file_name",
+        "column_name",
+        (F.col("records") - F.col("present")).alias("missing"),
+        (F.col("present") - F.col("filled")).alias("empty"),
+        (F.col("filled") - F.col("readable")).alias("unreadable"),
+        "readable",
+        "long_records",
     )
-    return per_file.select("file_name", F.inline("columns"), "long_records")

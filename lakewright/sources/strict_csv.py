@@ -4,11 +4,19 @@ Two formats are read. In ``plain`` files every comma separates, quotes are ordin
 characters, ``\N`` is null and an empty field is empty text. In ``quoted`` files commas and
 line ends between double quotes are data, ``""`` there is one quote, and an empty field is
 null unless it is quoted. Dates are ``yyyy-MM-dd`` or ``M/d/yyyy``.
+
+The files of several tables are parsed in one pass. That gives one row per record, with its file's columns and:
+
+- ``record_no``, from 1 after the header, and ``record``, its raw text;
+- one struct of typed values per table, null for the records of other tables;
+- ``reason``: null for a well-formed record, else ``open_quote``, ``too_few_fields``,
+  ``too_many_fields`` or ``bad_value``;
+- ``column_name`` and ``raw_value`` of the leftmost unreadable field, for ``bad_value``.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,16 +24,17 @@ from pyspark.sql.types import StructType
 
 from lakewright.functions import delimited
 from lakewright.functions.conversion import convert_text
-from lakewright.operators.columns import with_column_once
-from lakewright.operators.records import numbered_records
-from lakewright.schemas import STRING, schema_of
+from lakewright.operators.columns import with_columns_once
+from lakewright.operators.records import dealt_out, records_of_lines, records_of_texts
+from lakewright.schemas import STRING
+from lakewright.sources.files import ChosenFiles
 
 PLAIN = "plain"
 QUOTED = "quoted"
-DEFECT_COLUMNS = ("reason", "column_name", "raw_value")
+BAD_VALUE = "bad_value"
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class FileLayout:
     """How the files of the table ``name`` are written: their columns in order, and their format."""
 
@@ -39,71 +48,91 @@ class FileLayout:
 
     @property
     def values(self) -> str:
-        """The struct column of :func:`parse_files` that holds this table's typed values."""
+        """The struct column of parsed records that holds this table's typed values."""
         return f"{self.name}_values"
 
-    @cached_property
-    def typed_values(self) -> Column:
-        """A record's ``fields`` as a struct of the declared columns, if it is this table's."""
-        values = [
-            convert_text(F.get("fields", position), column.dataType, month_first_dates=True).alias(column.name)
-            for position, column in enumerate(self.columns)
-        ]
-        return F.when(F.col("table_name") == self.name, F.struct(*values))
-
-    @cached_property
-    def defect(self) -> Column:
-        """The first thing wrong with a record of this table, as a struct of ``DEFECT_COLUMNS``."""
-        fields, values, nothing = F.col("fields"), F.col(self.values), F.lit(None).cast("string")
-
-        def found(reason: str, column_name: Column = nothing, raw_value: Column = nothing) -> Column:
-            return F.struct(F.lit(reason), column_name, raw_value)
-
-        open_quote = delimited.has_open_quote(F.col("record")) if self.file_format == QUOTED else F.lit(False)
-        defect = (
-            F.when(F.col("table_name") != self.name, None)
-            .when(open_quote, found("open_quote"))
-            .when(F.size(fields) < len(self.columns), found("too_few_fields"))
-            .when(F.size(fields) > len(self.columns), found("too_many_fields"))
-        )
-        for position, column in enumerate(self.columns):
-            if column.dataType != STRING:
-                text = fields[position]
-                lost = text.isNotNull() & values[column.name].isNull()
-                defect = defect.when(lost, found("bad_value", F.lit(column.name), text))
-        return defect.cast(schema_of(**dict.fromkeys(DEFECT_COLUMNS, STRING)))
+    def value(self, column: str) -> Column:
+        """One of the typed values of a parsed record, null for the records of other tables."""
+        return F.col(f"{self.values}.`{column}`")
 
 
 def parse_files(files: DataFrame, layouts: Sequence[FileLayout]) -> DataFrame:
-    """Split and type ``files`` (``file_name``, ``table_name``, ``content``) of several tables in one pass.
-
-    Gives one row per record, with the files' other columns and:
-
-    - ``record_no``, from 1 after the header, and ``record``, its raw text;
-    - one struct of typed values per layout, null for the records of other tables;
-    - ``reason``: null for a well-formed record, else ``open_quote``, ``too_few_fields``,
-      ``too_many_fields`` or ``bad_value``;
-    - ``column_name`` and ``raw_value`` of the leftmost unreadable field, for ``bad_value``.
-    """
-    quoted = F.col("table_name").isin([layout.name for layout in layouts if layout.file_format == QUOTED])
-    content, record = F.col("content"), F.col("record")
-    records = numbered_records(files, F.when(quoted, delimited.quoted_records(content)).otherwise(delimited.lines(content)))
-    fields = F.when(quoted, delimited.quoted_fields(record)).otherwise(delimited.plain_fields(record))
-    records = with_column_once(records, "fields", fields)
-    for layout in layouts:
-        records = with_column_once(records, layout.values, layout.typed_values)
-    records = with_column_once(records, "defect", F.coalesce(*[layout.defect for layout in layouts]))
-    return records.select("*", "defect.*").drop("fields", "defect")
+    """Parse files that are held as rows of ``file_name``, ``table_name`` and ``content``."""
+    return _parse_records(dealt_out(_records_of_files(files, layouts)), layouts)
+
+
+def parse_chosen_files(files: ChosenFiles, layouts: Sequence[FileLayout]) -> DataFrame:
+    """Parse files of any size from a folder, chosen with their ``table_name``. Small ones need no shuffle."""
+    records = _records_of_files(files.small_files(), layouts)
+    if files.has_large_files:
+        records = records.unionByName(records_of_lines(files.lines_of_large_files(), _is_quoted(layouts)))
+    return _parse_records(records, layouts)
 
 
 def well_formed_rows(parsed: DataFrame, layout: FileLayout, *leading: str) -> DataFrame:
     """One table's well-formed records as typed columns, after the ``leading`` columns of ``parsed``."""
-    wanted = (F.col("table_name") == layout.name) & F.col("reason").isNull()
+    wanted = (F.col("table_name") == layout.name) & F.isnull("reason")
     return parsed.where(wanted).select(*leading, f"{layout.values}.*")
 
 
 def malformed_records(parsed: DataFrame) -> DataFrame:
     """The records that a strict load refuses, with their text and what is wrong with them."""
-    return parsed.where(F.col("reason").isNotNull()).select(
-        "file_name", "record_no", "table_name", *DEFECT_COLUMNS, "record"
+    return parsed.where(F.isnotnull("reason")).select(
+        "file_name", "record_no", "table_name", "reason", "column_name", "raw_value", "record"
+    )
+
+
+def _is_quoted(layouts: Sequence[FileLayout]) -> Column:
+    return F.col("table_name").isin([layout.name for layout in layouts if layout.file_format == QUOTED])
+
+
+def _records_of_files(files: DataFrame, layouts: Sequence[FileLayout]) -> DataFrame:
+    content = F.col("content")
+    records = F.when(_is_quoted(layouts), delimited.quoted_records(content)).otherwise(delimited.lines(content))
+    return records_of_texts(files, records)
+
+
+def _parse_records(records: DataFrame, layouts: Sequence[FileLayout]) -> DataFrame:
+    for columns in _parsing_steps(tuple(layouts)):
+        records = with_columns_once(records, columns)
+    return records.drop("fields", "names", "unreadable")
+
+
+@lru_cache(maxsize=16)
+def _parsing_steps(layouts: tuple[FileLayout, ...]) -> list[dict[str, Column]]:
+    """The columns to add to a ``record``, step by step. Building them takes hundreds of calls to the JVM."""
+    quoted, record, unreadable = _is_quoted(layouts), F.col("record"), F.col("unreadable")
+    surplus = F.size("fields") - F.size("names")
+    reason = (
+        F.when(quoted & delimited.has_open_quote(record), "open_quote")
+        .when(surplus < 0, "too_few_fields")
+        .when(surplus > 0, "too_many_fields")
+        .when(unreadable.isNotNull(), BAD_VALUE)
     )
+    culprit = F.when(F.col("reason") == BAD_VALUE, unreadable)
+    names = [F.when(F.isnotnull(layout.values), F.lit(layout.columns.names)) for layout in layouts]
+    return [
+        {"fields": F.when(quoted, delimited.quoted_fields(record)).otherwise(delimited.plain_fields(record))},
+        {layout.values: _typed_values(layout) for layout in layouts},
+        {"names": F.coalesce(*names), "unreadable": F.coalesce(*map(_first_unreadable, layouts))},
+        {"reason": reason},
+        {"column_name": F.get("names", culprit), "raw_value": F.get("fields", culprit)},
+    ]
+
+
+def _typed_values(layout: FileLayout) -> Column:
+    """A record's ``fields`` as a struct of the declared columns, if it is this table's."""
+    values = [
+        convert_text(F.get("fields", position), column.dataType, month_first_dates=True).alias(column.name)
+        for position, column in enumerate(layout.columns)
+    ]
+    return F.when(F.col("table_name") == layout.name, F.struct(*values))
+
+
+def _first_unreadable(layout: FileLayout) -> Column:
+    """The position of the leftmost field that has text but no value, if the record is this table's."""
+    first = F.when(F.isnull(layout.values), F.lit(None).cast("int"))
+    for position, column in enumerate(layout.columns):
+        if column.dataType != STRING:
+            first = first.when(layout.value(column.name).isNull() & F.get("fields", position).isNotNull(), position)
+    return first

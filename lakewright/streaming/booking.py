@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lakewright.functions.numbers import ratio
 from lakewright.functions.times import month_number, period_number, seconds_between
-from lakewright.operators.joins import with_key_not_in
+from lakewright.operators.joins import distinct_new_rows
 from lakewright.operators.rules import passing, rejected
 from lakewright.plans.booking.datasets import CLOSING, MOVEMENT, REQUEST, BookingData
 from lakewright.plans.booking.incremental import IncrementalGroupBooking
@@ -21,8 +21,9 @@ ALERT_ONE_IN = 5
 
 def booking_events(requests: DataFrame, movements: DataFrame) -> DataFrame:
     """Both streams as one, so that a single checkpoint records how far each has been read."""
-    wrapped = [rows.select(F.struct("*").alias(dataset.name)) for dataset, rows in ((REQUEST, requests), (MOVEMENT, movements))]
-    return wrapped[0].unionByName(wrapped[1], allowMissingColumns=True)
+    row = F.struct("*")
+    requests, movements = requests.select(row.alias(REQUEST.name)), movements.select(row.alias(MOVEMENT.name))
+    return requests.unionByName(movements, allowMissingColumns=True)
 
 
 class GroupBookingStream(StreamJob):
@@ -53,7 +54,8 @@ class MovementDedup(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self._curated = BatchFolder(spark, f"{root}/curated", with_columns(MOVEMENT.schema, month_no=INT), ["month_no"])
+        curated_schema = with_columns(MOVEMENT.schema, month_no=INT)
+        self._curated = BatchFolder(spark, f"{root}/curated", curated_schema, ["month_no"])
         rejected_schema = with_columns(MOVEMENT.schema, failed_rule=STRING, rules_failed=INT)
         self.quarantine = BatchFolder(spark, f"{root}/quarantine", rejected_schema)
 
@@ -63,7 +65,7 @@ class MovementDedup(StreamJob):
         if earlier := self._curated.numbers(before=number):
             months = valid.agg(F.collect_set("month_no")).first()[0]
             stored = self._curated.read(earlier).where(F.col("month_no").isin(months))
-            first_seen = with_key_not_in(first_seen, stored, MOVEMENT.schema.names)
+            first_seen = distinct_new_rows(valid, stored, MOVEMENT.key)
         write_batches(number, (self._curated, first_seen), (self.quarantine, rejected(rows, MOVEMENT.rules)))
 
     def result(self) -> DataFrame:
@@ -129,7 +131,9 @@ class RequestSessions(UpsertJob):
 
     output_mode = "append"
     keys = ("id_request",)
-    schema = schema_of(id_request=BIGINT, session_start=TIMESTAMP, session_end=TIMESTAMP, movements=BIGINT, errors=BIGINT)
+    schema = schema_of(
+        id_request=BIGINT, session_start=TIMESTAMP, session_end=TIMESTAMP, movements=BIGINT, errors=BIGINT
+    )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return passing(stream, MOVEMENT.rules).select(

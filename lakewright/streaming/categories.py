@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lakewright.plans.categories.documents import VERSION, category_items, failed_documents, parse_categories
-from lakewright.runtime.workspace import materialize
+from lakewright.runtime.workspace import cached
 from lakewright.schemas import BOOLEAN, INT, STRING, TIMESTAMP, schema_of
 from lakewright.sinks.batches import BatchFolder, write_batches
 from lakewright.streaming.job import StreamJob
@@ -24,7 +24,7 @@ VERSIONS_SCHEMA = schema_of(object_key=STRING, arrived_at=TIMESTAMP, decoded_key
 
 
 class CategoryArrivals(StreamJob):
-    """Appends the items of each notified document to a catalog ``table``, once per version however often it is notified."""
+    """Appends each notified document's items to a catalog ``table``, once per version however often it is notified."""
 
     def __init__(self, spark: SparkSession, root: str, table: str) -> None:
         super().__init__(spark, root)
@@ -34,11 +34,14 @@ class CategoryArrivals(StreamJob):
         self._items.register(table, self._items.numbers())
 
     def write_batch(self, rows: DataFrame, number: int) -> None:
+        version = list(VERSION)
         processed = self._versions.read(self._versions.numbers(before=number))
-        new = rows.dropDuplicates(list(VERSION)).join(processed, list(VERSION), "left_anti")
-        parsed = materialize(parse_categories(new), "documents")
-        write_batches(number, (self._items, category_items(parsed, *VERSION, "decoded_key")), (self._versions, parsed))
-        self._items.register(self._table, [number])
+        repeats = processed.join(rows.select(version), version, "left_semi")
+        new = rows.dropDuplicates(version).join(repeats, version, "left_anti")
+        with cached(parse_categories(new)) as parsed:
+            items = category_items(parsed, *VERSION, "decoded_key")
+            write_batches(number, (self._items, items), (self._versions, parsed))
+        self._items.add_to_table(self._table, [number])
 
     def result(self) -> DataFrame:
         return self.spark.table(self._table).select(*ITEMS_SCHEMA.names)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakewright.functions.numbers import or_zero
 from lakewright.operators.columns import union_all
@@ -9,15 +10,15 @@ from lakewright.plans.shop.revenue import by_territory_key, priced, total_revenu
 from lakewright.plans.warehouse.checks import MALFORMED
 from lakewright.plans.warehouse.config import SALES
 from lakewright.plans.warehouse.load import ledger_entries
-from lakewright.plans.warehouse.routing import new_files
+from lakewright.plans.warehouse.routing import is_for, unseen_files
 from lakewright.plans.warehouse.store import QUARANTINE_SCHEMA
-from lakewright.runtime.workspace import materialize
+from lakewright.runtime.workspace import cached
 from lakewright.schemas import AMOUNT, BIGINT, DATE, LOAD_LEDGER, SHOP_SALES, STRING, schema_of
 from lakewright.sinks.batches import BatchFolder, write_batches
 from lakewright.sources.strict_csv import malformed_records, parse_files, well_formed_rows
 from lakewright.streaming.job import StreamJob, UpsertJob
 
-STAGED_SALES_SCHEMA = schema_of(file_name=STRING, record_no=BIGINT, **{column.name: column.dataType for column in SHOP_SALES})
+STAGED_SALES_SCHEMA = StructType([*schema_of(file_name=STRING, record_no=BIGINT), *SHOP_SALES])
 
 
 class SalesFileStaging(StreamJob):
@@ -42,13 +43,13 @@ class SalesFileStaging(StreamJob):
                 self.quarantine.read(self.quarantine.numbers(before=number)).select("file_name").toDF("filename"),
             ]
         )
-        files = new_files(rows, used_names, [SALES])
-        parsed = materialize(parse_files(files, [SALES]), "records")
-        bad_names = malformed_records(parsed).select("file_name").distinct()
-        staged = well_formed_rows(parsed, SALES, "file_name", "record_no").join(bad_names, "file_name", "left_anti")
-        set_aside = files.join(bad_names, "file_name", "left_semi").withColumn("status", F.lit(MALFORMED))
-        write_batches(number, (self._staged, staged), (self.quarantine, set_aside))
-        self.ledger.write(number, ledger_entries(files.join(bad_names, "file_name", "left_anti")))
+        chosen = unseen_files(rows, used_names).where(is_for([SALES])).select("file_name", "table_name")
+        with cached(rows.join(chosen, "file_name")) as files, cached(parse_files(files, [SALES])) as parsed:
+            bad_names = malformed_records(parsed).select("file_name").distinct()
+            staged = well_formed_rows(parsed, SALES, "file_name", "record_no").join(bad_names, "file_name", "left_anti")
+            set_aside = files.join(bad_names, "file_name", "left_semi").withColumn("status", F.lit(MALFORMED))
+            write_batches(number, (self._staged, staged), (self.quarantine, set_aside))
+            self.ledger.write(number, ledger_entries(files.join(bad_names, "file_name", "left_anti")))
 
     def result(self) -> DataFrame:
         return self._staged.read(self.ledger.numbers())
@@ -59,7 +60,13 @@ class DailyRevenue(UpsertJob):
 
     keys = ("orderdate", "territorykey")
     schema = schema_of(
-        orderdate=DATE, territorykey=BIGINT, country=STRING, orders=BIGINT, units=BIGINT, revenue=AMOUNT, unpriced_orders=BIGINT
+        orderdate=DATE,
+        territorykey=BIGINT,
+        country=STRING,
+        orders=BIGINT,
+        units=BIGINT,
+        revenue=AMOUNT,
+        unpriced_orders=BIGINT,
     )
 
     def __init__(self, spark: SparkSession, root: str, products: DataFrame, territories: DataFrame) -> None:

@@ -14,6 +14,7 @@ from lakewright.sinks.batches import BATCH, BatchFolder, write_batches
 from lakewright.streaming.job import StreamJob, UpsertJob
 
 GRACE_DAYS = 3
+_COUNTS = ("views", "likes")
 
 
 class BookmarkedCleansing(StreamJob):
@@ -37,7 +38,9 @@ class BookmarkedCleansing(StreamJob):
         """What was appended per region and date by each run that found new files, counted from 1."""
         runs = self._cleansed.read_numbered().groupBy((F.col(BATCH) + 1).alias("run_number"), "region", "trending_date")
         return runs.agg(
-            F.count("*").alias("rows_appended"), F.count_distinct("video_id").alias("videos"), F.sum("views").alias("views")
+            F.count("*").alias("rows_appended"),
+            F.count_distinct("video_id").alias("videos"),
+            F.sum("views").alias("views"),
         )
 
 
@@ -63,15 +66,16 @@ class DailyTotals(UpsertJob):
 
     def write_batch(self, rows: DataFrame, number: int) -> None:
         on_time = F.col("ingested_at").cast("date") < F.date_add("trending_day", GRACE_DAYS)
-        write_batches(number, (self._peaks, self._per_video(rows.where(on_time))), (self.late_rows, rows.where(~on_time)))
+        peaks = self._per_video(rows.where(on_time))
+        write_batches(number, (self._peaks, peaks), (self.late_rows, rows.where(~on_time)))
 
         # On-time rows are of recent days, so Parquet's statistics skip nearly all of the earlier batches.
         oldest = self._peaks.read([number]).agg(F.min("trending_day")).first()[0]
         if oldest is not None:
             videos = self._per_video(self._peaks.read().where(F.col("trending_day") >= oldest)).groupBy(*self.keys)
-            totals = videos.agg(F.count("*").alias("videos"), F.sum("views").alias("views"), F.sum("likes").alias("likes"))
+            totals = videos.agg(F.count("*").alias("videos"), *[F.sum(count).alias(count) for count in _COUNTS])
             self.table.upsert(totals, number)
 
     def _per_video(self, rows: DataFrame) -> DataFrame:
-        peaks = [not_negative(F.max(count)).alias(count) for count in ("views", "likes")]
+        peaks = [not_negative(F.max(count)).alias(count) for count in _COUNTS]
         return rows.groupBy(*self.keys, "video_id").agg(*peaks)

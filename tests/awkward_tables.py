@@ -20,6 +20,9 @@ CODES = ["AAA", "AAA", "BBB", "BBB", "CCC", "DDD", "EEE", "ÉÉÉ", "aaa", "AAA
 STEPS = ["CREATED", "QUOTED", "QUOTED", "quoted", "SYNC", "CONFIRMED", "CONFIRMED", "REJECTED", "EXPIRED", ""]
 TEXTS = ["plain", "", " padded ", "a,b", 'say "hi"', "back\\slash", "two\nlines", "crlf\r\ninside", "Ünï 😀", "\\N"]
 REGIONS = ["ca", "ca", "gb", "us", "us", "us", "US", "ca ", "", "de"]
+ODD_EXPORT_VALUES = [" 1", "1.0", "t", "2024-02-30", "2024-01-01 24:00:00", "9" * 20, "+5", "TRUE", "2024"]
+ODD_SHOP_VALUES = ["", " 1", "four", "13/1/2024", "2023-02-29", "99999999.995", "2147483648", "1e3", ".5"]
+COMMENT_COUNTS = ["12", " 12\t", "\n+7\r", "-0", "1,204", "3.5K", "1.0", "", "9" * 20, "\x0112"]
 
 
 class Maker(random.Random):
@@ -169,7 +172,8 @@ class Maker(random.Random):
         ]
 
     def file(self, columns: list[str], records) -> str:
-        header = self.choice([columns] * 3 + [columns[::-1], columns[:-1], [*columns, ""], [f' "{c.upper()}"' for c in columns]])
+        dressed_up = [f' "{name.upper()}"' for name in columns]
+        header = self.choice([columns] * 3 + [columns[::-1], columns[:-1], [*columns, ""], dressed_up])
         lines = [",".join(header), *records]
         text = self.choice(["", "", "\r\n\n"]) + "".join(line + self.choice(["\n", "\r\n", "\n\n"]) for line in lines)
         return self.choice([text, text.rstrip("\r\n")])
@@ -177,7 +181,7 @@ class Maker(random.Random):
     def export_line(self, row: tuple) -> str:
         def field(value) -> str:
             if value is not None and not isinstance(value, str) and self.random() < 0.05:
-                return self.choice([" 1", "1.0", "t", "2024-02-30", "2024-01-01 24:00:00", "9" * 20, "+5", "TRUE", "2024"])
+                return self.choice(ODD_EXPORT_VALUES)
             if isinstance(value, datetime):
                 return value.isoformat(self.choice(" T"), "seconds")
             text = "" if value is None else str(value).replace("\r", "").replace("\n", " ")
@@ -196,11 +200,13 @@ class Maker(random.Random):
             if column.name in table.key:
                 disputed = day and self.random() < 0.5
                 key = self.maybe([2, *range(100, 110)]) if disputed else self.randrange(1000, 10**9)
-                return None if key is None else f"S{key}" if kind == "string" else self.choice(["", "0", "+"]) + str(key)
+                if key is None:
+                    return None
+                return f"S{key}" if kind == "string" else self.choice(["", "0", "+"]) + str(key)
             if column.name in table.references:
                 return self.maybe(["1", "2", "003"] * 4 + (["100", "101", "102"] if day else []))
             if day and kind != "string" and self.random() < 0.02:
-                return self.choice(["", " 1", "four", "13/1/2024", "2023-02-29", "99999999.995", "2147483648", "1e3", ".5"])
+                return self.choice(ODD_SHOP_VALUES)
             pools = {
                 "date": ["2024-02-29", "1/2/1990", "01/02/1990", "12/31/2024"],
                 "char(3)": ["M", "", "abc", "😀"],
@@ -236,7 +242,7 @@ class Maker(random.Random):
                 publish_time=self.maybe([*times, "2024-02-30T01:00:00.000Z", "2024-01-01T01:00:00Z", "", ""]),
                 tags=self.maybe(tags),
                 **{count: self.maybe([0, -5, 10, 10, 250, 999, 2**35]) for count in ("views", "likes", "dislikes")},
-                comment_count=self.maybe(["12", " 12\t", "\n+7\r", "-0", "1,204", "3.5K", "1.0", "", "9" * 20, "\x0112"]),
+                comment_count=self.maybe(COMMENT_COUNTS),
                 comments_disabled=self.maybe([True, False]),
                 description=self.maybe(TEXTS),
                 region=self.maybe(REGIONS),
@@ -250,15 +256,20 @@ class Maker(random.Random):
             return {name: self.maybe(values) for name, values in members.items() if self.random() < 0.9}
 
         def item() -> dict:
-            snippet = some(channelId=["c"], title=["Music", "Music", "music", 'É"\n', "", 5], assignable=[True, False, "true", 1])
-            return some(kind=["k"], etag=['"e"'], id=["1", "1", "2", 2, "07", "-3", "x"], snippet=[snippet] * 9 + ["text"], extra=[[1]])
+            titles = ["Music", "Music", "music", 'É"\n', "", 5]
+            snippet = some(channelId=["c"], title=titles, assignable=[True, False, "true", 1])
+            ids = ["1", "1", "2", 2, "07", "-3", "x"]
+            return some(kind=["k"], etag=['"e"'], id=ids, snippet=[snippet] * 9 + ["text"], extra=[[1]])
 
         def body() -> str:
-            sound = json.dumps({"kind": "list", "items": [item() for _ in range(self.randrange(6))]}, indent=self.choice([None, 1]))
-            broken = ["", sound[:-3], sound + "}", sound + sound, "null", "[]", '{"error": {}}', '{"items": {}}', '{"items": [{}, 1]}']
+            items = [item() for _ in range(self.randrange(6))]
+            sound = json.dumps({"kind": "list", "items": items}, indent=self.choice([None, 1]))
+            broken = ["", sound[:-3], sound + "}", sound + sound, "null", "[]"]
+            broken += ['{"error": {}}', '{"items": {}}', '{"items": [{}, 1]}']
             return self.choice([sound] * 25 + [*broken, '{"items": [null]}', f"[{sound}]", sound.replace('"', "'")])
 
-        keys = ["a/CA_x.json", "a+b%2Fus_x.json", "c%C3%A9/Gb_y_z.json", "US_x.json", "x%2By/us", "a/_x.json", "a/d%20e=_.json"]
+        keys = ["a/CA_x.json", "a+b%2Fus_x.json", "c%C3%A9/Gb_y_z.json", "US_x.json"]
+        keys += ["x%2By/us", "a/_x.json", "a/d%20e=_.json"]
         versions = {(self.choice(keys), self.moment()): body() for _ in range(110)}
         return self.with_copies([(*version, text) for version, text in versions.items()])
 

@@ -80,7 +80,8 @@ def load_file_by_file(data_dir: str) -> dict[str, tuple[str, str, int]]:
     record_sql = f"WITH {RECORDS} SELECT file_name, defect IS NOT NULL, table_name, key_value FROM new_records"
     for name, malformed, *key in sql_rows(data_dir, record_sql):
         records[name].append((malformed, tuple(key)))
-    reference_sql = f"WITH {RECORDS}, {KEYS} SELECT file_name, parent, target::VARCHAR FROM pointers WHERE target NOTNULL"
+    reference_sql = f"""
+        WITH {RECORDS}, {KEYS} SELECT file_name, parent, target::VARCHAR FROM pointers WHERE target NOTNULL"""
     for name, *key in sql_rows(data_dir, reference_sql):
         references[name].add(tuple(key))
 

@@ -5,7 +5,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from lakewright.operators.skew import ROWS_PER_TASK_SETTING
+from lakewright.runtime.sizes import ROWS_PER_TASK_SETTING
 from lakewright.runtime.workspace import scratch_database
 from lakewright.session import build_session
 from tests.awkward_tables import write_tables

@@ -46,7 +46,8 @@ def test_the_whole_job_and_its_rerun(spark, database, exports, tmp_path):
         assert bag(
             spark.table(table), "id_request", "airport_name_destination", "booking", "comments", "movement_error_flag"
         ) == Counter(
-            [(1, "Beta", "K1", 'a, "b" \\ c', True), (1, "Bravo", "K1", 'a, "b" \\ c', True), (2, "Alpha", None, " padded ", None)]
+            [(1, destination, "K1", 'a, "b" \\ c', True) for destination in ("Beta", "Bravo")]
+            + [(2, "Alpha", None, " padded ", None)]
         )
     assert len(data_files(lake / "functional")) == 1
     assert bag(Lake(spark, str(lake)).row_counts(table)) == Counter(
@@ -70,7 +71,8 @@ def test_landing_keeps_every_record_and_its_file(spark, exports, tmp_path):
 
 def test_a_stop_before_publication_leaves_the_previous_table(spark, database, awkward, tmp_path):
     table, lake, landed = f"{database}.group_booking", Lake(spark, str(tmp_path)), BookingData.landed(spark, awkward)
-    before = bag(refresh_group_booking(landed._replace(movements=landed.movements.where("id_request > 7")), lake, table))
+    earlier = landed._replace(movements=landed.movements.where("id_request > 7"))
+    before = bag(refresh_group_booking(earlier, lake, table))
     attempts = []
 
     def stop_after_functional(layer: str) -> None:
@@ -92,7 +94,8 @@ def test_curated_and_rejected_rows_make_up_the_input(spark, awkward, tmp_path):
 
 
 def test_loads_append_and_can_be_repeated(spark, awkward, tmp_path):
-    table, (requests, movements, airports) = IncrementalGroupBooking(spark, str(tmp_path)), BookingData.landed(spark, awkward)
+    table = IncrementalGroupBooking(spark, str(tmp_path))
+    requests, movements, airports = BookingData.landed(spark, awkward)
     late = "coalesce(id_request % 2 = 0, true)"
     table.load(1, BookingData(requests.where(f"NOT {late}"), movements.where("movement_error_flag"), airports))
     first_files = data_files(tmp_path / "functional")
@@ -108,7 +111,8 @@ def test_loads_append_and_can_be_repeated(spark, awkward, tmp_path):
 
 def test_the_order_of_merges_does_not_matter(spark, awkward, tmp_path):
     landed = REQUEST.landed(spark, awkward)
-    late, early = landed.where("sent_date >= '2024-07-01'"), landed.where("sent_date < '2024-07-01' OR sent_date IS NULL")
+    late = landed.where("sent_date >= '2024-07-01'")
+    early = landed.where("sent_date < '2024-07-01' OR sent_date IS NULL")
     for batch in (late, early, early):
         current = merge_requests(spark, str(tmp_path), batch)
     assert_matches_sql(current, awkward, CURRENT_REQUESTS)

@@ -44,9 +44,9 @@ OLD, NEW = ("us", "1", "Old", None), ("us", "1", "New", None)
     ],
 )
 def test_two_runs_in_each_write_mode(spark, database, tmp_path, options, expected):
-    table = f"{database}.items"
+    folder, table = write_files(tmp_path, FILES), f"{database}.items"
     for _ in range(2):
-        assert main(["flatten-categories", f"--folder={write_files(tmp_path, FILES)}", f"--table={table}", *options]) == 0
+        assert main(["flatten-categories", f"--folder={folder}", f"--table={table}", *options]) == 0
     assert bag(spark.table(table), "region", "id", "snippet_title", "snippet_assignable") == Counter(expected)
     assert set(bag(spark.table(failures_table(table)), "decoded_key", "error")) == {
         ("US_cut off.json", "invalid_json"),

@@ -1,15 +1,19 @@
 """The command line's own behaviour; each job's tests run its command."""
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from lakewright.cli import main, queries
 from lakewright.plans.warehouse.sql import LEDGER_FINDINGS
 from tests.support import assert_matches_sql
 
 
-def test_a_query_writes_its_result(spark, awkward, tmp_path):
-    assert main(["query", "ledger_audit", f"--data-dir={awkward}", f"--output={tmp_path}"]) == 0
-    assert_matches_sql(spark.read.parquet(str(tmp_path)), awkward, LEDGER_FINDINGS)
+def test_a_query_writes_its_result_and_overwrites_nothing(spark, awkward, tmp_path):
+    options = [f"--data-dir={awkward}", f"--output={tmp_path / 'result'}"]
+    assert main(["query", "ledger_audit", *options]) == 0
+    with pytest.raises(AnalysisException, match="already exists"):
+        main(["query", "inbox_file_routing", *options])
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "result")), awkward, LEDGER_FINDINGS)
 
 
 def test_help_says_what_every_query_does(capsys):

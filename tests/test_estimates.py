@@ -47,7 +47,8 @@ def test_distinct_buyers(spark, data_dir):
 
 
 def test_view_quantiles(spark, data_dir):
-    sql = f"WITH {ENTRIES} SELECT region, category_id, list_sort(list(views)) FROM analysed WHERE views >= 0 GROUP BY ALL"
+    sql = f"""WITH {ENTRIES}
+              SELECT region, category_id, list_sort(list(views)) FROM analysed WHERE views >= 0 GROUP BY ALL"""
     exact = {(region, category): views for region, category, views in sql_rows(data_dir, sql)}
     found = approx_view_quantiles(spark, data_dir).collect()
     assert len(found) == len(exact)

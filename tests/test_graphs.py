@@ -11,9 +11,9 @@ from lakewright.operators.components import connected_components
 from lakewright.operators.cooccurrence import compare_members, frequent_pairs
 from lakewright.operators.page_rank import page_rank
 from lakewright.operators.shortest_chains import shortest_chains
-from lakewright.operators.skew import ROWS_PER_TASK_SETTING
 from lakewright.plans.booking.queries import airport_hub_rank
 from lakewright.plans.booking.sql import CURATED
+from lakewright.runtime.sizes import ROWS_PER_TASK_SETTING
 from tests import brute_force
 from tests.support import bag, frame, setting, sql_rows
 

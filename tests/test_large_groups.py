@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from lakewright.operators.ranking import band_starts, exact_quantiles, greatest_rows, top_rows
 from lakewright.operators.sequences import MAX, SUM, Sequences, numbered
-from lakewright.operators.skew import ROWS_PER_TASK_SETTING, in_large_group, salted_join
+from lakewright.operators.skew import in_large_group, salted_join
+from lakewright.runtime.sizes import ROWS_PER_TASK_SETTING
 from tests.support import bag, frame, physical_plan, setting
 
 
@@ -49,6 +50,21 @@ def test_sequences_equal_windows(skewed):
     assert bag(found) == bag(expected)
 
 
+@pytest.mark.usefixtures("any_task_size")
+def test_tied_rows_are_merged_before_they_are_put_in_order(skewed):
+    tied, steps = skewed.withColumn("step", F.floor(F.col("step") / 10)), F.count("*").alias("steps")
+    merged = Sequences.merging_ties(tied, ["key"], ["step"], steps).before("before", SUM, F.col("steps"))
+    earlier = Window.partitionBy("key").orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
+    expected = tied.groupBy("key", "step").agg(steps).withColumn("before", F.sum("steps").over(earlier))
+    assert bag(merged.rows) == bag(expected)
+
+
+def test_ordinary_keys_are_merged_ordered_and_summarised_after_one_shuffle(skewed):
+    sequences = Sequences.merging_ties(skewed, ["key"], ["value"]).previous("previous")
+    summary = sequences.per_key(lambda rows: rows.groupBy("key", "previous").count())
+    assert physical_plan(summary).count("Exchange") == 1
+
+
 @pytest.mark.usefixtures("any_task_size")
 def test_numbering(skewed):
     assert bag(numbered(skewed.select((F.col("step") * 3).alias("value")), "number")) == Counter(
@@ -59,7 +75,8 @@ def test_numbering(skewed):
 @pytest.mark.usefixtures("any_task_size")
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_plain_join(spark, skewed, how):
-    lookup = frame(spark, "key string, label string", [("hot", "a"), ("hot", "b"), ("k1", "c"), (None, "d"), ("x", "e")])
+    labels = [("hot", "a"), ("hot", "b"), ("k1", "c"), (None, "d"), ("x", "e")]
+    lookup = frame(spark, "key string, label string", labels)
     assert bag(salted_join(skewed, lookup, ["key"], how)) == bag(skewed.join(lookup, "key", how))
 
 
@@ -69,7 +86,8 @@ def test_salted_join_refuses_joins_that_would_repeat_rows(skewed):
 
 
 def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark):
-    rows = spark.range(90_000).select(F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")).alias("key"), "id")
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")).alias("key")
+    rows = spark.range(90_000, numPartitions=24).select(key, "id")
     lookup = rows.select("key").distinct().withColumn("label", F.lit("x"))
     with (
         setting(spark, ROWS_PER_TASK_SETTING, "5000"),
@@ -79,6 +97,8 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark):
         assert rows.where(in_large_group(rows, ["key"])).count() == 30_000
         assert largest_task(rows.join(lookup, "key")) > 30_000
         assert largest_task(salted_join(rows, lookup, ["key"])) < 22_000
+        exact_copies = rows.select("key")
+        assert largest_task(salted_join(exact_copies, lookup, ["key"])) < 22_000
         previous = Sequences.of(rows, ["key"], ["id"]).previous("previous").rows
         assert largest_task(previous.where((F.col("key") == -1) & F.col("previous").isNotNull())) < 8_000
 

@@ -20,7 +20,8 @@ from lakewright.plans.video.sql import ENTRIES
 from lakewright.sources.tables import read_table
 from tests.support import bag, frame, sample_tables, sql_rows
 
-PURCHASES = "FROM shop_sales WHERE customerkey NOTNULL AND productkey NOTNULL AND orderdate NOTNULL AND orderquantity > 0"
+PURCHASES = """
+FROM shop_sales WHERE customerkey NOTNULL AND productkey NOTNULL AND orderdate NOTNULL AND orderquantity > 0"""
 
 
 @pytest.fixture
@@ -47,7 +48,8 @@ def test_every_request_is_labelled_and_scored(spark, odd):
             SELECT id_request, min(request_date) AS made, CASE WHEN bool_or(request_status = 'CONFIRMED') THEN 1
                    WHEN bool_or(request_status IN ('REJECTED', 'CANCELLED', 'EXPIRED')) THEN 0 END AS label
             FROM requests GROUP BY ALL)
-        SELECT id_request, CASE WHEN label ISNULL THEN 'open' WHEN made < '2024-10-01' THEN 'train' ELSE 'test' END, label
+        SELECT id_request, CASE WHEN label ISNULL THEN 'open' WHEN made < '2024-10-01' THEN 'train' ELSE 'test' END,
+               label
         FROM labelled""",
     )
     scored = booking_confirmation_model(spark, odd).collect()
@@ -61,10 +63,10 @@ def test_later_outcomes_do_not_reach_the_model(spark, sample, tmp_path):
     altered = requests.join(earlier, "id_request", "left_anti").withColumn("request_status", F.lit("REJECTED"))
     altered = altered.unionByName(requests.join(earlier, "id_request", "left_semi"))
     first, second = (
-        dict(confirmation.train_and_score(rows, "2024-10-01", str(tmp_path / name)).select("id_request", "probability").collect())
+        confirmation.train_and_score(rows, "2024-10-01", str(tmp_path / name)).select("id_request", "probability")
         for name, rows in (("first", requests), ("second", altered))
     )
-    assert second == pytest.approx(first, abs=1e-6)
+    assert dict(second.collect()) == pytest.approx(dict(first.collect()), abs=1e-6)
 
 
 def purchases_by_customer(data_dir: str, condition: str) -> dict[int, set[int]]:
@@ -78,12 +80,12 @@ def test_recommendations_beat_best_sellers(spark, large):
     before, after = (purchases_by_customer(large, f"orderdate {side} '2024-10-01'") for side in ("<", ">="))
     buyers = Counter(product for products in before.values() for product in products)
     best_sellers = sorted(buyers, key=lambda product: (-buyers[product], product))
-    plain_hits = sum(
-        len(after[customer].intersection([product for product in best_sellers[: 10 + len(own)] if product not in own][:10]))
-        for customer, own in before.items()
-    )
+    plain_hits = 0
+    for customer, own in before.items():
+        unbought = [product for product in best_sellers[: 10 + len(own)] if product not in own]
+        plain_hits += len(after[customer].intersection(unbought[:10]))
     offers = shop_product_recommendations(spark, large).toPandas()
-    hits = sum(product in after[customer] for customer, product in zip(offers.customerkey, offers.productkey, strict=True))
+    hits = sum(offer.productkey in after[offer.customerkey] for offer in offers.itertuples())
     assert hits >= 1.5 * plain_hits
 
 
@@ -177,7 +179,8 @@ def test_forecast_does_not_see_the_days_it_predicts(spark, sample):
     sales = read_table(spark, sample, "shop_sales")
     first = forecast.backtest(sales)
     tested = F.col("orderdate") >= first.agg(F.min("forecast_date")).first()[0]
-    second = forecast.backtest(sales.withColumn("orderquantity", F.col("orderquantity") * F.when(tested, 9).otherwise(1)))
+    inflated = F.col("orderquantity") * F.when(tested, 9).otherwise(1)
+    second = forecast.backtest(sales.withColumn("orderquantity", inflated))
     columns = ["territorykey", "forecast_date", "forecast_units"]
     assert bag(first, *columns) == bag(second, *columns)
 
@@ -194,7 +197,8 @@ def test_every_video_gets_a_known_category(spark, odd):
     expected = sql_rows(
         odd,
         f"""WITH {ENTRIES} SELECT video_id, CASE WHEN min(category_id) ISNULL THEN 'unlabelled'
-            WHEN min(trending_day) < '2024-05-15' THEN 'train' ELSE 'test' END, min(category_id) FROM entries GROUP BY ALL""",
+            WHEN min(trending_day) < '2024-05-15' THEN 'train' ELSE 'test' END, min(category_id)
+            FROM entries GROUP BY ALL""",
     )
     videos = video_category_classifier(spark, odd).collect()
     assert Counter(tuple(row[:3]) for row in videos) == Counter(expected)

@@ -23,6 +23,7 @@ EXPECTED = {
     booking.booking_rule_report: booking_sql.RULE_LOSSES,
     booking.booking_join_losses: booking_sql.JOIN_LOSSES,
     booking.booking_orphan_movements: booking_sql.ORPHAN_MOVEMENTS,
+    booking.group_booking_reconciliation: booking_sql.RECONCILIATION,
     booking.booking_duplicate_keys: booking_sql.DUPLICATE_KEYS,
     booking.booking_route_demand: booking_sql.ROUTE_DEMAND,
     booking.booking_country_flows: booking_sql.COUNTRY_FLOWS,
@@ -34,7 +35,10 @@ EXPECTED = {
     booking.airport_fewest_legs: booking_sql.FEWEST_LEGS,
     warehouse.inbox_file_routing: warehouse_sql.FILE_ROUTING,
     warehouse.inbox_header_drift: warehouse_sql.HEADER_DRIFT,
+    warehouse.inbox_resent_files: warehouse_sql.RESENT_FILES,
     warehouse.ledger_audit: warehouse_sql.LEDGER_FINDINGS,
+    warehouse.ledger_freshness: warehouse_sql.LOAD_FRESHNESS,
+    warehouse.star_integrity_audit: warehouse_sql.INTEGRITY_FINDINGS,
     warehouse.strict_csv_customers: warehouse_sql.CUSTOMER_RECORDS,
     warehouse.strict_csv_products: warehouse_sql.PRODUCT_RECORDS,
     warehouse.plain_text_territories: warehouse_sql.TERRITORY_RECORDS,
@@ -77,6 +81,7 @@ SPLITTING_LARGE_GROUPS = (
     booking.booking_daily_backlog,
     booking.booking_linked_requests,
     booking.airport_fewest_legs,
+    warehouse.inbox_resent_files,
     warehouse.shop_price_history,
     shop.shop_sales_star,
     shop.shop_customer_value,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lakewright.operators import rules
 from lakewright.operators.columns import ColumnMapping, MissingColumnsError, apply_mapping, conform
 from lakewright.operators.flatten import flatten_objects, flatten_struct, safe_name
-from lakewright.operators.joins import join_in_role, with_key_in, with_key_not_in
+from lakewright.operators.joins import distinct_new_rows, join_in_role, with_key_in, with_key_not_in
 from lakewright.operators.periods import split_by_time
 from lakewright.schemas import BIGINT, BOOLEAN, INT, STRING, schema_of
 from tests.support import at, bag, frame
@@ -85,7 +85,8 @@ def objects(spark, *values):
 
 
 def test_flatten_objects_finds_and_types_every_member(spark):
-    flat = flatten_objects(objects(spark, {"n": 1, "a": {"B": True, "c": [1]}, "x": 1}, {"n": 2.5, "a": "?", "x": "y"}), "item")
+    items = objects(spark, {"n": 1, "a": {"B": True, "c": [1]}, "x": 1}, {"n": 2.5, "a": "?", "x": "y"})
+    flat = flatten_objects(items, "item")
     assert flat.dtypes == [("a", "string"), ("a_b", "boolean"), ("a_c", "string"), ("n", "double"), ("x", "string")]
     assert bag(flat) == Counter([(None, True, "[1]", 1.0, "1"), ("?", None, None, 2.5, "y")])
 
@@ -112,6 +113,12 @@ def test_null_keys_match_each_other(spark):
     assert bag(with_key_not_in(rows, others, ["a", "b"])) == Counter([(1, ""), (None, None)])
 
 
+def test_only_exact_copies_of_stored_rows_are_not_new(spark):
+    rows = frame(spark, "id int, note string", [(1, None), (1, ""), (1, ""), (2, "a")])
+    stored = frame(spark, "id int, note string", [(1, None), (1, "other"), (3, "a")])
+    assert bag(distinct_new_rows(rows, stored, "id")) == Counter([(1, ""), (2, "a")])
+
+
 def test_split_by_time_loses_no_row(spark):
     moments = [None, at("2024-02-29 23:59:59.999999"), at("2024-03-01"), at("2024-05-01")]
     rows = frame(spark, "id int, moment timestamp_ntz", enumerate(moments))

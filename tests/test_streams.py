@@ -119,7 +119,8 @@ def test_a_late_movement_never_displaces_a_later_one(spark, root, run):
 
 
 def test_a_late_movement_joins_two_sessions(spark, root, run):
-    deliveries = [movement(0), movement(60), movement(90.01), movement(0, 2)], [movement(30, failed=True)], [movement(45)]
+    apart = [movement(0), movement(60), movement(90.01), movement(0, 2)]
+    deliveries = apart, [movement(30, failed=True)], [movement(45)]
     sessions = run(booking.RequestSessions(spark, root), schemas.BOOKING_MOVEMENTS, *deliveries)
     assert bag(sessions) == Counter(
         [(1, minute(0), minute(60), 4, 1), (1, minute(90.01), minute(90.01), 1, 0), (2, minute(0), minute(0), 1, 0)]
@@ -146,7 +147,7 @@ def test_each_sales_file_name_is_used_once_in_any_case(spark, root, tmp_path):
 
 def test_a_late_sale_updates_its_own_day(spark, root, run, tmp_path):
     def sale(day: int, territory: int | None, product: int, units: int) -> dict:
-        return {"orderdate": date(2024, 1, day), "territorykey": territory, "productkey": product, "orderquantity": units}
+        return dict(orderdate=date(2024, 1, day), territorykey=territory, productkey=product, orderquantity=units)
 
     products = [{"productkey": 1, "productprice": Decimal("2.50")}]
     products = deliver(tmp_path / "products", schemas.SHOP_PRODUCTS, products)
@@ -164,12 +165,13 @@ def test_a_late_sale_updates_its_own_day(spark, root, run, tmp_path):
 
 def entry(video_id: str, views: int, hours: float, region: str = "us") -> dict:
     ingested_at = at("2024-03-01") + timedelta(hours=hours)
-    return {"region": region, "trending_date": "24.01.03", "video_id": video_id, "views": views, "ingested_at": ingested_at}
+    return dict(region=region, trending_date="24.01.03", video_id=video_id, views=views, ingested_at=ingested_at)
 
 
 def test_rows_after_the_grace_period_are_set_aside(spark, root, run):
     job = video.DailyTotals(spark, root)
-    deliveries = [entry("a", 10, 30), entry("b", -1, 30)], [entry("a", 15, 71.9), entry("c", 5, 72)], [entry("a", 99, 99)]
+    around_the_deadline = [entry("a", 15, 71.9), entry("c", 5, 72)]
+    deliveries = [entry("a", 10, 30), entry("b", -1, 30)], around_the_deadline, [entry("a", 99, 99)]
     assert bag(run(job, schemas.VIDEO_STATISTICS, *deliveries)) == Counter([("us", date(2024, 3, 1), 2, 15, 0)])
     assert bag(job.late_rows.read(), "video_id", "views") == Counter([("c", 5), ("a", 99)])
 

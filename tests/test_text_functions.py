@@ -57,7 +57,8 @@ def test_only_exact_spellings_convert(spark, text, data_type, readable, unreadab
 
 def test_month_first_dates(spark, text):
     texts = ["1/2/1990", "01/02/1990", "1990-01-02", "13/1/1990", "2/30/1990", "1/2/90"]
-    assert evaluate(spark, convert_text(text, DATE, month_first_dates=True), texts) == [date(1990, 1, 2)] * 3 + [None] * 3
+    days = evaluate(spark, convert_text(text, DATE, month_first_dates=True), texts)
+    assert days == [date(1990, 1, 2)] * 3 + [None] * 3
 
 
 def test_types_that_text_cannot_hold_are_refused(text):
@@ -83,7 +84,8 @@ def test_quoted_records(spark, text):
 
 def test_quoted_fields(spark, text):
     texts = [sample for sample in random_texts(["a", '"', '""', ",", "\n", "\\", "$1"]) if sample.count('"') % 2 == 0]
-    assert evaluate(spark, delimited.quoted_fields(text), texts) == [brute_force.quoted_fields(sample) for sample in texts]
+    expected = [brute_force.quoted_fields(sample) for sample in texts]
+    assert evaluate(spark, delimited.quoted_fields(text), texts) == expected
 
 
 def test_plain_fields(spark, text):
@@ -115,7 +117,7 @@ def test_routed_names(spark, text):
 
 
 def test_object_keys_decode_as_urls_do(spark, text):
-    pieces = ["a", "+", "%", "%2", "%2B", "%25", "%C3", "%a9", "%E2%82", "%AC", "%ED", "%A0", "%80", "%F0%9F", "%FF", "é"]
+    pieces = "a + % %2 %2B %25 %C3 %a9 %E2%82 %AC %ED %A0 %80 %F0%9F %FF é".split()
     keys = random_texts(pieces)
     assert evaluate(spark, decode_object_key(text), keys) == [unquote_plus(key) for key in keys]
 

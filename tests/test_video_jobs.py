@@ -14,7 +14,7 @@ from lakewright.plans.video.sql import LATEST_VIDEOS
 from lakewright.schemas import VIDEO_STATISTICS
 from lakewright.sinks.catalog import write_table
 from lakewright.sources.tables import read_partitions, read_table
-from tests.support import assert_matches_sql, at, bag, data_files, frame, physical_plan
+from tests.support import assert_matches_sql, at, bag, data_files, frame, physical_plan, write_files
 
 RAW = [
     {"region": "ca", "comment_count": " 12\n", "description": "two\nlines", "trending_date": "no day"},
@@ -45,6 +45,18 @@ def test_cleansing_appends_the_wanted_regions_and_compaction_keeps_them(spark, r
     assert bag(spark.read.parquet(str(tmp_path)), "region", "comment_count", "description", "trending_date") == expected
 
 
+def test_raw_csv_files_are_registered_and_cleansed(spark, database, tmp_path):
+    record = 'v1,24.01.03,"",,10,,"a|""b c""",5000000000,n/a,,12,,False,TRUE,,"two\nlines, one \\ value"'
+    command = ["cleanse-statistics", f"--csv-folder={tmp_path / 'raw'}", f"--source-table={database}.raw"]
+    for region in ("us", "ca"):
+        write_files(tmp_path / "raw" / f"region={region}", {"list.csv": f"header\n{record}\n"})
+        assert main([*command, f"--target={tmp_path / 'cleansed'}", f"--regions={region}"]) == 0
+
+    texts, counts = ("v1", "24.01.03", "", None, 10, None, 'a|"b c"'), (5_000_000_000, None, None, 12)
+    row = (*texts, *counts, None, False, True, None, "two\nlines, one \\ value")
+    assert bag(spark.read.parquet(str(tmp_path / "cleansed"))) == Counter([(*row, "us"), (*row, "ca")])
+
+
 def test_other_regions_are_never_read(spark, raw_table):
     plan = physical_plan(read_partitions(spark, raw_table, "region", ["ca", "us"]))
     assert " IN (ca,us)]" in plan.partition("PartitionFilters")[2]

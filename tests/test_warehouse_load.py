@@ -19,7 +19,7 @@ from lakewright.schemas import SHOP_PRODUCTS
 from lakewright.sources.tables import read_table
 from tests import brute_force
 from tests.awkward_tables import write_tables
-from tests.support import at, bag, data_files, frame, write_files
+from tests.support import at, bag, data_files, frame, setting, write_files
 
 
 def sales(*orders: str) -> str:
@@ -54,6 +54,18 @@ def stored(spark, config: WarehouseConfig, table: str, *columns: str) -> Counter
     return bag(spark.table(f"{config.database}.{table}"), *columns)
 
 
+def test_a_large_file_loads_or_is_refused_as_a_whole(spark, config, deliver, tiny_tasks):
+    orders = [f'"L{number}\n",1,1,1' for number in range(60)]
+    deliver(SOUND_FILES | {"sales_large.csv": sales(*orders[:30]), "sales_overlapping.csv": sales(*orders[29:])})
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "400"):
+        load = Load.prepare(Warehouse(spark, config), OnBadFile.QUARANTINE)
+    load.write_rows()
+    load.commit()
+    assert stored(spark, config, "sales", "source_file") == Counter({("Sales_2024.csv",): 2, ("sales_large.csv",): 30})
+    set_aside = stored(spark, config, QUARANTINE, "file_name", "status", "content")
+    assert ("sales_overlapping.csv", "key_violation", None) in set_aside
+
+
 def test_sound_files_load_once(spark, config, deliver):
     deliver(SOUND_FILES)
     load = load_new_files(spark, config)
@@ -61,7 +73,8 @@ def test_sound_files_load_once(spark, config, deliver):
         [(table.name, "committed", 1, 1, 1) for table in SHOP_TABLES[:-1]] + [("sales", "committed", 2, 2, 2)]
     )
     assert ("Returns_1.csv", "returns", "unknown_table", 0) in bag(load.file_report())
-    assert stored(spark, config, "territories", "region", "country", "continent") == Counter([('"North', 'East"', None)])
+    territories = stored(spark, config, "territories", "region", "country", "continent")
+    assert territories == Counter([('"North', 'East"', None)])
     assert stored(spark, config, "customers", "prefix", "gender") == Counter([(None, "F  ")])
     assert stored(
         spark, config, "products", "productname", "productdescription", "productcolor", "productsize", "productprice"
