@@ -23,7 +23,7 @@ def decode_object_key(key: Column) -> Column:
 
 def decode_uri_path(path: Column) -> Column:
     """Undo the encoding of a URI path, where ``+`` is an ordinary character."""
-    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    return F.when(path.contains("%"), F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))).otherwise(path)
 
 
 def base_name(path: Column) -> Column:

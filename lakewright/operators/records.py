@@ -8,7 +8,8 @@ from lakewright.session import shuffle_partitions
 
 RECORDS_PER_CHUNK = 4096
 _ALL_THE_REST = 2**31 - 2
-_SPLIT = ["file_name", "split"]
+_PIECE = ["file_name", "piece"]
+_TOTALS = ("before", "so_far", "in_file")
 
 
 def records_of_texts(files: DataFrame, records: Column, *, keep_empty_files: bool = False) -> DataFrame:
@@ -29,45 +30,44 @@ def dealt_out(records: DataFrame) -> DataFrame:
     return records.repartition(shuffle_partitions(records.sparkSession), "file_name", chunk)
 
 
-def records_of_lines(lines: DataFrame, quoted: Column) -> DataFrame:
-    """Like :func:`records_of_texts`, for files too large for one task, from their ``split``, ``line_no`` and ``line``.
+def records_of_pieces(pieces: DataFrame, records: Column, quoted: Column) -> DataFrame:
+    """Like :func:`records_of_texts`, for files whose ``content`` comes in rows of whole lines, in order of ``piece``.
 
-    In a ``quoted`` file a record may span lines, and a task that starts in the middle cannot see whether a quote
-    is open. It is open exactly if an odd number of the lines so far hold an odd number of quotes, which
-    a running count over the file tells. A quote that is never closed makes the whole rest of the file
-    one broken record; that record is represented by the line that opens the quote.
-    """
-    carried = [name for name in lines.columns if name not in ("split", "line_no", "line")]
-    line = F.col("line")
-    lines = lines.withColumns({"toggles": quoted & has_open_quote(line), "blank": line.isin("", "\r")})
-    lines = _with_running_count(lines, "toggles")
-    open_at_end = F.col("toggles_so_far").bitwiseAND(1) == 1
-    open_at_start = open_at_end != F.col("toggles")
-    never_closed = open_at_end & (F.col("toggles_so_far") == F.col("toggles_in_file"))
-
-    lines = lines.where(F.when(open_at_start, ~never_closed).otherwise(~F.col("blank")))
-    lines = _with_running_count(lines.withColumn("starts", ~open_at_start), "starts")
-    lines = lines.withColumn("record_no", F.col("starts_so_far") - 1).where(F.col("record_no") > 0)
-
-    spanning = open_at_start | open_at_end
-    in_order = F.sort_array(F.collect_list(F.struct("split", "line_no", "line")))["line"]
-    joined = lines.where(spanning).groupBy(*carried, "record_no").agg(F.array_join(in_order, "\n").alias("line"))
-    records = lines.where(~spanning).select(joined.columns).union(joined)
-    return records.select(*carried, "record_no", F.regexp_replace(line, r"\r\z", "").alias("record"))
+    In a ``quoted`` file a record may span pieces, and a task that gets one from the middle cannot see whether a
+    quote is open at its start. It is exactly if the earlier pieces hold an odd number of quotes. Knowing that,
+    each piece is cut by itself, and only the parts of records that cross its ends are shuffled and joined.
 
-
-def _with_running_count(lines: DataFrame, flag: str) -> DataFrame:
-    """Add ``<flag>_so_far``, the file's flagged lines up to this one, and ``<flag>_in_file``, all of them.
-
-    Each split is counted through by itself and then given the sum of the splits before it.
+    A quote that is never closed makes the whole rest of the file one broken record, which
+    is represented by its part in the piece where it starts.
+    """
+    carried = [name for name in pieces.columns if name not in ("piece", "content")]
+    content, record, record_no = F.col("content"), F.col("record"), F.col("record_no")
+    pieces = _with_running_total(pieces, "quotes", (quoted & has_open_quote(content)).cast("int"))
+    starts_open, ends_open, file_ends_open = (F.col(f"quotes.{total}") % 2 == 1 for total in _TOTALS)
+
+    # With a quote in front, a piece that starts inside a value is cut like any other.
+    pieces = pieces.withColumn("content", F.when(starts_open, F.concat(F.lit('"'), content)).otherwise(content))
+    pieces = _with_running_total(pieces, "begun", F.size(records) - starts_open.cast("int"))
+    parts = pieces.select("*", F.posexplode(records).alias("position", "record"))
+    parts = parts.withColumn("record_no", F.col("begun.before") + F.col("position") - starts_open.cast("int"))
+
+    continues = record_no < F.col("begun.before")
+    unfinished = ends_open & (record_no == F.col("begun.so_far") - 1)
+    never_closed = file_ends_open & (record_no == F.col("begun.in_file") - 1)
+    crossing = parts.where((starts_open | ends_open) & F.when(continues, ~never_closed).otherwise(unfinished))
+    text = F.when(continues, F.substr(record, F.lit(2))).otherwise(record)
+    in_order = F.sort_array(F.collect_list(F.struct("piece", text.alias("text"))))["text"]
+    joined = crossing.groupBy(*carried, "record_no").agg(F.array_join(in_order, "").alias("record"))
+    return parts.where(~continues & ~unfinished).select(joined.columns).union(joined).where(record_no > 0)
+
+
+def _with_running_total(pieces: DataFrame, name: str, count: Column) -> DataFrame:
+    """Add a struct of the sums of ``count`` in the file: ``before`` this piece, ``so_far`` and ``in_file``.
+
+    Only one number per piece passes through the window, never its text.
     """
-    file = Window.partitionBy("file_name")
-    splits = lines.groupBy(*_SPLIT).agg(F.count_if(flag).alias("flagged"))
-    splits = splits.select(
-        *_SPLIT,
-        (F.sum("flagged").over(file.orderBy("split")) - F.col("flagged")).alias("before_split"),
-        F.sum("flagged").over(file).alias(f"{flag}_in_file"),
-    )
-    in_split = Window.partitionBy(*_SPLIT).orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    so_far = F.col("before_split") + F.count_if(flag).over(in_split)
-    return lines.join(splits, _SPLIT).withColumn(f"{flag}_so_far", so_far).drop("before_split")
+    file, in_order = Window.partitionBy("file_name"), Window.partitionBy("file_name").orderBy("piece")
+    sums = [F.sum("count").over(in_order) - F.col("count"), F.sum("count").over(in_order), F.sum("count").over(file)]
+    totals = F.struct(*[value.alias(total) for total, value in zip(_TOTALS, sums, strict=True)])
+    counts = pieces.select(*_PIECE, count.alias("count"))
+    return pieces.join(counts.select(*_PIECE, totals.alias(name)), _PIECE)

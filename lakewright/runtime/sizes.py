@@ -35,10 +35,10 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if estimated_bytes(scan) < cores * _SPREAD_BELOW_BYTES_PER_CORE else scan
 
 
-def in_fewer_tasks(scan: DataFrame, total_bytes: int) -> DataFrame:
-    """A scan of files in no more tasks than their ``total_bytes`` and the cluster's cores call for.
+def tasks_for_text(spark: SparkSession, total_bytes: int) -> int:
+    """The number of tasks that text files of ``total_bytes`` and the cluster's cores call for.
 
     Spark starts a task for every few dozen files however tiny they are, and each task would write a tiny file.
     """
-    busy_cores = min(scan.sparkSession.sparkContext.defaultParallelism, ceil(total_bytes / _MIN_BYTES_PER_TASK))
-    return scan.coalesce(max(busy_cores, total_bytes // _BYTES_PER_TASK, 1))
+    busy_cores = min(spark.sparkContext.defaultParallelism, ceil(total_bytes / _MIN_BYTES_PER_TASK))
+    return max(busy_cores, total_bytes // _BYTES_PER_TASK, 1)

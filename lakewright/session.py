@@ -13,8 +13,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # The JVM never compiles a larger method, so wide plans are faster without whole-stage code generation.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Streaming state has a row per request, which an executor's heap needn't hold.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from lakewright.functions.names import base_name, decode_uri_path
 from lakewright.functions.times import EPOCH, in_utc, seconds_between, wall_clock
 from lakewright.runtime import filesystem
-from lakewright.runtime.sizes import estimated_bytes, in_fewer_tasks, rows_per_task
+from lakewright.runtime.sizes import estimated_bytes, rows_per_task, tasks_for_text
 from lakewright.runtime.workspace import materialize_and_measure
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _SECONDS_PER_HOUR = 3600
 _TYPICAL_BYTES_PER_RECORD = 64
+_TINY_FILE_BYTES = 1 << 20
+_LINES_PER_PIECE = 4096
 
 
 class Folder:
@@ -31,7 +33,7 @@ class Folder:
 
     def files(self) -> DataFrame:
         """``file_name``, ``arrived_at``, ``size`` in bytes and the whole ``content`` of every file."""
-        files = in_fewer_tasks(_as_files(self.scan), estimated_bytes(self.scan))
+        files = _as_files(self.scan).coalesce(tasks_for_text(self.spark, estimated_bytes(self.scan)))
         # Spark's file sources pass over zero-byte files, but an empty delivery is still a delivery.
         empty = [
             {"file_name": name, "arrived_at": EPOCH + timedelta(milliseconds=modified), "size": 0, "content": ""}
@@ -57,31 +59,36 @@ class ChosenFiles:
         self.to_read = F.lit(True) if to_read is None else to_read
         hour = F.floor(seconds_between(wall_clock(EPOCH), F.col("arrived_at")) / _SECONDS_PER_HOUR)
         size = F.when(self.to_read, F.col("size"))
+        hours = F.collect_set(F.when(self.to_read, hour))
         self.listing, found = materialize_and_measure(
-            listing, "files", hours=F.collect_set(F.when(self.to_read, hour)), total=F.sum(size), largest=F.max(size)
+            listing, "files", hours=hours, total=F.sum(size), mean=F.avg(size), largest=F.max(size)
         )
-        self._hours, self._total_bytes = found["hours"], found["total"] or 0
+        self._hours, self._total_bytes, self._mean_bytes = found["hours"], found["total"] or 0, found["mean"] or 0
         self._size_limit = rows_per_task(folder.spark) * _TYPICAL_BYTES_PER_RECORD
         self.has_large_files = (found["largest"] or 0) > self._size_limit
 
     def small_files(self) -> DataFrame:
         """The listing's rows with their ``content``, for the files that are neither large nor of zero bytes."""
         opened = _as_files(self.folder.scan.where(self._in_wanted_hours() & ~self._is_large()))
-        return self._with_listing(in_fewer_tasks(opened.select("file_name", "content"), self._total_bytes))
+        tasks = tasks_for_text(self.folder.spark, self._total_bytes)
+        files = self._with_listing(opened.select("file_name", "content").coalesce(tasks))
+        # Spark reads files in order of size, so among tiny ones the first task would get most of the records.
+        return files.repartition(tasks, "file_name") if tasks > 1 and self._mean_bytes < _TINY_FILE_BYTES else files
 
-    def lines_of_large_files(self) -> DataFrame:
-        """The listing's rows with each ``line`` of the large files, cut at LF only.
+    def pieces_of_large_files(self) -> DataFrame:
+        """The listing's rows for the large files, once for each ``piece`` of their ``content``.
 
-        A file's lines are in order of ``split``, the part that one task reads, and then ``line_no``.
+        A piece is a few thousand whole lines, and ``piece`` sorts them in the order of the file.
         """
         text = self.folder.spark.read.text(self.folder.path, lineSep="\n")
         lines = text.where(self._in_wanted_hours() & self._is_large()).select(
-            decode_uri_path(F.col("_metadata.file_name")).alias("file_name"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("line_no"),
-            F.col("value").alias("line"),
+            "_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id().alias("line"), "value"
         )
-        return self._with_listing(lines)
+        piece = F.struct("file_block_start", F.floor(F.col("line") / _LINES_PER_PIECE)).alias("piece")
+        in_order = F.sort_array(F.collect_list(F.struct("line", "value")))["value"]
+        content = F.concat(F.array_join(in_order, "\n"), F.lit("\n")).alias("content")
+        pieces = lines.groupBy(decode_uri_path(F.col("file_name")).alias("file_name"), piece).agg(content)
+        return self._with_listing(pieces)
 
     def _in_wanted_hours(self) -> Column:
         hour = f"floor(unix_seconds(_metadata.file_modification_time) / {_SECONDS_PER_HOUR})"

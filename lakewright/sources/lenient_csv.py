@@ -12,9 +12,9 @@ from pyspark.sql.types import StructType
 from lakewright.functions.conversion import convert_text
 from lakewright.functions.delimited import backslash_fields, lines
 from lakewright.functions.names import decode_uri_path
-from lakewright.operators.columns import with_columns_once
+from lakewright.operators.columns import with_column_once
 from lakewright.operators.records import dealt_out, records_of_texts
-from lakewright.runtime.sizes import estimated_bytes, in_fewer_tasks
+from lakewright.runtime.sizes import estimated_bytes, tasks_for_text
 from lakewright.schemas import STRING, schema_of
 
 FIELD_OUTCOMES = ("missing", "empty", "unreadable", "readable")
@@ -26,7 +26,7 @@ def read_lenient_csv(spark: SparkSession, path: str, schema: StructType, *, with
     columns = [convert_text(F.col(field.name), field.dataType).alias(field.name) for field in schema]
     if with_file_name:
         columns.insert(0, decode_uri_path(F.col("_metadata.file_name")).alias("file_name"))
-    return in_fewer_tasks(text.select(*columns), estimated_bytes(text))
+    return text.select(*columns).coalesce(tasks_for_text(spark, estimated_bytes(text)))
 
 
 def damage_report(files: DataFrame, schema: StructType) -> DataFrame:
@@ -36,7 +36,7 @@ def damage_report(files: DataFrame, schema: StructType) -> DataFrame:
     and ``long_records``, the file's records with surplus fields.
     """
     records = records_of_texts(files.select("file_name", "content"), lines(F.col("content")), keep_empty_files=True)
-    records = with_columns_once(dealt_out(records), {"fields": backslash_fields(F.col("record"))})
+    records = with_column_once(dealt_out(records), "fields", backslash_fields(F.col("record")))
 
     tallies = []
     for position, column in enumerate(schema):

@@ -24,8 +24,7 @@ from pyspark.sql.types import StructType
 
 from lakewright.functions import delimited
 from lakewright.functions.conversion import convert_text
-from lakewright.operators.columns import with_columns_once
-from lakewright.operators.records import dealt_out, records_of_lines, records_of_texts
+from lakewright.operators.records import dealt_out, records_of_pieces, records_of_texts
 from lakewright.schemas import STRING
 from lakewright.sources.files import ChosenFiles
 
@@ -58,14 +57,15 @@ class FileLayout:
 
 def parse_files(files: DataFrame, layouts: Sequence[FileLayout]) -> DataFrame:
     """Parse files that are held as rows of ``file_name``, ``table_name`` and ``content``."""
-    return _parse_records(dealt_out(_records_of_files(files, layouts)), layouts)
+    return _parse_records(dealt_out(records_of_texts(files, _cut_content(layouts))), layouts)
 
 
 def parse_chosen_files(files: ChosenFiles, layouts: Sequence[FileLayout]) -> DataFrame:
-    """Parse files of any size from a folder, chosen with their ``table_name``. Small ones need no shuffle."""
-    records = _records_of_files(files.small_files(), layouts)
+    """Parse files of any size from a folder, chosen with their ``table_name``."""
+    cut = _cut_content(layouts)
+    records = records_of_texts(files.small_files(), cut)
     if files.has_large_files:
-        records = records.unionByName(records_of_lines(files.lines_of_large_files(), _is_quoted(layouts)))
+        records = records.unionByName(records_of_pieces(files.pieces_of_large_files(), cut, _is_quoted(layouts)))
     return _parse_records(records, layouts)
 
 
@@ -86,37 +86,39 @@ def _is_quoted(layouts: Sequence[FileLayout]) -> Column:
     return F.col("table_name").isin([layout.name for layout in layouts if layout.file_format == QUOTED])
 
 
-def _records_of_files(files: DataFrame, layouts: Sequence[FileLayout]) -> DataFrame:
+def _cut_content(layouts: Sequence[FileLayout]) -> Column:
     content = F.col("content")
-    records = F.when(_is_quoted(layouts), delimited.quoted_records(content)).otherwise(delimited.lines(content))
-    return records_of_texts(files, records)
+    return F.when(_is_quoted(layouts), delimited.quoted_records(content)).otherwise(delimited.lines(content))
 
 
 def _parse_records(records: DataFrame, layouts: Sequence[FileLayout]) -> DataFrame:
+    # Each step passes the whole row through a generator. So its columns are computed only once, and its generated
+    # code gets a method of its own: in a single method, the steps would be too long for the JVM to compile.
     for columns in _parsing_steps(tuple(layouts)):
-        records = with_columns_once(records, columns)
-    return records.drop("fields", "names", "unreadable")
+        carried = [name for name in records.columns if name != "table_name"]
+        records = records.select("table_name", F.inline(F.array(F.struct(*carried, *columns))))
+    culprit = F.when(F.col("reason") == BAD_VALUE, F.col("unreadable"))
+    details = {"column_name": F.get("names", culprit), "raw_value": F.get("fields", culprit)}
+    return records.withColumns(details).drop("fields", "names", "unreadable")
 
 
 @lru_cache(maxsize=16)
-def _parsing_steps(layouts: tuple[FileLayout, ...]) -> list[dict[str, Column]]:
+def _parsing_steps(layouts: tuple[FileLayout, ...]) -> list[list[Column]]:
     """The columns to add to a ``record``, step by step. Building them takes hundreds of calls to the JVM."""
-    quoted, record, unreadable = _is_quoted(layouts), F.col("record"), F.col("unreadable")
-    surplus = F.size("fields") - F.size("names")
+    quoted, record = _is_quoted(layouts), F.col("record")
+    fields = F.when(quoted, delimited.quoted_fields(record)).otherwise(delimited.plain_fields(record))
+    names = F.coalesce(*[F.when(F.col("table_name") == layout.name, F.lit(layout.columns.names)) for layout in layouts])
+    unreadable = F.coalesce(*map(_first_unreadable, layouts))
     reason = (
         F.when(quoted & delimited.has_open_quote(record), "open_quote")
-        .when(surplus < 0, "too_few_fields")
-        .when(surplus > 0, "too_many_fields")
+        .when(F.size("fields") < F.size("names"), "too_few_fields")
+        .when(F.size("fields") > F.size("names"), "too_many_fields")
         .when(unreadable.isNotNull(), BAD_VALUE)
     )
-    culprit = F.when(F.col("reason") == BAD_VALUE, unreadable)
-    names = [F.when(F.isnotnull(layout.values), F.lit(layout.columns.names)) for layout in layouts]
     return [
-        {"fields": F.when(quoted, delimited.quoted_fields(record)).otherwise(delimited.plain_fields(record))},
-        {layout.values: _typed_values(layout) for layout in layouts},
-        {"names": F.coalesce(*names), "unreadable": F.coalesce(*map(_first_unreadable, layouts))},
-        {"reason": reason},
-        {"column_name": F.get("names", culprit), "raw_value": F.get("fields", culprit)},
+        [fields.alias("fields"), names.alias("names")],
+        *[[_typed_values(layout).alias(layout.values)] for layout in layouts],
+        [reason.alias("reason"), unreadable.alias("unreadable")],
     ]
 
 

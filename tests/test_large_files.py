@@ -47,7 +47,7 @@ def test_records_span_lines_and_splits(spark, tmp_path):
         records = brute_force.quoted_records(text) if name.startswith("sales") else brute_force.lines(text)
         expected.update((name, number, record) for number, record in enumerate(records[1:], start=1))
     large = chosen(spark, write_files(tmp_path, files))
-    assert large.lines_of_large_files().select("file_name", "split").distinct().count() > 3 * len(files)
+    assert large.pieces_of_large_files().count() > 3 * len(files)
     assert bag(parse_chosen_files(large, TABLES), "file_name", "record_no", "record") == expected
 
 
@@ -60,7 +60,7 @@ def test_a_quote_that_is_never_closed_makes_the_rest_one_broken_record(spark, tm
     )
 
 
-def test_small_files_need_no_shuffle_and_older_files_are_not_opened(spark, tmp_path):
+def test_only_the_wanted_file_is_parsed_and_older_files_are_not_opened(spark, tmp_path):
     write_files(tmp_path, {"sales_old.csv": "header\nold"})
     folder = write_files(tmp_path, {"sales_new.csv": "header\nnew", "sales_other.csv": "header\nother"}, 1_800_000_000)
     files = chosen(spark, folder, F.col("file_name") == "sales_new.csv")
