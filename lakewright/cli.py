@@ -1,6 +1,7 @@
 """Land, validate, join and publish delivered files with Spark, and report on the resulting tables."""
 
 import inspect
+import logging
 import sys
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
@@ -48,6 +49,8 @@ class JobFailedError(Exception):
 def main(argv: Sequence[str] | None = None) -> int:
     """Run the command that ``argv`` names and return the exit status."""
     args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("lakewright").setLevel(logging.INFO)
     try:
         args.run(build_session(f"lakewright {args.command}"), args)
     except JobFailedError as error:
@@ -160,7 +163,9 @@ def _warehouse_load(spark: SparkSession, args: Namespace) -> None:
     load = load_new_files(spark, WarehouseConfig.from_json(Path(args.config).read_text()), args.on_bad_file)
     load.table_report().show(truncate=False)
     if load.faulty_files:
-        load.refused_files().show(truncate=False)
+        for title, rows in {"refused files": load.refused_files(), **load.findings()}.items():
+            print(f"{title}:")
+            rows.show(truncate=60)
     if load.rolled_back:
         raise JobFailedError(f"nothing was loaded because of {load.faulty_files} bad files")
 

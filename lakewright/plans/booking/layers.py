@@ -5,6 +5,7 @@ CSV exports are *landed* as typed Parquet, validated into the *curated* layer, j
 from storage and overwrites its own folders, so any step can be run again.
 """
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -25,6 +26,8 @@ from lakewright.sinks.folders import replace_folder
 from lakewright.sources.lenient_csv import read_lenient_csv
 from lakewright.sources.tables import read_parquet
 
+log = logging.getLogger(__name__)
+
 GROUP_BOOKING = "group_booking"
 
 FUNCTIONAL_SCHEMA = schema_of(
@@ -141,6 +144,7 @@ def refresh_group_booking(
         data = raw
         for layer, write in (("landing", lake.land), ("curated", lake.curate), ("functional", lake.build_functional)):
             data = write(data)
+            log.info("wrote the %s layer under %s", layer, lake.root)
             on_layer_written(layer)
 
     publish = partial(publish_group_booking, lake.spark, lake.folder("functional", GROUP_BOOKING), table)

@@ -1,5 +1,6 @@
 """The job that turns category documents into a catalog table with one row per item."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,10 +16,12 @@ from lakewright.plans.categories.documents import (
     parse_categories,
     with_region,
 )
-from lakewright.runtime.workspace import materialize
+from lakewright.runtime.workspace import materialize, materialize_and_measure
 from lakewright.sinks.catalog import write_table
 from lakewright.sinks.folders import WriteMode, checked_mode
-from lakewright.sources.json_documents import OK, parse_documents_without_schema
+from lakewright.sources.json_documents import OK, UNREADABLE, parse_documents_without_schema
+
+log = logging.getLogger(__name__)
 
 
 class UnreadableDocumentError(ValueError):
@@ -45,10 +48,8 @@ def flatten_folder(
     others unless ``fail_on_unreadable`` is set; then the table is left as it was.
     """
     checked_mode(mode, partition_by)
-    parsed = materialize(parse_categories(document_files(spark, folder)), "documents")
-    failures = failed_documents(parsed)
-    write_table(failures, failures_table(table), WriteMode.APPEND)
-    if fail_on_unreadable and (failure := failures.first()):
+    parsed = _with_failures_reported(parse_categories(document_files(spark, folder)), table)
+    if fail_on_unreadable and (failure := failed_documents(parsed).first()):
         raise UnreadableDocumentError(f"{failure.decoded_key}: {failure.error}; see {failures_table(table)} for all")
     write_categories(parsed, table, mode, partition_by)
     return spark.table(table)
@@ -77,10 +78,19 @@ def write_categories(parsed: DataFrame, table: str, mode: str, partition_by: Seq
 def append_with_evolving_schema(documents: DataFrame, table: str) -> DataFrame:
     """Append every member of every item to ``table``, which gains a column for each new one; return the table."""
     spark = documents.sparkSession
-    parsed = materialize(parse_documents_without_schema(with_region(documents)), "documents")
-    write_table(failed_documents(parsed), failures_table(table), WriteMode.APPEND)
+    parsed = _with_failures_reported(parse_documents_without_schema(with_region(documents)), table)
     items = parsed.select(*VERSION, "region", F.posexplode("items").alias("item_no", "item"))
     known = spark.table(table).schema.fields if spark.catalog.tableExists(table) else []
     flat = flatten_objects(items.withColumn("item_no", F.col("item_no") + 1), "item", known)
     write_table(flat, table, WriteMode.APPEND, add_columns=True)
     return spark.table(table)
+
+
+def _with_failures_reported(parsed: DataFrame, table: str) -> DataFrame:
+    """Parse the documents once, into scratch space, and list the unreadable ones in :func:`failures_table`."""
+    unreadable = F.count_if(F.col("status").isin(*UNREADABLE))
+    parsed, found = materialize_and_measure(parsed, "documents", unreadable=unreadable)
+    write_table(failed_documents(parsed), failures_table(table), WriteMode.APPEND)
+    if found["unreadable"]:
+        log.warning("%d documents are unreadable; see %s", found["unreadable"], failures_table(table))
+    return parsed

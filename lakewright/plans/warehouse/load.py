@@ -1,5 +1,6 @@
 """The warehouse load: take the files that the ledger lacks, check them, append them and record them."""
 
+import logging
 from dataclasses import dataclass
 from enum import StrEnum
 from functools import cached_property
@@ -17,12 +18,14 @@ from lakewright.plans.warehouse.routing import UNKNOWN_TABLE, is_for, unseen_fil
 from lakewright.plans.warehouse.store import LEDGER, QUARANTINE, Warehouse
 from lakewright.runtime.workspace import materialize_and_measure
 from lakewright.sources.files import ChosenFiles, Folder
-from lakewright.sources.strict_csv import parse_chosen_files, well_formed_rows
+from lakewright.sources.strict_csv import malformed_records, parse_chosen_files, well_formed_rows
 
 LOADED = "loaded"
 COMMITTED = "committed"
 ROLLED_BACK = "rolled_back"
 
+log = logging.getLogger(__name__)
+
 
 class OnBadFile(StrEnum):
     """What a load does about a file that is malformed or breaks a key or reference."""
@@ -41,6 +44,11 @@ def load_new_files(spark: SparkSession, config: WarehouseConfig, on_bad_file: st
     if load.tables_to_write:
         load.write_rows()
         load.commit()
+        log.info("committed a load into %s", ", ".join(sorted(load.tables_to_write)))
+    elif load.rolled_back:
+        log.warning("loaded nothing, because %s holds a bad file", config.inbox)
+    else:
+        log.info("found nothing to load in %s", config.inbox)
     return load
 
 
@@ -66,7 +74,8 @@ class Load:
         """Find and read the new files. Nothing in the warehouse changes yet."""
         inbox, tables = Folder(warehouse.spark, warehouse.config.inbox), warehouse.config.tables
         new_files = ChosenFiles(inbox, unseen_files(inbox.listing(), warehouse.table(LEDGER)), to_read=is_for(tables))
-        parsed = parse_chosen_files(new_files, tables).drop("record")
+        text_if_malformed = F.when(F.isnotnull("reason"), F.col("record"))
+        parsed = parse_chosen_files(new_files, tables).withColumn("record", text_if_malformed)
         stored = {table.name: warehouse.table(table.name) for table in tables}
         return cls(warehouse, on_bad_file, new_files, LoadChecks(parsed, tables, stored))
 
@@ -111,6 +120,14 @@ class Load:
         """The files with a fault of their own: ``file_name``, ``table_name`` and the fault as ``status``."""
         return self._verdicts.files.where(F.col("status").isin(*FAULTS)).select("file_name", "table_name", "status")
 
+    def findings(self) -> dict[str, DataFrame]:
+        """What to mend in the new files, down to the record or key, by kind of finding."""
+        return {
+            "malformed records": malformed_records(self.checks.parsed),
+            "null or repeated keys": self.checks.primary_key_violations(),
+            "missing references": self.checks.foreign_key_violations(),
+        }
+
     def table_report(self) -> DataFrame:
         """One row per table: the load's ``status``, ``files_taken``, ``rows_added`` and ``rows_after``."""
         tables = self.warehouse.config.tables

@@ -1,22 +1,31 @@
-"""A Spark session with the settings that suit these jobs."""
+"""A Spark session with the settings that suit these jobs.
+
+No result depends on them, so the library also works in a session that someone else built.
+"""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# No result depends on these, so the library also works in a session that someone else built.
-DEFAULT_SETTINGS = {
+SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
+# These can only be chosen before a session starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
+# These apply unless the cluster or the caller has set them.
+DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streaming state has a row per request, which an executor's heap needn't hold.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -26,10 +35,23 @@ def build_session(
     """The running session as it is, or else a new one. Without ``master``, that of ``spark-submit`` applies."""
     if running := SparkSession.getActiveSession():
         return running
-    builder = SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+
+    defaults = dict(DEFAULT_SETTINGS)
+    if is_local(spark):
+        defaults[SHUFFLE_PARTITIONS_SETTING] = str(spark.sparkContext.defaultParallelism)
+    for name, value in defaults.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of the session runs on one machine."""
+    return spark.sparkContext.master.startswith("local")
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING))

@@ -56,7 +56,7 @@ class BatchFolder:
 
     def read(self, numbers: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default of all complete ones."""
-        return self.read_numbered(numbers).select(*self.schema.names)
+        return self.read_numbered(numbers).to(self.schema)
 
     def read_numbered(self, numbers: Sequence[int] | None = None) -> DataFrame:
         """Like :meth:`read`, with each row's ``batch_no``."""

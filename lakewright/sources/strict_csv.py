@@ -14,6 +14,7 @@ The files of several tables are parsed in one pass. That gives one row per recor
 - ``column_name`` and ``raw_value`` of the leftmost unreadable field, for ``bad_value``.
 """
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import lru_cache
@@ -42,6 +43,8 @@ class FileLayout:
     file_format: str
 
     def __post_init__(self) -> None:
+        if not re.fullmatch("[a-z][a-z0-9_]*", self.name):
+            raise ValueError(f"table name {self.name!r} must be a lower-case identifier, as files are routed by those")
         if self.file_format not in (PLAIN, QUOTED):
             raise ValueError(f"table {self.name}: unknown file format {self.file_format!r}")
 
@@ -94,9 +97,9 @@ def _cut_content(layouts: Sequence[FileLayout]) -> Column:
 def _parse_records(records: DataFrame, layouts: Sequence[FileLayout]) -> DataFrame:
     # Each step passes the whole row through a generator. So its columns are computed only once, and its generated
     # code gets a method of its own: in a single method, the steps would be too long for the JVM to compile.
+    carried = F.expr("* EXCEPT (table_name)")
     for columns in _parsing_steps(tuple(layouts)):
-        carried = [name for name in records.columns if name != "table_name"]
-        records = records.select("table_name", F.inline(F.array(F.struct(*carried, *columns))))
+        records = records.select("table_name", F.inline(F.array(F.struct(carried, *columns))))
     culprit = F.when(F.col("reason") == BAD_VALUE, F.col("unreadable"))
     details = {"column_name": F.get("names", culprit), "raw_value": F.get("fields", culprit)}
     return records.withColumns(details).drop("fields", "names", "unreadable")

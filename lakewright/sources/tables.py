@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakewright import schemas
-from lakewright.runtime import filesystem
 from lakewright.sources.files import batch_limit
 
 
@@ -35,10 +35,12 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def find_parquet(spark: SparkSession, folder: str) -> DataFrame | None:
     """All files ending in ``.parquet`` at any depth under ``folder``, or None if there are none."""
-    options = {"pathGlobFilter": "*.parquet", "recursiveFileLookup": "true"}
-    if not filesystem.exists(spark, folder) or not spark.read.load(folder, "binaryFile", **options).inputFiles():
-        return None
-    return spark.read.load(folder, "parquet", **options)
+    try:
+        return spark.read.parquet(folder, pathGlobFilter="*.parquet", recursiveFileLookup=True)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def read_partitions(spark: SparkSession, table: str, column: str, values: Sequence[str]) -> DataFrame:

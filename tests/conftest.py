@@ -20,6 +20,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.checkpoint.dir": str(root / "checkpoints"),
         "spark.sql.warehouse.dir": str(root / "warehouse"),
         "spark.driver.memory": "4g",
+        # Tests run many tiny queries, for which the JVM's optimising compiler costs more than it gains.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.maxMetadataStringLength": "1000",
         # A zone with daylight saving time shows up any result that depends on the session's zone.

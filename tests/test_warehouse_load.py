@@ -3,6 +3,7 @@
 import json
 import os
 from collections import Counter
+from dataclasses import replace
 from datetime import UTC, date
 from decimal import Decimal
 
@@ -106,6 +107,10 @@ def test_one_bad_file_keeps_all_out_until_it_is_mended(spark, config, deliver):
     )
     assert ("Sales_2024.csv", "sales", "rolled_back", 0) in bag(load.file_report())
     assert not data_files(config.root)
+    malformed, keys, references = load.findings().values()
+    assert bag(malformed, "reason", "record") == Counter([("too_few_fields", "1/2/2025,2024-12-01,E,1,1,1,2")])
+    assert bag(keys, "key_value") == Counter([(None,), ("F",)])
+    assert bag(references, "column_name", "missing_key") == Counter([("customerkey", "2")])
 
     deliver({name: sales(f"{name},1,1,1") for name in bad_files})
     assert not load_new_files(spark, config).rolled_back
@@ -179,6 +184,11 @@ def test_a_table_cannot_load_before_its_parents():
         WarehouseConfig("inbox", "root", "shop", SHOP_TABLES[::-1])
 
 
+def test_a_table_that_no_file_could_be_routed_to_is_refused():
+    with pytest.raises(ValueError, match="lower-case"):
+        replace(SALES, name="Sales")
+
+
 def test_price_history_continues_across_merges(spark, tmp_path):
     def files(*prices: tuple[str, str]):
         rows = [(f"products_{day}.csv", "products", at(day), f"header\n1,,,,,,,,,,{price}") for day, price in prices]
