@@ -9,6 +9,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakewright.runtime.sizes import fits_broadcast
+
 
 def join_in_role(facts: DataFrame, column: str, dimension: DataFrame, key: str, names: Mapping[str, str]) -> DataFrame:
     """Inner-join a dimension that the facts use in several roles, here by ``column`` equal to its ``key``.
@@ -29,6 +31,15 @@ def with_key_not_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) ->
     return _match_keys(rows, others, keys, "left_anti")
 
 
+def narrowed_to_keys(history: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """``history`` before an inner join with ``new``, without rows that cannot match where that spares them a shuffle.
+
+    That is when ``new`` is too large for a broadcast but its keys are not.
+    """
+    keys = new.select(key).distinct()
+    return history.join(keys, key, "left_semi") if not fits_broadcast(new) and fits_broadcast(keys) else history
+
+
 def distinct_new_rows(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The distinct ``rows`` that the far larger ``stored`` lacks. ``key`` is a column that is never null.
 

@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakewright.operators.joins import narrowed_to_keys
 from lakewright.operators.ranking import greatest_rows
 from lakewright.operators.rules import passing
 from lakewright.plans.booking.datasets import MOVEMENT, REQUEST, BookingData
@@ -32,10 +33,11 @@ class IncrementalGroupBooking:
         requests, movements, airports = landed.validated()
         write_batches(number, (self._requests, requests), (self._movements, movements))
 
-        rows = group_bookings(self._requests.read([*finished, number]), self._movements.read([number]), airports)
+        new_requests, new_movements = self._requests.read([number]), self._movements.read([number])
+        rows = group_bookings(self._requests.read([*finished, number]), new_movements, airports)
         if finished:
-            late_requests = group_bookings(self._requests.read([number]), self._movements.read(finished), airports)
-            rows = rows.unionByName(late_requests)
+            earlier_movements = narrowed_to_keys(self._movements.read(finished), new_requests, REQUEST.key)
+            rows = rows.unionByName(group_bookings(new_requests, earlier_movements, airports))
         self.functional.write(number, rows)
 
 

@@ -116,8 +116,8 @@ FROM videos GROUP BY ALL
 TRENDING_STREAKS = f"""
 WITH {ENTRIES},
 islands AS (
-    SELECT *, trending_day - (dense_rank() OVER (PARTITION BY region,
-           video_id ORDER BY trending_day))::INTEGER AS island
+    SELECT *,
+           trending_day - (dense_rank() OVER (PARTITION BY region, video_id ORDER BY trending_day))::INTEGER AS island
     FROM entries),
 streaks AS (
     SELECT region, video_id, min(trending_day) AS first_day, max(trending_day) AS last_day, max(views) AS peak_views

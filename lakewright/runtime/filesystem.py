@@ -37,6 +37,13 @@ def empty_files(spark: SparkSession, folder: str) -> dict[str, int]:
     return {status.getPath().getName(): status.getModificationTime() for status in statuses}
 
 
+def ensure_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder unless it exists."""
+    files, location = _locate(spark, path)
+    if not files.exists(location):
+        files.mkdirs(location)
+
+
 def create_temporary_folder(spark: SparkSession, path: str) -> None:
     """Make a new folder that is removed again when the application ends."""
     files, location = _locate(spark, path)

@@ -69,6 +69,7 @@ class BatchFolder:
         """Show batches in a catalog table partitioned by ``batch_no``, which is created if absent."""
         if self.partition_by:
             raise ValueError("only batches without partitions of their own can be registered")
+        filesystem.ensure_folder(self.spark, self.path)
         register_table(self.spark, table, self.path, self._numbered_schema, [BATCH])
         self.add_to_table(table, numbers)
 

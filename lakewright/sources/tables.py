@@ -30,7 +30,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty, so joins and unions with it vanish."""
-    return spark.read.schema(schema).parquet().limit(0)
+    return spark.range(0).drop("id").to(schema).limit(0)
 
 
 def find_parquet(spark: SparkSession, folder: str) -> DataFrame | None:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from lakewright.operators.joins import narrowed_to_keys
 from lakewright.operators.ranking import band_starts, exact_quantiles, greatest_rows, top_rows
 from lakewright.operators.sequences import MAX, SUM, Sequences, numbered
 from lakewright.operators.skew import in_large_group, salted_join
@@ -80,6 +81,15 @@ def test_salted_join_equals_plain_join(spark, skewed, how):
     assert bag(salted_join(skewed, lookup, ["key"], how)) == bag(skewed.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize(("broadcast_limit", "rows_left"), [("1", 1000), ("1000", 100), ("1000000", 1000)])
+def test_history_is_narrowed_when_only_the_new_keys_fit_a_broadcast(spark, broadcast_limit, rows_left):
+    history, new = spark.range(1000), spark.range(100).withColumn("note", F.col("id").cast("string"))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", broadcast_limit):
+        narrowed = narrowed_to_keys(history, new, "id")
+        assert narrowed.count() == rows_left
+        assert bag(narrowed.join(new, "id")) == bag(history.join(new, "id"))
+
+
 def test_salted_join_refuses_joins_that_would_repeat_rows(skewed):
     with pytest.raises(ValueError, match="full"):
         salted_join(skewed, skewed, ["key"], "full")
