@@ -4,6 +4,7 @@ A file arrives at its modification time, and is UTF-8 text. As everywhere in Spa
 begin with ``_`` or ``.`` are hidden.
 """
 
+import re
 from datetime import timedelta
 
 import pyarrow as pa
@@ -11,13 +12,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewright.functions.names import base_name, decode_uri_path
-from lakewright.functions.times import EPOCH, in_utc, seconds_between, wall_clock
+from lakewright.functions.numbers import or_zero
+from lakewright.functions.times import EPOCH, in_utc
 from lakewright.runtime import filesystem
 from lakewright.runtime.sizes import estimated_bytes, rows_per_task, tasks_for_text
 from lakewright.runtime.workspace import materialize_and_measure
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
-_SECONDS_PER_HOUR = 3600
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+_MARKS = 1_000_000
 _TYPICAL_BYTES_PER_RECORD = 64
 _TINY_FILE_BYTES = 1 << 20
 _LINES_PER_PIECE = 4096
@@ -50,38 +53,47 @@ class Folder:
 class ChosenFiles:
     """Some rows of a folder's ``listing``, and the text of all those files or only of those ``to_read``.
 
-    Small files are read whole and large ones by many tasks. Only files from the hours in which a wanted
-    one arrived are opened, so the cost of reading follows the chosen files and not the folder's history.
+    Small files are read whole and large ones by many tasks. Hardly any other file is opened, so the cost
+    of reading follows the chosen files and not the folder's history.
     """
 
     def __init__(self, folder: Folder, listing: DataFrame, to_read: Column | None = None) -> None:
         self.folder = folder
         self.to_read = F.lit(True) if to_read is None else to_read
-        hour = F.floor(seconds_between(wall_clock(EPOCH), F.col("arrived_at")) / _SECONDS_PER_HOUR)
-        size = F.when(self.to_read, F.col("size"))
-        hours = F.collect_set(F.when(self.to_read, hour))
-        self.listing, found = materialize_and_measure(
-            listing, "files", hours=hours, total=F.sum(size), mean=F.avg(size), largest=F.max(size)
+        large = F.col("size") > rows_per_task(folder.spark) * _TYPICAL_BYTES_PER_RECORD
+        small = self.to_read & ~large
+        self.listing, self._found = materialize_and_measure(
+            listing,
+            "files",
+            small_marks=F.collect_set(F.when(small, F.expr(_mark("size", "arrived_at")))),
+            small_count=F.count_if(small),
+            small_bytes=or_zero(F.sum(F.when(small, F.col("size")))),
+            large_names=F.collect_set(F.when(self.to_read & large, F.col("file_name"))),
         )
-        self._hours, self._total_bytes, self._mean_bytes = found["hours"], found["total"] or 0, found["mean"] or 0
-        self._size_limit = rows_per_task(folder.spark) * _TYPICAL_BYTES_PER_RECORD
-        self.has_large_files = (found["largest"] or 0) > self._size_limit
+
+    @property
+    def has_large_files(self) -> bool:
+        """Whether any file to read is too large for one task."""
+        return bool(self._found["large_names"])
 
     def small_files(self) -> DataFrame:
         """The listing's rows with their ``content``, for the files that are neither large nor of zero bytes."""
-        opened = _as_files(self.folder.scan.where(self._in_wanted_hours() & ~self._is_large()))
-        tasks = tasks_for_text(self.folder.spark, self._total_bytes)
-        files = self._with_listing(opened.select("file_name", "content").coalesce(tasks))
+        marks = ", ".join(map(str, self._found["small_marks"])) or "NULL"
+        marked = f"{_mark('_metadata.file_size', '_metadata.file_modification_time')} IN ({marks})"
+        tasks = tasks_for_text(self.folder.spark, self._found["small_bytes"])
+        contents = _as_files(self.folder.scan.where(marked)).select("file_name", "content")
+        files = self._with_listing(contents.coalesce(tasks))
         # Spark reads files in order of size, so among tiny ones the first task would get most of the records.
-        return files.repartition(tasks, "file_name") if tasks > 1 and self._mean_bytes < _TINY_FILE_BYTES else files
+        tiny = self._found["small_bytes"] < self._found["small_count"] * _TINY_FILE_BYTES
+        return files.repartition(tasks, "file_name") if tiny and tasks > 1 else files
 
     def pieces_of_large_files(self) -> DataFrame:
         """The listing's rows for the large files, once for each ``piece`` of their ``content``.
 
         A piece is a few thousand whole lines, and ``piece`` sorts them in the order of the file.
         """
-        text = self.folder.spark.read.text(self.folder.path, lineSep="\n")
-        lines = text.where(self._in_wanted_hours() & self._is_large()).select(
+        paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", f"{self.folder.path}/{name}") for name in self._found["large_names"]]
+        lines = self.folder.spark.read.text(paths, lineSep="\n").select(
             "_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id().alias("line"), "value"
         )
         piece = F.struct("file_block_start", F.floor(F.col("line") / _LINES_PER_PIECE)).alias("piece")
@@ -90,13 +102,6 @@ class ChosenFiles:
         pieces = lines.groupBy(decode_uri_path(F.col("file_name")).alias("file_name"), piece).agg(content)
         return self._with_listing(pieces)
 
-    def _in_wanted_hours(self) -> Column:
-        hour = f"floor(unix_seconds(_metadata.file_modification_time) / {_SECONDS_PER_HOUR})"
-        return F.expr(f"{hour} IN ({', '.join(map(str, self._hours))})") if self._hours else F.lit(False)
-
-    def _is_large(self) -> Column:
-        return F.col("_metadata.file_size") > self._size_limit
-
     def _with_listing(self, rows: DataFrame) -> DataFrame:
         return rows.join(self.listing.where(self.to_read).drop("size"), "file_name")
 
@@ -112,6 +117,11 @@ def batch_limit(files_per_batch: int | None) -> dict[str, int]:
     return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
 
 
+def _mark(size: str, modified: str) -> str:
+    """SQL for one of a fixed number of marks. Spark can tell a file's mark from the listing, without opening it."""
+    return f"pmod(xxhash64({size}, {modified}), {_MARKS})"
+
+
 def _as_files(scan: DataFrame) -> DataFrame:
     return scan.select(
         base_name(F.col("path")).alias("file_name"),

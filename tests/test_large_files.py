@@ -5,6 +5,8 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from lakewright.plans.warehouse.config import SALES, TERRITORIES
@@ -40,7 +42,7 @@ def test_records_span_lines_and_splits(spark, tmp_path):
     pieces = ["abc", "é", ",", '"', '""', "\n", "\n", "\r\n", "\ra", "\n\n"]
     texts = ["".join(draw.choices(pieces, k=length)) for length in (5, 200, 400, 800)]
     texts = [text + '"' * (text.count('"') % 2) for text in texts] + ['\n"a\nheader"\n1,"' + "long\r\n" * 90 + '",2\n3']
-    files = {f"{table.name}_+ %20{number}.csv": text for table in TABLES for number, text in enumerate(texts)}
+    files = {f"{table.name}_é+ %20[{number}].csv": text for table in TABLES for number, text in enumerate(texts)}
 
     expected = Counter()
     for name, text in files.items():
@@ -60,11 +62,21 @@ def test_a_quote_that_is_never_closed_makes_the_rest_one_broken_record(spark, tm
     )
 
 
-def test_only_the_wanted_file_is_parsed_and_older_files_are_not_opened(spark, tmp_path):
+@pytest.mark.usefixtures("tiny_splits")
+@pytest.mark.parametrize("records", [1, 100])
+def test_a_file_that_vanishes_is_an_error_and_not_an_empty_file(spark, tmp_path, records):
+    files = chosen(spark, write_files(tmp_path, {"sales_1.csv": "header\n" + "record\n" * records}))
+    (tmp_path / "sales_1.csv").unlink()
+    with pytest.raises((AnalysisException, Py4JJavaError), match="sales_1.csv"):
+        parse_chosen_files(files, TABLES).collect()
+
+
+def test_only_the_wanted_file_is_opened(spark, tmp_path):
     write_files(tmp_path, {"sales_old.csv": "header\nold"})
     folder = write_files(tmp_path, {"sales_new.csv": "header\nnew", "sales_other.csv": "header\nother"}, 1_800_000_000)
     files = chosen(spark, folder, F.col("file_name") == "sales_new.csv")
-    (tmp_path / "sales_old.csv").unlink()
+    for name in ("sales_old.csv", "sales_other.csv"):
+        (tmp_path / name).unlink()
     parsed = parse_chosen_files(files, TABLES)
     assert bag(parsed, "record") == Counter([("new",)])
     assert "Exchange hashpartitioning" not in physical_plan(parsed)
