@@ -5,6 +5,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakewright.operators.skew import salted_join
 from lakewright.runtime.sizes import rows_per_task
 from lakewright.runtime.workspace import materialize
 
@@ -44,9 +45,11 @@ def _choose_leaders(edges: DataFrame, pass_no: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    merged = edges
     for end in ("source", "target"):
-        edges = edges.join(leaders.toDF(end, "leader"), end).withColumn(end, F.col("leader")).drop("leader")
-    return edges.where(F.col("source") != F.col("target")).distinct()
+        merged = salted_join(merged, leaders.toDF(end, "leader"), [end], sized_by=edges)
+        merged = merged.withColumn(end, F.col("leader")).drop("leader")
+    return merged.where(F.col("source") != F.col("target")).distinct()
 
 
 def _label_in_one_task(edges: DataFrame) -> DataFrame:

@@ -33,16 +33,19 @@ def in_large_group(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return fingerprint.isin([group.fingerprint for group in largest]) if largest else None
 
 
-def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, sized_by: DataFrame | None = None
+) -> DataFrame:
     """Equi-join in which the ``facts`` of an oversized key are dealt out over all tasks.
 
     A ``lookup`` within the broadcast limit needs no shuffle and so no salt. Of a larger one, only the rows of the
     oversized keys are copied, once per salt. The salt follows from the fact and the partition it comes from:
     that scatters even exact copies, and unlike with a random salt, a retried task sends each row where it went before.
+    Sizes are sampled from ``facts``, or from ``sized_by`` where a cheaper frame has the same keys as often.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the copied lookup rows")
-    large = None if fits_broadcast(lookup) else in_large_group(facts, keys)
+    large = None if fits_broadcast(lookup) else in_large_group(facts if sized_by is None else sized_by, keys)
     if large is None:
         return facts.join(lookup, list(keys), how)
     salts = _SALTS_PER_TASK * shuffle_partitions(facts.sparkSession)

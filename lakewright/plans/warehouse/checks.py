@@ -40,11 +40,10 @@ class KeyChecks:
         referred = {parent for table in self.tables for parent in table.references.values()}
         parents = [table for table in self.tables if table.name in referred] or self.tables
         parent_keys = self._stored_keys(parents).union(self._new_keys(parents).select(*KEY))
-        return (
-            missing_references(self._references(), parent_keys)
-            .groupBy("file_name", "column_name", F.col("key_value").alias("missing_key"), "table_name")
-            .agg(F.count("*").alias("records"), F.min("record_no").alias("first_record_no"))
-        )
+        per_file = self._references().groupBy("file_name", "table_name", "column_name", "parent", "key_value")
+        references = per_file.agg(F.count("*").alias("records"), F.min("record_no").alias("first_record_no"))
+        missing = missing_references(references, parent_keys).withColumnRenamed("key_value", "missing_key")
+        return missing.select("file_name", "column_name", "missing_key", "table_name", "records", "first_record_no")
 
     def _new_keys(self, tables: Sequence[TableSpec]) -> DataFrame:
         key_value = _own_key(tables).alias("key_value")

@@ -86,7 +86,8 @@ class PriceHistory:
         records = records.select("productkey", *DELIVERY_ORDER, *amounts).withColumnRenamed("arrived_at", "valid_from")
         changes = greatest_rows(records, ["productkey", "valid_from"], ["file_name", "record_no"])
 
-        current = self.table.read().where("is_current").join(records.select("productkey"), "productkey", "left_semi")
+        mentioned = records.select("productkey").distinct()
+        current = self.table.read().where("is_current").join(mentioned, "productkey", "left_semi")
         since = current.select("productkey", F.col("valid_from").alias("since"))
         later = changes.join(since, "productkey", "left").where("since IS NULL OR valid_from > since")
         # Adding up the steps numbers the versions: a stored one counts for all up to it, a new one for itself.

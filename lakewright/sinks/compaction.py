@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lakewright.runtime.workspace import materialize
 from lakewright.session import shuffle_partitions
 from lakewright.sources.tables import read_parquet
 
@@ -24,7 +25,8 @@ def compact_partitions(
     rows = read_parquet(spark, path, schema).select(
         "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_index")
     )
-    placed = rows.join(_file_offsets(rows, partition_by, max_rows_per_file), "_file")
+    # Once written, the offsets' true size is known, so the rows are not shuffled to meet them.
+    placed = rows.join(materialize(_file_offsets(rows, partition_by, max_rows_per_file), "offsets"), "_file")
     new_file = F.floor((F.col("_offset") + F.col("_index")) / max_rows_per_file)
     (
         placed.repartition(shuffle_partitions(spark), *partition_by, new_file)

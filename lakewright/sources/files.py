@@ -20,7 +20,9 @@ from lakewright.runtime.workspace import materialize_and_measure
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+# Chosen files are told from the others by one of this many hash values, which bounds the size of the filter.
 _MARKS = 1_000_000
+# A file is large if, at this size each, it would hold more records than a task should get.
 _TYPICAL_BYTES_PER_RECORD = 64
 _TINY_FILE_BYTES = 1 << 20
 _LINES_PER_PIECE = 4096
@@ -118,7 +120,7 @@ def batch_limit(files_per_batch: int | None) -> dict[str, int]:
 
 
 def _mark(size: str, modified: str) -> str:
-    """SQL for one of a fixed number of marks. Spark can tell a file's mark from the listing, without opening it."""
+    """SQL for a file's mark, which Spark can work out from the listing, without opening the file."""
     return f"pmod(xxhash64({size}, {modified}), {_MARKS})"
 
 

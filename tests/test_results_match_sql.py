@@ -82,6 +82,7 @@ SPLITTING_LARGE_GROUPS = (
     booking.booking_linked_requests,
     booking.airport_fewest_legs,
     warehouse.inbox_resent_files,
+    warehouse.star_foreign_key_violations,
     warehouse.shop_price_history,
     shop.shop_sales_star,
     shop.shop_customer_value,

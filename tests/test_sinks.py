@@ -2,6 +2,7 @@
 
 from collections import Counter
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lakewright.operators.columns import MissingColumnsError
 from lakewright.runtime.steps import run_together, with_retries
-from lakewright.runtime.workspace import CHECKPOINT_SETTING, materialize
+from lakewright.runtime.workspace import CHECKPOINT_SETTING, materialize, shared_folder
 from lakewright.schemas import BIGINT, INT, STRING, schema_of
 from lakewright.sinks.batches import BatchFolder
 from lakewright.sinks.catalog import publish_folder, replace_table, write_table
@@ -133,6 +134,12 @@ def test_intermediate_results_lie_in_the_shared_folder(spark, rows):
     assert files and all(file.startswith(shared.as_uri()) for file in files)
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
+        shared_folder(cluster)
+
+
 def test_steps_are_retried_and_their_failures_are_raised(spark):
     outcomes = [OSError("first"), OSError("second"), "done"]
 
