@@ -53,6 +53,23 @@ def create_temporary_folder(spark: SparkSession, path: str) -> None:
     files.deleteOnExit(location)
 
 
+def remove_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder of :func:`create_temporary_folder` early. Any other path is left alone."""
+    files, location = _locate(spark, path)
+    if files.cancelDeleteOnExit(location):
+        files.delete(location, True)
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file."""
+    files, location = _locate(spark, path)
+    stream = files.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def _locate(spark: SparkSession, path: str):
     """The Hadoop ``FileSystem`` and ``Path`` objects for a path."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

@@ -4,6 +4,7 @@ import logging
 import time
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -21,7 +22,7 @@ def run_together(spark: SparkSession, steps: Iterable[Callable[[], Result]]) ->
     """
     steps = [inheritable_thread_target(spark)(step) for step in steps]
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
-        running = [pool.submit(step) for step in steps]
+        running = [pool.submit(copy_context().run, step) for step in steps]
     return [step.result() for step in running]
 
 

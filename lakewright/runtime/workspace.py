@@ -6,8 +6,9 @@ executor only costs its running tasks.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -17,6 +18,8 @@ from lakewright.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_folders_in_scope: ContextVar[list[str]] = ContextVar("scratch folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may do without naming one."""
@@ -32,12 +35,29 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder that lasts as long as the application."""
+    """A new, empty folder that lasts as long as the enclosing :func:`scratch_scope`, or else the application."""
     path = f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
     filesystem.create_temporary_folder(spark, path)
+    _folders_in_scope.get([]).append(path)
     return path
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Free the scratch folders made inside the block when it ends.
+
+    Yields a form of :func:`materialize` for the results that must outlast the block.
+    """
+    outside, folders = copy_context(), []
+    entered = _folders_in_scope.set(folders)
+    try:
+        yield lambda rows, label: outside.copy().run(materialize, rows, label)
+    finally:
+        _folders_in_scope.reset(entered)
+        for folder in folders:
+            filesystem.remove_temporary_folder(spark, folder)
+
+
 def scratch_database(spark: SparkSession, label: str) -> str:
     """The name of a new, empty catalog database whose tables lie in a scratch folder."""
     name = f"{label}_{uuid.uuid4().hex[:12]}"
@@ -46,14 +66,14 @@ def scratch_database(spark: SparkSession, label: str) -> str:
     return name
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, *, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into scratch Parquet and read them from there.
 
     This cuts the lineage, and later plans see the real size and can prune columns.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
