@@ -34,7 +34,13 @@ def in_large_group(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
 
 def salted_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, sized_by: DataFrame | None = None
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    sized_by: DataFrame | None = None,
+    salt_by: Sequence[str] = (),
 ) -> DataFrame:
     """Equi-join in which the ``facts`` of an oversized key are dealt out over all tasks.
 
@@ -42,6 +48,7 @@ def salted_join(
     oversized keys are copied, once per salt. The salt follows from the fact and the partition it comes from:
     that scatters even exact copies, and unlike with a random salt, a retried task sends each row where it went before.
     Sizes are sampled from ``facts``, or from ``sized_by`` where a cheaper frame has the same keys as often.
+    For wide facts, ``salt_by`` names the few columns that are enough to tell them apart.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the copied lookup rows")
@@ -49,7 +56,8 @@ def salted_join(
     if large is None:
         return facts.join(lookup, list(keys), how)
     salts = _SALTS_PER_TASK * shuffle_partitions(facts.sparkSession)
-    salt = F.pmod(F.hash(*facts.columns).cast("bigint") + F.spark_partition_id(), F.lit(salts)).cast("int")
+    scatter = F.hash(*(salt_by or facts.columns)).cast("bigint") + F.spark_partition_id()
+    salt = F.pmod(scatter, F.lit(salts)).cast("int")
     salted = facts.withColumn("_salt", F.when(large, salt).otherwise(0))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(large, salts - 1).otherwise(0))))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
