@@ -1,0 +1,140 @@
+"""What Python tasks need on a cluster: this library, batches of bounded size, and files in shared storage."""
+
+import io
+import uuid
+import zipfile
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from itertools import pairwise
+from pathlib import Path
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow import fs
+from pyspark.sql import SparkSession
+
+import lakewright
+from lakewright.runtime import filesystem
+from lakewright.runtime.workspace import shared_folder
+
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# What a row costs besides its text, so that a batch of empty texts is bounded too.
+_ROW_BYTES = 32
+
+_supplied_applications: set[str] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let the executors import this library even if it is not installed there."""
+    context, package = spark.sparkContext, Path(lakewright.__file__).parent
+    if context.applicationId in _supplied_applications or not package.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+        for source in package.rglob("*.py"):
+            archive.writestr(str(source.relative_to(package.parent)), source.read_bytes())
+    name = f"lakewright-{uuid.uuid4().hex}"
+    folder = filesystem.qualified(spark, f"{shared_folder(spark)}/{name}")
+    filesystem.create_temporary_folder(spark, folder)
+    filesystem.write_bytes(spark, f"{folder}/{name}.zip", content.getvalue())
+    context.addPyFile(f"{folder}/{name}.zip")
+    _supplied_applications.add(context.applicationId)
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop an action's shuffle files as soon as it ends, for steps that each store their result."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
+def offsets_of(lengths: np.ndarray) -> np.ndarray:
+    """Where items of these lengths start when laid end to end, and where the last one ends."""
+    offsets = np.zeros(len(lengths) + 1, np.int64)
+    np.cumsum(lengths, out=offsets[1:])
+    return offsets
+
+
+def places_within(lengths: np.ndarray) -> np.ndarray:
+    """0, 1, ... up to each of the lengths in turn: ``[2, 3]`` gives ``[0, 1, 0, 1, 2]``."""
+    offsets = offsets_of(lengths)
+    return np.arange(offsets[-1]) - np.repeat(offsets[:-1], lengths)
+
+
+def balanced_slices(weights: np.ndarray, budget: int) -> list[slice]:
+    """Consecutive slices that weigh about ``budget`` each; a slice exceeds it by less than its last item."""
+    starts = np.flatnonzero(np.diff(offsets_of(weights)[:-1] // budget, prepend=-1))
+    return [slice(start, stop) for start, stop in pairwise([*starts.tolist(), len(weights)])]
+
+
+def byte_weights(values: pa.Array) -> np.ndarray:
+    """The memory that each text or binary value stands for."""
+    return pc.binary_length(values).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES
+
+
+def rebatched(batches: Iterable[pa.RecordBatch], column: str, budget: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that end with the row that takes ``column`` to ``budget`` bytes."""
+    held, room = [], budget
+    for batch in batches:
+        offsets, start = offsets_of(byte_weights(batch[column])), 0
+        while (stop := int(np.searchsorted(offsets, offsets[start] + room))) <= len(batch):
+            yield pa.concat_batches([*held, batch[start:stop]])
+            held, room, start = [], budget, stop
+        if start < len(batch):
+            held.append(batch[start:])
+            room -= offsets[-1] - offsets[start]
+    if held:
+        yield pa.concat_batches(held)
+
+
+def unpacked(values: pa.Array, dtype: np.dtype = np.uint8) -> tuple[np.ndarray, np.ndarray]:
+    """Text or binary values as one array of ``dtype``, and each value's offset in it. Null counts as empty."""
+    values = values.cast(pa.large_binary()).fill_null(b"")
+    _, offsets, data = values.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]
+    items = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]].view(dtype)
+    return items, (offsets - offsets[0]) // items.itemsize
+
+
+def packed(items: np.ndarray, offsets: np.ndarray, kind: pa.DataType | None = None) -> pa.Array:
+    """The stretches of ``items`` between ``offsets`` as binary values, without copying them."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int64) * items.itemsize), pa.py_buffer(items)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(kind or pa.binary())
+
+
+def new_folder(spark: SparkSession, folder: str) -> str:
+    """The qualified path of a folder for tasks to write into, which must be empty or absent."""
+    if filesystem.child_names(spark, folder):
+        raise FileExistsError(f"{folder} is not empty")
+    filesystem.ensure_folder(spark, folder)
+    return filesystem.qualified(spark, folder)
+
+
+def open_file(uri: str) -> pa.NativeFile:
+    """A file in shared storage, for random access."""
+    store, path = _locate(uri)
+    return store.open_input_file(path)
+
+
+@contextmanager
+def create_file(uri: str) -> Iterator[pa.NativeFile]:
+    """Write a file in shared storage that gets its name only once complete, so a lost task leaves no half file."""
+    store, path = _locate(uri)
+    folder, _, name = path.rpartition("/")
+    attempt = f"{folder}/.{name}.{uuid.uuid4().hex}"
+    with store.open_output_stream(attempt, compression=None, buffer_size=1 << 20) as stream:
+        yield stream
+    store.move(attempt, path)
+
+
+def _locate(uri: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system for a path as Hadoop qualifies it."""
+    scheme, _, rest = uri.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
+    return fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else uri)
