@@ -1,9 +1,13 @@
 """File metadata through the session's Hadoop file systems, so that any path Spark can read works."""
 
-import os
-
 from pyspark.sql import SparkSession
 
+# No path holds this.
+_SEPARATOR = "\0\0"
+
+# The folders that this run has made, which are the only ones that it may remove.
+_own_folders: set[str] = set()
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at ``path``."""
@@ -18,23 +22,13 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside ``folder``; none if it doesn't exist."""
+    """The names directly inside ``folder``; none if it doesn't exist. They leave the JVM in a single call."""
     files, location = _locate(spark, folder)
     if not files.exists(location):
         return []
-    return [status.getPath().getName() for status in files.listStatus(location)]
-
-
-def empty_files(spark: SparkSession, folder: str) -> dict[str, int]:
-    """The modification times (epoch milliseconds) of the zero-byte files in ``folder``, by name."""
-    files, location = _locate(spark, folder)
-    uri = files.makeQualified(location).toUri()
-    if uri.getScheme() == "file":
-        # Asking the JVM takes several calls per file, so a mounted folder is listed directly.
-        entries = [entry for entry in os.scandir(uri.getPath()) if entry.is_file() and entry.stat().st_size == 0]
-        return {entry.name: entry.stat().st_mtime_ns // 1_000_000 for entry in entries}
-    statuses = [status for status in files.listStatus(location) if status.getLen() == 0 and status.isFile()]
-    return {status.getPath().getName(): status.getModificationTime() for status in statuses}
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(files.listStatus(location))
+    joined = getattr(spark._jvm, "scala.runtime.ScalaRunTime").genericWrapArray(paths).mkString(_SEPARATOR)
+    return [path.rpartition("/")[2] for path in joined.split(_SEPARATOR) if path]
 
 
 def ensure_folder(spark: SparkSession, path: str) -> None:
@@ -44,20 +38,34 @@ def ensure_folder(spark: SparkSession, path: str) -> None:
         files.mkdirs(location)
 
 
-def create_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Make a new folder that is removed again when the application ends."""
+def empty_folder(spark: SparkSession, path: str) -> str:
+    """The qualified path of a folder to write into, which is made if absent and must hold nothing."""
+    if child_names(spark, path):
+        raise FileExistsError(f"{path} is not empty")
+    ensure_folder(spark, path)
+    return qualified(spark, path)
+
+
+def create_folder(spark: SparkSession, path: str, *, temporary: bool = False) -> None:
+    """Make a new folder that belongs to this run. A ``temporary`` one is removed when the application ends."""
     files, location = _locate(spark, path)
     if files.exists(location):
         raise FileExistsError(path)
     files.mkdirs(location)
-    files.deleteOnExit(location)
+    _own_folders.add(path)
+    if temporary:
+        files.deleteOnExit(location)
 
 
-def remove_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Remove a folder of :func:`create_temporary_folder` early. Any other path is left alone."""
+def remove_own_folder(spark: SparkSession, path: str) -> bool:
+    """Remove a folder if this run made it with :func:`create_folder`, and say whether that was so."""
+    if path not in _own_folders:
+        return False
     files, location = _locate(spark, path)
-    if files.cancelDeleteOnExit(location):
-        files.delete(location, True)
+    files.delete(location, True)
+    files.cancelDeleteOnExit(location)
+    _own_folders.discard(path)
+    return True
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:

@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -19,6 +20,7 @@ from lakewright.session import is_local
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _folders_in_scope: ContextVar[list[str]] = ContextVar("scratch folders")
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,7 +39,7 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder that lasts as long as the enclosing :func:`scratch_scope`, or else the application."""
     path = f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
-    filesystem.create_temporary_folder(spark, path)
+    filesystem.create_folder(spark, path, temporary=True)
     _folders_in_scope.get([]).append(path)
     return path
 
@@ -55,7 +57,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], Da
     finally:
         _folders_in_scope.reset(entered)
         for folder in folders:
-            filesystem.remove_temporary_folder(spark, folder)
+            filesystem.remove_own_folder(spark, folder)
 
 
 def scratch_database(spark: SparkSession, label: str) -> str:
@@ -72,9 +74,17 @@ def materialize(rows: DataFrame, label: str, *, compression: str | None = None)
     This cuts the lineage, and later plans see the real size and can prune columns.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(path, compression=compression)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(spark, label)
+    rows.write.parquet(f"{folder}/rows", compression=compression)
+    stored = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _folder_of[stored] = folder
+    return stored
+
+
+def release(stored: DataFrame) -> None:
+    """Free the scratch space of a result of :func:`materialize` that is no longer needed. Other frames have none."""
+    if stored in _folder_of:
+        filesystem.remove_own_folder(stored.sparkSession, _folder_of.pop(stored))
 
 
 def materialize_and_measure(rows: DataFrame, label: str, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -88,16 +98,3 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a reliable checkpoint; cheaper than Parquet for narrow rows read whole."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors for a while; lost parts are computed again.
-
-    A stream uses this for each batch, since scratch space is only freed when the application ends.
-    """
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

@@ -3,7 +3,8 @@
 No result depends on them, so the library also works in a session that someone else built.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -47,6 +48,20 @@ def build_session(
     return spark
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting of the session for a while."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all of the session runs on one machine."""
     return spark.sparkContext.master.startswith("local")

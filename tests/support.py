@@ -3,8 +3,6 @@
 import math
 import os
 from collections import Counter
-from collections.abc import Iterator
-from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -27,20 +25,6 @@ def at(text: str) -> datetime:
     return datetime.fromisoformat(text)
 
 
-@contextmanager
-def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change a setting of the session for a while."""
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, before)
-
-
 def arrow_table(schema: StructType, rows) -> pa.Table:
     """Rows are tuples in column order, or dictionaries in which absent columns are null."""
     records = [row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True)) for row in rows]
