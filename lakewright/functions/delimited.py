@@ -45,6 +45,15 @@ def has_open_quote(record: Column) -> Column:
     return quotes.bitwiseAND(1) == 1
 
 
+def shape_fault(record: Column, fields: Column, expected: Column, quoted: Column | bool = True) -> Column:
+    """``open_quote``, ``too_few_fields`` or ``too_many_fields`` for a record with so many ``fields``, or else null."""
+    return (
+        F.when(F.lit(quoted) & has_open_quote(record), "open_quote")
+        .when(fields < expected, "too_few_fields")
+        .when(fields > expected, "too_many_fields")
+    )
+
+
 def plain_fields(record: Column) -> Column:
     r"""Split at every comma. Quotes are ordinary, ``\N`` is null and an empty field is empty text."""
     return F.transform(F.split(record, ","), lambda field: F.when(field != PLAIN_NULL_MARKER, field))

@@ -21,11 +21,6 @@ def decode_object_key(key: Column) -> Column:
     return F.url_decode(F.regexp_replace(complete, "(?i)%ED(?=%[AB])", "%FF"))
 
 
-def decode_uri_path(path: Column) -> Column:
-    """Undo the encoding of a URI path, where ``+`` is an ordinary character."""
-    return F.when(path.contains("%"), F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))).otherwise(path)
-
-
 def base_name(path: Column) -> Column:
     """The part of a path after its last slash."""
     return F.substring_index(path, "/", -1)

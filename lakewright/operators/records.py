@@ -1,15 +1,12 @@
 """From files to their records, numbered from 1 after the header."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakewright.functions.delimited import has_open_quote
 from lakewright.session import shuffle_partitions
 
 RECORDS_PER_CHUNK = 4096
 _ALL_THE_REST = 2**31 - 2
-_PIECE = ["file_name", "piece"]
-_TOTALS = ("before", "so_far", "in_file")
 
 
 def records_of_texts(files: DataFrame, records: Column, *, keep_empty_files: bool = False) -> DataFrame:
@@ -24,50 +21,18 @@ def records_of_texts(files: DataFrame, records: Column, *, keep_empty_files: boo
     return exploded.withColumn("record_no", F.col("record_no").cast("bigint") + 1)
 
 
-def dealt_out(records: DataFrame) -> DataFrame:
-    """Deal records out in chunks, so that all tasks share the work on their fields even if one file holds most."""
-    chunk = F.floor(F.col("record_no") / RECORDS_PER_CHUNK)
-    return records.repartition(shuffle_partitions(records.sparkSession), "file_name", chunk)
+def records_of_pieces(pieces: DataFrame, records: Column) -> DataFrame:
+    """Like :func:`records_of_texts`, for pieces of whole records that know the number of ``records_before`` them.
 
-
-def records_of_pieces(pieces: DataFrame, records: Column, quoted: Column) -> DataFrame:
-    """Like :func:`records_of_texts`, for files whose ``content`` comes in rows of whole lines, in order of ``piece``.
-
-    In a ``quoted`` file a record may span pieces, and a task that gets one from the middle cannot see whether a
-    quote is open at its start. It is exactly if the earlier pieces hold an odd number of quotes. Knowing that,
-    each piece is cut by itself, and only the parts of records that cross its ends are shuffled and joined.
-
-    A quote that is never closed makes the whole rest of the file one broken record, which
-    is represented by its part in the piece where it starts.
+    A piece that could not be read gives one row with a null record and number.
     """
-    carried = [name for name in pieces.columns if name not in ("piece", "content")]
-    content, record, record_no = F.col("content"), F.col("record"), F.col("record_no")
-    pieces = _with_running_total(pieces, "quotes", (quoted & has_open_quote(content)).cast("int"))
-    starts_open, ends_open, file_ends_open = (F.col(f"quotes.{total}") % 2 == 1 for total in _TOTALS)
-
-    # With a quote in front, a piece that starts inside a value is cut like any other.
-    pieces = pieces.withColumn("content", F.when(starts_open, F.concat(F.lit('"'), content)).otherwise(content))
-    pieces = _with_running_total(pieces, "begun", F.size(records) - starts_open.cast("int"))
-    parts = pieces.select("*", F.posexplode(records).alias("position", "record"))
-    parts = parts.withColumn("record_no", F.col("begun.before") + F.col("position") - starts_open.cast("int"))
+    carried = [name for name in pieces.columns if name not in ("piece_start", "records_before", "content")]
+    exploded = pieces.select("*", F.posexplode(F.coalesce(records, F.array(F.lit(None)))).alias("position", "record"))
+    record_no = F.when(F.isnotnull("record"), F.col("records_before") + F.col("position"))
+    return exploded.where(~record_no.eqNullSafe(0)).select(*carried, record_no.alias("record_no"), "record")
 
-    continues = record_no < F.col("begun.before")
-    unfinished = ends_open & (record_no == F.col("begun.so_far") - 1)
-    never_closed = file_ends_open & (record_no == F.col("begun.in_file") - 1)
-    crossing = parts.where((starts_open | ends_open) & F.when(continues, ~never_closed).otherwise(unfinished))
-    text = F.when(continues, F.substr(record, F.lit(2))).otherwise(record)
-    in_order = F.sort_array(F.collect_list(F.struct("piece", text.alias("text"))))["text"]
-    joined = crossing.groupBy(*carried, "record_no").agg(F.array_join(in_order, "").alias("record"))
-    return parts.where(~continues & ~unfinished).select(joined.columns).union(joined).where(record_no > 0)
 
-
-def _with_running_total(pieces: DataFrame, name: str, count: Column) -> DataFrame:
-    """Add a struct of the sums of ``count`` in the file: ``before`` this piece, ``so_far`` and ``in_file``.
-
-    Only one number per piece passes through the window, never its text.
-    """
-    file, in_order = Window.partitionBy("file_name"), Window.partitionBy("file_name").orderBy("piece")
-    sums = [F.sum("count").over(in_order) - F.col("count"), F.sum("count").over(in_order), F.sum("count").over(file)]
-    totals = F.struct(*[value.alias(total) for total, value in zip(_TOTALS, sums, strict=True)])
-    counts = pieces.select(*_PIECE, count.alias("count"))
-    return pieces.join(counts.select(*_PIECE, totals.alias(name)), _PIECE)
+def dealt_out(records: DataFrame) -> DataFrame:
+    """Deal records out in chunks, so that all tasks share the work on their fields even if one file holds most."""
+    chunk = F.floor(F.col("record_no") / RECORDS_PER_CHUNK)
+    return records.repartition(shuffle_partitions(records.sparkSession), "file_name", chunk)

@@ -127,6 +127,8 @@ VIDEO_STATISTICS = schema_of(
     ingested_at=TIMESTAMP,
 )
 
+VIDEO_FILES = schema_of(file_name=STRING, region=STRING, arrived_at=TIMESTAMP, content=STRING)
+
 CATEGORY_DOCUMENTS = schema_of(object_key=STRING, arrived_at=TIMESTAMP, body=STRING)
 
 TABLES = {
@@ -141,5 +143,6 @@ TABLES = {
     "load_ledger": LOAD_LEDGER,
     "inbox_files": INBOX_FILES,
     "video_statistics": VIDEO_STATISTICS,
+    "video_files": VIDEO_FILES,
     "category_documents": CATEGORY_DOCUMENTS,
 }

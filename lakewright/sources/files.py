@@ -1,117 +1,134 @@
-"""A folder of delivered files as rows.
+"""Folders of delivered UTF-8 text files as rows, listed and read by the executors.
 
-A file arrives at its modification time, and is UTF-8 text. As everywhere in Spark, names that
-begin with ``_`` or ``.`` are hidden.
+Spark's own file sources pass over empty files and names that begin with ``_`` or ``.``, fail on a colon, and cannot
+be told by a table which files to open. Here the listing is a DataFrame, and tasks open exactly the chosen files.
+
+A file arrives at its modification time, unless its folder has a manifest that says otherwise: Parquet files of
+``MANIFEST_SCHEMA`` in the subfolder ``_manifest``, with at most one row for each file. It can also give a file a name
+that the storage would not allow.
 """
 
-import re
-from datetime import timedelta
+from collections.abc import Iterator, Sequence
+from copy import copy
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from lakewright.functions.names import base_name, decode_uri_path
+from lakewright.functions.names import base_name
 from lakewright.functions.numbers import or_zero
-from lakewright.functions.times import EPOCH, in_utc
-from lakewright.runtime import filesystem
-from lakewright.runtime.sizes import estimated_bytes, rows_per_task, tasks_for_text
-from lakewright.runtime.workspace import materialize_and_measure
+from lakewright.functions.times import in_utc
+from lakewright.operators.columns import union_all
+from lakewright.runtime import filesystem, tasks
+from lakewright.runtime.sizes import rows_per_task, tasks_for_text
+from lakewright.runtime.workspace import materialize, materialize_and_measure
+from lakewright.schemas import STRING, TIMESTAMP, schema_of
+from lakewright.sources import byte_ranges
+
+MANIFEST = "_manifest"
+MANIFEST_SCHEMA = schema_of(stored_name=STRING, file_name=STRING, arrived_at=TIMESTAMP)
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
-_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
-# Chosen files are told from the others by one of this many hash values, which bounds the size of the filter.
-_MARKS = 1_000_000
-# A file is large if, at this size each, it would hold more records than a task should get.
-_TYPICAL_BYTES_PER_RECORD = 64
-_TINY_FILE_BYTES = 1 << 20
-_LINES_PER_PIECE = 4096
-
-
-class Folder:
-    """The files in a folder, which is listed only once."""
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark = spark
-        self.path = path
-        self.scan = spark.read.load(path, "binaryFile")
-
-    def files(self) -> DataFrame:
-        """``file_name``, ``arrived_at``, ``size`` in bytes and the whole ``content`` of every file."""
-        files = _as_files(self.scan).coalesce(tasks_for_text(self.spark, estimated_bytes(self.scan)))
-        # Spark's file sources pass over zero-byte files, but an empty delivery is still a delivery.
-        empty = [
-            {"file_name": name, "arrived_at": EPOCH + timedelta(milliseconds=modified), "size": 0, "content": ""}
-            for name, modified in filesystem.empty_files(self.spark, self.path).items()
-            if not name.startswith(("_", "."))
-        ]
-        return files.union(self.spark.createDataFrame(pa.Table.from_pylist(empty), files.schema)) if empty else files
-
-    def listing(self) -> DataFrame:
-        """Like :meth:`files` without ``content``, so that no file is opened."""
-        return self.files().drop("content")
+# A piece has this many bytes for each row that a task should get.
+_PIECE_BYTES_PER_ROW = 16
+
+
+def list_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """``file_name``, ``arrived_at``, ``path`` and ``size`` in bytes of the given files and of all files directly in
+    the given folders. No file is opened. The checksum files that Hadoop keeps beside others are left out.
+    """
+    tasks.ship_library(spark)
+    paths = [filesystem.qualified(spark, path) for path in paths]
+    one_each = spark.range(len(paths), numPartitions=max(len(paths), 1))
+    folders = one_each.select(F.lit(paths).cast("array<string>")[F.col("id")].alias("uri"))
+    files = folders.mapInArrow(_list_folders, "path string, modified timestamp_ntz, size bigint")
+    name, arrived_at = base_name(F.col("path")), F.col("modified")
+    if announced := [path for path in paths if filesystem.exists(spark, f"{path}/{MANIFEST}")]:
+        files = files.join(union_all(_manifest(spark, folder) for folder in announced), "path", "left")
+        name, arrived_at = F.coalesce("file_name", name), F.coalesce("arrived_at", arrived_at)
+    return files.select(name.alias("file_name"), arrived_at.alias("arrived_at"), "path", "size")
 
 
 class ChosenFiles:
-    """Some rows of a folder's ``listing``, and the text of all those files or only of those ``to_read``.
+    """Some rows of :func:`list_files`, and the text of all those files or only of those ``to_read``.
 
-    Small files are read whole and large ones by many tasks. Hardly any other file is opened, so the cost
-    of reading follows the chosen files and not the folder's history.
+    The text comes as the listing's rows with their ``content``, once for each piece of a file. ``piece_start`` is
+    the byte offset of a piece, whose ends lie on line ends. Only offsets and counts are ever shuffled, never text.
+    A file that cannot be read is an error, unless that is ``tolerated``; then its content is null.
     """
 
-    def __init__(self, folder: Folder, listing: DataFrame, to_read: Column | None = None) -> None:
-        self.folder = folder
+    def __init__(self, listing: DataFrame, to_read: Column | None = None, *, tolerated: bool = False) -> None:
+        tasks.ship_library(listing.sparkSession)
         self.to_read = F.lit(True) if to_read is None else to_read
-        large = F.col("size") > rows_per_task(folder.spark) * _TYPICAL_BYTES_PER_RECORD
-        small = self.to_read & ~large
-        self.listing, self._found = materialize_and_measure(
-            listing,
-            "files",
-            small_marks=F.collect_set(F.when(small, F.expr(_mark("size", "arrived_at")))),
-            small_count=F.count_if(small),
-            small_bytes=or_zero(F.sum(F.when(small, F.col("size")))),
-            large_names=F.collect_set(F.when(self.to_read & large, F.col("file_name"))),
-        )
-
-    @property
-    def has_large_files(self) -> bool:
-        """Whether any file to read is too large for one task."""
-        return bool(self._found["large_names"])
-
-    def small_files(self) -> DataFrame:
-        """The listing's rows with their ``content``, for the files that are neither large nor of zero bytes."""
-        marks = ", ".join(map(str, self._found["small_marks"])) or "NULL"
-        marked = f"{_mark('_metadata.file_size', '_metadata.file_modification_time')} IN ({marks})"
-        tasks = tasks_for_text(self.folder.spark, self._found["small_bytes"])
-        contents = _as_files(self.folder.scan.where(marked)).select("file_name", "content")
-        files = self._with_listing(contents.coalesce(tasks))
-        # Spark reads files in order of size, so among tiny ones the first task would get most of the records.
-        tiny = self._found["small_bytes"] < self._found["small_count"] * _TINY_FILE_BYTES
-        return files.repartition(tasks, "file_name") if tiny and tasks > 1 else files
-
-    def pieces_of_large_files(self) -> DataFrame:
-        """The listing's rows for the large files, once for each ``piece`` of their ``content``.
-
-        A piece is a few thousand whole lines, and ``piece`` sorts them in the order of the file.
+        self._tolerated = tolerated
+        self._piece_bytes = rows_per_task(listing.sparkSession) * _PIECE_BYTES_PER_ROW
+        size = F.when(self.to_read, F.col("size"))
+        self.listing, found = materialize_and_measure(listing, "files", total=F.sum(size), largest=F.max(size))
+        self._tasks = tasks_for_text(listing.sparkSession, found["total"] or 0)
+        self._all_in_one_piece = (found["largest"] or 0) <= self._piece_bytes
+
+    def narrowed(self, listing: DataFrame) -> "ChosenFiles":
+        """Some of the listed files, with any further columns, all to be read."""
+        chosen = copy(self)
+        chosen.listing, chosen.to_read, chosen._all_in_one_piece = listing, F.lit(True), False
+        return chosen
+
+    def whole(self) -> DataFrame:
+        """Each file in one piece, for documents that mean nothing in parts."""
+        return self._read(self._whole_ranges(self.to_read))
+
+    def lines(self, *, skip_header: bool = False) -> DataFrame:
+        """Pieces of whole lines that add up to exactly the file, or to what follows its first non-empty line."""
+        return self._read(self._even_ranges(self.to_read), skip_header)
+
+    def records(self, quoted: Column) -> DataFrame:
+        """Pieces of whole records, each with the number of ``records_before`` it, the header included.
+
+        In a ``quoted`` file a record may span lines, and a task that starts in the middle cannot see whether a quote
+        is open there. It is exactly if an odd number of quotes came before. So each range of a larger file is first
+        surveyed for both cases, and running totals over these few numbers settle where the pieces end.
         """
-        paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", f"{self.folder.path}/{name}") for name in self._found["large_names"]]
-        lines = self.folder.spark.read.text(paths, lineSep="\n").select(
-            "_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id().alias("line"), "value"
+        small = F.col("size") <= self._piece_bytes
+        ranges = self._whole_ranges(self.to_read & small).withColumn("records_before", F.lit(0).cast("bigint"))
+        if not self._all_in_one_piece:
+            large = self._even_ranges(self.to_read & ~small).withColumn("quoted", quoted)
+            surveyed = self._spread(large).mapInArrow(byte_ranges.survey, _extended(large, byte_ranges.SURVEY_COLUMNS))
+            ranges = ranges.unionByName(materialize(_at_record_ends(surveyed).select(ranges.columns), "pieces"))
+        return self._read(ranges)
+
+    def _whole_ranges(self, chosen: Column) -> DataFrame:
+        return self.listing.where(chosen).withColumns({"start": F.lit(0).cast("bigint"), "stop": F.col("size")})
+
+    def _even_ranges(self, chosen: Column) -> DataFrame:
+        starts = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(self._piece_bytes))
+        ranges = self.listing.where(chosen).withColumn("start", F.explode(starts))
+        return ranges.withColumn("stop", F.least(F.col("start") + self._piece_bytes, "size"))
+
+    def _spread(self, ranges: DataFrame) -> DataFrame:
+        return ranges.repartition(self._tasks) if self._tasks > 1 else ranges.coalesce(1)
+
+    def _read(self, ranges: DataFrame, skip_header: bool = False) -> DataFrame:
+        tolerated = self._tolerated
+        pieces = self._spread(ranges).mapInArrow(
+            lambda batches: byte_ranges.read(batches, skip_header, tolerated),
+            _extended(ranges, byte_ranges.PIECE_COLUMNS),
         )
-        piece = F.struct("file_block_start", F.floor(F.col("line") / _LINES_PER_PIECE)).alias("piece")
-        in_order = F.sort_array(F.collect_list(F.struct("line", "value")))["value"]
-        content = F.concat(F.array_join(in_order, "\n"), F.lit("\n")).alias("content")
-        pieces = lines.groupBy(decode_uri_path(F.col("file_name")).alias("file_name"), piece).agg(content)
-        return self._with_listing(pieces)
+        return pieces.drop("path", "size", "start", "stop").withColumn("content", F.col("content").cast("string"))
 
-    def _with_listing(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self.listing.where(self.to_read).drop("size"), "file_name")
 
+def stream_files(
+    spark: SparkSession, folder: str, *, with_content: bool = False, files_per_batch: int | None = None
+) -> DataFrame:
+    """Like :func:`list_files`, as a stream of the files that Spark's own source sees: oldest first, each once.
 
-def stream_folder(spark: SparkSession, folder: str, *, files_per_batch: int | None = None) -> DataFrame:
-    """``file_name``, ``arrived_at`` and ``content`` of the non-empty files as a stream, oldest first, each once."""
+    ``with_content`` gives each file's whole ``content`` in place of its path and size.
+    """
     scan = spark.readStream.load(folder, "binaryFile", _BINARY_FILES, **batch_limit(files_per_batch))
-    return _as_files(scan).drop("size")
+    rest = [F.col("content").cast("string")] if with_content else ["path", F.col("length").alias("size")]
+    arrived_at = in_utc(F.col("modificationTime")).alias("arrived_at")
+    return scan.select(base_name(F.col("path")).alias("file_name"), arrived_at, *rest)
 
 
 def batch_limit(files_per_batch: int | None) -> dict[str, int]:
@@ -119,15 +136,39 @@ def batch_limit(files_per_batch: int | None) -> dict[str, int]:
     return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
 
 
-def _mark(size: str, modified: str) -> str:
-    """SQL for a file's mark, which Spark can work out from the listing, without opening the file."""
-    return f"pmod(xxhash64({size}, {modified}), {_MARKS})"
+def _list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for uri in (uri for batch in batches for uri in batch[0].to_pylist()):
+        store, path = tasks.locate(uri)
+        itself = store.get_file_info(path)
+        files = _without_checksums([itself] if itself.is_file else store.get_file_info(fs.FileSelector(path)))
+        yield pa.record_batch(
+            {
+                "path": pa.array([uri + file.path.removeprefix(path) for file in files], pa.string()),
+                "modified": pa.array([file.mtime_ns // 1000 for file in files], pa.timestamp("us")),
+                "size": pa.array([file.size for file in files], pa.int64()),
+            }
+        )
+
+
+def _without_checksums(entries: Sequence[fs.FileInfo]) -> list[fs.FileInfo]:
+    checksums = {f".{entry.base_name}.crc" for entry in entries}
+    return [entry for entry in entries if entry.is_file and entry.base_name not in checksums]
+
+
+def _manifest(spark: SparkSession, folder: str) -> DataFrame:
+    entries = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{folder}/{MANIFEST}")
+    return entries.select(F.concat(F.lit(f"{folder}/"), "stored_name").alias("path"), "file_name", "arrived_at")
+
+
+def _extended(rows: DataFrame, columns: str) -> StructType:
+    return StructType([*rows.schema, *StructType.fromDDL(columns)])
 
 
-def _as_files(scan: DataFrame) -> DataFrame:
-    return scan.select(
-        base_name(F.col("path")).alias("file_name"),
-        in_utc(F.col("modificationTime")).alias("arrived_at"),
-        F.col("length").alias("size"),
-        F.col("content").cast("string").alias("content"),
-    )
+def _at_record_ends(surveyed: DataFrame) -> DataFrame:
+    """Let each range stop where its last record ends. A range in which none ends goes to the next piece."""
+    earlier = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    case = or_zero(F.sum("quotes").over(earlier)) % 2
+    stop = F.when(F.col("stop") == F.col("size"), F.col("size")).otherwise(F.col("last_record_end")[case])
+    settled = surveyed.withColumns({"stop": stop, "records": F.col("records_ended")[case]})
+    totals = {"start": F.max("stop").over(earlier), "records_before": F.sum("records").over(earlier)}
+    return settled.withColumns({name: or_zero(total) for name, total in totals.items()}).dropna(subset="stop")

@@ -1,32 +1,30 @@
 r"""CSV that must land whatever its condition.
 
-Each line after the header is one record, and fields bind to columns by position. A field
+Lines end in LF or CRLF. Each non-empty one after the header is a record, whose fields bind by position. A field
 may be enclosed in double quotes, inside which ``\"`` and ``\\`` are a quote and a backslash.
 Empty, missing and unreadable fields are null, and surplus fields are dropped.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakewright.functions.conversion import convert_text
 from lakewright.functions.delimited import backslash_fields, lines
-from lakewright.functions.names import decode_uri_path
 from lakewright.operators.columns import with_column_once
 from lakewright.operators.records import dealt_out, records_of_texts
-from lakewright.runtime.sizes import estimated_bytes, tasks_for_text
-from lakewright.schemas import STRING, schema_of
+from lakewright.sources.files import ChosenFiles, list_files
 
 FIELD_OUTCOMES = ("missing", "empty", "unreadable", "readable")
 
 
 def read_lenient_csv(spark: SparkSession, path: str, schema: StructType, *, with_file_name: bool = False) -> DataFrame:
-    """Read a file or folder under ``schema``. Large files are split among tasks."""
-    text = spark.read.csv(path, schema_of(**dict.fromkeys(schema.names, STRING)), header=True, mode="PERMISSIVE")
-    columns = [convert_text(F.col(field.name), field.dataType).alias(field.name) for field in schema]
-    if with_file_name:
-        columns.insert(0, decode_uri_path(F.col("_metadata.file_name")).alias("file_name"))
-    return text.select(*columns).coalesce(tasks_for_text(spark, estimated_bytes(text)))
+    """Read a file, or every file in a folder, under ``schema``. Large files are split among tasks."""
+    pieces = ChosenFiles(list_files(spark, path)).lines(skip_header=True)
+    records = pieces.select("file_name", F.explode(lines(F.col("content"))).alias("record"))
+    split = with_column_once(records, "fields", backslash_fields(F.col("record")))
+    columns = [convert_text(_filled(place), field.dataType).alias(field.name) for place, field in enumerate(schema)]
+    return split.select("file_name", *columns) if with_file_name else split.select(*columns)
 
 
 def damage_report(files: DataFrame, schema: StructType) -> DataFrame:
@@ -40,8 +38,7 @@ def damage_report(files: DataFrame, schema: StructType) -> DataFrame:
 
     tallies = []
     for position, column in enumerate(schema):
-        text = F.get("fields", position)
-        filled = F.when(text != "", text)
+        text, filled = F.get("fields", position), _filled(position)
         readable = convert_text(filled, column.dataType)
         tallies.append(F.struct(F.lit(column.name), F.count(text), F.count(filled), F.count(readable)))
     per_file = records.groupBy("file_name").agg(
@@ -59,3 +56,8 @@ def damage_report(files: DataFrame, schema: StructType) -> DataFrame:
         "readable",
         "long_records",
     )
+
+
+def _filled(position: int) -> Column:
+    """One of a record's ``fields``, null if it is missing or empty."""
+    return F.expr(f"nullif(get(fields, {position}), '')")

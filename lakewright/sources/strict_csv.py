@@ -10,7 +10,7 @@ The files of several tables are parsed in one pass. That gives one row per recor
 - ``record_no``, from 1 after the header, and ``record``, its raw text;
 - one struct of typed values per table, null for the records of other tables;
 - ``reason``: null for a well-formed record, else ``open_quote``, ``too_few_fields``,
-  ``too_many_fields`` or ``bad_value``;
+  ``too_many_fields`` or ``bad_value``, or ``unreadable_file`` for text that could not be fetched;
 - ``column_name`` and ``raw_value`` of the leftmost unreadable field, for ``bad_value``.
 """
 
@@ -32,6 +32,7 @@ from lakewright.sources.files import ChosenFiles
 PLAIN = "plain"
 QUOTED = "quoted"
 BAD_VALUE = "bad_value"
+UNREADABLE_FILE = "unreadable_file"
 
 
 @dataclass(frozen=True, eq=False)
@@ -65,11 +66,7 @@ def parse_files(files: DataFrame, layouts: Sequence[FileLayout]) -> DataFrame:
 
 def parse_chosen_files(files: ChosenFiles, layouts: Sequence[FileLayout]) -> DataFrame:
     """Parse files of any size from a folder, chosen with their ``table_name``."""
-    cut = _cut_content(layouts)
-    records = records_of_texts(files.small_files(), cut)
-    if files.has_large_files:
-        records = records.unionByName(records_of_pieces(files.pieces_of_large_files(), cut, _is_quoted(layouts)))
-    return _parse_records(records, layouts)
+    return _parse_records(records_of_pieces(files.records(_is_quoted(layouts)), _cut_content(layouts)), layouts)
 
 
 def well_formed_rows(parsed: DataFrame, layout: FileLayout, *leading: str) -> DataFrame:
@@ -112,12 +109,8 @@ def _parsing_steps(layouts: tuple[FileLayout, ...]) -> list[list[Column]]:
     fields = F.when(quoted, delimited.quoted_fields(record)).otherwise(delimited.plain_fields(record))
     names = F.coalesce(*[F.when(F.col("table_name") == layout.name, F.lit(layout.columns.names)) for layout in layouts])
     unreadable = F.coalesce(*map(_first_unreadable, layouts))
-    reason = (
-        F.when(quoted & delimited.has_open_quote(record), "open_quote")
-        .when(F.size("fields") < F.size("names"), "too_few_fields")
-        .when(F.size("fields") > F.size("names"), "too_many_fields")
-        .when(unreadable.isNotNull(), BAD_VALUE)
-    )
+    shape_fault = delimited.shape_fault(record, F.array_size("fields"), F.size("names"), quoted)
+    reason = shape_fault.when(record.isNull(), UNREADABLE_FILE).when(unreadable.isNotNull(), BAD_VALUE)
     return [
         [fields.alias("fields"), names.alias("names")],
         *[[_typed_values(layout).alias(layout.values)] for layout in layouts],

@@ -150,8 +150,8 @@ class Maker(random.Random):
             ("airport", self.airports()),
         ]:
             names = schemas.TABLES[f"{feed}s"].names
-            for part in range(3):
-                files[f"{feed} é+%20{part}.csv"] = (feed, 0, self.file(names, map(self.export_line, rows[part::3])))
+            for part, name in enumerate([f"{feed} é+%20.csv", f"_{feed}[1].csv", f".{feed}_10:00.csv"]):
+                files[name] = (feed, 0, self.file(names, map(self.export_line, rows[part::3])))
             files[f"{feed}_none.txt"] = (feed, 0, "")
 
         for table in SHOP_TABLES:
@@ -165,6 +165,9 @@ class Maker(random.Random):
                     files[again] = ("shop", 2, files[f"{name}.csv"][2])
         for name in ("Sales_empty.csv", "sales_EMPTY.csv", "returns_1.csv", "sales_products_1.csv", "Sales.csv.csv"):
             files[name] = ("shop", self.randrange(3), "")
+        odd_names = ["_territories_2.csv", "territories_10:00.csv", "territories_a/b.csv"]
+        for key, name in enumerate([*odd_names, f"territories_{'é' * 200}.csv"], 900):
+            files[name] = ("shop", 0, f"header\n{key},a,b,c\r")
         start = datetime(2025, 1, 1)
         return [
             (name, feed, start + timedelta(day, seconds=self.choice([0, 0, 1, 86_399])), content)
@@ -184,13 +187,13 @@ class Maker(random.Random):
                 return self.choice(ODD_EXPORT_VALUES)
             if isinstance(value, datetime):
                 return value.isoformat(self.choice(" T"), "seconds")
-            text = "" if value is None else str(value).replace("\r", "").replace("\n", " ")
+            text = "" if value is None else str(value).replace("\n", " ")
             if set(text) & set(',"') or self.random() < 0.2:
                 return '"' + text.replace("\\", "\\\\").replace('"', '\\"') + '"'
             return text
 
         fields = list(map(field, row))
-        return ",".join(self.choice([fields] * 12 + [fields[:2], fields[:-1], [*fields, "x"], [*fields, ""]]))
+        return ",".join(self.choice([fields] * 12 + [fields[:2], fields[:-1], [*fields, "x"], [*fields, ""], ["  "]]))
 
     def shop_record(self, table, day: int) -> str:
         """Files of the first day are sound; later ones repeat keys, miss references and are damaged."""
@@ -251,6 +254,24 @@ class Maker(random.Random):
 
         return self.with_copies([row() for _ in range(500)])
 
+    def video_files(self) -> list:
+        def record() -> str:
+            texts = ['"' + text.replace('"', '""') + '"' for text in [*TEXTS, "lone\rreturn", "a\n\nb,c"]]
+            values = [*texts, "", "bare", " 7", "+7", '"12"', "9" * 20, "n/a", "TRUE", "false", "no"]
+            fields = self.choices(values, k=16)
+            damaged = [fields[:-1], [*fields, ""], [" "], [*fields[:-1], '5" stray']]
+            return ",".join(self.choice([fields] * 20 + damaged))
+
+        names = ["list.csv", "_hidden.csv", ".dot", "a b [1].CSV", "10:00.csv", "é%20+.txt", "in/folder.csv"]
+        days = ["2024-02-29 23:59:59", "2024-03-01", "2024-04-30", "2024-05-01"]
+        files = [
+            (name + copy, self.choice(REGIONS), self.file(["header"], [record() for _ in range(self.randrange(20))]))
+            for name in names
+            for copy in ("", "2", "3")
+        ]
+        files.append(("none.csv", "us", ""))
+        return [(name, region, datetime.fromisoformat(self.choice(days)), text) for name, region, text in files]
+
     def category_documents(self) -> list:
         def some(**members) -> dict:
             return {name: self.maybe(values) for name, values in members.items() if self.random() < 0.9}

@@ -4,36 +4,41 @@ import random
 from collections import Counter
 from collections.abc import Iterator
 
+import pyarrow.parquet as pq
 import pytest
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from lakewright.plans.warehouse.config import SALES, TERRITORIES
 from lakewright.plans.warehouse.routing import files_of
 from lakewright.runtime.sizes import ROWS_PER_TASK_SETTING
-from lakewright.sources.files import ChosenFiles, Folder
+from lakewright.schemas import BIGINT, STRING, schema_of
+from lakewright.session import setting
+from lakewright.sources.files import MANIFEST, MANIFEST_SCHEMA, ChosenFiles, list_files
+from lakewright.sources.lenient_csv import FIELD_OUTCOMES, damage_report, read_lenient_csv
 from lakewright.sources.strict_csv import parse_chosen_files
 from tests import brute_force
-from tests.support import bag, physical_plan, setting, write_files
+from tests.support import arrow_table, at, bag, frame, physical_plan, write_files
 
+LENIENT = schema_of(number=BIGINT, first=STRING, second=STRING)
 TABLES = (TERRITORIES, SALES)
 
 
 @pytest.fixture
 def tiny_splits(spark) -> Iterator[None]:
-    """A file of over 64 bytes counts as large, and each task reads 100 bytes of it."""
-    with (
-        setting(spark, ROWS_PER_TASK_SETTING, "1"),
-        setting(spark, "spark.sql.files.maxPartitionBytes", "100"),
-        setting(spark, "spark.sql.files.maxPartitionNum", "8"),
-    ):
+    """Files are cut into ranges of 16 bytes."""
+    with setting(spark, ROWS_PER_TASK_SETTING, "1"):
         yield
 
 
+@pytest.fixture(params=["whole", "in_pieces"])
+def any_file_size(request) -> None:
+    if request.param == "in_pieces":
+        request.getfixturevalue("tiny_splits")
+
+
 def chosen(spark, folder: str, to_read=None) -> ChosenFiles:
-    inbox = Folder(spark, folder)
-    return ChosenFiles(inbox, files_of(inbox.listing(), TABLES), to_read)
+    return ChosenFiles(files_of(list_files(spark, folder), TABLES), to_read)
 
 
 @pytest.mark.usefixtures("tiny_splits")
@@ -42,6 +47,7 @@ def test_records_span_lines_and_splits(spark, tmp_path):
     pieces = ["abc", "é", ",", '"', '""', "\n", "\n", "\r\n", "\ra", "\n\n"]
     texts = ["".join(draw.choices(pieces, k=length)) for length in (5, 200, 400, 800)]
     texts = [text + '"' * (text.count('"') % 2) for text in texts] + ['\n"a\nheader"\n1,"' + "long\r\n" * 90 + '",2\n3']
+    texts += ["\r\n" * 30 + "late header\n" + "x" * size + "\r\n\r\r\nlone return\r" for size in range(16)]
     files = {f"{table.name}_é+ %20[{number}].csv": text for table in TABLES for number, text in enumerate(texts)}
 
     expected = Counter()
@@ -49,16 +55,18 @@ def test_records_span_lines_and_splits(spark, tmp_path):
         records = brute_force.quoted_records(text) if name.startswith("sales") else brute_force.lines(text)
         expected.update((name, number, record) for number, record in enumerate(records[1:], start=1))
     large = chosen(spark, write_files(tmp_path, files))
-    assert large.pieces_of_large_files().count() > 3 * len(files)
+    assert large.records(quoted=F.lit(True)).count() > 3 * len(files)
+    pieces = sorted(large.lines().select("file_name", "piece_start", "content").collect())
+    assert {name: "".join(piece.content for piece in pieces if piece.file_name == name) for name in files} == files
     assert bag(parse_chosen_files(large, TABLES), "file_name", "record_no", "record") == expected
 
 
-@pytest.mark.usefixtures("tiny_splits")
+@pytest.mark.usefixtures("any_file_size")
 def test_a_quote_that_is_never_closed_makes_the_rest_one_broken_record(spark, tmp_path):
     sound = "1/2/2025,,A,1,1,1,1,1\n"
     folder = write_files(tmp_path, {"sales_1.csv": "header\n" + sound * 9 + ',,"cut\n' + sound * 30})
-    assert bag(parse_chosen_files(chosen(spark, folder), TABLES), "record_no", "reason") == Counter(
-        [*[(number, None) for number in range(1, 10)], (10, "open_quote")]
+    assert bag(parse_chosen_files(chosen(spark, folder), TABLES), "record_no", "reason", "record") == Counter(
+        [*[(number, None, sound[:-1]) for number in range(1, 10)], (10, "open_quote", ',,"cut\n' + sound * 30)]
     )
 
 
@@ -67,7 +75,7 @@ def test_a_quote_that_is_never_closed_makes_the_rest_one_broken_record(spark, tm
 def test_a_file_that_vanishes_is_an_error_and_not_an_empty_file(spark, tmp_path, records):
     files = chosen(spark, write_files(tmp_path, {"sales_1.csv": "header\n" + "record\n" * records}))
     (tmp_path / "sales_1.csv").unlink()
-    with pytest.raises((AnalysisException, Py4JJavaError), match="sales_1.csv"):
+    with pytest.raises(PythonException, match="sales_1.csv"):
         parse_chosen_files(files, TABLES).collect()
 
 
@@ -80,3 +88,36 @@ def test_only_the_wanted_file_is_opened(spark, tmp_path):
     parsed = parse_chosen_files(files, TABLES)
     assert bag(parsed, "record") == Counter([("new",)])
     assert "Exchange hashpartitioning" not in physical_plan(parsed)
+
+
+def test_every_name_is_listed_and_a_manifest_has_the_last_word(spark, tmp_path):
+    names = ["_hidden.csv", ".dot", "10:00.csv", "a b+%20[1]*.csv", "stored"]
+    folder = write_files(tmp_path / "in box", dict.fromkeys([*names, "._hidden.csv.crc"], ""), arrived_at=0)
+    (tmp_path / "in box" / MANIFEST).mkdir()
+    entry = ("stored", "any/name", at("2025-01-01 10:00:00.000001"))
+    pq.write_table(arrow_table(MANIFEST_SCHEMA, [entry]), f"{folder}/{MANIFEST}/0.parquet")
+    expected = [(name, at(f"1970-01-01 00:00:0{second}")) for second, name in enumerate(names[:-1])]
+    assert bag(list_files(spark, folder), "file_name", "arrived_at") == Counter([*expected, entry[1:]])
+    assert bag(list_files(spark, f"{folder}/_hidden.csv"), "file_name") == Counter([("_hidden.csv",)])
+
+
+@pytest.mark.usefixtures("any_file_size")
+def test_blank_lines_and_lone_returns_land_as_the_damage_report_says(spark, tmp_path):
+    files = {"_a.csv": "\n" * 40 + "a header of some length\r\n   \n2,a\rb,c\r\n\n3,\r", "b:1.csv": " \n4", "c": "only"}
+    landed = read_lenient_csv(spark, write_files(tmp_path, files), LENIENT, with_file_name=True)
+    assert bag(landed) == Counter(
+        [("_a.csv", None, None, None), ("_a.csv", 2, "a\rb", "c"), ("_a.csv", 3, "\r", None)]
+        + [("b:1.csv", 4, None, None)]
+    )
+    report = damage_report(frame(spark, "file_name string, content string", files.items()), LENIENT).collect()
+    records = Counter({(row.file_name,): sum(row[outcome] for outcome in FIELD_OUTCOMES) for row in report})
+    assert bag(landed, "file_name") == records
+
+
+def test_one_large_file_is_landed_by_several_tasks(spark, tmp_path):
+    records = "".join(f"{number},some,text\n" for number in range(200_000))
+    folder = write_files(tmp_path, {"a.csv": f"header\n{records}"})
+    with setting(spark, ROWS_PER_TASK_SETTING, "10000"):
+        landed = read_lenient_csv(spark, folder, LENIENT).withColumn("task", F.spark_partition_id())
+    rows, numbers, tasks = landed.agg(F.count("*"), F.count_distinct("number"), F.count_distinct("task")).first()
+    assert rows == numbers == 200_000 and tasks > 1
