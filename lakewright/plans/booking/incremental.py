@@ -10,6 +10,7 @@ from lakewright.operators.rules import passing
 from lakewright.plans.booking.datasets import MOVEMENT, REQUEST, BookingData
 from lakewright.plans.booking.layers import FUNCTIONAL_SCHEMA, GROUP_BOOKING, group_bookings
 from lakewright.sinks.batches import BatchFolder, write_batches
+from lakewright.sinks.history import History
 from lakewright.sinks.keyed import KeyedTable
 
 
@@ -17,27 +18,30 @@ class IncrementalGroupBooking:
     """A functional layer that grows by numbered loads and always equals a full rebuild.
 
     Curated requests and movements are kept, because either may arrive long after the other.
+    They are sorted by request, so a load reads little more of them than its own requests.
     Airport names are those of the load that formed a row.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._requests = BatchFolder(spark, f"{root}/curated/{REQUEST.name}", REQUEST.schema)
-        self._movements = BatchFolder(spark, f"{root}/curated/{MOVEMENT.name}", MOVEMENT.schema)
+        self._requests = History(spark, f"{root}/curated/{REQUEST.name}", REQUEST.schema, key=REQUEST.key)
+        self._movements = History(spark, f"{root}/curated/{MOVEMENT.name}", MOVEMENT.schema, key=REQUEST.key)
         self.functional = BatchFolder(spark, f"{root}/functional/{GROUP_BOOKING}", FUNCTIONAL_SCHEMA)
 
     def load(self, number: int, landed: BookingData) -> None:
         """Append the combinations that the newly landed rows bring. A finished load is not repeated."""
-        finished = self.functional.numbers()
-        if number in finished:
+        if self.functional.is_complete(number):
             return
+        for history in (self._requests, self._movements):
+            history.compact(number)
         requests, movements, airports = landed.validated()
         write_batches(number, (self._requests, requests), (self._movements, movements))
 
         new_requests, new_movements = self._requests.read([number]), self._movements.read([number])
-        rows = group_bookings(self._requests.read([*finished, number]), new_movements, airports)
-        if finished:
-            earlier_movements = narrowed_to_keys(self._movements.read(finished), new_requests, REQUEST.key)
-            rows = rows.unionByName(group_bookings(new_requests, earlier_movements, airports))
+        earlier_requests = narrowed_to_keys(self._requests.lookup(new_movements, number), new_movements, REQUEST.key)
+        rows = group_bookings(new_requests.unionByName(earlier_requests), new_movements, airports)
+        if self._movements.numbers(before=number):
+            waiting = narrowed_to_keys(self._movements.lookup(new_requests, number), new_requests, REQUEST.key)
+            rows = rows.unionByName(group_bookings(new_requests, waiting, airports))
         self.functional.write(number, rows)
 
 

@@ -13,10 +13,12 @@ from lakewright.runtime import filesystem
 from lakewright.runtime.steps import run_together
 from lakewright.schemas import INT, with_columns
 from lakewright.sinks.catalog import register_table
-from lakewright.sinks.folders import WriteMode, write_folder
+from lakewright.sinks.folders import WriteMode, is_written, write_folder
 from lakewright.sources.tables import no_rows
 
 BATCH = "batch_no"
+# Marks a complete batch before which all batches are complete too.
+_NO_GAPS = "_NO_GAPS"
 
 
 @dataclass(frozen=True)
@@ -34,21 +36,33 @@ class BatchFolder:
 
     def write(self, number: int, rows: DataFrame) -> None:
         """Write a batch, replacing any earlier attempt at it."""
-        write_folder(
-            conform(rows, self.schema), self._folder(number), WriteMode.OVERWRITE, partition_by=self.partition_by
-        )
+        if not self.was_started(number):
+            filesystem.create_folder(self.spark, self.folder(number))
+        rows = conform(rows, self.schema)
+        write_folder(rows, self.folder(number), WriteMode.OVERWRITE, partition_by=self.partition_by)
+        earlier = [other for other in self._started() if other < number]
+        if earlier and self._complete(earlier) == earlier:
+            filesystem.write_bytes(self.spark, f"{self.folder(number)}/{_NO_GAPS}", b"")
+
+    def discard(self, numbers: Sequence[int]) -> list[str]:
+        """Remove those of some superseded batches that this run wrote, and return the folders of the others."""
+        return [folder for folder in map(self.folder, numbers) if not filesystem.remove_own_folder(self.spark, folder)]
+
+    def folder(self, number: int) -> str:
+        """Where a batch lies."""
+        return f"{self.path}/{BATCH}={number}"
 
     def was_started(self, number: int) -> bool:
         """Whether any attempt at the batch has left something."""
-        return filesystem.exists(self.spark, self._folder(number))
+        return filesystem.exists(self.spark, self.folder(number))
 
     def is_complete(self, number: int) -> bool:
         """Whether the batch was written to the end."""
-        return filesystem.exists(self.spark, f"{self._folder(number)}/_SUCCESS")
+        return is_written(self.spark, self.folder(number))
 
     def numbers(self, *, after: float = -math.inf, before: float = math.inf) -> list[int]:
         """The complete batches in ascending order: all, or those ``after`` and ``before`` some number."""
-        return [number for number in self._started() if after < number < before and self.is_complete(number)]
+        return self._complete([number for number in self._started() if after < number < before])
 
     def latest(self) -> int | None:
         """The last complete batch, if there is one."""
@@ -60,7 +74,7 @@ class BatchFolder:
 
     def read_numbered(self, numbers: Sequence[int] | None = None) -> DataFrame:
         """Like :meth:`read`, with each row's ``batch_no``."""
-        folders = [self._folder(number) for number in (self.numbers() if numbers is None else numbers)]
+        folders = [self.folder(number) for number in (self.numbers() if numbers is None else numbers)]
         if not folders:
             return no_rows(self.spark, self._numbered_schema)
         return self.spark.read.schema(self._numbered_schema).option("basePath", self.path).parquet(*folders)
@@ -73,6 +87,10 @@ class BatchFolder:
         register_table(self.spark, table, self.path, self._numbered_schema, [BATCH])
         self.add_to_table(table, numbers)
 
+    def is_shown(self, table: str, number: int) -> bool:
+        """Whether the registered table has a batch."""
+        return bool(self.spark.sql(f"SHOW PARTITIONS {table} PARTITION ({BATCH} = {number})").collect())
+
     def add_to_table(self, table: str, numbers: Sequence[int]) -> None:
         """Show further batches in the registered table."""
         if numbers:
@@ -87,8 +105,16 @@ class BatchFolder:
         names = [name.partition("=") for name in filesystem.child_names(self.spark, self.path)]
         return sorted(int(number) for column, _, number in names if column == BATCH)
 
-    def _folder(self, number: int) -> str:
-        return f"{self.path}/{BATCH}={number}"
+    def _complete(self, started: list[int]) -> list[int]:
+        """Batches are probed from the last one back, up to the first that vouches for all before it."""
+        unknown, complete = list(started), []
+        while unknown:
+            number = unknown.pop()
+            if self.is_complete(number):
+                complete.insert(0, number)
+                if filesystem.exists(self.spark, f"{self.folder(number)}/{_NO_GAPS}"):
+                    break
+        return unknown + complete
 
 
 def write_batches(number: int, *parts: tuple[BatchFolder, DataFrame]) -> None:

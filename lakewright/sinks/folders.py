@@ -3,9 +3,10 @@
 from collections.abc import Sequence
 from enum import StrEnum
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakewright.runtime import filesystem
 from lakewright.session import shuffle_partitions
 from lakewright.sources.tables import read_parquet
 
@@ -46,6 +47,11 @@ def write_folder(
     )
 
 
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether :func:`write_folder` has run to its end there."""
+    return filesystem.exists(spark, f"{path}/_SUCCESS")
+
+
 def replace_folder(rows: DataFrame, path: str, *, files: int | None = None) -> DataFrame:
     """Overwrite an unpartitioned folder and return its rows as read from storage."""
     write_folder(rows, path, WriteMode.OVERWRITE, files=files)

@@ -1,30 +1,49 @@
 """Upserts on plain Parquet."""
 
+import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakewright.operators.joins import with_key_in, with_key_not_in
-from lakewright.sinks.batches import BATCH, BatchFolder
+from lakewright.runtime.sizes import estimated_bytes, fits_broadcast
+from lakewright.schemas import BIGINT, with_columns
+from lakewright.sinks.batches import BatchFolder
+from lakewright.sinks.history import History, near_keys
+
+_CHANGE = "_change_no"
+
+log = logging.getLogger(__name__)
 
 
 class KeyedTable:
     """A table in which a batch replaces all rows of the keys that it brings.
 
-    An upsert writes only its own rows, so its cost follows the change and not the table. Every
-    ``snapshot_every`` batches the whole table is written instead, which keeps reading cheap.
+    An upsert writes only its own rows, sorted by the first key, and a merge reads little more than the stored rows
+    of its own keys. The whole table is written anew once at least ``snapshot_every`` batches together have half
+    its size, so over time the cost follows the changes and not the table.
     No stored file is ever changed: a failed upsert leaves the previous table intact.
+
+    The last ``keep_snapshots`` stay for running queries. Older ones and their changes are removed if this run
+    wrote them, and otherwise reported in the log.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], snapshot_every: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        snapshot_every: int = 16,
+        keep_snapshots: int = 2,
     ) -> None:
+        if keep_snapshots < 1:
+            raise ValueError("at least the current snapshot must be kept")
         self.keys = list(keys)
-        self._snapshot_every = snapshot_every
+        self._snapshot_every, self._keep_snapshots = snapshot_every, keep_snapshots
         self._snapshots = BatchFolder(spark, f"{path}/snapshots", schema)
-        self._changes = BatchFolder(spark, f"{path}/changes", schema)
 
     def read(self) -> DataFrame:
         """The current rows: the latest snapshot, overlaid with each key's latest change since."""
@@ -32,12 +51,9 @@ class KeyedTable:
         rows = self._snapshots.read(snapshot)
         if not changes:
             return rows
-        changed = self._changes.read_numbered(changes)
-        latest = changed
-        if len(changes) > 1:
-            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(BATCH))
-            latest = changed.withColumn("_age", F.rank().over(newest_first)).where(F.col("_age") == 1)
-        return with_key_not_in(rows, changed, self.keys).unionByName(latest.select(*rows.columns))
+        changed = self._changes_to(*snapshot).earlier()
+        latest = self._latest(changed) if len(changes) > 1 else changed.drop(_CHANGE)
+        return with_key_not_in(rows, changed, self.keys).unionByName(latest)
 
     def has_applied(self, number: int) -> bool:
         """Whether this batch or a later one is in the table."""
@@ -55,18 +71,38 @@ class KeyedTable:
         if number < following:
             return
         if not snapshot:
-            self._snapshots.write(number, rows)
+            self._snapshots.write(number, rows.sortWithinPartitions(self.keys[0]))
             return
-        self._changes.write(number, rows)
-        if len(changes) + 1 >= self._snapshot_every:
-            self._snapshots.write(number, self.read())
+        changed = self._changes_to(*snapshot)
+        changed.write(number, rows.withColumn(_CHANGE, F.lit(number)))
+        changed.compact(number + 1)
+        is_due = len(changes) + 1 >= self._snapshot_every
+        if is_due and 2 * estimated_bytes(changed.earlier()) >= estimated_bytes(self._snapshots.read(snapshot)):
+            self._snapshots.write(number, self.read().repartitionByRange(*self.keys).sortWithinPartitions(*self.keys))
+            if left := self._snapshots.discard(self._snapshots.numbers()[: -self._keep_snapshots]):
+                log.warning("earlier runs left %d folders that can be deleted: %s", len(left), ", ".join(left))
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], number: int | None = None) -> None:
         """Upsert what ``combine`` makes of ``rows`` together with the stored rows of the same keys."""
-        stored = with_key_in(self.read(), rows.select(*self.keys).distinct(), self.keys)
-        self.upsert(combine(stored.unionByName(rows)), number)
+        snapshot, changes = self._current_batches()
+        versions = self._snapshots.read(snapshot)
+        if changes:
+            versions = versions.unionByName(self._changes_to(*snapshot).earlier(), allowMissingColumns=True)
+        if not fits_broadcast(versions):
+            versions = versions.where(near_keys(rows, self.keys[0]))
+        versions = with_key_in(versions, rows.select(*self.keys).distinct(), self.keys)
+        self.upsert(combine((self._latest(versions) if changes else versions).unionByName(rows)), number)
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc_nulls_last(_CHANGE)))
+        return versions.withColumn(_CHANGE, age).where(F.col(_CHANGE) == 1).drop(_CHANGE)
+
+    def _changes_to(self, snapshot: int) -> History:
+        """A snapshot's changes lie hidden inside its folder, and go with it."""
+        folder, schema = self._snapshots.folder(snapshot), with_columns(self._snapshots.schema, **{_CHANGE: BIGINT})
+        return History(self._snapshots.spark, f"{folder}/_changes", schema, key=self.keys[0])
 
     def _current_batches(self) -> tuple[list[int], list[int]]:
         """The latest snapshot, if any, and the changes after it."""
         snapshot = self._snapshots.latest()
-        return ([], []) if snapshot is None else ([snapshot], self._changes.numbers(after=snapshot))
+        return ([], []) if snapshot is None else ([snapshot], self._changes_to(snapshot).numbers())

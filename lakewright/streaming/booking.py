@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakewright.functions.numbers import ratio
-from lakewright.functions.times import month_number, period_number, seconds_between
+from lakewright.functions.times import period_number, seconds_between
 from lakewright.operators.joins import distinct_new_rows
 from lakewright.operators.rules import passing, rejected
 from lakewright.plans.booking.datasets import CLOSING, MOVEMENT, REQUEST, BookingData
 from lakewright.plans.booking.incremental import IncrementalGroupBooking
 from lakewright.schemas import BIGINT, BOOLEAN, DOUBLE, INT, STRING, TIMESTAMP, schema_of, with_columns
 from lakewright.sinks.batches import BatchFolder, write_batches
+from lakewright.sinks.history import History
 from lakewright.streaming.job import StreamJob, UpsertJob
 
 SESSION_GAP_SECONDS = 30 * 60
@@ -49,27 +50,23 @@ class GroupBookingStream(StreamJob):
 class MovementDedup(StreamJob):
     """Curates movements, writing each distinct row once however long after it a copy comes.
 
-    A copy has its original's date, so a batch is compared only with the stored months that it touches.
+    A copy has its original's id, so a batch is compared only with the stored rows of its own ids.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        curated_schema = with_columns(MOVEMENT.schema, month_no=INT)
-        self._curated = BatchFolder(spark, f"{root}/curated", curated_schema, ["month_no"])
+        self._curated = History(spark, f"{root}/curated", MOVEMENT.schema, key=MOVEMENT.key)
         rejected_schema = with_columns(MOVEMENT.schema, failed_rule=STRING, rules_failed=INT)
         self.quarantine = BatchFolder(spark, f"{root}/quarantine", rejected_schema)
 
     def write_batch(self, rows: DataFrame, number: int) -> None:
-        valid = passing(rows, MOVEMENT.rules).withColumn("month_no", month_number("movement_date"))
-        first_seen = valid.distinct()
-        if earlier := self._curated.numbers(before=number):
-            months = valid.agg(F.collect_set("month_no")).first()[0]
-            stored = self._curated.read(earlier).where(F.col("month_no").isin(months))
-            first_seen = distinct_new_rows(valid, stored, MOVEMENT.key)
+        self._curated.compact(number)
+        valid = passing(rows, MOVEMENT.rules)
+        first_seen = distinct_new_rows(valid, self._curated.lookup(valid, number), MOVEMENT.key)
         write_batches(number, (self._curated, first_seen), (self.quarantine, rejected(rows, MOVEMENT.rules)))
 
     def result(self) -> DataFrame:
-        return self._curated.read().drop("month_no")
+        return self._curated.earlier()
 
 
 class HourlyErrorRate(UpsertJob):

@@ -5,56 +5,74 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakewright.functions.numbers import or_zero
-from lakewright.operators.columns import union_all
 from lakewright.plans.shop.revenue import by_territory_key, priced, total_revenue
 from lakewright.plans.warehouse.checks import MALFORMED
 from lakewright.plans.warehouse.config import SALES
 from lakewright.plans.warehouse.load import ledger_entries
 from lakewright.plans.warehouse.routing import is_for, unseen_files
 from lakewright.plans.warehouse.store import QUARANTINE_SCHEMA
-from lakewright.runtime.workspace import cached
+from lakewright.runtime.workspace import materialize, scratch_scope
 from lakewright.schemas import AMOUNT, BIGINT, DATE, LOAD_LEDGER, SHOP_SALES, STRING, schema_of
 from lakewright.sinks.batches import BatchFolder, write_batches
-from lakewright.sources.strict_csv import malformed_records, parse_files, well_formed_rows
+from lakewright.sinks.history import History
+from lakewright.sources.files import ChosenFiles
+from lakewright.sources.strict_csv import malformed_records, parse_chosen_files, parse_files, well_formed_rows
 from lakewright.streaming.job import StreamJob, UpsertJob
 
 STAGED_SALES_SCHEMA = StructType([*schema_of(file_name=STRING, record_no=BIGINT), *SHOP_SALES])
 
 
 class SalesFileStaging(StreamJob):
-    """Stages the records of sales files (``file_name``, ``arrived_at``, ``content``), each name once in any case.
+    """Stages the records of sales files, each name once in any case.
 
-    The stream's own checkpoint tells ``Sales_1.csv`` from ``sales_1.csv``, so names are checked against
-    a ledger too. A file with a malformed record is quarantined whole, and its name stays used.
+    Files come as ``file_name`` and ``arrived_at``, with either their ``content`` or, to be read by many tasks, their
+    ``path`` and ``size``. The stream's own checkpoint tells ``Sales_1.csv`` from ``sales_1.csv``, so names are also
+    looked up among those used so far, which begin with the ``earlier_ledger`` as it is at the first batch.
+    A file with a malformed record is quarantined whole, and its name stays used.
     """
 
     def __init__(self, spark: SparkSession, root: str, earlier_ledger: DataFrame) -> None:
         super().__init__(spark, root)
-        self._earlier_ledger = earlier_ledger
+        self._earlier_names = earlier_ledger.select(F.lower("filename").alias("filename"))
+        self._used_names = History(spark, f"{root}/names", schema_of(filename=STRING), key="filename")
         self._staged = BatchFolder(spark, f"{root}/staged", STAGED_SALES_SCHEMA)
         self.ledger = BatchFolder(spark, f"{root}/ledger", LOAD_LEDGER)
         self.quarantine = BatchFolder(spark, f"{root}/quarantine", QUARANTINE_SCHEMA)
 
     def write_batch(self, rows: DataFrame, number: int) -> None:
-        used_names = union_all(
-            [
-                self._earlier_ledger.select("filename"),
-                self.ledger.read(self.ledger.numbers(before=number)).select("filename"),
-                self.quarantine.read(self.quarantine.numbers(before=number)).select("file_name").toDF("filename"),
-            ]
-        )
-        chosen = unseen_files(rows, used_names).where(is_for([SALES])).select("file_name", "table_name")
-        with cached(rows.join(chosen, "file_name")) as files, cached(parse_files(files, [SALES])) as parsed:
+        self._used_names.compact(number)
+        folded = F.lower("file_name").alias("filename")
+        inherited = self._earlier_names.limit(0) if number else self._earlier_names
+        used_names = self._used_names.lookup(rows.select(folded), number).union(inherited)
+        chosen = unseen_files(rows, used_names).where(is_for([SALES]))
+        with scratch_scope(self.spark):
+            if "content" in rows.columns:
+                files = materialize(rows.join(chosen.select("file_name", "table_name"), "file_name"), "files")
+                parsed = parse_files(files, [SALES])
+            else:
+                source = ChosenFiles(chosen)
+                files, parsed = source.listing, parse_chosen_files(source, [SALES])
+            parsed = materialize(parsed, "records")
             bad_names = malformed_records(parsed).select("file_name").distinct()
             staged = well_formed_rows(parsed, SALES, "file_name", "record_no").join(bad_names, "file_name", "left_anti")
-            set_aside = files.join(bad_names, "file_name", "left_semi").withColumn("status", F.lit(MALFORMED))
-            write_batches(number, (self._staged, staged), (self.quarantine, set_aside))
+            write_batches(
+                number,
+                (self._staged, staged),
+                (self.quarantine, _in_pieces(files.join(bad_names, "file_name", "left_semi"))),
+                (self._used_names, files.select(folded).union(inherited)),
+            )
             self.ledger.write(number, ledger_entries(files.join(bad_names, "file_name", "left_anti")))
 
     def result(self) -> DataFrame:
         return self._staged.read(self.ledger.numbers())
 
 
+def _in_pieces(malformed: DataFrame) -> DataFrame:
+    """Malformed files as rows of the quarantine."""
+    files = malformed.withColumn("status", F.lit(MALFORMED))
+    return files.withColumn("piece_start", F.lit(0)) if "content" in files.columns else ChosenFiles(files).lines()
+
+
 class DailyRevenue(UpsertJob):
     """Orders, units and revenue per day and territory; a late sale updates its own day, however old."""
 

@@ -11,6 +11,7 @@ from lakewright.plans.video.cleanse import CLEANSED_SCHEMA, CLEANSING
 from lakewright.plans.video.statistics import REGIONS, in_regions, trending_entries
 from lakewright.schemas import BIGINT, DATE, STRING, VIDEO_STATISTICS, schema_of
 from lakewright.sinks.batches import BATCH, BatchFolder, write_batches
+from lakewright.sinks.history import History
 from lakewright.streaming.job import StreamJob, UpsertJob
 
 GRACE_DAYS = 3
@@ -58,13 +59,14 @@ class DailyTotals(UpsertJob):
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
         peak_schema = schema_of(region=STRING, trending_day=DATE, video_id=STRING, views=BIGINT, likes=BIGINT)
-        self._peaks = BatchFolder(spark, f"{root}/peaks", peak_schema)
+        self._peaks = History(spark, f"{root}/peaks", peak_schema, key="trending_day")
         self.late_rows = BatchFolder(spark, f"{root}/late", VIDEO_STATISTICS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return trending_entries(stream)
 
     def write_batch(self, rows: DataFrame, number: int) -> None:
+        self._peaks.compact(number)
         on_time = F.col("ingested_at").cast("date") < F.date_add("trending_day", GRACE_DAYS)
         peaks = self._per_video(rows.where(on_time))
         write_batches(number, (self._peaks, peaks), (self.late_rows, rows.where(~on_time)))
@@ -72,7 +74,7 @@ class DailyTotals(UpsertJob):
         # On-time rows are of recent days, so Parquet's statistics skip nearly all of the earlier batches.
         oldest = self._peaks.read([number]).agg(F.min("trending_day")).first()[0]
         if oldest is not None:
-            videos = self._per_video(self._peaks.read().where(F.col("trending_day") >= oldest)).groupBy(*self.keys)
+            videos = self._per_video(self._peaks.earlier().where(F.col("trending_day") >= oldest)).groupBy(*self.keys)
             totals = videos.agg(F.count("*").alias("videos"), *[F.sum(count).alias(count) for count in _COUNTS])
             self.table.upsert(totals, number)
 
