@@ -21,8 +21,8 @@ from lakewright.plans.booking.datasets import DATASETS, BookingData, Dataset
 from lakewright.runtime.sizes import spread
 from lakewright.runtime.steps import run_together, with_retries
 from lakewright.schemas import BIGINT, BOOLEAN, INT, STRING, TIMESTAMP, schema_of, with_columns
-from lakewright.sinks.catalog import publish_folder
 from lakewright.sinks.folders import replace_folder
+from lakewright.sinks.publication import publish_folder
 from lakewright.sources.lenient_csv import read_lenient_csv
 from lakewright.sources.tables import read_parquet
 
@@ -83,6 +83,10 @@ class Lake:
         """Overwrite the curated folders with the rows that pass their rules."""
         return self._replace_layer("curated", landed.validated(), self.files)
 
+    def curate_dataset(self, dataset: Dataset, landed: DataFrame) -> DataFrame:
+        """Overwrite one data set's curated folder, and return it."""
+        return replace_folder(passing(landed, dataset.rules), self.folder("curated", dataset.name), files=self.files)
+
     def curate_with_quarantine(self, dataset: Dataset, landed: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Split one data set between its curated and its quarantine folder, and return both."""
         parts = {"curated": passing(landed, dataset.rules), "quarantine": rejected(landed, dataset.rules)}
@@ -165,5 +169,5 @@ def run_group_booking(
 ) -> DataFrame:
     """The whole job, from three folders of CSV exports to the published table, which is returned."""
     folders = zip((request_folder, movement_folder, airport_folder), DATASETS, strict=True)
-    raw = BookingData(*[read_lenient_csv(spark, folder, dataset.schema) for folder, dataset in folders])
-    return refresh_group_booking(raw, Lake(spark, lake_root, files), table)
+    readers = [partial(read_lenient_csv, spark, folder, dataset.schema) for folder, dataset in folders]
+    return refresh_group_booking(BookingData(*run_together(spark, readers)), Lake(spark, lake_root, files), table)

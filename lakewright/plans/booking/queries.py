@@ -1,6 +1,7 @@
 """The booking jobs and reports, run on a folder of landed tables. What they write goes to scratch space."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakewright.operators.periods import split_by_time
 from lakewright.plans.booking import confirmation, demand, handling, network, quality
@@ -44,6 +45,14 @@ def booking_request_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine
 
 
+def airport_curated_single_file(spark: SparkSession, data_dir: str, files: int = 1) -> DataFrame:
+    """Deliver the curated airport list as a single file, twice over, and count the ``data_files`` that result."""
+    lake = Lake(spark, scratch_folder(spark, "lake"), files)
+    lake.curate_dataset(AIRPORT, AIRPORT.landed(spark, data_dir))
+    curated = lake.curate_dataset(AIRPORT, AIRPORT.landed(spark, data_dir))
+    return curated.withColumn("data_files", F.lit(len(curated.inputFiles())).cast("bigint"))
+
+
 def booking_csv_damage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What lenient reading silently turns into null or drops, per delivered booking file and column."""
     return quality.export_damage(read_table(spark, data_dir, "inbox_files"))

@@ -272,3 +272,7 @@ SELECT date_trunc('month', movement_date)::DATE AS movement_month, count(*) FILT
        count(*) FILTER (mark = 'written') AS written, true AS balanced
 FROM marks GROUP BY movement_month
 """
+
+CURATED_AIRPORT_FILE = """
+SELECT *, 1::BIGINT AS data_files FROM airports WHERE iata NOTNULL AND icao NOTNULL AND name NOTNULL AND country NOTNULL
+"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakewright.plans.shop import customers, forecast, offers, revenue, segments
 from lakewright.runtime.workspace import scratch_database, scratch_folder
-from lakewright.sinks.catalog import replace_table
+from lakewright.sinks.publication import PublishedTable
 from lakewright.sinks.folders import replace_folder
 from lakewright.sources.tables import read_table
 
@@ -84,5 +84,5 @@ def _read(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
 
 def _replaced(rows: DataFrame, table: str | None, scratch_name: str) -> DataFrame:
     table = table or f"{scratch_database(rows.sparkSession, 'shop')}.{scratch_name}"
-    replace_table(rows, table)
+    PublishedTable(rows.sparkSession, table).publish(rows)
     return rows.sparkSession.table(table)

@@ -1,15 +1,15 @@
 """Folders that are registered as catalog tables."""
 
 import json
-import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakewright.operators.columns import conform
 from lakewright.runtime import filesystem
-from lakewright.sinks.folders import WriteMode, checked_mode, write_folder
+from lakewright.sinks.folders import checked_mode, write_folder
 from lakewright.sources.tables import find_parquet
 
 
@@ -56,15 +56,16 @@ def write_table(
     spark = rows.sparkSession
     mode = checked_mode(mode, partition_by)
     if spark.catalog.tableExists(table):
-        path, stored_partitioning = _storage_of(spark, table)
+        stored = describe(spark, table)
+        path, stored_partitioning = stored["location"], stored.get("partition_columns", [])
         if stored_partitioning != list(partition_by):
             raise ValueError(f"{table} is partitioned by {stored_partitioning}, not by {list(partition_by)}")
         if add_columns:
-            _add_new_columns(spark, table, rows.schema)
+            add_new_columns(spark, table, rows.schema)
             rows = rows.to(spark.table(table).schema)
         rows = conform(rows, spark.table(table).schema)
     else:
-        path = path or _default_folder(spark, table)
+        path = path or default_folder(spark, table)
     write_folder(rows, path, mode, partition_by=partition_by)
     register_table(spark, table, path, rows.schema, partition_by)
     if partition_by:
@@ -72,47 +73,28 @@ def write_table(
     spark.catalog.refreshTable(table)
 
 
-def replace_table(rows: DataFrame, table: str) -> None:
-    """Replace a table's rows so that readers see all the old ones or all the new ones.
+def add_new_columns(spark: SparkSession, table: str, schema: StructType) -> None:
+    """Give a table those columns of ``schema`` that it lacks; they are null in its rows so far."""
+    known = set(spark.table(table).columns)
+    new = StructType([field for field in schema if field.name not in known])
+    if new:
+        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({new.toNullable().toDDL()})")
 
-    The rows go to a new folder, and only then is the table pointed at it. A failed write leaves
-    the table as it was. Earlier folders stay for queries that are still reading them.
-    """
-    spark = rows.sparkSession
-    path = f"{_default_folder(spark, table)}.versions/{uuid.uuid4().hex}"
-    write_folder(rows, path, WriteMode.APPEND)
-    if spark.catalog.tableExists(table):
-        if spark.table(table).dtypes == rows.dtypes and not _storage_of(spark, table)[1]:
-            spark.sql(f"ALTER TABLE {table} SET LOCATION {{path}}", path=filesystem.qualified(spark, path))
-            return
-        spark.sql(f"DROP TABLE {table}")
-    register_table(spark, table, path, rows.schema)
 
+def with_stored_columns(rows: DataFrame, path: str) -> DataFrame:
+    """``rows`` with a null column for each further one that some Parquet file under ``path`` has."""
+    stored = find_parquet(rows.sparkSession, path, merge_schemas=True)
+    further = [] if stored is None else [field for field in stored.schema if field.name not in rows.columns]
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name, metadata=field.metadata) for field in further]
+    return rows.select("*", *nulls)
 
-def publish_folder(spark: SparkSession, folder: str, table: str, schema: StructType) -> bool:
-    """Replace ``table`` with the folder's ``.parquet`` files under a declared schema.
 
-    Returns False, and leaves the table alone, if there is no such file.
-    """
-    rows = find_parquet(spark, folder)
-    if rows is not None:
-        replace_table(conform(rows, schema), table)
-    return rows is not None
+def describe(spark: SparkSession, table: str) -> dict:
+    """What the catalog knows about a table or view, such as its ``type``, ``provider`` and ``location``."""
+    return json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {table} AS JSON").collect()[0][0])
 
 
-def _default_folder(spark: SparkSession, table: str) -> str:
+def default_folder(spark: SparkSession, table: str) -> str:
+    """Where a table lies unless it is given another place."""
     database, _, name = table.rpartition(".")
     return f"{spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri}/{name}"
-
-
-def _storage_of(spark: SparkSession, table: str) -> tuple[str, list[str]]:
-    """A table's folder and its partition columns."""
-    description = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {table} AS JSON").first()[0])
-    return description["location"], description.get("partition_columns", [])
-
-
-def _add_new_columns(spark: SparkSession, table: str, schema: StructType) -> None:
-    known = spark.table(table).columns
-    new = StructType([field for field in schema if field.name not in known])
-    if new:
-        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({new.toDDL()})")

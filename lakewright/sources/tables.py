@@ -33,10 +33,11 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).drop("id").to(schema).limit(0)
 
 
-def find_parquet(spark: SparkSession, folder: str) -> DataFrame | None:
+def find_parquet(spark: SparkSession, folder: str, *, merge_schemas: bool = False) -> DataFrame | None:
     """All files ending in ``.parquet`` at any depth under ``folder``, or None if there are none."""
     try:
-        return spark.read.parquet(folder, pathGlobFilter="*.parquet", recursiveFileLookup=True)
+        reader = spark.read.options(pathGlobFilter="*.parquet", recursiveFileLookup=True)
+        return reader.parquet(folder, mergeSchema=merge_schemas)
     except AnalysisException as error:
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None

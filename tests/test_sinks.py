@@ -1,6 +1,7 @@
 """Folders, catalog tables and batch tables: what a write replaces, and what a failed one leaves."""
 
 from collections import Counter
+from itertools import groupby
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,15 +10,18 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from lakewright.cli import main
 from lakewright.operators.columns import MissingColumnsError
+from lakewright.runtime import filesystem
 from lakewright.runtime.steps import run_together, with_retries
-from lakewright.runtime.workspace import CHECKPOINT_SETTING, materialize, shared_folder
+from lakewright.runtime.workspace import CHECKPOINT_SETTING, materialize, scratch_scope, shared_folder
 from lakewright.schemas import BIGINT, INT, STRING, schema_of
 from lakewright.sinks.batches import BatchFolder
-from lakewright.sinks.catalog import publish_folder, replace_table, write_table
+from lakewright.sinks.catalog import write_table
 from lakewright.sinks.compaction import compact_partitions
 from lakewright.sinks.folders import write_folder
 from lakewright.sinks.keyed import KeyedTable
+from lakewright.sinks.publication import PublishedTable, publish_folder
 from tests.support import bag, data_files, failing, frame
 
 SCHEMA = schema_of(id=INT, region=STRING)
@@ -57,16 +61,43 @@ def test_a_single_file_is_written_only_on_request(spark, tmp_path):
     assert (len(data_files(tmp_path / "many")), len(data_files(tmp_path / "one"))) == (4, 1)
 
 
-def test_a_failed_replacement_leaves_the_table(spark, database, rows):
-    table = f"{database}.t"
-    replace_table(rows(FIRST), table)
+def test_a_failed_or_stopped_publication_leaves_the_table(spark, database, rows):
+    table = PublishedTable(spark, f"{database}.t")
+    table.publish(rows(FIRST))
     with pytest.raises(PySparkException):
-        replace_table(failing(rows(SECOND)), table)
-    assert bag(spark.table(table)) == Counter(FIRST)
-    replace_table(rows(SECOND), table)
-    assert bag(spark.table(table)) == Counter(SECOND)
-    replace_table(rows(FIRST).select("region"), table)
-    assert bag(spark.table(table)) == Counter([("ca",), ("us",)])
+        table.publish(failing(rows(SECOND)))
+    table.stage(rows(SECOND).select("id"))
+    assert bag(spark.table(table.name)) == Counter(FIRST)
+    table.publish(rows(SECOND))
+    assert bag(spark.table(table.name)) == Counter(SECOND)
+    assert [(number, bag(stored)) for number, stored in table.stored()] == [(1, Counter(FIRST)), (2, Counter(SECOND))]
+
+
+def test_readers_find_a_whole_table_after_every_step_of_a_schema_change(spark, database, rows, monkeypatch):
+    table, seen, run_sql = PublishedTable(spark, f"{database}.t", keep=1), [], spark.sql
+    table.publish(rows(FIRST))
+
+    def run_and_look(*arguments, **values):
+        result = run_sql(*arguments, **values)
+        seen.append(bag(spark.table(table.name)))
+        return result
+
+    monkeypatch.setattr(spark, "sql", run_and_look)
+    table.publish(rows(SECOND).select("region"))
+    assert [content for content, _ in groupby(seen)] == [Counter(FIRST), Counter([("us",), ("gb",)])]
+    assert [number for number, _ in table.stored()] == [table.current()] == [2]
+
+
+def test_publications_of_an_earlier_run_are_reported_and_not_removed(spark, database, rows, monkeypatch, tmp_path):
+    rows(FIRST).write.parquet(str(tmp_path / "rows"))
+    write_table(rows(SECOND), f"{database}.t", "append")
+    command = ["publish", f"--folder={tmp_path}", f"--table={database}.t", "--schema=id bigint", "--keep=1"]
+    assert main(command) == 0
+    monkeypatch.setattr(filesystem, "_own_folders", set())
+    assert main(command) == 0
+    (expired,) = PublishedTable(spark, f"{database}.t").expired_folders()
+    assert data_files(expired) and bag(spark.table(f"{database}.t")) == Counter([(1,), (2,)])
+    assert bag(spark.table(f"{database}.t_v0")) == Counter(SECOND)
 
 
 def test_publishing_takes_only_parquet_files_and_needs_at_least_one(spark, database, rows, tmp_path):
@@ -109,6 +140,22 @@ def test_upserts_replace_all_rows_of_their_keys(spark, rows, tmp_path, snapshot_
     assert bag(table.read()) == expected
 
 
+def test_only_the_last_snapshots_are_kept(spark, rows, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["region"], snapshot_every=1, keep_snapshots=2)
+    for number in range(4):
+        table.upsert(rows([(number, "ca")]))
+    assert sorted(folder.name for folder in tmp_path.glob("*/*")) == ["batch_no=2", "batch_no=3"]
+    assert bag(table.read()) == Counter([(3, "ca")])
+
+
+def test_a_scope_frees_its_scratch_space_but_for_what_it_keeps(spark, rows):
+    with scratch_scope(spark) as keep:
+        (passing,) = run_together(spark, [lambda: materialize(rows(FIRST), "passing")])
+        kept = keep(passing, "kept")
+    assert not any(filesystem.exists(spark, file) for file in passing.inputFiles())
+    assert bag(kept) == Counter(FIRST)
+
+
 def test_compaction_keeps_the_rows_in_the_fewest_files(spark, tmp_path):
     region = F.when(F.col("id") < 47, "us").when(F.col("id") < 50, "ca")
     numbers = spark.range(60, numPartitions=6).select((F.col("id") % 9).cast("int").alias("id"), region.alias("region"))
