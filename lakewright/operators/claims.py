@@ -5,6 +5,8 @@ winner brought one of its keys, else as ``unmet`` if no earlier winner brought o
 count for nothing, so a claimant's fate can hang on a long chain of earlier ones.
 """
 
+import math
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -21,22 +23,26 @@ TAKEN = "taken"
 UNMET = "unmet"
 
 
-def losing_claimants(claims: DataFrame) -> DataFrame:
+def losing_claimants(claims: DataFrame, at_most: float = math.inf) -> DataFrame:
     """``claimant`` and ``outcome`` of the losers, from stored claims of ``turn``, ``claimant``, ``key`` and ``brings``.
 
     Claimant and key are text, and all who need a key come after all who bring it. Each distributed pass
     settles the claimants that wait for nobody and those that they beat (Blelloch, Fineman and Shun, 2012).
     A remainder that is counted to fit one task is walked in turn order, which spares long chains their many passes.
+    A caller who knows how many claims there are ``at_most`` may save that count.
     """
-    losers = []
-    while claims.count() > rows_per_task(claims.sparkSession):
+    losers, limit = [], rows_per_task(claims.sparkSession)
+    while at_most > limit and claims.count() > limit:
+        # One claimant or one key may have a large share of all claims.
+        join = partial(salted_join, sized_by=claims)
         ready = materialize(_waiting_for_nobody(claims), "claimants")
-        held = claims.join(ready.where(~F.col("unmet")), "claimant", "left_semi").select("key")
-        others = claims.join(ready, "claimant", "left_anti")
-        clashing = others.where("brings").join(held, "key", "left_semi")
+        held = materialize(join(claims, ready.where(~F.col("unmet")), ["claimant"], "left_semi").select("key"), "held")
+        others = join(claims, ready, ["claimant"], "left_anti")
+        clashing = join(others.where("brings"), held, ["key"], "left_semi")
         beaten = materialize(clashing.select("claimant").distinct(), "beaten")
         losers += [ready.where("unmet").select("claimant", F.lit(UNMET)), beaten.select("claimant", F.lit(TAKEN))]
-        claims = materialize(others.join(beaten, "claimant", "left_anti").join(held, "key", "left_anti"), "claims")
+        unbeaten = join(others, beaten, ["claimant"], "left_anti")
+        claims = materialize(join(unbeaten, held, ["key"], "left_anti"), "claims")
     return union_all(part.toDF("claimant", "outcome") for part in [*losers, _walk_in_order(claims)])
 
 

@@ -4,6 +4,7 @@ A record *brings* its own key and *needs* the keys that it refers to.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,22 +15,45 @@ from lakewright.operators.keys import KEY, key_text, key_violations, missing_ref
 from lakewright.operators.skew import salted_join
 from lakewright.plans.warehouse.config import TableSpec
 from lakewright.plans.warehouse.routing import is_for, load_order
-from lakewright.runtime.workspace import materialize, materialize_and_measure
+from lakewright.runtime.sizes import fits_broadcast
+from lakewright.runtime.workspace import materialize_and_measure
+from lakewright.sources.strict_csv import UNREADABLE_FILE
 
 # Why a file is refused. A file with several faults is reported under the first of these.
+UNREADABLE = "unreadable"
 MALFORMED = "malformed"
 KEY_VIOLATION = "key_violation"
 MISSING_REFERENCE = "missing_reference"
-FAULTS = (MALFORMED, KEY_VIOLATION, MISSING_REFERENCE)
+FAULTS = (UNREADABLE, MALFORMED, KEY_VIOLATION, MISSING_REFERENCE)
+
+
+def keys_and_references(parsed: DataFrame, tables: Sequence[TableSpec]) -> DataFrame:
+    """Parsed records without the values and texts that :class:`KeyChecks` do not look at."""
+    values = []
+    for table in tables:
+        names = dict.fromkeys([*table.key, *table.references])
+        values.append(F.struct(*[table.value(name).alias(name) for name in names]).alias(table.values))
+    return parsed.select("file_name", "arrived_at", "table_name", "record_no", "reason", *values)
 
 
 class KeyChecks:
-    """Which keys and references the ``parsed`` records of ``tables`` break, given each table's ``stored`` rows."""
+    """Which keys and references the ``parsed`` records of ``tables`` break, given each table's ``stored`` rows.
+
+    The records are parsed only once, into scratch space. That pass also counts the ``flawed_records`` and finds
+    the range of keys that the records mention. As keys mostly grow with time, Parquet's statistics then let
+    the checks skip most of the stored history.
+    """
 
     def __init__(self, parsed: DataFrame, tables: Sequence[TableSpec], stored: Mapping[str, DataFrame]) -> None:
-        self.parsed = parsed
-        self.tables = tables
-        self.stored = stored
+        self.tables = tables = tuple(tables)
+        measures = {"flawed": F.count(_flaw(tables)), "ranges": _key_ranges(tables)}
+        self.parsed, found = materialize_and_measure(parsed, "records", **measures)
+        self.flawed_records: int = found["flawed"]
+        self.stored = {}
+        for table, ends in zip(tables, found["ranges"], strict=True):
+            key = table.stored_schema[0]
+            low, high = (F.lit(end).cast(key.dataType.simpleString()) for end in ends)
+            self.stored[table.name] = stored[table.name].where(F.col(key.name).between(low, high))
 
     def primary_key_violations(self) -> DataFrame:
         """Keys of well-formed records that are null, repeated within or across files, or stored already."""
@@ -46,94 +70,83 @@ class KeyChecks:
         return missing.select("file_name", "column_name", "missing_key", "table_name", "records", "first_record_no")
 
     def _new_keys(self, tables: Sequence[TableSpec]) -> DataFrame:
-        key_value = _own_key(tables).alias("key_value")
+        key_value = _own_key(tuple(tables)).alias("key_value")
         return self._well_formed(tables).select("table_name", key_value, "file_name", "arrived_at")
 
     def _stored_keys(self, tables: Sequence[TableSpec]) -> DataFrame:
-        return union_all(
-            self.stored[table.name].select(
-                F.lit(table.name).alias("table_name"), key_text(list(map(F.col, table.key))).alias("key_value")
-            )
-            for table in tables
-        )
+        """Where the new records fit a broadcast, only the keys that they mention leave the scan of a large history."""
+        keys = union_all(self.stored[table.name].select(*_stored_key(table)) for table in tables)
+        if fits_broadcast(keys) or not fits_broadcast(mentioned := self._mentions().select(*KEY)):
+            return keys
+        return keys.join(mentioned.distinct(), KEY, "left_semi")
 
     def _references(self) -> DataFrame:
-        children = [table for table in self.tables if table.references]
-        pointers = [
-            F.struct(F.lit(column), F.lit(parent), key_text([table.value(column)]).alias("key_value"))
-            for table in children
-            for column, parent in table.references.items()
-        ]
-        typed = F.array(*pointers).cast("array<struct<column_name: string, parent: string, key_value: string>>")
-        return self._well_formed(children).select("file_name", "arrived_at", "table_name", "record_no", F.inline(typed))
+        children = tuple(table for table in self.tables if table.references)
+        pointers = F.inline(_pointers(children))
+        return self._well_formed(children).select("file_name", "arrived_at", "table_name", "record_no", pointers)
+
+    def _mentions(self) -> DataFrame:
+        """One row each time that a record ``brings`` or needs a key."""
+        file = ["file_name", "arrived_at", F.col("table_name").alias("file_table")]
+        brought = self._new_keys(self.tables).select(*KEY, *file, F.lit(True).alias("brings"))
+        needed = self._references().select("parent", "key_value", *file, F.lit(False))
+        return brought.union(needed).dropna(subset="key_value")
 
     def _well_formed(self, tables: Sequence[TableSpec]) -> DataFrame:
         return self.parsed.where(F.isnull("reason") & is_for(tables))
 
 
 class LoadChecks(KeyChecks):
-    """Which files a load must refuse.
-
-    The records are parsed only once, into scratch space. That pass also counts the ``flawed_records`` and finds
-    the range of keys that the records mention. As keys mostly grow with time, Parquet's statistics then let
-    the checks skip most of the stored history.
+    """Which files a load must refuse. Both ways to judge give rows of ``file_name`` and ``fault``, besides those
+    of :meth:`faults_of_records`.
     """
 
-    def __init__(self, parsed: DataFrame, tables: Sequence[TableSpec], stored: Mapping[str, DataFrame]) -> None:
-        key_ranges = F.array(*[_key_range(table, tables) for table in tables])
-        parsed, found = materialize_and_measure(parsed, "records", flawed=F.count(_flaw(tables)), ranges=key_ranges)
-        in_range = {}
-        for table, ends in zip(tables, found["ranges"], strict=True):
-            key = table.stored_schema[0]
-            low, high = (F.lit(end).cast(key.dataType.simpleString()) for end in ends)
-            in_range[table.name] = stored[table.name].where(F.col(key.name).between(low, high))
-        super().__init__(parsed, tables, in_range)
-        self.flawed_records: int = found["flawed"]
+    def faults_of_records(self) -> DataFrame:
+        """The ``file_name`` of each record and the ``fault`` that it shows by itself, or null."""
+        return self.parsed.select("file_name", _flaw(self.tables).alias("fault"))
 
     def faults_of_whole_load(self) -> DataFrame:
-        """``file_name`` and ``fault`` rows for loading all files as one; none if and only if that is sound."""
+        """The faults of loading all files as one."""
         holders, brings = F.col("brought") + F.col("stored"), F.col("brings")
         mentions = self._mentions_of(((F.col("brought") > 0) & (holders > 1)) | (holders == 0))
+        if mentions is None:
+            return self.faults_of_records().limit(0)
         fault = F.when(brings, KEY_VIOLATION).otherwise(MISSING_REFERENCE)
-        return self._faults_of_records().union(mentions.where(brings | (holders == 0)).select("file_name", fault))
+        return mentions.where(brings | (holders == 0)).select("file_name", fault.alias("fault"))
 
     def faults_file_by_file(self) -> DataFrame:
-        """``file_name`` and ``fault`` rows as if the files were tried one by one, refused ones counting for nothing.
+        """The faults as if the files were tried one by one, refused ones counting for nothing.
 
         Files take turns by table, then arrival, then name. There is no loop over them: the order only matters
         for keys that several files bring or that one file needs from another, and those are settled as claims.
         """
         brings, stored = F.col("brings"), F.col("stored") > 0
         shared = (F.col("brought") > 0) & (F.col("brought") + F.col("stored") > 1)
-        disputed = self._mentions_of(shared | ((F.col("needed") > 0) & ~stored)).where(brings | ~stored)
-        per_file = materialize(disputed.groupBy(*disputed.columns).count(), "claims")
+        disputed = self._mentions_of(shared | ((F.col("needed") > 0) & ~stored))
+        if disputed is None:
+            return self.faults_of_records().limit(0)
+        per_file = disputed.where(brings | ~stored).groupBy(*disputed.columns).count()
+        per_file, found = materialize_and_measure(per_file, "claims", claims=F.count("*"))
 
         # Bringing a key that is stored, or bringing one twice, fails whatever the other files do.
-        clashes = per_file.where(brings & (stored | (F.col("count") > 1))).select("file_name", F.lit(KEY_VIOLATION))
-        certain = materialize(self._faults_of_records().union(clashes).distinct(), "faults")
+        clashes = per_file.where(brings & (stored | (F.col("count") > 1)))
+        clashes = clashes.select("file_name", F.lit(KEY_VIOLATION).alias("fault"))
+        certain = self.faults_of_records().dropna().union(clashes)
 
         turn = F.struct(load_order(self.tables, F.col("file_table")).alias("load_order"), "arrived_at", "file_name")
         claims = per_file.join(certain, "file_name", "left_anti").select(
             turn.alias("turn"), F.col("file_name").alias("claimant"), F.concat_ws("/", *KEY).alias("key"), "brings"
         )
         fault = F.when(F.col("outcome") == TAKEN, KEY_VIOLATION).otherwise(MISSING_REFERENCE)
-        return certain.union(losing_claimants(claims).select("claimant", fault))
+        return clashes.union(losing_claimants(claims, at_most=found["claims"]).select("claimant", fault))
 
-    def _faults_of_records(self) -> DataFrame:
-        return self.parsed.select("file_name", _flaw(self.tables).alias("fault")).dropna()
-
-    def _mentions_of(self, chosen_keys: Column) -> DataFrame:
-        """One row each time that a record ``brings`` or needs one of the chosen keys.
+    def _mentions_of(self, chosen_keys: Column) -> DataFrame | None:
+        """The mentions of the chosen keys, or None if there is no such key.
 
         Keys are chosen by how often they are ``brought``, ``needed`` and ``stored``. These counts take a single
         aggregation, in which a key that most records need is combined before the shuffle.
         """
-        file = ["file_name", "arrived_at", F.col("table_name").alias("file_table")]
-        brought = self._new_keys(self.tables).select(*KEY, *file, F.lit(True).alias("brings"))
-        needed = self._references().select("parent", "key_value", *file, F.lit(False))
-        mentions = brought.union(needed).dropna(subset="key_value")
-
-        brings = F.col("brings")
+        mentions, brings = self._mentions(), F.col("brings")
         keys = (
             mentions.unionByName(self._stored_keys(self.tables), allowMissingColumns=True)
             .groupBy(*KEY)
@@ -145,22 +158,45 @@ class LoadChecks(KeyChecks):
         )
         # The chosen keys are usually few or none. Once that is known, the records need not be shuffled to meet them.
         keys, found = materialize_and_measure(keys.where(chosen_keys), "keys", count=F.count("*"))
-        return salted_join(mentions, keys if found["count"] else keys.limit(0), KEY)
+        return salted_join(mentions, keys, KEY) if found["count"] else None
+
+
+# Each of these expressions takes hundreds of calls to the JVM to build, and every load needs the same ones.
 
 
-def _own_key(tables: Sequence[TableSpec]) -> Column:
+@lru_cache(maxsize=64)
+def _own_key(tables: tuple[TableSpec, ...]) -> Column:
     return F.coalesce(*[key_text(list(map(table.value, table.key))) for table in tables])
 
 
-def _flaw(tables: Sequence[TableSpec]) -> Column:
-    """The fault that a record shows by itself, if any: it is malformed, or its key is null."""
-    return F.when(F.isnotnull("reason"), MALFORMED).when(_own_key(tables).isNull(), KEY_VIOLATION)
+@lru_cache(maxsize=64)
+def _stored_key(table: TableSpec) -> tuple[Column, Column]:
+    return F.lit(table.name).alias("table_name"), key_text(list(map(F.col, table.key))).alias("key_value")
 
 
-def _key_range(table: TableSpec, tables: Sequence[TableSpec]) -> Column:
-    """Aggregate: as text, the least and greatest value of the table's first key column that records mention."""
-    referring = [
-        child.value(column) for child in tables for column, parent in child.references.items() if parent == table.name
+@lru_cache(maxsize=64)
+def _pointers(children: tuple[TableSpec, ...]) -> Column:
+    pointers = [
+        F.struct(F.lit(column), F.lit(parent), key_text([table.value(column)]).alias("key_value"))
+        for table in children
+        for column, parent in table.references.items()
     ]
-    keys = F.array(table.value(table.key[0]), *referring)
-    return F.array(F.min(F.array_min(keys)), F.max(F.array_max(keys))).cast("array<string>")
+    return F.array(*pointers).cast("array<struct<column_name: string, parent: string, key_value: string>>")
+
+
+@lru_cache(maxsize=64)
+def _flaw(tables: tuple[TableSpec, ...]) -> Column:
+    """The fault that a record shows by itself, if any: it is unreadable or malformed, or its key is null."""
+    broken = F.when(F.col("reason") == UNREADABLE_FILE, UNREADABLE).when(F.isnotnull("reason"), MALFORMED)
+    return broken.when(_own_key(tables).isNull(), KEY_VIOLATION)
+
+
+@lru_cache(maxsize=64)
+def _key_ranges(tables: tuple[TableSpec, ...]) -> Column:
+    """Aggregate: per table and as text, the least and greatest value of its first key column that records mention."""
+    mentioned = {table.name: [table.value(table.key[0])] for table in tables}
+    for child in tables:
+        for column, parent in child.references.items():
+            mentioned[parent].append(child.value(column))
+    keys = [F.array(*values) for values in mentioned.values()]
+    return F.array(*[F.array(F.min(F.array_min(own)), F.max(F.array_max(own))).cast("array<string>") for own in keys])

@@ -6,7 +6,7 @@ from enum import StrEnum
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakewright.functions.numbers import or_zero
@@ -16,8 +16,8 @@ from lakewright.plans.warehouse.checks import FAULTS, LoadChecks
 from lakewright.plans.warehouse.config import WarehouseConfig
 from lakewright.plans.warehouse.routing import UNKNOWN_TABLE, is_for, unseen_files
 from lakewright.plans.warehouse.store import LEDGER, QUARANTINE, Warehouse
-from lakewright.runtime.workspace import materialize_and_measure
-from lakewright.sources.files import ChosenFiles, Folder
+from lakewright.runtime.workspace import release, scratch_scope
+from lakewright.sources.files import ChosenFiles, list_files
 from lakewright.sources.strict_csv import malformed_records, parse_chosen_files, well_formed_rows
 
 LOADED = "loaded"
@@ -41,14 +41,17 @@ def load_new_files(spark: SparkSession, config: WarehouseConfig, on_bad_file: st
     set aside whole and the others load. Refused files stay out of the ledger, so the next load tries them again.
     """
     load = Load.prepare(Warehouse(spark, config), OnBadFile(on_bad_file))
-    if load.tables_to_write:
-        load.write_rows()
-        load.commit()
-        log.info("committed a load into %s", ", ".join(sorted(load.tables_to_write)))
-    elif load.rolled_back:
-        log.warning("loaded nothing, because %s holds a bad file", config.inbox)
-    else:
-        log.info("found nothing to load in %s", config.inbox)
+    try:
+        if load.tables_to_write:
+            load.write_rows()
+            load.commit()
+            log.info("committed a load into %s", ", ".join(sorted(load.tables_to_write)))
+        elif load.rolled_back:
+            log.warning("loaded nothing, because %s holds a bad file", config.inbox)
+        else:
+            log.info("found nothing to load in %s", config.inbox)
+    finally:
+        load.release()
     return load
 
 
@@ -60,26 +63,39 @@ class _Verdicts(NamedTuple):
     target_tables: frozenset[str]
 
 
-@dataclass(frozen=True)
+@dataclass
 class Load:
-    """One load, after its files have been read. They are judged when the outcome is first asked for."""
+    """One load of ``new_files`` on top of the ``stored`` rows. They are read and judged when first asked about."""
 
     warehouse: Warehouse
     on_bad_file: OnBadFile
     new_files: ChosenFiles
-    checks: LoadChecks
+    stored: dict[str, DataFrame]
+    _checks: LoadChecks | None = None
 
     @classmethod
     def prepare(cls, warehouse: Warehouse, on_bad_file: OnBadFile) -> "Load":
-        """Find and read the new files. Nothing in the warehouse changes yet."""
-        inbox, tables = Folder(warehouse.spark, warehouse.config.inbox), warehouse.config.tables
-        new_files = ChosenFiles(inbox, unseen_files(inbox.listing(), warehouse.table(LEDGER)), to_read=is_for(tables))
-        text_if_malformed = F.when(F.isnotnull("reason"), F.col("record"))
-        parsed = parse_chosen_files(new_files, tables).withColumn("record", text_if_malformed)
-        stored = {table.name: warehouse.table(table.name) for table in tables}
-        return cls(warehouse, on_bad_file, new_files, LoadChecks(parsed, tables, stored))
+        """Find the new files. Nothing in the warehouse changes yet."""
+        inbox, tables = list_files(warehouse.spark, warehouse.config.inbox), warehouse.config.tables
+        new_files = ChosenFiles(unseen_files(inbox, warehouse.table(LEDGER)), to_read=is_for(tables), tolerated=True)
+        return cls(warehouse, on_bad_file, new_files, {table.name: warehouse.table(table.name) for table in tables})
 
     @property
+    def checks(self) -> LoadChecks:
+        """The checks on the new files' records."""
+        if self._checks is None:
+            tables, text_if_malformed = self.warehouse.config.tables, F.when(F.isnotnull("reason"), F.col("record"))
+            parsed = parse_chosen_files(self.new_files, tables).withColumn("record", text_if_malformed)
+            self._checks = LoadChecks(parsed, tables, self.stored)
+        return self._checks
+
+    def release(self) -> None:
+        """Free the records' scratch space. The reports need only a row per file; :meth:`findings` reads them again."""
+        if self._checks is not None:
+            release(self._checks.parsed)
+            self._checks = None
+
+    @cached_property
     def rolled_back(self) -> bool:
         """Whether a bad file keeps all files out. A flawed record settles that without a look at the keys."""
         return self.on_bad_file == OnBadFile.ROLL_BACK and (self.checks.flawed_records > 0 or self.faulty_files > 0)
@@ -103,7 +119,7 @@ class Load:
             if table.name in self.tables_to_write
         }
         if QUARANTINE in self.tables_to_write:
-            rows[QUARANTINE] = self._files_to_set_aside()
+            rows[QUARANTINE] = self.new_files.narrowed(self._verdicts.files.where("set_aside")).lines()
         self.warehouse.write_rows(rows)
 
     def commit(self) -> None:
@@ -112,8 +128,7 @@ class Load:
 
     def file_report(self) -> DataFrame:
         """One row per new file: its ``table_name``, its ``status`` and the ``rows_loaded`` from it."""
-        files = self._verdicts.files.join(self._accepted_records().groupBy("file_name").count(), "file_name", "left")
-        report = files.select("file_name", "table_name", "status", or_zero("count").alias("rows_loaded"))
+        report = self._verdicts.files.select("file_name", "table_name", "status", self._rows_loaded())
         return report.replace(LOADED, ROLLED_BACK, "status") if self.rolled_back else report
 
     def refused_files(self) -> DataFrame:
@@ -132,36 +147,44 @@ class Load:
         """One row per table: the load's ``status``, ``files_taken``, ``rows_added`` and ``rows_after``."""
         tables = self.warehouse.config.tables
         stored = [self.warehouse.table(table.name).select(F.lit(table.name).alias("table_name")) for table in tables]
-        counted = {
-            "files_taken": self.new_files.listing.where(self.new_files.to_read),
-            "rows_added": self._accepted_records(),
-            "rows_after": union_all(stored),
-        }
-        names = self.warehouse.spark.tvf.explode(F.lit([table.name for table in tables])).toDF("table_name")
-        marks = [rows.select("table_name", F.lit(1).alias(measure)) for measure, rows in counted.items()]
+        parts = [
+            self.warehouse.spark.tvf.explode(F.lit([table.name for table in tables])).toDF("table_name"),
+            self.new_files.listing.where(self.new_files.to_read).select("table_name", F.lit(1).alias("files_taken")),
+            union_all(stored).selectExpr("table_name", "1 AS rows_after", "0 AS rows_added"),
+        ]
+        if not self.rolled_back:
+            taken = self._verdicts.files.where(self.new_files.to_read)
+            parts.append(taken.select("table_name", self._rows_loaded().alias("rows_added")))
         status = F.lit(ROLLED_BACK if self.rolled_back else COMMITTED).alias("status")
-        per_table = union_all([names, *marks], fill_missing=True).groupBy("table_name")
-        return per_table.agg(status, *[F.count(measure).alias(measure) for measure in counted])
+        totals = [or_zero(F.sum(measure)).alias(measure) for measure in ("files_taken", "rows_added", "rows_after")]
+        return union_all(parts, fill_missing=True).groupBy("table_name").agg(status, *totals)
 
     @cached_property
     def _verdicts(self) -> _Verdicts:
-        if self.on_bad_file == OnBadFile.ROLL_BACK:
-            files = self._with_status(self.checks.faults_of_whole_load()).withColumn("set_aside", F.lit(False))
-        else:
-            files = self._with_set_aside(self._with_status(self.checks.faults_file_by_file()))
-        status = F.col("status")
+        status, observation = F.col("status"), Observation()
         target = F.when(status == LOADED, F.col("table_name")).when(F.col("set_aside"), QUARANTINE)
-        measures = {"faulty": F.count_if(status.isin(*FAULTS)), "targets": F.collect_set(target)}
-        files, found = materialize_and_measure(files, "verdicts", **measures)
-        return _Verdicts(files, found["faulty"], frozenset(found["targets"]))
+        measures = F.count_if(status.isin(*FAULTS)).alias("faulty"), F.collect_set(target).alias("targets")
+        checks = self.checks
+        with scratch_scope(self.warehouse.spark) as keep:
+            if self.on_bad_file == OnBadFile.ROLL_BACK:
+                files = self._with_status(checks.faults_of_whole_load()).withColumn("set_aside", F.lit(False))
+            else:
+                files = self._with_set_aside(self._with_status(checks.faults_file_by_file()))
+            files = keep(files.observe(observation, *measures), "verdicts")
+        return _Verdicts(files, observation.get["faulty"], frozenset(observation.get["targets"]))
+
+    def _rows_loaded(self) -> Column:
+        is_loaded = (F.col("status") == LOADED) & (not self.rolled_back)
+        return or_zero(F.when(is_loaded, F.col("records"))).alias("rows_loaded")
 
     def _with_status(self, faults: DataFrame) -> DataFrame:
-        """The new files, each with the first of its ``faults``, or else as loaded or meant for no known table."""
+        """The new files with their ``records`` and first fault, or else as loaded or meant for no known table."""
         in_order = F.lit(list(FAULTS))
         first_fault = F.try_element_at(in_order, F.min(F.array_position(in_order, F.col("fault"))).cast("int"))
-        faulty = faults.groupBy("file_name").agg(first_fault.alias("fault"))
+        found = union_all([self.checks.faults_of_records().withColumn("record", F.lit(1)), faults], fill_missing=True)
+        per_file = found.groupBy("file_name").agg(first_fault.alias("fault"), F.count("record").alias("records"))
         status = F.when(self.new_files.to_read, F.coalesce("fault", F.lit(LOADED))).otherwise(UNKNOWN_TABLE)
-        return self.new_files.listing.join(faulty, "file_name", "left").withColumn("status", status).drop("fault")
+        return self.new_files.listing.join(per_file, "file_name", "left").withColumn("status", status).drop("fault")
 
     def _with_set_aside(self, files: DataFrame) -> DataFrame:
         """Mark the files that don't load as ``set_aside``, unless an earlier load did that for the same reason."""
@@ -176,12 +199,6 @@ class Load:
             return records.limit(0)
         return records.join(self.refused_files(), "file_name", "left_anti") if self.faulty_files else records
 
-    def _files_to_set_aside(self) -> DataFrame:
-        """A file too large for one row is listed with null ``content``; like every file, it stays in the inbox."""
-        refused = ChosenFiles(self.new_files.folder, self._verdicts.files.where("set_aside"))
-        files = refused.listing.join(refused.small_files().select("file_name", "content"), "file_name", "left")
-        return files.withColumn("content", F.when(F.col("size") == 0, "").otherwise(F.col("content")))
-
 
 def ledger_entries(files: DataFrame) -> DataFrame:
     """The ledger rows for files that have just been loaded."""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lakewright.functions.names import CSV_ENDING, routed_name
 from lakewright.plans.booking.datasets import DATASETS
 from lakewright.plans.warehouse import audits
-from lakewright.plans.warehouse.checks import KeyChecks
+from lakewright.plans.warehouse.checks import KeyChecks, keys_and_references
 from lakewright.plans.warehouse.config import CUSTOMERS, PRODUCTS, SHOP_TABLES, TERRITORIES, TableSpec
 from lakewright.plans.warehouse.inputs import SHOP_FEED, shop_files, stored_tables
 from lakewright.plans.warehouse.merges import CustomerDimension, PriceHistory, read_records
@@ -106,7 +106,7 @@ def _new_files(spark: SparkSession, data_dir: str, *tables: TableSpec) -> DataFr
 
 def _checks(spark: SparkSession, data_dir: str) -> KeyChecks:
     parsed = parse_files(_new_files(spark, data_dir, *SHOP_TABLES), SHOP_TABLES)
-    return KeyChecks(parsed, SHOP_TABLES, stored_tables(spark, data_dir))
+    return KeyChecks(keys_and_references(parsed, SHOP_TABLES), SHOP_TABLES, stored_tables(spark, data_dir))
 
 
 def _all_records(spark: SparkSession, data_dir: str, table: TableSpec) -> DataFrame:

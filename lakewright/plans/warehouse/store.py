@@ -11,13 +11,16 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from lakewright.plans.warehouse.config import WarehouseConfig
-from lakewright.schemas import LOAD_LEDGER, STRING, TIMESTAMP, schema_of
+from lakewright.schemas import BIGINT, LOAD_LEDGER, STRING, TIMESTAMP, schema_of
 from lakewright.sinks.batches import BatchFolder, write_batches
 from lakewright.sources.tables import no_rows
 
 LEDGER = "load_ledger"
 QUARANTINE = "load_quarantine"
-QUARANTINE_SCHEMA = schema_of(file_name=STRING, arrived_at=TIMESTAMP, table_name=STRING, status=STRING, content=STRING)
+# A file is its pieces of content in the order of their byte offsets. All but large ones are a single piece.
+QUARANTINE_SCHEMA = schema_of(
+    file_name=STRING, arrived_at=TIMESTAMP, table_name=STRING, status=STRING, content=STRING, piece_start=BIGINT
+)
 
 
 class Warehouse:
@@ -30,9 +33,7 @@ class Warehouse:
         self._data = {name: BatchFolder(spark, f"{config.root}/{name}", schema) for name, schema in schemas.items()}
         self._ledger = BatchFolder(spark, f"{config.root}/{LEDGER}", LOAD_LEDGER)
         self._committed = self._ledger.numbers()
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {config.database}")
-        for name, folder in self._folders().items():
-            folder.register(f"{config.database}.{name}", self._visible(folder))
+        self._update_catalog()
 
     def table(self, name: str) -> DataFrame:
         """The committed rows of a configured table, of ``LEDGER`` or of ``QUARANTINE``."""
@@ -65,6 +66,18 @@ class Warehouse:
         self.write_rows({name: table.to(self._data[name].schema) for name, table in rows.items()})
         self.commit(ledger_rows)
 
+    def _update_catalog(self) -> None:
+        """Add only what the catalog lacks. A load reaches its ledger last, so if that is up to date, all are."""
+        tables = {f"{self.config.database}.{name}": folder for name, folder in self._folders().items()}
+        ledger = f"{self.config.database}.{LEDGER}"
+        behind = [table for table in tables if not self.spark.catalog.tableExists(table)]
+        if self._committed and (ledger in behind or not self._ledger.is_shown(ledger, self._committed[-1])):
+            behind = list(tables)
+        if behind:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.config.database}")
+        for table in behind:
+            tables[table].register(table, self._visible(tables[table]))
+
     @property
     def _next_load(self) -> int:
         return max(self._committed, default=0) + 1

@@ -2,25 +2,30 @@
 
 import json
 import os
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import replace
-from datetime import UTC, date
+from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from lakewright.cli import main
-from lakewright.plans.warehouse.config import SALES, SHOP_TABLES, WarehouseConfig
+from lakewright.plans.warehouse.config import CUSTOMERS, PRODUCTS, SALES, SHOP_TABLES, TERRITORIES, WarehouseConfig
 from lakewright.plans.warehouse.inputs import stored_tables
 from lakewright.plans.warehouse.load import Load, OnBadFile, load_new_files
-from lakewright.plans.warehouse.merges import PriceHistory
+from lakewright.plans.warehouse.merges import CustomerDimension, PriceHistory, read_records
 from lakewright.plans.warehouse.store import LEDGER, QUARANTINE, Warehouse
+from lakewright.runtime.workspace import CHECKPOINT_SETTING
 from lakewright.schemas import SHOP_PRODUCTS
+from lakewright.sources.files import MANIFEST
 from lakewright.sources.tables import read_table
 from tests import brute_force
 from tests.awkward_tables import write_tables
-from tests.support import at, bag, data_files, frame, setting, write_files
+from tests.support import at, bag, data_files, frame, write_files
+
+FILES = "file_name string, table_name string, arrived_at timestamp_ntz, content string"
 
 
 def sales(*orders: str) -> str:
@@ -55,16 +60,77 @@ def stored(spark, config: WarehouseConfig, table: str, *columns: str) -> Counter
     return bag(spark.table(f"{config.database}.{table}"), *columns)
 
 
-def test_a_large_file_loads_or_is_refused_as_a_whole(spark, config, deliver, tiny_tasks):
+@pytest.mark.usefixtures("any_task_size")
+def test_a_file_of_any_size_loads_or_is_kept_in_the_quarantine_as_a_whole(spark, config, deliver):
     orders = [f'"L{number}\n",1,1,1' for number in range(60)]
-    deliver(SOUND_FILES | {"sales_large.csv": sales(*orders[:30]), "sales_overlapping.csv": sales(*orders[29:])})
-    with setting(spark, "spark.sql.files.maxPartitionBytes", "400"):
-        load = Load.prepare(Warehouse(spark, config), OnBadFile.QUARANTINE)
+    refused = {
+        ("sales_overlapping.csv", "key_violation"): sales(*orders[29:]),
+        ("sales_return.csv", "malformed"): sales(*orders[40:])[:-1] + "\r",
+        ("sales_open.csv", "malformed"): sales(*orders[40:]) + '"é' + "never closed\r\n" * 30,
+        ("_sales_hidden.csv", "unknown_table"): sales(*orders),
+        ("Returns_1.csv", "unknown_table"): SOUND_FILES["Returns_1.csv"],
+    }
+    deliver(SOUND_FILES | {"sales_10:00.csv": sales(*orders[:30])})
+    deliver({name: content for (name, _), content in refused.items()}, 1_800_000_000)
+    load = load_new_files(spark, config, OnBadFile.QUARANTINE)
+    assert ("sales_10:00.csv", "sales", "loaded", 30) in bag(load.file_report())
+    assert stored(spark, config, "sales", "source_file") == Counter({("Sales_2024.csv",): 2, ("sales_10:00.csv",): 30})
+    set_aside = defaultdict(str)
+    for *file, _, content in sorted(stored(spark, config, QUARANTINE, "file_name", "status", "piece_start", "content")):
+        set_aside[*file] += content
+    assert set_aside == refused
+
+
+def test_a_file_that_cannot_be_read_is_refused_alone(spark, config, deliver, tmp_path):
+    deliver(SOUND_FILES | {"sales_gone.csv": sales("C,1,1,1"), "sales_growing.csv": sales("D,1,1,1")})
+    load = Load.prepare(Warehouse(spark, config), OnBadFile.QUARANTINE)
+    (tmp_path / "inbox" / "sales_gone.csv").unlink()
+    deliver({"sales_growing.csv": sales("D,1,1,1", "E,1,1,1")})
     load.write_rows()
     load.commit()
-    assert stored(spark, config, "sales", "source_file") == Counter({("Sales_2024.csv",): 2, ("sales_large.csv",): 30})
-    set_aside = stored(spark, config, QUARANTINE, "file_name", "status", "content")
-    assert ("sales_overlapping.csv", "key_violation", None) in set_aside
+    refused = Counter([("sales_gone.csv", "unreadable"), ("sales_growing.csv", "unreadable")])
+    assert bag(load.refused_files(), "file_name", "status") == refused
+    assert stored(spark, config, "sales", "ordernumber") == Counter([("A",), ("B",)])
+
+
+def test_a_finished_load_keeps_only_a_row_per_file_and_mends_a_lost_catalog(spark, config, deliver):
+    shared = Path(spark.conf.get(CHECKPOINT_SETTING))
+    before = set(shared.iterdir())
+    deliver(SOUND_FILES)
+    load_new_files(spark, config, OnBadFile.QUARANTINE)
+    left = {folder.name.partition("-")[0] for folder in set(shared.iterdir()) - before}
+    assert left - {"lakewright"} == {"files", "verdicts"}
+
+    for lost in ("sales", LEDGER):
+        spark.sql(f"DROP TABLE {config.database}.{lost}")
+        Warehouse(spark, config)
+        assert stored(spark, config, lost)
+
+
+@pytest.mark.parametrize(
+    ("table", "broken"),
+    [
+        (CUSTOMERS, {"2,,,,2/30/1990,,,,,,,,": ("bad_value", "birthdate"), "3": ("too_few_fields", None)}),
+        (PRODUCTS, {"2,,,,,,,,,,,": ("too_many_fields", None), '3,,,"cut\noff': ("open_quote", None)}),
+        (TERRITORIES, {'2,"a,b",c,d': ("too_many_fields", None), ",a,b,c": ("bad_value", "salesterritorykey")}),
+    ],
+)
+def test_malformed_records_reach_the_quarantine_with_their_text(spark, tmp_path, table, broken):
+    content = "\n".join(["header", "1" + "," * (len(table.columns) - 1), *broken])
+    files = frame(spark, FILES, [("a.csv", table.name, at("2025-01-01"), content)])
+    assert bag(read_records(files, table, str(tmp_path)), *table.key) == Counter([(1,)])
+    kept = bag(spark.read.parquet(str(tmp_path)), "file_name", "record_no", "record", "reason", "column_name")
+    assert kept == Counter(("a.csv", number, record, *broken[record]) for number, record in enumerate(broken, 2))
+
+
+def test_a_merge_sets_aside_records_without_key(spark, tmp_path):
+    content = "header\n1,,Ann,,,,,,,,,,\n,,Bob,,,,,,,,,,\n2,short"
+    dimension = CustomerDimension(spark, str(tmp_path))
+    dimension.merge_files(frame(spark, FILES, [("a.csv", "customers", at("2025-01-01"), content)]))
+    assert bag(dimension.table.read(), "firstname", "merge_action") == Counter([("Ann", "inserted")])
+    assert bag(spark.read.parquet(dimension.quarantine), "record", "reason") == Counter(
+        [(",,Bob,,,,,,,,,,", "null_key"), ("2,short", "too_few_fields")]
+    )
 
 
 def test_sound_files_load_once(spark, config, deliver):
@@ -146,9 +212,10 @@ def test_quarantine_equals_trying_one_file_after_the_other(spark, request, confi
     if split:
         request.getfixturevalue("tiny_tasks")
     data_dir = write_tables(tmp_path, seed)
-    for file in pq.read_table(f"{data_dir}/inbox_files.parquet", filters=[("feed", "=", "shop")]).to_pylist():
-        arrived_at = file["arrived_at"].replace(tzinfo=UTC).timestamp()
-        write_files(tmp_path / "inbox", {file["file_name"]: file["content"]}, arrived_at)
+    files = pq.read_table(f"{data_dir}/inbox_files.parquet", filters=[("feed", "=", "shop")])
+    contents = {str(number): content for number, content in enumerate(files["content"].to_pylist())}
+    write_files(tmp_path / "inbox", contents)
+    pq.write_to_dataset(files.append_column("stored_name", [list(contents)]), tmp_path / "inbox" / MANIFEST)
     Warehouse(spark, config).adopt(stored_tables(spark, data_dir), read_table(spark, data_dir, "load_ledger"))
 
     report = load_new_files(spark, config, OnBadFile.QUARANTINE).file_report()
@@ -192,7 +259,7 @@ def test_a_table_that_no_file_could_be_routed_to_is_refused():
 def test_price_history_continues_across_merges(spark, tmp_path):
     def files(*prices: tuple[str, str]):
         rows = [(f"products_{day}.csv", "products", at(day), f"header\n1,,,,,,,,,,{price}") for day, price in prices]
-        return frame(spark, "file_name string, table_name string, arrived_at timestamp_ntz, content string", rows)
+        return frame(spark, FILES, rows)
 
     history = PriceHistory(spark, str(tmp_path))
     history.start_from(frame(spark, SHOP_PRODUCTS, [{"productkey": 1, "productprice": Decimal(5)}]))
