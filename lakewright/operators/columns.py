@@ -38,10 +38,12 @@ def require_columns(present: Iterable[str], needed: Iterable[str]) -> None:
         raise MissingColumnsError(f"missing columns: {', '.join(missing)}")
 
 
-def apply_mapping(rows: DataFrame, mapping: Sequence[ColumnMapping]) -> DataFrame:
-    """Keep, rename and convert the mapped columns and drop all others.
+def apply_mapping(
+    rows: DataFrame, mapping: Sequence[ColumnMapping], *, keep: Sequence[str] = (), trim: bool = True
+) -> DataFrame:
+    """Rename and convert the mapped columns, and drop all others but those to ``keep``.
 
-    A value that doesn't convert becomes null; white space around text is ignored when converting it.
+    A value that doesn't convert becomes null. With ``trim``, white space around text is ignored when converting it.
     """
     require_columns(rows.columns, [entry.source for entry in mapping])
     source_types = {field.name.lower(): field.dataType for field in rows.schema}
@@ -51,10 +53,10 @@ def apply_mapping(rows: DataFrame, mapping: Sequence[ColumnMapping]) -> DataFram
         if source_type == entry.data_type:
             return value
         if isinstance(source_type, StringType):
-            return convert_text(F.btrim(value, F.lit(_ASCII_WHITE_SPACE)), entry.data_type)
+            return convert_text(F.btrim(value, F.lit(_ASCII_WHITE_SPACE)) if trim else value, entry.data_type)
         return value.try_cast(entry.data_type)
 
-    return rows.select(*[converted(entry).alias(entry.target) for entry in mapping])
+    return rows.select(*[converted(entry).alias(entry.target) for entry in mapping], *keep)
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql.types import StructType
 
 from lakewright.operators.columns import apply_mapping, mapping_to
 from lakewright.plans.video.statistics import REGIONS
-from lakewright.schemas import BIGINT, STRING, VIDEO_STATISTICS, schema_of, with_columns
-from lakewright.sinks.catalog import register_table, sync_partitions
+from lakewright.schemas import BIGINT, VIDEO_STATISTICS, with_columns
+from lakewright.sinks.catalog import describe
 from lakewright.sinks.compaction import compact_partitions
 from lakewright.sinks.folders import WriteMode, write_folder
 from lakewright.sources.tables import read_parquet, read_partitions
@@ -19,19 +19,6 @@ CLEANSED_SCHEMA = with_columns(
 )
 CLEANSING = mapping_to(CLEANSED_SCHEMA)
 
-# Values may span lines and double their quotes. No text is the null marker, so that "" stays empty text.
-RAW_CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "nullValue": "\uffff"}
-
-
-def register_raw_statistics(spark: SparkSession, folder: str, table: str) -> None:
-    """Show the CSV files in ``<folder>/region=<code>`` as a catalog table of text columns, bound by position.
-
-    Call it again after a delivery, so that the table shows new regions and files.
-    """
-    schema = schema_of(**dict.fromkeys(CLEANSED_SCHEMA.names, STRING))
-    register_table(spark, table, folder, schema, ["region"], file_format="csv", options=RAW_CSV_OPTIONS)
-    sync_partitions(spark, table)
-
 
 def cleanse_statistics(
     spark: SparkSession, source_table: str, target: str, regions: Sequence[str] = REGIONS, *, files: int | None = None
@@ -40,6 +27,8 @@ def cleanse_statistics(
 
     There is no shuffle: each task writes its own rows, so a large region is written by many tasks.
     """
+    if describe(spark, source_table).get("provider") == "csv":
+        raise ValueError(f"{source_table} holds raw CSV files; cleanse them with RawFileCleansing")
     cleansed = apply_mapping(read_partitions(spark, source_table, "region", regions), CLEANSING)
     write_folder(cleansed, target, WriteMode.APPEND, partition_by=["region"], files=files)
     return read_parquet(spark, target, CLEANSED_SCHEMA)

@@ -10,6 +10,7 @@ from lakewright.operators.columns import MissingColumnsError
 from lakewright.operators.periods import split_by_time
 from lakewright.plans.video.cleanse import CLEANSED_SCHEMA, cleanse_statistics
 from lakewright.plans.video.deliveries import DailyLists, daily_list_rows, merge_latest
+from lakewright.plans.video.raw_files import RawFileCleansing
 from lakewright.plans.video.sql import LATEST_VIDEOS
 from lakewright.schemas import VIDEO_STATISTICS
 from lakewright.sinks.catalog import write_table
@@ -45,16 +46,31 @@ def test_cleansing_appends_the_wanted_regions_and_compaction_keeps_them(spark, r
     assert bag(spark.read.parquet(str(tmp_path)), "region", "comment_count", "description", "trending_date") == expected
 
 
-def test_raw_csv_files_are_registered_and_cleansed(spark, database, tmp_path):
-    record = 'v1,24.01.03,"",,10,,"a|""b c""",5000000000,n/a,,12,,False,TRUE,,"two\nlines, one \\ value"'
-    command = ["cleanse-statistics", f"--csv-folder={tmp_path / 'raw'}", f"--source-table={database}.raw"]
-    for region in ("us", "ca"):
-        write_files(tmp_path / "raw" / f"region={region}", {"list.csv": f"header\n{record}\n"})
-        assert main([*command, f"--target={tmp_path / 'cleansed'}", f"--regions={region}"]) == 0
+@pytest.mark.usefixtures("any_task_size")
+def test_raw_csv_files_are_cleansed_once_and_broken_records_kept(spark, database, tmp_path):
+    record = 'v1,24.01.03,"",,10,,"a|""b c""",5000000000,n/a, 1,12,,False,TRUE,,"two\r\nlines,\n one \\ value\r"'
+    # The broken records are made up.
+    broken = {"  ": "too_few_fields", f"{record},": "too_many_fields", 'v2,"open\nv3,a\r\nv4,b\n': "open_quote"}
+    raw, target = tmp_path / "raw", tmp_path / "target"
+    command = ["cleanse-raw-files", f"--source-table={database}.raw", f"--target={target}"]
+    for region in ("us", "de"):
+        write_files(raw / f"region={region}", {"_list 10:00.csv": f"header\r\n{record}\r\n"})
+    assert main([*command, f"--csv-folder={raw}"]) == 0
+
+    write_files(raw / "region=ca", {"_list 10:00.csv": "\n".join(["header", record, *broken])})
+    job = RawFileCleansing(spark, str(raw), str(target))
+    job.write_records()
+    assert job.cleansed().count() == 1
+    for _ in ("restart", "next run"):
+        assert main(command) == 0
 
     texts, counts = ("v1", "24.01.03", "", None, 10, None, 'a|"b c"'), (5_000_000_000, None, None, 12)
-    row = (*texts, *counts, None, False, True, None, "two\nlines, one \\ value")
-    assert bag(spark.read.parquet(str(tmp_path / "cleansed"))) == Counter([(*row, "us"), (*row, "ca")])
+    row = (*texts, *counts, None, False, True, None, "two\r\nlines,\n one \\ value\r")
+    assert bag(job.cleansed(), *CLEANSED_SCHEMA.names, "run_number") == Counter([(*row, "us", 1), (*row, "ca", 2)])
+    expected = Counter((number, *found) for number, found in enumerate(broken.items(), 2))
+    assert bag(job.quarantine(), "record_no", "record", "reason") == expected
+    with pytest.raises(ValueError, match="raw CSV"):
+        cleanse_statistics(spark, f"{database}.raw", str(target))
 
 
 def test_other_regions_are_never_read(spark, raw_table):
