@@ -8,23 +8,28 @@ from collections.abc import Callable, Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from lakewright import schemas
+from lakewright.operators.flatten import MAX_COLUMNS
 from lakewright.plans.booking import queries as booking_queries
-from lakewright.plans.booking.layers import publish_group_booking, run_group_booking
+from lakewright.plans.booking.layers import PUBLISHED_SCHEMA, run_group_booking
 from lakewright.plans.categories import queries as category_queries
 from lakewright.plans.categories.documents import VERSION
 from lakewright.plans.categories.flatten import flatten_folder
 from lakewright.plans.shop import queries as shop_queries
 from lakewright.plans.video import queries as video_queries
-from lakewright.plans.video.cleanse import cleanse_statistics, compact_statistics, register_raw_statistics
+from lakewright.plans.video.cleanse import cleanse_statistics, compact_statistics
+from lakewright.plans.video.raw_files import RawFileCleansing, register_raw_statistics
 from lakewright.plans.video.statistics import REGIONS
 from lakewright.plans.warehouse import queries as warehouse_queries
 from lakewright.plans.warehouse.config import WarehouseConfig
 from lakewright.plans.warehouse.load import OnBadFile, load_new_files
 from lakewright.session import build_session
+from lakewright.sinks.catalog import describe
 from lakewright.sinks.folders import WriteMode
-from lakewright.sources.files import stream_folder
+from lakewright.sinks.publication import KEPT_PUBLICATIONS, publish_folder
+from lakewright.sources.files import stream_files
 from lakewright.sources.tables import no_rows, read_parquet, stream_parquet
 from lakewright.streaming import booking, categories, shop, video
 from lakewright.streaming.job import StreamJob
@@ -100,22 +105,29 @@ def _add_batch_jobs(command: Callable[..., ArgumentParser]) -> None:
     job = command("group-booking", _group_booking, **exports, lake="folder of the layers", table="table to replace")
     job.add_argument("--files", type=int, help="number of files per curated and functional folder")
 
-    command("publish", _publish, folder="folder of functional Parquet files", table="table to replace")
+    job = command("publish", _publish, folder="folder of Parquet files", table="table to replace")
+    job.add_argument("--schema", help="columns such as 'id bigint, day date'; by default those of the group bookings")
+    job.add_argument("--keep", type=int, default=KEPT_PUBLICATIONS, help="number of publications to keep")
 
     job = command("warehouse-load", _warehouse_load, config="JSON file with the folders and tables")
     job.add_argument("--on-bad-file", choices=list(map(str, OnBadFile)), default=OnBadFile.ROLL_BACK)
 
     job = command("cleanse-statistics", _cleanse, source_table="raw table, partitioned by region", target="folder")
-    job.add_argument("--csv-folder", help="folder of region=<code> folders of CSV files to register as that table")
     job.add_argument("--regions", nargs="+", default=REGIONS)
     job.add_argument("--files", type=int, help="number of files per region")
 
+    job = command("cleanse-raw-files", _cleanse_files, target="folder for the cleansed and the broken records")
+    job.add_argument("--csv-folder", help="folder of region=<code> folders of CSV files")
+    job.add_argument("--source-table", help="catalog table of that folder; it is registered if both are given")
+    job.add_argument("--regions", nargs="+", default=REGIONS)
+    job.add_argument("--trim", action="store_true", help="ignore white space around numbers and flags")
+
     job = command("compact-statistics", _compact, folder="folder of cleansed statistics")
     job.add_argument("--max-rows-per-file", type=int, default=100_000)
 
     job = command("flatten-categories", _flatten, folder="folder of JSON documents", table="table to write")
-    job.add_argument("--mode", choices=list(map(str, WriteMode)), default=WriteMode.APPEND)
-    job.add_argument("--partition-by", nargs="+", default=(), help="partition columns, such as region")
+    _add_category_options(job)
+    job.add_argument("--partition-by", nargs="+", help="partition columns, such as region")
     job.add_argument("--fail-on-unreadable", action="store_true", help="write nothing if a document is unreadable")
 
 
@@ -139,8 +151,19 @@ def _add_streams(command: Callable[..., ArgumentParser]) -> None:
     job = stream("stream-sales-files", _sales_stream, shop.SalesFileStaging, input="folder in which CSV files arrive")
     job.add_argument("--ledger", help="Parquet ledger of the files that were loaded before")
 
-    inputs = {"input": "folder in which JSON documents arrive", "table": "table to append to"}
-    stream("stream-categories", _category_stream, categories.CategoryArrivals, **inputs)
+    inputs = {"input": "folder in which JSON documents arrive", "table": "table to write"}
+    _add_category_options(stream("stream-categories", _category_stream, categories.CategoryArrivals, **inputs))
+
+
+def _add_category_options(job: ArgumentParser) -> None:
+    job.add_argument("--mode", choices=list(map(str, WriteMode)), default=WriteMode.APPEND)
+    job.add_argument("--target", help="folder for a new table's Parquet files")
+    job.add_argument("--evolving-schema", action="store_true", help="take the columns from the documents")
+    job.add_argument("--max-columns", type=int, default=MAX_COLUMNS, help="further members go to a map column")
+
+
+def _category_options(args: Namespace) -> dict:
+    return {"path": args.target, "evolving": args.evolving_schema, "max_columns": args.max_columns}
 
 
 def _group_booking(spark: SparkSession, args: Namespace) -> None:
@@ -151,8 +174,9 @@ def _group_booking(spark: SparkSession, args: Namespace) -> None:
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
-    """Replace the group booking table with a folder's Parquet files, or leave it alone if there are none."""
-    if publish_group_booking(spark, args.folder, args.table):
+    """Replace a table with a folder's Parquet files under a declared schema, or leave it alone if there are none."""
+    schema = StructType.fromDDL(args.schema) if args.schema else PUBLISHED_SCHEMA
+    if publish_folder(spark, args.folder, args.table, schema, args.keep):
         print(f"{args.table}: {spark.table(args.table).count()} rows")
     else:
         print(f"{args.folder} holds no Parquet files; {args.table} is unchanged")
@@ -172,12 +196,23 @@ def _warehouse_load(spark: SparkSession, args: Namespace) -> None:
 
 def _cleanse(spark: SparkSession, args: Namespace) -> None:
     """Append the raw video statistics of some regions to a typed Parquet folder, partitioned by region."""
-    if args.csv_folder:
-        register_raw_statistics(spark, args.csv_folder, args.source_table)
     cleansed = cleanse_statistics(spark, args.source_table, args.target, args.regions, files=args.files)
     cleansed.groupBy("region").count().show()
 
 
+def _cleanse_files(spark: SparkSession, args: Namespace) -> None:
+    """Cleanse the raw CSV files of video statistics that no earlier run has taken, and quarantine broken records."""
+    if not (args.csv_folder or args.source_table):
+        raise JobFailedError("name the raw files with --csv-folder or --source-table")
+    if args.csv_folder and args.source_table:
+        register_raw_statistics(spark, args.csv_folder, args.source_table)
+    folder = args.csv_folder or describe(spark, args.source_table)["location"]
+    job = RawFileCleansing(spark, folder, args.target, args.regions, args.trim)
+    this_run = f"run_number = {job.run()}"
+    sound, broken = (rows.where(this_run).count() for rows in (job.cleansed(), job.quarantine()))
+    print(f"{args.target}: {sound} sound and {broken} broken records added")
+
+
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Merge the small files that appends have left in the folder of cleansed statistics."""
     compact_statistics(spark, args.folder, max_rows_per_file=args.max_rows_per_file).show()
@@ -186,7 +221,7 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
 def _flatten(spark: SparkSession, args: Namespace) -> None:
     """Flatten nested category documents into a table with one row per item."""
     options = {"partition_by": args.partition_by, "fail_on_unreadable": args.fail_on_unreadable}
-    items = flatten_folder(spark, args.folder, args.table, args.mode, **options)
+    items = flatten_folder(spark, args.folder, args.table, args.mode, **options, **_category_options(args))
     print(f"{args.table}: {items.count()} rows")
 
 
@@ -224,10 +259,11 @@ def _revenue_stream(spark: SparkSession, args: Namespace) -> None:
 def _sales_stream(spark: SparkSession, args: Namespace) -> None:
     schema = schemas.LOAD_LEDGER
     ledger = read_parquet(spark, args.ledger, schema) if args.ledger else no_rows(spark, schema)
-    files = stream_folder(spark, args.input, files_per_batch=args.files_per_batch)
+    files = stream_files(spark, args.input, files_per_batch=args.files_per_batch)
     shop.SalesFileStaging(spark, args.root, ledger).start(files, args.every).awaitTermination()
 
 
 def _category_stream(spark: SparkSession, args: Namespace) -> None:
-    documents = stream_folder(spark, args.input, files_per_batch=args.files_per_batch).toDF(*VERSION, "body")
-    categories.CategoryArrivals(spark, args.root, args.table).start(documents, args.every).awaitTermination()
+    files = stream_files(spark, args.input, with_content=True, files_per_batch=args.files_per_batch)
+    job = categories.CategoryArrivals(spark, args.root, args.table, args.mode, **_category_options(args))
+    job.start(files.toDF(*VERSION, "body"), args.every).awaitTermination()

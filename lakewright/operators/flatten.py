@@ -2,6 +2,7 @@
 
 import json
 import re
+from collections import defaultdict
 from collections.abc import Collection, Iterator, Sequence
 from itertools import chain, count
 
@@ -14,6 +15,8 @@ from lakewright.schemas import BIGINT, BOOLEAN, DOUBLE, STRING
 MemberPath = tuple[str, ...]
 
 MAX_COLUMNS = 1000
+OTHER_MEMBERS = "other_members"
+_MAX_DEPTH = 16
 _OBJECT = "OBJECT"
 
 
@@ -42,48 +45,95 @@ def flatten_struct(rows: DataFrame, column: str) -> DataFrame:
 
 
 def flatten_objects(
-    rows: DataFrame, column: str, known: Sequence[StructField] = (), max_columns: int = MAX_COLUMNS
+    rows: DataFrame,
+    column: str,
+    known: Sequence[StructField] = (),
+    max_columns: int = MAX_COLUMNS,
+    *,
+    as_text: bool = False,
 ) -> DataFrame:
     """Replace a ``map<string, variant>`` column by one typed column for each member found in any row.
 
-    Members that are always integers, numbers or flags get that type; all others, arrays included, are
-    text. Each column's comment holds its member's path. A ``known`` column from an earlier run is reused
-    if it can hold the member's values, so names stay stable as documents change. ``rows`` is scanned
-    once per level of nesting.
+    Members that are always integers, numbers or flags get that type, unless all are wanted ``as_text``; the others,
+    arrays included, are text. Each column's comment holds its member's path. A ``known`` column from an earlier run
+    is reused if it can hold the member's values, so names stay stable as documents change.
+
+    Only the known and then the commonest members get one of the ``max_columns``. If there are more, or they are
+    nested very deeply, the map ``other_members`` holds their JSON text by path. ``rows`` is scanned once per level.
     """
     flat = {name: F.col(name) for name in rows.columns if name != column}
-    for path, kinds in sorted(_member_kinds(rows, column, max_columns).items()):
-        comment = json.dumps(path)
-        fitting = _types_for(kinds)
-        earlier = [field for field in known if field.metadata.get("comment") == comment and field.dataType in fitting]
-        name = earlier[0].name if earlier else safe_name(path, [*flat, *[field.name for field in known]])
-        data_type = earlier[0].dataType if earlier else fitting[0]
+    columns_of = defaultdict(list)
+    for field in filter(member_path, known):
+        columns_of[member_path(field)].append(field)
+    chosen, overflows = _choose_members(rows, column, columns_of.keys(), max_columns)
+
+    taken = {*flat, *[field.name for field in known], OTHER_MEMBERS}
+    for path, kinds in sorted(chosen.items()):
+        fitting = [STRING] if as_text else _types_for(kinds)
+        earlier = [field for field in columns_of[path] if field.dataType in fitting]
+        name, data_type = (earlier[0].name, earlier[0].dataType) if earlier else (safe_name(path, taken), fitting[0])
+        taken.add(name)
 
         value = F.col(column)[path[0]]
         for member in path[1:]:
             value = _members(value)[member]
         leaf = F.when(_members(value).isNull(), F.try_variant_get(value, "$", data_type.simpleString()))
-        flat[name] = leaf.alias(name, metadata={"comment": comment})
+        flat[name] = leaf.alias(name, metadata={"comment": json.dumps(path)})
+    if overflows:
+        flat[OTHER_MEMBERS] = F.map_from_entries(_without_column(F.col(column), (), list(chosen))).alias(OTHER_MEMBERS)
     return rows.select(*flat.values())
 
 
-def _member_kinds(rows: DataFrame, column: str, max_columns: int) -> dict[MemberPath, set[str]]:
-    """The kinds of value other than objects that each member takes."""
-    found: dict[MemberPath, set[str]] = {}
+def member_path(field: StructField) -> MemberPath:
+    """The member that a column of :func:`flatten_objects` holds; empty for any other column."""
+    comment = field.metadata.get("comment", "")
+    return tuple(json.loads(comment)) if comment.startswith('["') else ()
+
+
+def _choose_members(
+    rows: DataFrame, column: str, known: Collection[MemberPath], max_columns: int
+) -> tuple[dict[MemberPath, set[str]], bool]:
+    """The members that get a column, with the kinds of value other than objects that they take; and if any is left."""
+    is_known = F.array_contains(F.from_json(F.lit(json.dumps(list(known))), "array<array<string>>"), F.col("path"))
     level = rows.select(F.array().cast("array<string>").alias("path"), F.col(column).alias("members"))
-    nested = True
-    while nested:
+    found, limit, overflows = [], max(max_columns, len(known)), False
+    for _ in range(_MAX_DEPTH):
         values = level.select("path", F.explode("members")).withColumn("path", F.array_append("path", F.col("key")))
         kind = F.regexp_extract(F.schema_of_variant("value"), "^[A-Z]+", 0)
-        members = values.groupBy("path").agg(F.collect_set(kind)).take(max_columns + 1)
-        for path, kinds in members:
-            if set(kinds) != {_OBJECT} and set(kinds) != {_OBJECT, "VOID"}:
-                found[tuple(path)] = set(kinds) - {_OBJECT, "VOID"}
-        if max(len(members), len(found)) > max_columns:
-            raise ValueError(f"the objects have more than {max_columns} different members")
-        nested = any(_OBJECT in kinds for _, kinds in members)
+        members = values.groupBy("path").agg(F.collect_set(kind), F.count("*").alias("uses"))
+        members = members.orderBy(is_known.desc(), F.desc("uses"), "path").take(limit + 1)
+        overflows |= len(members) > limit
+        for path, kinds, uses in members:
+            if set(kinds) - {"VOID"} != {_OBJECT}:
+                found.append((-uses, tuple(path), set(kinds) - {_OBJECT, "VOID"}))
+        if not any(_OBJECT in kinds for _, kinds, _ in members):
+            break
         level = values.select("path", _members(F.col("value")).alias("members"))
-    return found
+    else:
+        overflows = True
+    new = [path for _, path, _ in sorted(found) if path not in known]
+    surplus = set(new[limit - len(known) :])
+    return {path: kinds for _, path, kinds in found if path not in surplus}, overflows or bool(surplus)
+
+
+def _without_column(members: Column, path: MemberPath, chosen: Sequence[MemberPath]) -> Column:
+    """Path and JSON text of all that the ``chosen`` members, all of which lie under ``path``, leave of an object."""
+    leaves, below = [], defaultdict(list)
+    for member in chosen:
+        if len(member) == len(path) + 1:
+            leaves.append(member[-1])
+        else:
+            below[member[len(path)]].append(member)
+
+    def is_left(entry: Column) -> Column:
+        return ~F.when(_members(entry.value).isNull(), entry.key.isin(leaves)).otherwise(entry.key.isin(list(below)))
+
+    def spelled(entry: Column) -> Column:
+        return F.struct(F.to_json(F.array(*map(F.lit, path), entry.key)), F.to_json(entry.value))
+
+    own = F.transform(F.filter(F.map_entries(members), is_left), spelled)
+    nested = [_without_column(_members(members[name]), (*path, name), paths) for name, paths in below.items()]
+    return F.flatten(F.array_compact(F.array(own, *nested)))
 
 
 def _types_for(kinds: set[str]) -> list[DataType]:

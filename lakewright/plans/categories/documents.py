@@ -7,8 +7,8 @@ from lakewright.functions.names import base_name, decode_object_key
 from lakewright.operators.flatten import flatten_struct
 from lakewright.runtime.sizes import spread
 from lakewright.schemas import BOOLEAN, STRING, schema_of
-from lakewright.sources.files import Folder
-from lakewright.sources.json_documents import UNREADABLE, parse_documents
+from lakewright.sources.files import ChosenFiles, list_files
+from lakewright.sources.json_documents import UNREADABLE, parse_and_store, parse_documents
 from lakewright.sources.tables import read_table
 
 VERSION = ("object_key", "arrived_at")
@@ -24,8 +24,9 @@ def notified_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_files(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder with one document per file, each named by its URL-encoded object key."""
-    return Folder(spark, folder).files().drop("size").toDF(*VERSION, "body")
+    """A folder with one document per file, whose URL-encoded object key is its name or that in the manifest."""
+    files = ChosenFiles(list_files(spark, folder)).whole()
+    return files.select("file_name", "arrived_at", "content").toDF(*VERSION, "body")
 
 
 def with_region(documents: DataFrame) -> DataFrame:
@@ -39,10 +40,20 @@ def parse_categories(documents: DataFrame) -> DataFrame:
     return parse_documents(with_region(documents), ITEM_SCHEMA)
 
 
+def store_categories(documents: DataFrame, *, evolving: bool = False) -> tuple[DataFrame, int]:
+    """:func:`parse_categories` in scratch space, and how many are unreadable. ``evolving`` declares no schema."""
+    return parse_and_store(with_region(documents), None if evolving else ITEM_SCHEMA)
+
+
 def category_items(parsed: DataFrame, *leading: str) -> DataFrame:
     """One flat row per item: the document's ``leading`` columns, ``item_no`` from 1, and the item's members."""
+    return flatten_struct(numbered_items(parsed, *leading), "item")
+
+
+def numbered_items(parsed: DataFrame, *leading: str) -> DataFrame:
+    """Like :func:`category_items`, with each ``item`` still nested."""
     items = parsed.select(*leading, F.posexplode("items").alias("item_no", "item"))
-    return flatten_struct(items.withColumn("item_no", F.col("item_no") + 1), "item")
+    return items.withColumn("item_no", F.col("item_no") + 1)
 
 
 def failed_documents(parsed: DataFrame) -> DataFrame:

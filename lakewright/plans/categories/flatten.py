@@ -5,21 +5,22 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
-from lakewright.operators.flatten import flatten_objects
+from lakewright.operators.flatten import MAX_COLUMNS, flatten_objects
 from lakewright.operators.ranking import top_rows
 from lakewright.plans.categories.documents import (
     VERSION,
     category_items,
     document_files,
     failed_documents,
-    parse_categories,
-    with_region,
+    numbered_items,
+    store_categories,
 )
-from lakewright.runtime.workspace import materialize, materialize_and_measure
+from lakewright.runtime.workspace import materialize, scratch_scope
 from lakewright.sinks.catalog import write_table
 from lakewright.sinks.folders import WriteMode, checked_mode
-from lakewright.sources.json_documents import OK, UNREADABLE, parse_documents_without_schema
+from lakewright.sources.json_documents import OK
 
 log = logging.getLogger(__name__)
 
@@ -33,64 +34,91 @@ def failures_table(table: str) -> str:
     return f"{table}_failures"
 
 
-def flatten_folder(
-    spark: SparkSession,
-    folder: str,
+def partitioning_for(mode: str) -> tuple[str, ...]:
+    """The partition columns that a write mode needs."""
+    return ("region",) if mode == WriteMode.OVERWRITE_PARTITIONS else ()
+
+
+def flatten_folder(spark: SparkSession, folder: str, table: str, mode: str = WriteMode.APPEND, **options) -> DataFrame:
+    """Run :func:`flatten_documents` on the JSON files in ``folder``."""
+    with scratch_scope(spark):
+        return flatten_documents(document_files(spark, folder), table, mode, **options)
+
+
+def flatten_documents(
+    documents: DataFrame,
     table: str,
     mode: str = WriteMode.APPEND,
     *,
-    partition_by: Sequence[str] = (),
+    path: str | None = None,
+    partition_by: Sequence[str] | None = None,
+    evolving: bool = False,
+    max_columns: int = MAX_COLUMNS,
     fail_on_unreadable: bool = False,
 ) -> DataFrame:
-    """Flatten the JSON files in ``folder`` into ``table``, and return the table.
+    """Flatten documents into ``table``, which lies at ``path`` if it is new, and return the table.
 
+    With ``evolving``, no schema is declared, and the table gains a column for each new member, up to ``max_columns``.
     Unreadable documents are listed in :func:`failures_table`. They don't hold up the
     others unless ``fail_on_unreadable`` is set; then the table is left as it was.
     """
+    spark, partition_by = documents.sparkSession, partitioning_for(mode) if partition_by is None else partition_by
     checked_mode(mode, partition_by)
-    parsed = _with_failures_reported(parse_categories(document_files(spark, folder)), table)
-    if fail_on_unreadable and (failure := failed_documents(parsed).first()):
-        raise UnreadableDocumentError(f"{failure.decoded_key}: {failure.error}; see {failures_table(table)} for all")
-    write_categories(parsed, table, mode, partition_by)
+    with scratch_scope(spark):
+        parsed, unreadable = store_categories(documents, evolving=evolving)
+        failures_path = path and f"{path.rstrip('/')}_failures"
+        write_table(failed_documents(parsed), failures_table(table), WriteMode.APPEND, path=failures_path)
+        if unreadable:
+            log.warning("%d documents are unreadable; see %s", unreadable, failures_table(table))
+        if unreadable and fail_on_unreadable:
+            first = failed_documents(parsed).first()
+            raise UnreadableDocumentError(f"{first.decoded_key}: {first.error}; see {failures_table(table)} for all")
+        write_categories(parsed, table, mode, partition_by, path=path, max_columns=max_columns)
     return spark.table(table)
 
 
-def write_categories(parsed: DataFrame, table: str, mode: str, partition_by: Sequence[str] = ()) -> None:
+def write_categories(
+    parsed: DataFrame,
+    table: str,
+    mode: str,
+    partition_by: Sequence[str] = (),
+    *,
+    path: str | None = None,
+    max_columns: int = MAX_COLUMNS,
+) -> None:
     """Write parsed documents with the effect of writing them one at a time, in order of arrival.
 
     In the replacing modes only the last document, overall or of each partition, would survive, so
     only that one is written. Documents without items replace nothing.
     """
-    mode = checked_mode(mode, partition_by)
-    usable = parsed.where(F.col("status") == OK)
+    mode, evolving = checked_mode(mode, partition_by), _has_no_schema(parsed)
     if mode != WriteMode.APPEND:
-        newest_first = [F.desc("arrived_at"), F.desc("object_key")]
-        if mode == WriteMode.OVERWRITE:
-            last = usable.orderBy(*newest_first).limit(1)
-        else:
-            last = top_rows(usable, partition_by, newest_first, 1, "recency")
-        usable = materialize(last, "documents")
-        if usable.isEmpty():
+        parsed = materialize(last_documents(parsed, () if mode == WriteMode.OVERWRITE else partition_by), "documents")
+        if parsed.isEmpty():
             mode = WriteMode.APPEND
-    write_table(category_items(usable, "region", "object_key"), table, mode, partition_by=partition_by)
+    leading = [*VERSION, "region"] if evolving else ["region", "object_key"]
+    items = flat_items(parsed, leading, table, max_columns=max_columns)
+    write_table(items, table, mode, path=path, partition_by=partition_by, add_columns=evolving)
+
 
+def last_documents(parsed: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Of the documents with items, the last by arrival and then key: of each partition, or else overall."""
+    usable, newest_first = parsed.where(F.col("status") == OK), [F.desc("arrived_at"), F.desc("object_key")]
+    if partition_by:
+        return top_rows(usable, partition_by, newest_first, 1, "recency")
+    return usable.orderBy(*newest_first).limit(1)
 
-def append_with_evolving_schema(documents: DataFrame, table: str) -> DataFrame:
-    """Append every member of every item to ``table``, which gains a column for each new one; return the table."""
-    spark = documents.sparkSession
-    parsed = _with_failures_reported(parse_documents_without_schema(with_region(documents)), table)
-    items = parsed.select(*VERSION, "region", F.posexplode("items").alias("item_no", "item"))
+
+def flat_items(
+    parsed: DataFrame, leading: Sequence[str], table: str, *, max_columns: int = MAX_COLUMNS, as_text: bool = False
+) -> DataFrame:
+    """One flat row per item. Documents parsed without a schema keep to the columns that ``table`` has so far."""
+    if not _has_no_schema(parsed):
+        return category_items(parsed, *leading)
+    spark = parsed.sparkSession
     known = spark.table(table).schema.fields if spark.catalog.tableExists(table) else []
-    flat = flatten_objects(items.withColumn("item_no", F.col("item_no") + 1), "item", known)
-    write_table(flat, table, WriteMode.APPEND, add_columns=True)
-    return spark.table(table)
+    return flatten_objects(numbered_items(parsed, *leading), "item", known, max_columns, as_text=as_text)
 
 
-def _with_failures_reported(parsed: DataFrame, table: str) -> DataFrame:
-    """Parse the documents once, into scratch space, and list the unreadable ones in :func:`failures_table`."""
-    unreadable = F.count_if(F.col("status").isin(*UNREADABLE))
-    parsed, found = materialize_and_measure(parsed, "documents", unreadable=unreadable)
-    write_table(failed_documents(parsed), failures_table(table), WriteMode.APPEND)
-    if found["unreadable"]:
-        log.warning("%d documents are unreadable; see %s", found["unreadable"], failures_table(table))
-    return parsed
+def _has_no_schema(parsed: DataFrame) -> bool:
+    return isinstance(parsed.schema["items"].dataType.elementType, MapType)

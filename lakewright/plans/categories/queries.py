@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from lakewright.operators.columns import union_all
 from lakewright.operators.periods import split_by_time
 from lakewright.plans.categories.documents import notified_documents, parse_categories
-from lakewright.plans.categories.flatten import append_with_evolving_schema, write_categories
+from lakewright.plans.categories.flatten import flatten_documents, partitioning_for, write_categories
 from lakewright.plans.categories.reports import document_audit, title_history
 from lakewright.runtime.steps import run_together
 from lakewright.runtime.workspace import materialize, scratch_database
 from lakewright.sinks.folders import WriteMode
 
-# The replacing write modes, with the partition columns of the table that each one keeps.
-REPLACING_MODES = {WriteMode.OVERWRITE: (), WriteMode.OVERWRITE_PARTITIONS: ("region",)}
+REPLACING_MODES = (WriteMode.OVERWRITE, WriteMode.OVERWRITE_PARTITIONS)
 
 
 def category_document_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +30,7 @@ def category_title_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_flatten_evolving_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """All items with a column for every member found in any of them, without a declared schema."""
     table = f"{scratch_database(spark, 'categories')}.items"
-    return append_with_evolving_schema(notified_documents(spark, data_dir), table)
+    return flatten_documents(notified_documents(spark, data_dir), table, evolving=True)
 
 
 def category_overwrite_modes(spark: SparkSession, data_dir: str, cutoff: str = "2024-04-01") -> DataFrame:
@@ -42,7 +41,7 @@ def category_overwrite_modes(spark: SparkSession, data_dir: str, cutoff: str = "
     def kept_by(mode: WriteMode) -> DataFrame:
         table = f"{database}.items_{mode}"
         for batch in split_by_time(parsed, "arrived_at", [cutoff]):
-            write_categories(batch, table, mode, REPLACING_MODES[mode])
+            write_categories(batch, table, mode, partitioning_for(mode))
         # An empty partition value reads back as null.
         rows = spark.table(table).fillna("", ["region"])
         members = [name for name in rows.columns if name not in ("region", "item_no")]

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lakewright.functions.numbers import or_zero
 from lakewright.functions.times import EPOCH, wall_clock
+from lakewright.operators.flatten import member_path
 from lakewright.operators.sequences import MIN, Sequences
 from lakewright.plans.categories.documents import VERSION, category_items
 from lakewright.runtime.workspace import checkpoint
@@ -64,3 +65,21 @@ def title_history(parsed: DataFrame) -> DataFrame:
         )
     )
     return periods.select(*category, "valid_from", "title", "last_seen", "valid_to", "observations")
+
+
+def member_profile(items: DataFrame) -> DataFrame:
+    """Per region and member column of a table without declared schema: how well, and by what, it is filled."""
+    names = [field.name for field in items.schema if member_path(field)]
+    cells = F.array(*[F.struct(F.lit(name), F.col(name).cast("string").alias("value")) for name in names])
+    cells = cells.cast("array<struct<column_name: string, value: string>>")
+    # An empty partition value reads back as null.
+    values = items.fillna("", ["region"]).select("region", *VERSION, F.inline(cells))
+    filled = F.isnotnull("value")
+    profile = values.groupBy("region", "column_name").agg(
+        F.count("*").alias("region_rows"),
+        F.count("value").alias("filled_rows"),
+        F.count_distinct(F.when(filled, F.struct(*VERSION))).alias("versions"),
+        F.max(F.when(filled, F.col("arrived_at"))).alias("last_arrived"),
+        F.count_distinct("value").alias("distinct_values"),
+    )
+    return profile.where("filled_rows > 0")

@@ -6,7 +6,9 @@ from pyspark.sql.types import ArrayType, StructType
 
 from lakewright.functions.json_text import STRICT_JSON, is_valid_json
 from lakewright.operators.columns import with_column_once
+from lakewright.runtime.workspace import materialize_and_measure
 from lakewright.schemas import schema_of
+from lakewright.session import setting
 
 OK = "ok"
 EMPTY = "empty"
@@ -19,16 +21,25 @@ def parse_documents(documents: DataFrame, item_schema: StructType) -> DataFrame:
     """Replace each document's ``body`` by its ``status`` and its ``items``, which are null unless it is readable.
 
     Members that the schema lacks are ignored, and absent ones are null. A member of another type than
-    declared is its JSON text if text was declared, and otherwise null. No body makes the job fail.
+    declared is its JSON text if text was declared, and otherwise null. A fraction or exponent in such a text is
+    spelled as Spark reads it, so ``1.50`` gives ``1.5``. No body makes the job fail.
     """
     items = F.from_json("body", schema_of(items=ArrayType(item_schema)), STRICT_JSON)["items"]
     return _with_status(documents, items)
 
 
-def parse_documents_without_schema(documents: DataFrame) -> DataFrame:
-    """Like :func:`parse_documents`, with each item as a map from member names to variants."""
-    items = F.try_variant_get(F.try_parse_json("body"), "$.items", "array<map<string, variant>>")
-    return _with_status(documents, items)
+def parse_and_store(documents: DataFrame, item_schema: StructType | None) -> tuple[DataFrame, int]:
+    """Run :func:`parse_documents` once, into scratch space, and count the unreadable documents.
+
+    Without a schema, each item is a map from member names to variants. The same documents are readable either way,
+    and of a repeated member the last value counts.
+    """
+    variants = F.try_variant_get(F.try_parse_json("body"), "$.items", "array<map<string, variant>>")
+    with setting(documents.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
+        parsed = _with_status(documents, variants) if item_schema is None else parse_documents(documents, item_schema)
+        unreadable = F.count_if(F.col("status").isin(*UNREADABLE))
+        stored, found = materialize_and_measure(parsed, "documents", unreadable=unreadable)
+    return stored, found["unreadable"]
 
 
 def _with_status(documents: DataFrame, items: Column) -> DataFrame:

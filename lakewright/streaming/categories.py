@@ -1,51 +1,109 @@
 """Category documents flattened as their arrival is notified."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lakewright.plans.categories.documents import VERSION, category_items, failed_documents, parse_categories
-from lakewright.runtime.workspace import cached
-from lakewright.schemas import BOOLEAN, INT, STRING, TIMESTAMP, schema_of
-from lakewright.sinks.batches import BatchFolder, write_batches
+from lakewright.functions.times import period_number
+from lakewright.operators.flatten import MAX_COLUMNS
+from lakewright.plans.categories.documents import (
+    VERSION,
+    failed_documents,
+    numbered_items,
+    parse_categories,
+    store_categories,
+)
+from lakewright.plans.categories.flatten import flat_items, last_documents, partitioning_for
+from lakewright.runtime.workspace import materialize_and_measure, scratch_scope
+from lakewright.schemas import BIGINT, CATEGORY_DOCUMENTS, STRING, TIMESTAMP, schema_of, with_columns
+from lakewright.sinks.batches import BATCH, BatchFolder
+from lakewright.sinks.catalog import add_new_columns, with_stored_columns, write_table
+from lakewright.sinks.folders import WriteMode
+from lakewright.sinks.history import History
+from lakewright.sources.tables import no_rows
 from lakewright.streaming.job import StreamJob
 
-ITEMS_SCHEMA = schema_of(
-    object_key=STRING,
-    arrived_at=TIMESTAMP,
-    item_no=INT,
-    decoded_key=STRING,
-    kind=STRING,
-    etag=STRING,
-    id=STRING,
-    snippet_channelid=STRING,
-    snippet_title=STRING,
-    snippet_assignable=BOOLEAN,
-)
-VERSIONS_SCHEMA = schema_of(object_key=STRING, arrived_at=TIMESTAMP, decoded_key=STRING, status=STRING)
+VERSIONS_SCHEMA = schema_of(object_key=STRING, arrived_at=TIMESTAMP, decoded_key=STRING, region=STRING, status=STRING)
+_LEADING = (*VERSION, "decoded_key", "region")
 
 
 class CategoryArrivals(StreamJob):
-    """Appends each notified document's items to a catalog ``table``, once per version however often it is notified."""
+    """Writes each notified document's items to a catalog ``table``, once per version however often it is notified.
+
+    The ``mode`` append keeps all documents, overwrite the last to arrive, and overwrite_partitions the last of each
+    region; one that is notified late replaces no later one. The table lies at ``path``, by default under ``root``.
+
+    With ``evolving``, no schema is declared and each new member adds a column. These columns are text, since a
+    later document may give a member a value of any type.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, table: str) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        table: str,
+        mode: str = WriteMode.APPEND,
+        *,
+        path: str | None = None,
+        evolving: bool = False,
+        max_columns: int = MAX_COLUMNS,
+    ) -> None:
         super().__init__(spark, root)
-        self._table = table
-        self._items = BatchFolder(spark, f"{root}/items", ITEMS_SCHEMA)
-        self._versions = BatchFolder(spark, f"{root}/versions", VERSIONS_SCHEMA)
-        self._items.register(table, self._items.numbers())
+        self._table, self._mode, self._path = table, WriteMode(mode), path or f"{root}/items"
+        self._evolving, self._max_columns = evolving, max_columns
+        self._versions = History(spark, f"{root}/versions", with_columns(VERSIONS_SCHEMA, second=BIGINT), key="second")
+        self._shown = BatchFolder(spark, f"{root}/shown", VERSIONS_SCHEMA)
+        if not spark.catalog.tableExists(table):
+            self._register()
 
     def write_batch(self, rows: DataFrame, number: int) -> None:
-        version = list(VERSION)
-        processed = self._versions.read(self._versions.numbers(before=number))
-        repeats = processed.join(rows.select(version), version, "left_semi")
-        new = rows.dropDuplicates(version).join(repeats, version, "left_anti")
-        with cached(parse_categories(new)) as parsed:
-            items = category_items(parsed, *VERSION, "decoded_key")
-            write_batches(number, (self._items, items), (self._versions, parsed))
-        self._items.add_to_table(self._table, [number])
+        self._versions.compact(number)
+        version, rows = list(VERSION), rows.withColumn("second", period_number(F.col("arrived_at"), 1))
+        new = rows.dropDuplicates(version).join(self._versions.lookup(rows, number), version, "left_anti")
+        with scratch_scope(self.spark):
+            parsed, _ = store_categories(new, evolving=self._evolving)
+            if self._mode == WriteMode.APPEND:
+                self._append(parsed, number)
+            else:
+                self._replace(parsed, number)
+            self._versions.write(number, parsed)
 
     def result(self) -> DataFrame:
-        return self.spark.table(self._table).select(*ITEMS_SCHEMA.names)
+        self.spark.catalog.refreshTable(self._table)
+        return self.spark.table(self._table).drop(BATCH)
 
     def failures(self) -> DataFrame:
         """The versions that couldn't be read, with their key and error."""
-        return failed_documents(self._versions.read())
+        return failed_documents(self._versions.earlier())
+
+    def _register(self) -> None:
+        """Create the table, with any columns and rows that its folder has from a catalog that was since lost."""
+        nothing = parse_categories(no_rows(self.spark, CATEGORY_DOCUMENTS))
+        items = numbered_items(nothing, *_LEADING).drop("item") if self._evolving else self._items(nothing)
+        columns = with_stored_columns(items, self._path)
+        if self._mode == WriteMode.APPEND:
+            batches = BatchFolder(self.spark, self._path, columns.schema)
+            batches.register(self._table, batches.numbers())
+        else:
+            partition_by = partitioning_for(self._mode)
+            write_table(columns, self._table, WriteMode.APPEND, path=self._path, partition_by=partition_by)
+
+    def _items(self, parsed: DataFrame) -> DataFrame:
+        return flat_items(parsed, _LEADING, self._table, max_columns=self._max_columns, as_text=True)
+
+    def _append(self, parsed: DataFrame, number: int) -> None:
+        items = self._items(parsed)
+        add_new_columns(items.sparkSession, self._table, items.schema)
+        batches = BatchFolder(self.spark, self._path, items.schema)
+        batches.write(number, items)
+        batches.add_to_table(self._table, [number])
+
+    def _replace(self, parsed: DataFrame, number: int) -> None:
+        """The versions that the table shows compete with the new ones, so a repeated batch picks the same winners."""
+        partition_by = partitioning_for(self._mode)
+        earlier = self._shown.numbers(before=number)
+        contenders = parsed.unionByName(self._shown.read(earlier[-1:]), allowMissingColumns=True)
+        last, found = materialize_and_measure(last_documents(contenders, partition_by), "last", new=F.count("items"))
+        if found["new"]:
+            write_table(self._items(last), self._table, self._mode, partition_by=partition_by, add_columns=True)
+        self._shown.write(number, last)
+        self._shown.discard(earlier[:-1])

@@ -2,14 +2,15 @@
 
 import json
 from collections import Counter
+from functools import reduce
 
 import pytest
 
 from lakewright.cli import main
 from lakewright.plans.categories.flatten import (
     UnreadableDocumentError,
-    append_with_evolving_schema,
     failures_table,
+    flatten_documents,
     flatten_folder,
 )
 from lakewright.plans.categories.queries import category_flatten_evolving_schema
@@ -68,13 +69,36 @@ def test_new_members_become_new_columns(spark, database):
     ]
     for items in deliveries:
         documents = frame(spark, CATEGORY_DOCUMENTS, [("CA_ids.json", at("2024-01-01"), document(*items))])
-        table = append_with_evolving_schema(documents, f"{database}.items")
+        table = flatten_documents(documents, f"{database}.items", evolving=True)
     columns = ["id", "snippet_title", "snippet_title_2", "snippet_rank", "snippet_rank_2", "snippet_owner_s_note_a_b"]
     assert bag(table, *columns) == Counter(
         [("1", "Film", None, 1, None, None), ("2", None, "Music", None, "high", True), (None,) * 6]
     )
 
 
+def test_surplus_members_go_to_a_map_and_none_is_lost(spark, database):
+    deep = reduce(lambda inner, _: {"in": inner}, range(20), "core")
+    wide = {"id": "2", "snippet": {f"m{number}": number for number in range(2000)}, "z": [1], "zz": deep}
+    body = document(*[{"id": "1", "snippet": {"title": "Film"}}] * 2, wide)
+    documents = frame(spark, CATEGORY_DOCUMENTS, [("CA_ids.json", at("2024-01-01"), body)])
+    table = flatten_documents(documents, f"{database}.items", evolving=True, max_columns=4)
+    assert table.columns[4:] == ["id", "snippet_m0", "snippet_m1", "snippet_title", "other_members"]
+    narrow, _, full = table.orderBy("item_no").collect()
+    assert narrow.other_members == {} and (full.snippet_m0, full.snippet_m1) == (0, 1)
+    others = {tuple(json.loads(path)): json.loads(value) for path, value in full.other_members.items()}
+    assert others == {("snippet", f"m{number}"): number for number in range(2, 2000)} | {("z",): [1], ("zz",): deep}
+
+
+@pytest.mark.parametrize("schema", [[], ["--evolving-schema"]])
+def test_both_schemas_read_repeated_members_into_the_target_folder(spark, database, tmp_path, schema):
+    folder = write_files(tmp_path / "in", FILES | {"US_twice.json": '{"items": [{"id": "1", "id": "7"}]}'})
+    options = [f"--folder={folder}", f"--table={database}.items", f"--target={tmp_path / 'out'}", *schema]
+    assert main(["flatten-categories", *options, "--mode=overwrite_partitions"]) == 0
+    items = spark.read.parquet(str(tmp_path / "out"))
+    assert bag(items, "region", "id") == Counter([("gb", "1"), ("gb", "2"), ("us", "7")])
+    assert spark.table(failures_table(f"{database}.items")).count() == 3
+
+
 @pytest.mark.parametrize("tables", ["awkward", "sample", "empty"])
 def test_no_schema_finds_what_the_declared_one_does(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

@@ -11,11 +11,11 @@ from pyspark.errors import StreamingQueryException
 
 from lakewright import schemas
 from lakewright.cli import main
-from lakewright.sources.files import stream_folder
+from lakewright.sources.files import stream_files
 from lakewright.sources.tables import stream_parquet
 from lakewright.streaming import booking, categories, shop, video
 from lakewright.streaming.job import StreamJob
-from tests.support import arrow_table, at, bag, write_files
+from tests.support import arrow_table, at, bag, data_files, write_files
 
 NOON = at("2024-03-10 12:00")
 
@@ -139,10 +139,11 @@ def test_each_sales_file_name_is_used_once_in_any_case(spark, root, tmp_path):
     later = {f"sales_{number}.csv": sales(f"C{number}") for number in range(4)} | {"products_1.csv": sales("D")}
     write_files(tmp_path / "inbox", later, 1_700_000_100)
     job = shop.SalesFileStaging(spark, root, spark.read.parquet(ledger))
-    stop_and_restart(job, stream_folder(spark, inbox))
+    stop_and_restart(job, stream_files(spark, inbox))
     assert bag(job.result(), "file_name", "ordernumber") == Counter([("Sales_1.csv", "A"), ("sales_3.csv", "C3")])
     assert bag(job.ledger.read(), "filename") == Counter([("sales_1.csv",), ("sales_3.csv",)])
-    assert bag(job.quarantine.read(), "file_name", "status") == Counter([("Sales_2.csv", "malformed")])
+    set_aside = bag(job.quarantine.read(), "file_name", "status", "content")
+    assert set_aside == Counter([("Sales_2.csv", "malformed", sales("B") + '"cut')])
 
 
 def test_a_late_sale_updates_its_own_day(spark, root, run, tmp_path):
@@ -194,6 +195,26 @@ def test_each_document_version_is_flattened_once(spark, database, root, run):
     assert bag(job.failures(), "object_key", "error") == Counter([("x", "invalid_json")])
 
 
+@pytest.mark.parametrize(("mode", "kept"), [("append", "abcde"), ("overwrite", "c"), ("overwrite_partitions", "bce")])
+def test_new_members_and_late_notifications_in_each_mode(spark, database, root, run, tmp_path, mode, kept):
+    def version(key: str, minutes: int, *items: dict) -> tuple:
+        return key, minute(minutes), json.dumps({"items": items})
+
+    def open_job() -> categories.CategoryArrivals:
+        return categories.CategoryArrivals(spark, root, table, mode, path=str(tmp_path / "target"), evolving=True)
+
+    table, first = f"{database}.items", [version("US_1", 5, {"id": "a", "rank": 1}), version("CA_1", 6, {"id": "b"})]
+    second = [version("US_1", 9, {"id": "c", "rank": "high", "more": {"Flag": True}}), version("CA_1", 10)]
+    late = [*first, version("US_2", 7, {"id": "d"}), version("_x", 0, {"id": "e"}), ("US_1", minute(11), "{")]
+    run(open_job(), schemas.CATEGORY_DOCUMENTS, first, second, late)
+    spark.sql(f"DROP TABLE {table}")
+
+    members = {"a": ("1", None), "c": ("high", "true")}
+    expected = Counter((name, *members.get(name, (None, None))) for name in kept)
+    assert bag(open_job().result(), "id", "rank", "more_flag") == expected
+    assert data_files(tmp_path / "target")
+
+
 def test_documents_arriving_as_files(spark, database, root, tmp_path):
     inbox = write_files(tmp_path / "inbox", {f"{region}_ids.json": '{"items": [{"id": 7}]}' for region in ("CA", "US")})
     options = [f"--input={inbox}", f"--table={database}.items", f"--root={root}", "--files-per-batch=1"]
