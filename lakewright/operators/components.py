@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakewright.operators.skew import salted_join
 from lakewright.runtime.sizes import rows_per_task
-from lakewright.runtime.workspace import materialize
+from lakewright.runtime.workspace import materialize, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -25,11 +25,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges: list[DataFrame] = []
     while not merges or remaining.count() > rows_per_task(edges.sparkSession):
         merges.append(materialize(_choose_leaders(remaining, len(merges)), "leaders"))
-        remaining = materialize(_contract(remaining, merges[-1]), "edges")
+        before, remaining = remaining, materialize(_contract(remaining, merges[-1]), "edges")
+        release(before)
 
     labels = _label_in_one_task(remaining)
     for leaders in reversed(merges):
-        labels = leaders.join(labels.toDF("leader", "component"), "leader", "left")
+        labels = salted_join(leaders, labels.toDF("leader", "component"), ["leader"], "left")
         labels = labels.select("node", F.coalesce("component", "leader").alias("component"))
     return labels
 

@@ -87,23 +87,13 @@ def compare_members(values: DataFrame) -> DataFrame:
     ``member_a`` < ``member_b``, the number of groups ``shared``, in how many ``a_lower`` and ``b_lower``
     have the lower value, and ``total_lead``, the sum of b's value minus a's.
     """
-    groups = values.groupBy("group").agg(F.collect_list(F.struct("member", "value")).alias("members"))
-    sums = ["shared", "a_lower", "b_lower", "total_lead"]
-
-    def compare(batches):
-        for batch in batches:
-            entries = batch["members"].flatten()
-            names, codes = np.unique(entries.field("member").to_numpy(zero_copy_only=False), return_inverse=True)
-            matrix = np.full((len(batch), len(names)), np.nan)
-            matrix[batch["members"].value_parent_indices().to_numpy(), codes] = entries.field("value").to_numpy()
-            for code, name in enumerate(names):
-                own = matrix[~np.isnan(matrix[:, code])]
-                lead = own[:, code + 1 :] - own[:, [code]]
-                terms = (~np.isnan(lead), lead > 0, lead < 0, lead)
-                totals = [np.nansum(term, axis=0).astype(np.int64) for term in terms]
-                members = [pa.array([name] * lead.shape[1], pa.string()), pa.array(names[code + 1 :], pa.string())]
-                yield pa.record_batch([*members, *totals], ["member_a", "member_b", *sums]).filter(totals[0] > 0)
-
-    schema = "member_a string, member_b string, " + ", ".join(f"{name} bigint" for name in sums)
-    cells = groups.where(F.size("members") > 1).select("members").mapInArrow(compare, schema)
-    return cells.groupBy("member_a", "member_b").agg(*[F.sum(name).alias(name) for name in sums])
+    groups = values.groupBy("group").agg(F.sort_array(F.collect_list(F.struct("member", "value"))).alias("members"))
+    firsts = groups.select("members", F.posexplode("members").alias("place", "a"))
+    pairs = firsts.select("a", F.explode(F.slice("members", F.col("place") + 2, F.size("members"))).alias("b"))
+    lead = F.col("b.value").cast("bigint") - F.col("a.value")
+    return pairs.groupBy(F.col("a.member").alias("member_a"), F.col("b.member").alias("member_b")).agg(
+        F.count("*").alias("shared"),
+        F.count_if(lead > 0).alias("a_lower"),
+        F.count_if(lead < 0).alias("b_lower"),
+        F.sum(lead).alias("total_lead"),
+    )

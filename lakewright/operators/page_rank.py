@@ -18,10 +18,19 @@ from pyspark.sql import functions as F
 from lakewright.functions.numbers import or_zero
 from lakewright.operators.skew import salted_join
 from lakewright.runtime.sizes import rows_per_task
-from lakewright.runtime.workspace import materialize
+from lakewright.runtime.workspace import materialize, release
 
+# A step within a block costs next to nothing, so blocks are solved as far as doubles allow.
+_BLOCK_PRECISION = 1e-13
 
-def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
+
+class NotConvergedError(RuntimeError):
+    """The scores were still moving after the last allowed pass."""
+
+
+def page_rank(
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, max_passes: int = 150
+) -> DataFrame:
     """``node`` and ``score`` for distinct ``nodes``, over ``edges`` between them (``source``, ``target``, ``weight``).
 
     A node without outgoing edges spreads its score over all nodes. The scores add up to 1,
@@ -38,16 +47,18 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
 
     inner = links.where(block_of("source") == block_of("target")).withColumn("block", block_of("target"))
     outer = links.where(block_of("source") != block_of("target"))
-    while True:
-        flows = outer.join(scores, F.col("source") == F.col("node")).groupBy(F.col("target").alias("node"))
-        inflow = flows.agg(F.sum(F.col("share") * F.col("score")).alias("inflow"))
+    for _ in range(max_passes):
+        flows = salted_join(outer, scores.withColumnRenamed("node", "source"), ["source"])
+        inflow = flows.groupBy("target").agg(F.sum(F.col("share") * F.col("score"))).toDF("node", "inflow")
         members = scores.join(inflow, "node", "left").select(
             "node", "score", (1 + or_zero("inflow")).alias("base"), block_of("node").alias("block")
         )
-        scores = materialize(_solve_blocks(members, inner, tolerance * (1 - damping)), "scores")
+        before, scores = scores, materialize(_solve_blocks(members, inner, _BLOCK_PRECISION), "scores")
+        release(before)
         total, change = scores.agg(or_zero(F.sum("score")), or_zero(F.sum("change"))).first()
         if blocks == 1 or change <= total * tolerance * (1 - damping):
             return scores.select("node", (F.col("score") / total).alias("score"))
+    raise NotConvergedError(f"PageRank is not within {tolerance} after {max_passes} passes")
 
 
 def _solve_blocks(members: DataFrame, links: DataFrame, precision: float) -> DataFrame:

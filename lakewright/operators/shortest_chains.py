@@ -13,21 +13,24 @@ from lakewright.runtime.sizes import rows_per_task
 from lakewright.runtime.workspace import materialize
 
 _WORD_BITS = 64
+# With fewer sources than this, a task is not worth its copy of the edges.
+_SOURCES_PER_TASK = 64
 
 
 def shortest_chains(edges: DataFrame) -> DataFrame:
     """For each text ``source`` and other ``target`` it reaches, the fewest ``hops`` and the smallest ``first_hop``.
 
-    Edges that are counted to fit a task are copied to every task, and the tasks share out the sources.
+    Edges that are counted to fit a task are copied to a few tasks, which share out the sources.
     A larger graph is searched with one join per hop.
     """
-    edges = materialize(edges.select("source", "target").distinct(), "edges")
-    return _search_in_tasks(edges) if edges.count() <= rows_per_task(edges.sparkSession) else _search_by_joins(edges)
+    spark, edges = edges.sparkSession, materialize(edges.select("source", "target").distinct(), "edges")
+    size, sources = edges.agg(F.count("*"), F.count_distinct("source")).first()
+    if size > rows_per_task(spark):
+        return _search_by_joins(edges)
+    return _search_in_tasks(edges, shards=min(spark.sparkContext.defaultParallelism, 1 + sources // _SOURCES_PER_TASK))
 
 
-def _search_in_tasks(edges: DataFrame) -> DataFrame:
-    shards = edges.sparkSession.sparkContext.defaultParallelism
-
+def _search_in_tasks(edges: DataFrame, shards: int) -> DataFrame:
     def search(batches):
         if not (batches := list(batches)):
             return

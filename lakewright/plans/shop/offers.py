@@ -34,6 +34,7 @@ def recommendations(sales: DataFrame, train_before: date | str, offers: int = 10
     """Each buyer's best ``offers`` among the products they haven't bought, learned from purchases before a day.
 
     Tastes are learned by alternating least squares for implicit feedback (Hu, Koren and Volinsky, 2008).
+    That method solves for a product from all of its buyers at once, so those of a best seller meet in one task.
     """
     bought = materialize(_bought(sales.where(F.col("orderdate") < F.lit(train_before).cast("date"))), "bought")
     if bought.isEmpty():
@@ -59,7 +60,7 @@ def best_offers(
     """The exact top ``offers`` of unbought products for each customer, by the dot product of their ``features``.
 
     A task scores one block of customers against one tile of products with a matrix product,
-    and lets only each customer's best of that tile out.
+    and lets only each customer's best ``offers`` of that tile out. Ties go to the smaller key.
     """
     blocks, tiles = ceil(customers.count() / CUSTOMERS_PER_BLOCK), ceil(products.count() / products_per_tile)
     tile = F.pmod(F.hash("productkey"), F.lit(tiles)).alias("tile")
@@ -81,7 +82,10 @@ def best_offers(
             own = people["owned"].combine_chunks()
             scores[own.value_parent_indices().to_numpy(), np.searchsorted(keys, own.flatten().to_numpy())] = -np.inf
             cut = max(len(keys) - offers, 0)
-            rows, columns = np.nonzero((scores >= np.partition(scores, cut, axis=1)[:, [cut]]) & (scores > -np.inf))
+            last = np.partition(scores, cut, axis=1)[:, [cut]]
+            better, tied = scores > last, (scores == last) & (last > -np.inf)
+            places_left = offers - better.sum(axis=1, keepdims=True)
+            rows, columns = np.nonzero(better | tied & (tied.cumsum(axis=1, dtype=np.int32) <= places_left))
         return pa.table(
             {
                 "customerkey": people["customerkey"].to_numpy()[rows],

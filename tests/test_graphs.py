@@ -9,13 +9,14 @@ import pytest
 from lakewright.operators.claims import TAKEN, UNMET, losing_claimants
 from lakewright.operators.components import connected_components
 from lakewright.operators.cooccurrence import compare_members, frequent_pairs
-from lakewright.operators.page_rank import page_rank
+from lakewright.operators.page_rank import NotConvergedError, page_rank
 from lakewright.operators.shortest_chains import shortest_chains
 from lakewright.plans.booking.queries import airport_hub_rank
 from lakewright.plans.booking.sql import CURATED
 from lakewright.runtime.sizes import ROWS_PER_TASK_SETTING
+from lakewright.session import setting
 from tests import brute_force
-from tests.support import bag, frame, setting, sql_rows
+from tests.support import bag, frame, sql_rows
 
 
 @pytest.mark.usefixtures("any_task_size")
@@ -29,6 +30,25 @@ def test_components_of_a_long_chain_a_star_and_loops(spark):
     assert all(component in nodes for component, nodes in groups.items())
 
 
+def test_one_giant_component_is_labelled_by_all_tasks(spark):
+    star = spark.range(1, 20_000).selectExpr("0L AS source", "id AS target")
+    with (
+        setting(spark, ROWS_PER_TASK_SETTING, "1000"),
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        setting(spark, "spark.sql.adaptive.enabled", "false"),
+    ):
+        per_task = bag(connected_components(star).selectExpr("component", "spark_partition_id()"))
+    assert {component for component, _ in per_task} == {0}
+    assert per_task.total() == 20_000 and max(per_task.values()) < 6000
+
+
+def test_page_rank_that_does_not_settle_is_an_error(spark, tiny_tasks):
+    nodes = list("abcdefg")
+    edges = frame(spark, "source string, target string, weight bigint", [(*ends, 1) for ends in pairwise(nodes)])
+    with pytest.raises(NotConvergedError):
+        page_rank(frame(spark, "node string", zip(nodes)), edges, max_passes=1)
+
+
 @pytest.mark.parametrize(("rows_per_task", "damping", "tolerance"), [("1000", 0.85, 1e-12), ("9", 0.3, 1e-4)])
 def test_page_rank_with_sinks_and_isolated_nodes(spark, rows_per_task, damping, tolerance):
     nodes = list("abcdefg")
