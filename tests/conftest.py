@@ -8,8 +8,9 @@ from pyspark.sql import SparkSession
 from lakewright.runtime.sizes import ROWS_PER_TASK_SETTING
 from lakewright.runtime.workspace import scratch_database
 from lakewright.session import build_session
+from lakewright.session import setting
 from tests.awkward_tables import write_tables
-from tests.support import sample_tables, setting
+from tests.support import sample_tables
 
 
 @pytest.fixture(scope="session")

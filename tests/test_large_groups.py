@@ -13,7 +13,8 @@ from lakewright.operators.ranking import band_starts, exact_quantiles, greatest_
 from lakewright.operators.sequences import MAX, SUM, Sequences, numbered
 from lakewright.operators.skew import in_large_group, salted_join
 from lakewright.runtime.sizes import ROWS_PER_TASK_SETTING
-from tests.support import bag, frame, physical_plan, setting
+from lakewright.session import setting
+from tests.support import bag, frame, physical_plan
 
 
 @pytest.fixture

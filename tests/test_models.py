@@ -13,8 +13,9 @@ from lakewright.plans.booking.datasets import REQUEST
 from lakewright.plans.booking.queries import booking_confirmation_model
 from lakewright.plans.booking.sql import CURATED
 from lakewright.plans.shop import forecast
-from lakewright.plans.shop.offers import best_offers
+from lakewright.plans.shop.offers import best_offers, recommendations
 from lakewright.plans.shop.queries import shop_customer_segments, shop_demand_forecast, shop_product_recommendations
+from lakewright.plans.video import classifier, next_day
 from lakewright.plans.video.queries import video_category_classifier, video_next_day_views
 from lakewright.plans.video.sql import ENTRIES
 from lakewright.sources.tables import read_table
@@ -103,6 +104,16 @@ def test_every_buyer_gets_ten_new_products_or_all_there_are(spark, odd):
         assert list(scores) == sorted(scores, reverse=True) and np.isfinite(scores).all()
 
 
+def test_later_purchases_do_not_reach_the_offers(spark, sample):
+    sales = read_table(spark, sample, "shop_sales")
+    later = F.col("orderdate") >= "2024-10-01"
+    altered = sales.withColumn("productkey", F.when(later, F.lit(-1)).otherwise(F.col("productkey")))
+    first, second = (
+        {row[:2]: row.score for row in recommendations(rows, "2024-10-01").collect()} for rows in (sales, altered)
+    )
+    assert first and second == pytest.approx(first, abs=1e-4)
+
+
 @pytest.mark.parametrize("products_per_tile", [100, 4])
 def test_best_offers_are_exact_and_ties_go_to_the_smaller_key(spark, products_per_tile):
     draw = np.random.default_rng(0)
@@ -205,6 +216,30 @@ def test_every_video_gets_a_known_category(spark, odd):
     assert {row.predicted_category_id for row in videos} <= {row.category_id for row in videos if row.split == "train"}
 
 
+def test_the_categories_of_held_out_videos_do_not_reach_the_model(spark, sample, tmp_path):
+    statistics = read_table(spark, sample, "video_statistics")
+    first = classifier.train_and_predict(statistics, "2024-05-15", str(tmp_path / "first"))
+    held_out = [video for (video,) in first.where("split = 'test'").select("video_id").collect()]
+    category = F.when(F.col("video_id").isin(held_out), 999).otherwise(F.col("category_id"))
+    altered = statistics.withColumn("category_id", category)
+    second = classifier.train_and_predict(altered, "2024-05-15", str(tmp_path / "second"))
+    columns = ["video_id", "predicted_category_id"]
+    assert held_out and bag(first, *columns) == bag(second, *columns)
+
+
+def test_no_prediction_of_views_sees_a_later_day(spark, sample):
+    statistics = read_table(spark, sample, "video_statistics")
+    tested = F.try_to_date("trending_date", "yy.dd.MM") >= "2024-05-15"
+    altered = statistics.withColumn("views", F.col("views") * F.when(tested, 9).otherwise(1))
+    first, second = (
+        next_day.train_and_predict(rows, "2024-05-15").where("trending_day < '2024-05-15'").collect()
+        for rows in (statistics, altered)
+    )
+    assert sum(step.next_views for step in first) < sum(step.next_views for step in second)
+    expected = {step[:3]: step.predicted_views for step in first}
+    assert {step[:3]: step.predicted_views for step in second} == pytest.approx(expected)
+
+
 def test_next_day_views_beat_no_change(spark, large):
     steps = video_next_day_views(spark, large).where("split = 'test'").toPandas()
 

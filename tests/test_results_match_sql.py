@@ -12,7 +12,8 @@ from lakewright.plans.video import queries as video
 from lakewright.plans.video import sql as video_sql
 from lakewright.plans.warehouse import queries as warehouse
 from lakewright.plans.warehouse import sql as warehouse_sql
-from tests.support import assert_matches_sql, physical_plan, setting
+from lakewright.session import setting
+from tests.support import assert_matches_sql, physical_plan
 
 EXPECTED = {
     booking.group_booking_from_landing: booking_sql.GROUP_BOOKINGS,
