@@ -8,7 +8,7 @@ from itertools import count
 
 import numpy as np
 
-from lakewright.llm.tasks import offsets_of
+from lakewright.llm.arrays import offsets_of
 
 LOWEST_SCORE, _HIGHEST = -(2**63), 2**63 - 1
 # Bounds are widened by this share of their terms, which is far more than rounding can take from them.
@@ -57,7 +57,7 @@ class BestMatches:
         self.found = np.zeros(self.scores.shape, bool)
 
     def offer(self, queries: np.ndarray, scores: np.ndarray, ids: np.ndarray, allowed: np.ndarray) -> None:
-        """Take in those ``allowed`` of a matrix of scores, of ascending ``queries`` by ``ids``, that are good enough."""
+        """Take in what is ``allowed`` and good enough of a matrix of scores, of ascending ``queries`` by ``ids``."""
         last_scores, last_ids = self.scores[queries, -1:], self.ids[queries, -1:]
         rows, columns = np.nonzero(allowed & ((scores > last_scores) | (scores == last_scores) & (ids <= last_ids)))
         changed, news = np.unique(queries[rows], return_counts=True)

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from lakewright.llm.tasks import balanced_slices, byte_weights, offsets_of, packed, unpacked
+from lakewright.llm.arrays import balanced_slices, byte_weights, offsets_of, packed, unpacked
 
 BATCH_BYTES = 4 << 20
 _MEMO_BYTES = 64 << 20
@@ -25,7 +25,7 @@ _CALL_BYTES = 16 << 10
 _WIDE_SPACE_ENDS = [chr(code).encode()[-2:] for code in range(0x80, 0x3001) if chr(code).isspace() or code == 0x180E]
 _SAFE_BETWEEN, _ENDS_WIDE_SPACE = 1, 2
 # Every kind of cut, in the surroundings that could make a tokenizer mind it.
-_PROBE = "It's a1b, 12345.6x  we'll\n\n go-on!\n(Zoë) é ́ΟΔΟΣ ΟΣ\t  末 \r\nx_y? z;\r\n 7 \n"
+_PROBE = "It's a1b, 12345.6x  we'll\n\n go-on!\n(Zoë) e\u0301 \u0301ΟΔΟΣ ΟΣ\t\u00a0 末 \r\nx_y? z;\r\n 7 \n"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

@@ -4,7 +4,7 @@ from functools import cached_property
 
 import numpy as np
 
-from lakewright.llm.tasks import offsets_of
+from lakewright.llm.arrays import offsets_of
 
 # A code, shifted by up to seven bits, must fit a 32-bit word.
 LONGEST_CODE = 24

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from lakewright.llm.tasks import balanced_slices, offsets_of, places_within
+from lakewright.llm.arrays import balanced_slices, offsets_of, places_within
 
 BLOCK_SCHEMA = "block int, digests array<bigint>, sizes array<int>, counts array<int>, columns array<bigint>"
 

@@ -22,15 +22,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakewright.llm.arrays import offsets_of, rebatched
 from lakewright.llm.expressions import free_name
 from lakewright.llm.incidence import BLOCK_SCHEMA, SparseRows, overlaps
-from lakewright.llm.tasks import offsets_of, rebatched, ship_library, short_lived_shuffles
 from lakewright.operators.components import connected_components
 from lakewright.operators.skew import salted_join
 from lakewright.runtime.sizes import rows_per_task
+from lakewright.runtime.tasks import ship_library
 from lakewright.runtime.workspace import materialize, scratch_scope
-from lakewright.session import shuffle_partitions
+from lakewright.session import setting, shuffle_partitions
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SET = ["digest", "size"]
 _TEXT_BYTES_AT_ONCE = 8 << 20
 _ENTRIES_PER_BLOCK = 2_500_000
@@ -77,7 +79,8 @@ def jaccard_components(
     members = materialize(_members(texts, width), "set-members")
     documents, entries = members.agg(F.count("*"), F.sum("size")).first()
 
-    with short_lived_shuffles(spark), scratch_scope(spark) as keep:
+    # Every step stores its result, so its shuffle files can go as soon as it ends.
+    with setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"), scratch_scope(spark) as keep:
         sets = members.where("size > 0").groupBy(_SET).agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
         sets = materialize(sets.withColumn("node", F.monotonically_increasing_id()), "sets")
         shared = _shared_entries(texts.select("text"), width, documents, entries or 0)

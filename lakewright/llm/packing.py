@@ -8,9 +8,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakewright.llm.arrays import offsets_of, packed, places_within, rebatched
 from lakewright.llm.encoder import load_encoder
-from lakewright.llm.tasks import offsets_of, packed, places_within, rebatched, ship_library
 from lakewright.runtime.sizes import estimated_bytes
+from lakewright.runtime.tasks import ship_library
 
 POOL_BYTES = 16 << 20
 # Input partitions are merged until they are about this large, since every task leaves a last sequence part empty.

@@ -18,7 +18,7 @@ _CONTEXT_CHARS = 40
 _SUPPORT, _DOUBT = 0.3, 0.2
 # Words that usually announce a number that identifies no person.
 _DOUBTING_WORDS = ("invoice", "isbn", "order", "serial", "sku", "tracking", "version")
-_BYTE_ORDER_MARK = "﻿".encode("utf-32-be")
+_BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 
 
 @dataclass(frozen=True)

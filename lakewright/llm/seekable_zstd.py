@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 
-from lakewright.llm.tasks import offsets_of
+from lakewright.llm.arrays import offsets_of
 
 # The magic numbers of the skippable frame and of the footer, as the format fixes them.
 _TABLE_MAGIC, _FOOTER_MAGIC = 0x184D2A5E, 0x8F92EAB1

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.llm.encoder import load_encoder
-from lakewright.llm.tasks import ship_library
+from lakewright.runtime.tasks import ship_library
 
 
 def with_token_counts(docs: DataFrame, tokenizer_path: str, *, text_column: str = "text") -> DataFrame:

@@ -19,10 +19,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakewright.llm import tasks
+from lakewright.llm import arrays
 from lakewright.llm.encoder import BATCH_BYTES, load_encoder
 from lakewright.llm.huffman import CanonicalCode, code_lengths
-from lakewright.runtime import filesystem
+from lakewright.runtime import filesystem, tasks
 from lakewright.runtime.workspace import materialize, scratch_scope
 from lakewright.session import shuffle_partitions
 
@@ -61,14 +61,14 @@ def write_token_files(
     """
     spark = docs.sparkSession
     tasks.ship_library(spark)
-    folder = tasks.new_folder(spark, folder)
+    folder = filesystem.empty_folder(spark, folder)
     vocabulary = max(load_encoder(tokenizer_path).vocabulary_size, end_id + 1)
     id_type = np.min_scalar_type(vocabulary - 1)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in tasks.rebatched(batches, "text", BATCH_BYTES):
+        for batch in arrays.rebatched(batches, "text", BATCH_BYTES):
             ids, lengths = load_encoder(tokenizer_path).encode(batch["text"], end_id)
-            ids = tasks.packed(ids.astype(id_type), tasks.offsets_of(lengths))
+            ids = arrays.packed(ids.astype(id_type), arrays.offsets_of(lengths))
             yield pa.record_batch({"doc_id": batch["doc_id"], "tokens": lengths, "ids": ids})
 
     texts = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), F.col(text_column).alias("text"))
@@ -121,7 +121,7 @@ class TokenFile:
         self._file = file
         self.code = CanonicalCode(np.frombuffer(tables, np.uint8, vocabulary))
         self.documents = np.frombuffer(tables, _DOCUMENT, documents, vocabulary)
-        self.document_starts = tasks.offsets_of(self.documents["tokens"])
+        self.document_starts = arrays.offsets_of(self.documents["tokens"])
         checkpoints = np.frombuffer(tables, "<i8", blocks, vocabulary + self.documents.nbytes)
         self._checkpoints = np.append(checkpoints, 8 * code_bytes)
         self._block_starts = np.append(_blocks(self.document_starts, block_tokens)[0], self.document_starts[-1])
@@ -137,14 +137,14 @@ class TokenFile:
 
     def batches(self, tokens_before: int) -> Iterator[pa.RecordBatch]:
         """The rows of :func:`read_token_files`, given the tokens in all earlier files."""
-        for rows in tasks.balanced_slices(self.documents["tokens"], _DECODING_TOKENS):
+        for rows in arrays.balanced_slices(self.documents["tokens"], _DECODING_TOKENS):
             documents, starts = self.documents[rows], self.document_starts[rows.start : rows.stop + 1]
             yield pa.record_batch(
                 {
                     "doc_id": pa.array(documents["doc_id"].copy(), mask=~documents["has_id"]),
                     "start": tokens_before + starts[:-1],
                     "n_tokens": np.diff(starts),
-                    "ids": tasks.packed(self.ids(starts[0], starts[-1]), starts - starts[0]),
+                    "ids": arrays.packed(self.ids(starts[0], starts[-1]), starts - starts[0]),
                 }
             )
 
@@ -156,8 +156,8 @@ def _path(folder: str, file_no: int) -> str:
 def _count_ids(tokenized: DataFrame, id_type: np.dtype, vocabulary: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(vocabulary, np.int64)
-        for batch in tasks.rebatched(batches, "ids", BATCH_BYTES):
-            counts += np.bincount(tasks.unpacked(batch["ids"], id_type)[0], minlength=vocabulary)
+        for batch in arrays.rebatched(batches, "ids", BATCH_BYTES):
+            counts += np.bincount(arrays.unpacked(batch["ids"], id_type)[0], minlength=vocabulary)
         yield pa.record_batch({"id": np.flatnonzero(counts), "count": counts[counts > 0]})
 
     partial = tokenized.select("ids").mapInArrow(count, "id bigint, count bigint")
@@ -172,14 +172,14 @@ def _first_ids_of_files(tokenized: DataFrame, file_tokens: int) -> np.ndarray:
     spacing = max(file_tokens // _SAMPLES_PER_FILE, 1)
     drawn = tokenized.where(F.isnotnull("doc_id") & (F.pmod(F.xxhash64("doc_id"), F.lit(spacing)) < F.col("tokens")))
     drawn = drawn.select("doc_id", "tokens").toArrow().sort_by("doc_id")
-    files = tasks.balanced_slices(np.maximum(drawn["tokens"].to_numpy(), spacing), file_tokens)
+    files = arrays.balanced_slices(np.maximum(drawn["tokens"].to_numpy(), spacing), file_tokens)
     return np.unique(drawn["doc_id"].to_numpy()[[file.start for file in files[1:]]])
 
 
 def _blocks(document_starts: np.ndarray, block_tokens: int) -> tuple[np.ndarray, np.ndarray]:
     """The token at which each block starts, and the number of blocks of each document."""
     blocks = -(-np.diff(document_starts) // block_tokens)
-    return np.repeat(document_starts[:-1], blocks) + tasks.places_within(blocks) * block_tokens, blocks
+    return np.repeat(document_starts[:-1], blocks) + arrays.places_within(blocks) * block_tokens, blocks
 
 
 def _coded(
@@ -189,8 +189,8 @@ def _coded(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code = CanonicalCode(lengths)
-        for batch in tasks.rebatched(batches, "ids", _CODING_BYTES):
-            ids, starts = tasks.unpacked(batch["ids"], id_type)
+        for batch in arrays.rebatched(batches, "ids", _CODING_BYTES):
+            ids, starts = arrays.unpacked(batch["ids"], id_type)
             data, bits = code.encode(ids, starts)
             block_starts, blocks = _blocks(starts, block_tokens)
             checkpoints = bits[block_starts] - np.repeat(bits[starts[:-1]], blocks)
@@ -200,8 +200,8 @@ def _coded(
                     "file_no": file_no.astype(np.int32),
                     "doc_id": batch["doc_id"],
                     "tokens": batch["tokens"],
-                    "code": tasks.packed(data, bits[starts] // 8),
-                    "checkpoints": pa.ListArray.from_arrays(tasks.offsets_of(blocks), checkpoints),
+                    "code": arrays.packed(data, bits[starts] // 8),
+                    "checkpoints": pa.ListArray.from_arrays(arrays.offsets_of(blocks), checkpoints),
                 }
             )
 
@@ -215,7 +215,7 @@ def _write_file(path: str, batches: Iterable[pa.RecordBatch], lengths: np.ndarra
     documents, checkpoints, code_bytes = [], [], 0
     with tasks.create_file(path) as stream:
         for batch in batches:
-            data, offsets = tasks.unpacked(batch["code"])
+            data, offsets = arrays.unpacked(batch["code"])
             stream.write(data)
             first_bits = np.repeat(8 * (code_bytes + offsets[:-1]), batch["checkpoints"].value_lengths().to_numpy())
             checkpoints.append(first_bits + batch["checkpoints"].flatten().to_numpy())

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakewright.llm import ball_tree
-from lakewright.llm.tasks import ship_library
+from lakewright.runtime.tasks import ship_library
 from lakewright.runtime.workspace import materialize, scratch_scope
 from lakewright.session import shuffle_partitions
 

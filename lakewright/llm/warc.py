@@ -14,9 +14,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewright.llm import seekable_zstd, tasks
+from lakewright.llm import arrays, seekable_zstd
 from lakewright.operators.skew import salted_join
-from lakewright.runtime import filesystem
+from lakewright.runtime import filesystem, tasks
 from lakewright.runtime.workspace import materialize, scratch_scope
 from lakewright.session import shuffle_partitions
 
@@ -52,7 +52,7 @@ def write_archive(
     """
     spark = pages.sparkSession
     tasks.ship_library(spark)
-    folder = tasks.new_folder(spark, folder)
+    folder = filesystem.empty_folder(spark, folder)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     url = F.regexp_replace(F.regexp_replace(F.coalesce(url_column, F.lit(_NO_URL)), "\r", "%0D"), "\n", "%0A")
     payload = F.coalesce(html_column, F.lit("")).cast("binary")
@@ -64,7 +64,7 @@ def write_archive(
     )
 
     def write_bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for bundle in tasks.rebatched(batches, "record", bundle_bytes):
+        for bundle in arrays.rebatched(batches, "record", bundle_bytes):
             yield _write_bundle(bundle, folder, frame_bytes)
 
     with scratch_scope(spark):
@@ -150,8 +150,8 @@ def _head(first_line: str, fields: dict[str, Column]) -> Column:
 
 def _write_bundle(records: pa.RecordBatch, folder: str, frame_bytes: int) -> pa.RecordBatch:
     """Returns the index entries. A bundle is named after its content, so attempts of a task cannot clash."""
-    data, offsets = tasks.unpacked(records["record"])
-    frames = tasks.balanced_slices(np.diff(offsets), frame_bytes)
+    data, offsets = arrays.unpacked(records["record"])
+    frames = arrays.balanced_slices(np.diff(offsets), frame_bytes)
     name = f"{xxhash.xxh3_128_hexdigest(data)}.warc.zst"
     with tasks.create_file(f"{folder}/{name}") as stream:
         seekable_zstd.write_frames(stream, (data[offsets[frame.start] : offsets[frame.stop]] for frame in frames))

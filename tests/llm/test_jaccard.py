@@ -12,8 +12,10 @@ import pytest
 from lakewright.llm import queries
 from lakewright.llm.incidence import overlaps
 from lakewright.llm.jaccard import drop_near_duplicates, jaccard_components
+from lakewright.runtime.sizes import ROWS_PER_TASK_SETTING
+from lakewright.session import setting
 from tests.llm.support import ODD_TEXTS, corpus_sql, documents, prose
-from tests.support import bag, sample_tables, setting
+from tests.support import bag, sample_tables
 
 
 def plain_components(rows, percent: int = 80, width: int = 5) -> Counter:
@@ -65,7 +67,7 @@ def test_odd_rows(spark):
 @pytest.mark.parametrize(("percent", "width"), [(80, 5), (55, 2)])
 def test_hot_columns_and_groups_larger_than_a_block(spark, percent, width):
     rows = odd_corpus()
-    with setting(spark, "spark.lakewright.rowsPerTask", "70"), setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+    with setting(spark, ROWS_PER_TASK_SETTING, "70"), setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         result = bag(jaccard_components(documents(spark, rows), threshold=percent / 100, width=width, block_rows=16))
     assert result == plain_components(rows, percent, width)
 

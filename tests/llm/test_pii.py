@@ -48,7 +48,8 @@ def masked(spark, texts) -> list[str]:
 
 def test_base_spans_are_those_of_the_plain_patterns(spark):
     draw = random.Random(0)
-    parts = [*"@.+-_ ()\n😀é0", "a", "b.c", "x@y.z", "1.2", ".255", ".256", "007", "4111111111111111", "+49 30", "1234567"]
+    parts = [*"@.+-_ ()\n😀é0", "a", "b.c", "x@y.z"]
+    parts += ["1.2", ".255", ".256", "007", "4111111111111111", "+49 30", "1234567"]
     texts = [*ODD_TEXTS, "a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "0" * 40 + "1.2.3.4", "9" * 40 + ".2.3.4", "+4222222222222"]
     texts += ["".join(draw.choices(parts, k=draw.randint(1, 40))) for _ in range(2000)]
     results = found(spark, texts)

@@ -22,7 +22,8 @@ def plain_counts(text: str | None) -> tuple[int, ...]:
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
     repeated = {start + step for start, window in enumerate(windows) if seen[window] > 1 for step in range(3)}
-    return len(words), len("".join(words)), sum(map(text.count, "#*$%&|<>")), len(lines) - len(set(lines)), len(repeated)
+    symbols = sum(map(text.count, "#*$%&|<>"))
+    return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
 def test_counts_of_odd_rows(spark):

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from lakewright.llm import queries
 from lakewright.llm.encoder import Encoder, tokenizer_file
-from lakewright.llm.tasks import byte_weights, rebatched
+from lakewright.llm.arrays import byte_weights, rebatched
 from lakewright.llm.token_counts import with_token_counts
 from tests.llm.support import ODD_TEXTS, corpus_sql, documents, plain_ids, prose
 from tests.support import bag, physical_plan

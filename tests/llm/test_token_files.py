@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from lakewright.llm import queries
 from lakewright.llm.encoder import tokenizer_file
 from lakewright.llm.huffman import CanonicalCode, code_lengths
-from lakewright.llm.tasks import offsets_of
+from lakewright.llm.arrays import offsets_of
 from lakewright.llm.token_files import TokenFile, read_token_files, write_token_files
 from tests.llm.support import ODD_TEXTS, corpus_sql, documents, plain_ids, prose, unpack_ids
 

@@ -41,7 +41,8 @@ def test_ties_and_a_hot_vector_however_the_work_is_cut(spark, shard_rows, block_
 @pytest.mark.parametrize(("k", "exclude_own_id"), [(3, True), (50, False)])
 def test_odd_rows(spark, k, exclude_own_id):
     rows = [(1, None), (2, [1, None]), (None, [9, 9]), (3, []), (4, [0, 0]), (5, [2]), (6, [1] * 3000), (7, [-1, 2])]
-    rows += [(7, [-1, 2]), (7, [4, 4]), (8, [2**31 + 1, 1]), (9, [2**31 + 1, 2]), (10, [2**62]), (2**63 - 1, [-(2**62)])]
+    rows += [(7, [-1, 2]), (7, [4, 4]), (8, [2**31 + 1, 1]), (9, [2**31 + 1, 2])]
+    rows += [(10, [2**62]), (2**63 - 1, [-(2**62)])]
     table = with_extras(frame(spark, VECTORS, rows), "score", "query_id", "shard")
     result = top_k_search(table, table, k, exclude_own_id=exclude_own_id, shard_rows=3, leaf_size=1)
     assert bag(result) == plain_top_k(rows, rows, k, exclude_own_id)

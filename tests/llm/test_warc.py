@@ -11,8 +11,10 @@ import zstandard
 
 from lakewright.llm import queries, sql, warc
 from lakewright.llm.seekable_zstd import FrameReader, write_frames
+from lakewright.runtime.sizes import ROWS_PER_TASK_SETTING
+from lakewright.session import setting
 from tests.llm.support import corpus_sql, prose, with_extras
-from tests.support import bag, frame, setting
+from tests.support import bag, frame
 
 PAGES = "page_id bigint, url string, html string"
 # Made up for the test: a page that looks like a record.
@@ -39,7 +41,7 @@ ODD_PAGES = [
 def archive(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("archive")
     pages = with_extras(frame(spark, PAGES, [page for page, _ in ODD_PAGES]), "digest", "payload", "original")
-    with setting(spark, "spark.lakewright.rowsPerTask", "5"), setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+    with setting(spark, ROWS_PER_TASK_SETTING, "5"), setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         warc.write_archive(pages, str(folder), frame_bytes=1500, bundle_bytes=20_000)
     return folder
 
