@@ -29,10 +29,10 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def spread(scan: DataFrame) -> DataFrame:
+def spread(scan: DataFrame, below_bytes_per_core: int = _SPREAD_BELOW_BYTES_PER_CORE) -> DataFrame:
     """Use every core for costly per-row work on a scan too small to be split. A larger scan is left as it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if estimated_bytes(scan) < cores * _SPREAD_BELOW_BYTES_PER_CORE else scan
+    return scan.repartition(cores) if estimated_bytes(scan) < cores * below_bytes_per_core else scan
 
 
 def tasks_for_text(spark: SparkSession, total_bytes: int) -> int:

@@ -9,7 +9,7 @@ from lakewright.runtime.tasks import open_file
 
 PIECE_COLUMNS = "piece_start bigint, content binary"
 # The arrays hold one value for a range that starts outside quotes, and one for a range that starts inside.
-SURVEY_COLUMNS = "quotes bigint, last_record_end array<bigint>, records_ended array<bigint>"
+TALLY_COLUMNS = "quotes bigint, last_record_end array<bigint>, records_ended array<bigint>"
 
 _LF, _CR, _QUOTE = b'\n\r"'
 _BATCH_BYTES = 8 << 20
@@ -36,7 +36,7 @@ def read(batches: Iterator[pa.RecordBatch], skip_header: bool, tolerated: bool)
                 starts, contents, held_bytes = [], [], 0
 
 
-def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add each range's number of quotes, if its file is ``quoted``, and where and how many records end in it."""
     for batch in batches:
         places = batch.select(["path", "start", "stop", "quoted"]).to_pylist()

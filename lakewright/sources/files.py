@@ -88,14 +88,14 @@ class ChosenFiles:
 
         In a ``quoted`` file a record may span lines, and a task that starts in the middle cannot see whether a quote
         is open there. It is exactly if an odd number of quotes came before. So each range of a larger file is first
-        surveyed for both cases, and running totals over these few numbers settle where the pieces end.
+        tallied for both cases, and running totals over these few numbers settle where the pieces end.
         """
         small = F.col("size") <= self._piece_bytes
         ranges = self._whole_ranges(self.to_read & small).withColumn("records_before", F.lit(0).cast("bigint"))
         if not self._all_in_one_piece:
             large = self._even_ranges(self.to_read & ~small).withColumn("quoted", quoted)
-            surveyed = self._spread(large).mapInArrow(byte_ranges.survey, _extended(large, byte_ranges.SURVEY_COLUMNS))
-            ranges = ranges.unionByName(materialize(_at_record_ends(surveyed).select(ranges.columns), "pieces"))
+            tallied = self._spread(large).mapInArrow(byte_ranges.tally, _extended(large, byte_ranges.TALLY_COLUMNS))
+            ranges = ranges.unionByName(materialize(_at_record_ends(tallied).select(ranges.columns), "pieces"))
         return self._read(ranges)
 
     def _whole_ranges(self, chosen: Column) -> DataFrame:
@@ -164,11 +164,11 @@ def _extended(rows: DataFrame, columns: str) -> StructType:
     return StructType([*rows.schema, *StructType.fromDDL(columns)])
 
 
-def _at_record_ends(surveyed: DataFrame) -> DataFrame:
+def _at_record_ends(tallied: DataFrame) -> DataFrame:
     """Let each range stop where its last record ends. A range in which none ends goes to the next piece."""
     earlier = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     case = or_zero(F.sum("quotes").over(earlier)) % 2
     stop = F.when(F.col("stop") == F.col("size"), F.col("size")).otherwise(F.col("last_record_end")[case])
-    settled = surveyed.withColumns({"stop": stop, "records": F.col("records_ended")[case]})
+    settled = tallied.withColumns({"stop": stop, "records": F.col("records_ended")[case]})
     totals = {"start": F.max("stop").over(earlier), "records_before": F.sum("records").over(earlier)}
     return settled.withColumns({name: or_zero(total) for name, total in totals.items()}).dropna(subset="stop")

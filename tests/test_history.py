@@ -45,7 +45,7 @@ def movements(ids: DataFrame) -> DataFrame:
 
 def booking_events(ids: DataFrame) -> DataFrame:
     columns = ["id AS id_request", "'P' AS pos", "1 AS seats", f"{MOMENT} AS request_date"]
-    requests = ids.selectExpr(*columns, "md5(string(id)) booking", "'A' AS airport_origin", "'A' AS airport_destination")
+    requests = ids.selectExpr(*columns, "md5(string(id)) booking", "'A' airport_origin", "'A' airport_destination")
     return booking.booking_events(requests.to(schemas.BOOKING_REQUESTS), movements(ids))
 
 
