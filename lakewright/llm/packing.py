@@ -81,6 +81,18 @@ def pack_documents(
     return numbered.mapInArrow(pack, f"doc_id {texts.dtypes[0][1]}, {_PIECE_COLUMNS}")
 
 
+def assemble_sequences(pieces: DataFrame, *, pad_id: int, window: int = 4096) -> DataFrame:
+    """What a trainer reads: per ``sequence_id``, its ``ids`` padded to ``window``, and the ``doc_ids`` and ``lengths``
+    of its pieces in order, from which attention masks are built. No group is larger than a window.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
+    ids = F.aggregate("pieces.ids", F.lit(b""), lambda earlier, own: F.concat(earlier, own))
+    padded = F.call_function("rpad", ids, F.lit(4 * window), F.lit(pad_id.to_bytes(4, "little")))
+    sequences = pieces.groupBy("sequence_id").agg(in_order.alias("pieces"))
+    parts = {"ids": padded, "doc_ids": F.col("pieces.doc_id"), "lengths": F.col("pieces.length")}
+    return sequences.withColumns(parts).drop("pieces")
+
+
 def cut_into_windows(doc_tokens: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The document, start and length of each piece."""
     pieces = -(-doc_tokens // window)

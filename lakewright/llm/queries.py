@@ -16,6 +16,7 @@ from lakewright.llm.packing import pack_documents
 from lakewright.llm.quality import with_quality
 from lakewright.llm.token_counts import with_token_counts
 from lakewright.llm.top_k import quantized, top_k_search
+from lakewright.runtime.sizes import spread
 from lakewright.runtime.workspace import scratch_folder
 
 COUNTING_VOCABULARY, TOKEN_LIMIT = "byte_bpe_50k.json", 512
@@ -32,15 +33,22 @@ URL_RULES = (
 )
 VECTOR_SCALE, QUERY_EVERY, NEIGHBOURS = 64, 20, 20
 
+_SMALLEST_SPLIT_BYTES = 4 << 20
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet``, a file or a folder."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``documents``, dealt out to all cores if there are too few for Spark to give each core a split."""
+    return spread(read_corpus_table(spark, data_dir, "documents"), _SMALLEST_SPLIT_BYTES)
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bytes and tokens of every document, and whether it is over the token limit."""
-    counted = with_token_counts(read_corpus_table(spark, data_dir, "documents"), tokenizer_file(COUNTING_VOCABULARY))
+    counted = with_token_counts(read_documents(spark, data_dir), tokenizer_file(COUNTING_VOCABULARY))
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
 
 
@@ -79,7 +87,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         spans = F.concat(*map(of_kind, kinds))
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
-    return pii.with_personal_data(read_corpus_table(spark, data_dir, "documents")).select(
+    return pii.with_personal_data(read_documents(spark, data_dir)).select(
         "doc_id",
         *[F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in BASE_KINDS],
         F.sha2(listed(BASE_KINDS), 256).alias("base_sha256"),
@@ -89,7 +97,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all token ids as Huffman-coded files, and describe every document as it is decoded from them."""
-    folder, docs = scratch_folder(spark, "tokens"), read_corpus_table(spark, data_dir, "documents")
+    folder, docs = scratch_folder(spark, "tokens"), read_documents(spark, data_dir)
     token_files.write_token_files(docs, tokenizer_file(TRAINING_VOCABULARY), folder, end_id=END_ID)
     decoded = token_files.read_token_files(spark, folder)
     return decoded.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
@@ -104,7 +112,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main counts of every document, whether the quality rules keep it, and which of them it breaks."""
     base_failed = F.arrays_overlap("failed_rules", F.lit(list(BASE_RULES))).alias("base_failed")
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    judged = with_quality(read_corpus_table(spark, data_dir, "documents"))
+    judged = with_quality(read_documents(spark, data_dir))
     failed_rules = F.array_join("failed_rules", ",").alias("failed_rules")
     return judged.select("doc_id", *counts, base_failed, "kept", failed_rules)
 
@@ -116,7 +124,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near copies, by a similarity of at least 0.8 on five-word shingles."""
-    return jaccard_components(read_corpus_table(spark, data_dir, "documents"))
+    return jaccard_components(read_documents(spark, data_dir))
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -171,7 +171,7 @@ def _first_ids_of_files(tokenized: DataFrame, file_tokens: int) -> np.ndarray:
     """The document ids at which a new file begins, from a few documents per file that are drawn by their length."""
     spacing = max(file_tokens // _SAMPLES_PER_FILE, 1)
     drawn = tokenized.where(F.isnotnull("doc_id") & (F.pmod(F.xxhash64("doc_id"), F.lit(spacing)) < F.col("tokens")))
-    drawn = drawn.select("doc_id", "tokens").toArrow().sort_by("doc_id")
+    drawn = drawn.groupBy("doc_id").agg(F.sum("tokens").alias("tokens")).toArrow().sort_by("doc_id")
     files = arrays.balanced_slices(np.maximum(drawn["tokens"].to_numpy(), spacing), file_tokens)
     return np.unique(drawn["doc_id"].to_numpy()[[file.start for file in files[1:]]])
 

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from lakewright.llm import queries
 from lakewright.llm.encoder import tokenizer_file
-from lakewright.llm.packing import best_fit_decreasing, pack_documents
+from lakewright.llm.packing import assemble_sequences, best_fit_decreasing, pack_documents
 from tests.llm.support import ODD_TEXTS, corpus_sql, documents, plain_ids, prose, unpack_ids
 from tests.support import bag, physical_plan
 
@@ -55,6 +55,17 @@ def test_every_id_of_odd_rows_lies_in_one_piece(spark):
     assert Counter((key, *ids) for (key, _), ids in rebuilt.items()) == expected
 
 
+def test_sequences_are_assembled_longest_piece_first_and_padded(spark):
+    docs = documents(spark, [(1, "b"), (2, "a a a"), (3, "c " * 6)]).coalesce(1)
+    pieces = pack_documents(docs, tokenizer_file(VOCABULARY), end_id=2, window=7)
+    a, b, c = plain_ids(VOCABULARY, "a b c")
+    sequences = sorted(assemble_sequences(pieces, pad_id=300, window=7).collect())
+    assert [(unpack_ids(ids), doc_ids, lengths) for _, ids, doc_ids, lengths in sequences] == [
+        ([c, c, c, c, c, c, 2], [3], [7]),
+        ([a, a, a, 2, b, 2, 300], [2, 1], [4, 2]),
+    ]
+
+
 def test_the_order_of_arrival_decides_no_tie(spark):
     rows = [(number, "equally long") for number in range(30)]
     tables = [documents(spark, own).coalesce(1) for own in (rows, rows[::-1], [])]

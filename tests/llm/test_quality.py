@@ -65,10 +65,17 @@ def test_the_table_and_the_languages_are_parameters(spark):
         with_quality(docs, [Threshold("charm")])
 
 
-def test_the_query_is_a_projection_that_agrees_with_the_labels(spark):
+def test_the_rules_are_a_projection_that_a_filter_evaluates_once(spark, sample):
+    judged = with_quality(queries.read_corpus_table(spark, sample, "documents"))
+    assert not runs_python(judged) and not re.search("Exchange|Generate", physical_plan(judged))
+    for rows in (judged, judged.where("kept").select("doc_id")):
+        assert physical_plan(rows).count("sort_array") == 1
+
+
+def test_the_query_agrees_with_the_labels(spark):
     data_dir = sample_tables("sf0.01")
     result = queries.quality_verdicts(spark, data_dir)
-    assert not runs_python(result) and not re.search("Exchange|Generate", physical_plan(result))
+    assert not runs_python(result)
     rows = {row.doc_id: row for row in result.collect()}
     labelled = "SELECT doc_id, text, quality FROM documents LEFT JOIN labels USING (doc_id)"
     for key, text, quality in corpus_sql(data_dir, labelled):

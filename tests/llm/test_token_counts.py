@@ -69,9 +69,13 @@ def test_odd_rows_are_counted_and_kept(spark):
     assert with_token_counts(documents(spark, []), tokenizer_file(VOCABULARY)).collect() == []
 
 
-def test_the_query_counts_every_document_without_a_shuffle(spark, sample):
+def test_counting_needs_no_shuffle(spark, sample):
+    docs = queries.read_corpus_table(spark, sample, "documents")
+    assert "Exchange" not in physical_plan(with_token_counts(docs, tokenizer_file(VOCABULARY)))
+
+
+def test_the_query_counts_every_document(spark, sample):
     result = queries.token_counts(spark, sample)
-    assert "Exchange" not in physical_plan(result)
     texts = corpus_sql(sample, "SELECT doc_id, text FROM documents")
     counts = [(key, len(text.encode()), len(plain_ids(VOCABULARY, text))) for key, text in texts]
     assert bag(result) == Counter((*row, row[-1] > 512) for row in counts)
