@@ -53,7 +53,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take ``documents`` through all stages, each of which is written as Parquet and read again by the next."""
-    docs = queries.read_corpus_table(spark, sf_dir, "documents")
+    docs = queries.read_documents(spark, sf_dir)
     *earlier, (last_name, last_stage) = STAGES
     with scratch_scope(spark) as keep:
         for name, stage in earlier:
