@@ -229,10 +229,12 @@ def test_the_categories_of_held_out_videos_do_not_reach_the_model(spark, sample,
 
 def test_no_prediction_of_views_sees_a_later_day(spark, sample):
     statistics = read_table(spark, sample, "video_statistics")
-    tested = F.try_to_date("trending_date", "yy.dd.MM") >= "2024-05-15"
+    days = sorted(day for (day,) in next_day.observations(statistics).dropna().select("trending_day").collect())
+    cutoff = days[len(days) // 2] + timedelta(1)
+    tested = F.try_to_date("trending_date", "yy.dd.MM") >= cutoff
     altered = statistics.withColumn("views", F.col("views") * F.when(tested, 9).otherwise(1))
     first, second = (
-        next_day.train_and_predict(rows, "2024-05-15").where("trending_day < '2024-05-15'").collect()
+        next_day.train_and_predict(rows, cutoff).where(F.col("trending_day") < cutoff).collect()
         for rows in (statistics, altered)
     )
     assert sum(step.next_views for step in first) < sum(step.next_views for step in second)
