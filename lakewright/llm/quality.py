@@ -19,10 +19,9 @@ STOP_WORDS = {
 # In Java's patterns, white space is U+0020 and U+0009 to U+000D.
 _WORD = r"\S+"
 _SYMBOL = r"[#*$%&|<>]"
-_WORD_WITHOUT_LETTER = r"(?<!\S)[^\s\p{L}]++(?!\S)"
 _BULLET_LINE = r"^\s*+[-*•‣◦]"
-_ELLIPSIS_LINE = r"(?:\.\.\.|…)\s*+$"
 _REPEAT_WIDTH = 3
+_START_BITS = 31
 
 # What a rule can limit, from a text's counts. A ratio with nothing to divide by is null and breaks no rule.
 MEASURES: dict[str, Callable[[Column], Column]] = {
@@ -96,13 +95,13 @@ def with_quality(
             "n_words": F.size(words),
             "word_chars": F.length(F.array_join(words, "")),
             "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
-            "n_letterless_words": F.regexp_count(text, F.lit(_WORD_WITHOUT_LETTER)),
+            "n_letterless_words": _how_many(words, _has_no_letter),
             "n_stop_words": F.when(has_stop_words, _how_many(words, lambda word: F.lower(word).isin(all_stop_words))),
             "n_repeat_words": _repeated_words(words),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_bullet_lines": _how_many(lines, lambda line: line.rlike(_BULLET_LINE)),
-            "n_ellipsis_lines": _how_many(lines, lambda line: line.rlike(_ELLIPSIS_LINE)),
+            "n_ellipsis_lines": _how_many(lines, _ends_in_ellipsis),
         }
 
     def assess(words: Column, lines: Column) -> Column:
@@ -126,20 +125,42 @@ def _how_many(items: Column, condition: Callable[[Column], Column]) -> Column:
     return F.size(F.filter(items, condition))
 
 
+def _has_no_letter(word: Column) -> Column:
+    # Most words begin with a to z, which spares them the pattern.
+    return ((word < "a") | (word >= "{")) & ~word.rlike(r"\p{L}")
+
+
+def _ends_in_ellipsis(line: Column) -> Column:
+    return let(F.rtrim(line, F.lit(" \t\v\f\r")), lambda bare: bare.endswith("...") | bare.endswith("…"))
+
+
 def _repeated_words(words: Column) -> Column:
-    """Sorting the windows puts equal ones side by side, so a text of n words takes n log n steps."""
+    """Sorting puts equal windows side by side, so a text of n words takes n log n steps.
+
+    All windows are sorted as numbers made of their hash and start. Only those that share a hash are compared as text.
+    """
+
+    def window(start: Column) -> list[Column]:
+        return [words[start], *[words[start + step] for step in range(1, _REPEAT_WIDTH)]]
+
+    def suspects(keys: Column) -> Column:
+        later = F.sequence(F.lit(1), F.size(keys) - 1)
+        hits = F.filter(later, lambda at: F.shiftright(keys[at].bitwiseXOR(keys[at - 1]), _START_BITS) == 0)
+        return F.array_distinct(F.flatten(F.transform(hits, lambda at: F.array(keys[at - 1], keys[at]))))
 
-    def window(start: Column) -> Column:
-        content = F.concat_ws(" ", *[words[start + step] for step in range(_REPEAT_WIDTH)])
-        return F.struct(content.alias("content"), start.alias("start"))
+    def spelled_out(key: Column) -> Column:
+        start = key.bitwiseAND(2**_START_BITS - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("content"), start.alias("start"))
 
     def covered(windows: Column) -> Column:
         def has_twin(own: Column, at: Column) -> Column:
             return (own.content == F.get(windows, at - 1).content) | (own.content == F.get(windows, at + 1).content)
 
         starts = F.filter(windows, has_twin).start
-        places = F.transform(starts, lambda start: F.sequence(start, start + (_REPEAT_WIDTH - 1)))
+        places = F.transform(starts, lambda start: F.array(*[start + step for step in range(_REPEAT_WIDTH)]))
         return F.size(F.array_distinct(F.flatten(places)))
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - _REPEAT_WIDTH), window)
+    starts = F.sequence(F.lit(0), F.size(words) - _REPEAT_WIDTH)
+    keys = F.transform(starts, lambda start: F.shiftleft(F.hash(*window(start)).cast("bigint"), _START_BITS) + start)
+    windows = F.transform(let(F.sort_array(keys), suspects), spelled_out)
     return F.when(F.size(words) > _REPEAT_WIDTH, let(F.sort_array(windows), covered)).otherwise(0)

@@ -69,7 +69,7 @@ def test_the_rules_are_a_projection_that_a_filter_evaluates_once(spark, sample):
     judged = with_quality(queries.read_corpus_table(spark, sample, "documents"))
     assert not runs_python(judged) and not re.search("Exchange|Generate", physical_plan(judged))
     for rows in (judged, judged.where("kept").select("doc_id")):
-        assert physical_plan(rows).count("sort_array") == 1
+        assert physical_plan(rows).partition("FileScan")[0].count("array_join") == 1
 
 
 def test_the_query_agrees_with_the_labels(spark):
