@@ -76,7 +76,8 @@ def backslash_fields(record: Column) -> Column:
         inner = F.regexp_replace(field, rf"(?s)\A{_BACKSLASH_ENCLOSED}\z", "$1")
         return F.when(field.startswith('"'), F.regexp_replace(inner, r'\\(["\\])', "$1")).otherwise(field)
 
-    return F.transform(_split(record, _BACKSLASH_FIELD), unquote)
+    unquoted = F.transform(_split(record, _BACKSLASH_FIELD), unquote)
+    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
 
 
 def _split(record: Column, field_pattern: str) -> Column:

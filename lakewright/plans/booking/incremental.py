@@ -32,6 +32,8 @@ class IncrementalGroupBooking:
         if self.functional.is_complete(number):
             return
         for history in (self._requests, self._movements):
+            if (last := history.latest()) not in (None, number) and not self.functional.is_complete(last):
+                raise ValueError(f"load {last} stopped halfway and must be repeated first")
             history.compact(number)
         requests, movements, airports = landed.validated()
         write_batches(number, (self._requests, requests), (self._movements, movements))

@@ -57,7 +57,10 @@ class PublishedTable:
         return number
 
     def activate(self, number: int) -> None:
-        """Show a staged publication, and then clear away what is no longer kept."""
+        """Show a staged publication, and then clear away what is no longer kept.
+
+        An ordinary table of the same name is first renamed to ``<name>_v0``; only then is the name briefly absent.
+        """
         query = f"SELECT * FROM {self._version(number)}"
         if self.spark.catalog.tableExists(self.name) and describe(self.spark, self.name)["type"] != "VIEW":
             self.spark.sql(f"ALTER TABLE {self.name} RENAME TO {self._version(0)}")

@@ -33,6 +33,8 @@ MANIFEST_SCHEMA = schema_of(stored_name=STRING, file_name=STRING, arrived_at=TIM
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 # A piece has this many bytes for each row that a task should get.
 _PIECE_BYTES_PER_ROW = 16
+# Opening a file counts as reading this much, so that very many tiny files are spread over tasks too.
+_OPENING_COST_BYTES = 1024
 
 
 def list_files(spark: SparkSession, *paths: str) -> DataFrame:
@@ -65,7 +67,8 @@ class ChosenFiles:
         self._tolerated = tolerated
         self._piece_bytes = rows_per_task(listing.sparkSession) * _PIECE_BYTES_PER_ROW
         size = F.when(self.to_read, F.col("size"))
-        self.listing, found = materialize_and_measure(listing, "files", total=F.sum(size), largest=F.max(size))
+        measures = {"total": F.sum(size + _OPENING_COST_BYTES), "largest": F.max(size)}
+        self.listing, found = materialize_and_measure(listing, "files", **measures)
         self._tasks = tasks_for_text(listing.sparkSession, found["total"] or 0)
         self._all_in_one_piece = (found["largest"] or 0) <= self._piece_bytes
 

@@ -103,6 +103,8 @@ def test_loads_append_and_can_be_repeated(spark, awkward, tmp_path):
 
     table.load(2, second)
     Path(tmp_path, "functional/group_booking/batch_no=2/_SUCCESS").unlink()
+    with pytest.raises(ValueError, match="load 2 stopped"):
+        table.load(3, second)
     for _ in ("restart", "repetition"):
         table.load(2, second)
     assert set(first_files) < set(data_files(tmp_path / "functional"))
