@@ -77,8 +77,8 @@ def with_quality(
     in a three-word window that occurs more than once), ``n_lines``, ``n_dup_lines`` (equal to an earlier one),
     ``n_bullet_lines`` and ``n_ellipsis_lines``.
 
-    The stop words of all listed languages count, so a wrong or null label does no harm. In a text labelled with
-    another language their number is null, which breaks no rule.
+    Stop words count in any case, also before a comma or full stop. Those of all listed languages count, so a wrong
+    or null label does no harm. In a text labelled with another language their number is null, which breaks no rule.
 
     A null text has no words, like an empty one. Every row stays and is judged alone, and an empty table gives an
     empty result. Other columns pass through; those named like the added ones are replaced.
@@ -88,7 +88,7 @@ def with_quality(
     text = F.coalesce(text_column, F.lit(""))
     language = F.col(language_column) if language_column else F.lit(None)
     has_stop_words = language.isNull() | language.isin(*stop_words)
-    all_stop_words = sorted({word for words in stop_words.values() for word in words})
+    all_stop_words = sorted({word + mark for words in stop_words.values() for word in words for mark in ("", ",", ".")})
 
     def count(words: Column, lines: Column) -> dict[str, Column]:
         return {

@@ -56,6 +56,10 @@ def test_each_rule_rejects_by_itself(spark):
     assert [(",".join(row.failed_rules), row.kept) for row in judged] == [(name, not name) for name in cases]
 
 
+def test_stop_words_count_in_any_case_and_before_punctuation(spark):
+    assert with_quality(documents(spark, [(1, "The theory, and, FÜR of.")])).first().n_stop_words == 4
+
+
 def test_the_table_and_the_languages_are_parameters(spark):
     docs = documents(spark, [(1, " ".join(f"{word}x" for word in prose(0, 60).split()))])
     assert with_quality(docs.withColumn("lang", F.lit("fi"))).first().kept
