@@ -91,9 +91,9 @@ def test_flatten_objects_finds_and_types_every_member(spark):
     assert bag(flat) == Counter([(None, True, "[1]", 1.0, "1"), ("?", None, None, 2.5, "y")])
 
 
-def test_flatten_objects_refuses_too_many_members(spark):
-    with pytest.raises(ValueError, match="more than 2"):
-        flatten_objects(objects(spark, {"a": 1, "b": 2}, {"c": 3}), "item", max_columns=2)
+def test_flatten_objects_keeps_surplus_members_in_a_map(spark):
+    flat = flatten_objects(objects(spark, {"a": 1, "b": 2}, {"c": 3}), "item", max_columns=2)
+    assert list(map(tuple, flat.orderBy("a").collect())) == [(None, None, {'["c"]': "3"}), (1, 2, {})]
 
 
 def test_a_dimension_in_two_roles(spark):
