@@ -10,6 +10,9 @@ that product is too small to matter, and bounds that follow from the sets' sizes
    every true partner does (prefix filtering; Bayardo, Ma and Srikant, 2007).
 4. Each tile accumulates its overlaps and keeps the pairs that reach the bound for their sizes. It reports one line
    per row, never the pairs, so a group of near copies yields no flood of them.
+
+Where only the components are wanted, a link between two rows that are known to be connected adds nothing. The blocks
+of a large group are then first multiplied in a ring, and the rows that this connects are never compared again.
 """
 
 from collections.abc import Iterator
@@ -40,6 +43,8 @@ _ENTRIES_PER_BLOCK = 2_500_000
 _ENTRIES_PER_ROW = 1024
 _SAMPLED_ROWS_PER_HOT_COLUMN = 50
 _MAX_HOT_COLUMNS = 1 << 20
+# The ``cluster`` of the rows that are not known to be connected with many others.
+_LOOSE = -1
 
 # A column's number is the binary logarithm of its frequency, followed by this many bits of its hash.
 _HASH_BITS = 58
@@ -52,6 +57,7 @@ def jaccard_components(
     *,
     threshold: float = 0.8,
     width: int = 5,
+    count_links: bool = True,
     block_rows: int = 1024,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -62,10 +68,11 @@ def jaccard_components(
     words of a shorter text. Shingles and whole sets are compared by hashes; nothing else is approximate.
 
     Returns a row per document: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links lead to,
-    its own included) and ``n_links`` (the other documents that it is linked with).
+    its own included) and, with ``count_links``, ``n_links`` (the other documents that it is linked with).
 
-    Documents with equal sets are one row of the matrix, so any number of copies is cheap. A group of n different
-    near copies costs (n / ``block_rows``) squared tiles, which spread over all tasks.
+    Documents with equal sets are one row of the matrix, so any number of copies is cheap. Counting the links within
+    a group of n different near copies costs (n / ``block_rows``) squared tiles, which spread over all tasks. Without
+    ``count_links`` such a group costs about n / ``block_rows`` tiles, and the components are the same.
 
     A text that is null or has no words is linked with nothing. Rows with a repeated or null id are documents of
     their own, and a component without any id has a null ``component_id``. Other columns are ignored, and an empty
@@ -85,16 +92,15 @@ def jaccard_components(
         sets = materialize(sets.withColumn("node", F.monotonically_increasing_id()), "sets")
         shared = _shared_entries(texts.select("text"), width, documents, entries or 0)
         rows = materialize(_promising_rows(shared, bound), "rows")
-        tiles = _tile_members(rows, bound, block_rows).join(sets.drop("first"), _SET)
-        links = materialize(_multiply(tiles.join(rows.select(*_SET, "columns"), _SET), bound), "links")
-        labels = keep(_label_sets(sets, links), "set-labels")
+        labels = keep(_label_sets(sets, _links(sets, rows, bound, block_rows, count_links)), "set-labels")
 
-    return salted_join(members, labels, _SET, "left").select(
+    found = salted_join(members, labels, _SET, "left").select(
         "doc_id",
         F.col("size").cast("bigint").alias("n_shingles"),
         F.coalesce("component_id", "doc_id").alias("component_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
     )
+    return found if count_links else found.drop("n_links")
 
 
 def drop_near_duplicates(
@@ -104,7 +110,9 @@ def drop_near_duplicates(
 
     Of rows that agree in id and text, one stays. A row without id can stand for no component, and goes.
     """
-    found = jaccard_components(docs, threshold=threshold, width=width, id_column=id_column, text_column=text_column)
+    found = jaccard_components(
+        docs, threshold=threshold, width=width, count_links=False, id_column=id_column, text_column=text_column
+    )
     first = free_name(docs, "first")
     firsts = found.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias(first))
     return docs.join(firsts, F.col(id_column) == F.col(first), "left_semi").dropDuplicates([id_column, text_column])
@@ -206,15 +214,58 @@ def _promising_rows(shared: DataFrame, bound: Fraction) -> DataFrame:
     return shared.groupBy("block").applyInArrow(assemble, schema)
 
 
-def _tile_members(rows: DataFrame, bound: Fraction, block_rows: int) -> DataFrame:
-    """Which sets take part in the tile of the blocks ``low`` and ``high``, and whether they lie ``in_low``."""
+def _links(sets: DataFrame, rows: DataFrame, bound: Fraction, block_rows: int, count_links: bool) -> DataFrame:
+    """The lines of :func:`_multiply`: for every link once, or without ``count_links`` for enough to connect as much."""
+
+    def multiplied(members: DataFrame) -> DataFrame:
+        tiles = members.join(sets.drop("first"), _SET).join(rows.select(*_SET, "columns"), _SET)
+        return materialize(_multiply(tiles, bound), "links")
+
+    placed = _with_block_counts(rows.withColumn("cluster", F.lit(_LOOSE)), block_rows)
+    crowded = placed.where("blocks > 1")
+    if count_links or crowded.isEmpty():
+        return multiplied(_tile_members(placed, bound, block_rows))
+    ring_links = multiplied(_ring_members(crowded))
+    placed = _with_block_counts(_with_clusters(rows, sets, ring_links, block_rows), block_rows)
+    return ring_links.union(multiplied(_tile_members(placed, bound, block_rows)))
+
+
+def _with_block_counts(rows: DataFrame, block_rows: int) -> DataFrame:
+    """Add the number of ``blocks`` over which the rows of the same anchor and cluster are dealt."""
+    family = ["anchor", "cluster"]
     load = F.sum(F.greatest(F.col("entries"), F.lit(_ENTRIES_PER_ROW))) / (block_rows * _ENTRIES_PER_ROW)
-    crowded = materialize(rows.groupBy("anchor").agg(F.ceil(load).alias("blocks")).where("blocks > 1"), "anchors")
-    block = F.xxhash64("anchor", F.pmod("digest", F.coalesce("blocks", F.lit(1))))
-    placed = salted_join(rows, crowded, ["anchor"], "left", salt_by=["digest"])
-    prefixes = placed.select(*_SET, block.alias("block"), F.explode(F.slice("columns", 1, "prefix")).alias("column"))
+    crowded = materialize(rows.groupBy(family).agg(F.ceil(load).alias("blocks")).where("blocks > 1"), "anchors")
+    return salted_join(rows, crowded, family, "left", salt_by=["digest"]).fillna({"blocks": 1})
+
+
+def _block(step: int = 0) -> Column:
+    """A row's block, or the one ``step`` places further in the ring of the blocks of its anchor and cluster."""
+    return F.xxhash64("anchor", "cluster", F.pmod(F.pmod("digest", "blocks") + step, "blocks"))
+
+
+def _ring_members(placed: DataFrame) -> DataFrame:
+    """Like :func:`_tile_members`, for the tiles of each whole block with the next one of its ring."""
+    sides = [
+        F.struct(_block(step).alias("low"), _block(step + 1).alias("high"), F.lit(step == 0).alias("in_low"))
+        for step in (-1, 0)
+    ]
+    return placed.select(F.inline(F.array(*sides)), *_SET)
 
-    postings = prefixes.groupBy("column", "block").agg(
+
+def _with_clusters(rows: DataFrame, sets: DataFrame, links: DataFrame, block_rows: int) -> DataFrame:
+    """Add a ``cluster`` to the rows that ``links`` connect. Too few to fill a block stay loose, so tiles stay full."""
+    parts = materialize(_components(links), "parts")
+    large = materialize(parts.groupBy("component").count().where(F.col("count") >= block_rows), "large-parts")
+    clustered = salted_join(parts, large, ["component"], "left_semi").join(sets, "node").select(*_SET, "component")
+    joined = rows.join(materialize(clustered, "clusters"), _SET, "left")
+    return joined.withColumn("cluster", F.coalesce("component", F.lit(_LOOSE)))
+
+
+def _tile_members(placed: DataFrame, bound: Fraction, block_rows: int) -> DataFrame:
+    """Which sets take part in the tile of the blocks ``low`` and ``high``, and whether they lie ``in_low``."""
+    column = F.explode(F.slice("columns", 1, "prefix")).alias("column")
+    prefixes = placed.select(*_SET, "cluster", _block().alias("block"), column)
+    postings = prefixes.groupBy("column", "cluster", "block").agg(
         F.collect_list(F.struct(*_SET)).alias("sets"),
         F.count("*").alias("height"),
         F.min("size").cast("bigint").alias("smallest"),
@@ -225,7 +276,7 @@ def _tile_members(rows: DataFrame, bound: Fraction, block_rows: int) -> DataFram
         return F.col(f"{small}.largest") * bound.denominator >= F.col(f"{large}.smallest") * bound.numerator
 
     own, other = F.col("own.block"), F.col("other.block")
-    meetings = postings.alias("own").join(postings.drop("sets").alias("other"), "column")
+    meetings = _meetings(materialize(postings, "postings"), block_rows)
     meetings = meetings.where(within_reach("own", "other") & within_reach("other", "own"))
     sides = meetings.where((own != other) | (F.col("own.height") > 1)).groupBy(
         F.least(own, other).alias("low"), F.greatest(own, other).alias("high"), (own <= other).alias("in_low")
@@ -236,6 +287,20 @@ def _tile_members(rows: DataFrame, bound: Fraction, block_rows: int) -> DataFram
     return members.select("low", "high", "in_low", F.inline(once))
 
 
+def _meetings(postings: DataFrame, block_rows: int) -> DataFrame:
+    """Each posting as ``own`` beside every ``other`` one of its column, unless both lie in the same cluster.
+
+    A column's postings are split by cluster and into lanes of about a block's rows, and the others are sent to each
+    lane without their sets. So a frequent column is many join keys, and a cluster's own pairs are never listed.
+    """
+    lanes = postings.groupBy("column", "cluster").agg(F.ceil(F.sum("height") / block_rows).alias("lanes"))
+    hosts = postings.join(lanes, ["column", "cluster"]).withColumn("lane", F.pmod("block", "lanes"))
+    guests = postings.select("column", F.col("cluster").alias("home"), "block", "smallest", "largest")
+    guests = guests.join(lanes, "column").where((F.col("home") != F.col("cluster")) | (F.col("home") == _LOOSE))
+    guests = guests.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
+    return hosts.alias("own").join(guests.alias("other"), ["column", "cluster", "lane"])
+
+
 def _multiply(tiles: DataFrame, bound: Fraction) -> DataFrame:
     """Per tile and linked ``node``: how many documents it ``links`` to there, and the ``root`` of its part."""
 
@@ -271,11 +336,14 @@ def _roots(sources: np.ndarray, targets: np.ndarray, nodes: int) -> np.ndarray:
     return roots
 
 
+def _components(links: DataFrame) -> DataFrame:
+    return connected_components(links.select(F.col("node").alias("source"), F.col("root").alias("target")))
+
+
 def _label_sets(sets: DataFrame, links: DataFrame) -> DataFrame:
     """The ``component_id`` and ``n_links`` of the members of each set that has a copy or a link."""
-    components = connected_components(links.select(F.col("node").alias("source"), F.col("root").alias("target")))
     degrees = links.groupBy("node").agg(F.sum("links").alias("links"))
-    joined = sets.join(degrees, "node", "left").join(components, "node", "left")
+    joined = sets.join(degrees, "node", "left").join(_components(links), "node", "left")
     n_links = F.col("copies") - 1 + F.coalesce("links", F.lit(0))
     linked = joined.select(*_SET, "first", F.coalesce("component", "node").alias("component"), n_links.alias("n_links"))
     linked = materialize(linked.where("n_links > 0"), "linked-sets")

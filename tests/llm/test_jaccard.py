@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from lakewright.llm import queries
+from lakewright.llm import jaccard, queries
 from lakewright.llm.incidence import overlaps
 from lakewright.llm.jaccard import drop_near_duplicates, jaccard_components
 from lakewright.runtime.sizes import ROWS_PER_TASK_SETTING
@@ -72,6 +72,29 @@ def test_hot_columns_and_groups_larger_than_a_block(spark, percent, width):
     assert result == plain_components(rows, percent, width)
 
 
+def test_components_are_the_same_without_counting_links(spark):
+    rows = odd_corpus()
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        result = bag(jaccard_components(documents(spark, rows), count_links=False, block_rows=4))
+    assert result == Counter(row[:-1] for row in plain_components(rows).elements())
+
+
+def test_a_large_group_costs_linear_work_without_counting_links(spark, monkeypatch):
+    multiplied, multiply = [], jaccard._multiply
+
+    def counted(tiles, bound):
+        multiplied.append(tiles.count())
+        return multiply(tiles, bound)
+
+    monkeypatch.setattr(jaccard, "_multiply", counted)
+    text = prose(7, 100)
+    rows = [(key, f"{text} w{key}") for key in range(2000)]
+    result = jaccard_components(documents(spark, rows), count_links=False, block_rows=50)
+    assert bag(result, "component_id") == {(0,): len(rows)}
+    # Counting links would put each row into 40 tiles.
+    assert sum(multiplied) == 2 * len(rows)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")], [(1, "nothing"), (2, "shared")]])
 def test_a_corpus_without_links(spark, rows):
     assert bag(jaccard_components(documents(spark, rows))) == plain_components(rows)
