@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.llm.encoder import load_encoder
+from lakewright.llm.piece_counter import load_piece_counter
 from lakewright.runtime.tasks import ship_library
 
 
@@ -12,16 +13,18 @@ def with_token_counts(docs: DataFrame, tokenizer_path: str, *, text_column: str
     """Add ``n_bytes`` (UTF-8) and ``n_tokens`` of every whole text, without a shuffle.
 
     An Arrow function encodes batches of equal size in bytes, cuts long texts at boundaries that change no token,
-    and hands only the lengths back to Spark. Special strings in a text count as the tokenizer's special tokens.
+    and hands only the lengths back to Spark. A vocabulary ending in ``.model`` is read by ``sentencepiece``, any other
+    by ``tokenizers``, and special strings in a text count as that library has it by default.
 
     A null or empty text has 0 of both. Every row stays, repeated or not, and an empty table gives an empty result.
     Other columns pass through, nulls included; those named like the added ones are replaced.
     """
     ship_library(docs.sparkSession)
+    load = load_piece_counter if tokenizer_path.endswith(".model") else load_encoder
 
     @F.arrow_udf("bigint")
     def count_tokens(texts: pa.Array) -> pa.Array:
-        return pa.array(load_encoder(tokenizer_path).lengths(texts))
+        return pa.array(load(tokenizer_path).lengths(texts))
 
     text = F.coalesce(text_column, F.lit(""))
     return docs.withColumns({"n_bytes": F.octet_length(text).cast("bigint"), "n_tokens": count_tokens(text)})

@@ -7,16 +7,19 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, pre_tokenizers
 
 from lakewright.llm import queries
-from lakewright.llm.encoder import Encoder, tokenizer_file
 from lakewright.llm.arrays import byte_weights, rebatched
+from lakewright.llm.encoder import Encoder, tokenizer_file
+from lakewright.llm.piece_counter import PieceCounter
 from lakewright.llm.token_counts import with_token_counts
 from tests.llm.support import ODD_TEXTS, corpus_sql, documents, plain_ids, prose
 from tests.support import bag, physical_plan
 
 VOCABULARY = queries.COUNTING_VOCABULARY
+PIECE_MODEL = "piece_bpe_32k.model"
 FRAGMENTS = [*"aZs19 ,.'|<>!\n\r\t\x0b\x1c\x85\xa0é\u0301\u0338\u180e\u2003\u3000Σß漢😀", "'ll", "  ", "<|endoftext|>"]
 
 
@@ -69,6 +72,28 @@ def test_odd_rows_are_counted_and_kept(spark):
     assert with_token_counts(documents(spark, []), tokenizer_file(VOCABULARY)).collect() == []
 
 
+@pytest.fixture(scope="module")
+def pieces() -> tuple[SentencePieceProcessor, PieceCounter]:
+    """A SentencePiece model, and a counter that cuts wherever it may."""
+    model = SentencePieceProcessor(model_file=tokenizer_file(PIECE_MODEL))
+    return model, PieceCounter(model, fragment_bytes=1)
+
+
+@settings(max_examples=400, deadline=None, database=None)
+@given(st.lists(st.none() | st.lists(st.sampled_from([*FRAGMENTS, "a b", "\u2581", "<s>"])).map("".join), max_size=5))
+def test_any_text_has_the_pieces_of_encoding_it_whole(pieces, texts):
+    model, counter = pieces
+    assert counter.lengths(pa.array(texts, pa.string())).tolist() == [len(model.encode(text or "")) for text in texts]
+
+
+def test_odd_rows_are_counted_with_a_piece_model(spark, pieces):
+    model, counter = pieces
+    assert list(counter.fragments(b"one two  three four")) == [b"one", b"two  three", b"four"]
+    rows = [*enumerate(ODD_TEXTS), (51, prose(2, 250_000)), (52, "after a long one")]
+    counted = with_token_counts(documents(spark, rows).coalesce(1), tokenizer_file(PIECE_MODEL))
+    assert bag(counted, "doc_id", "n_tokens") == Counter((key, len(model.encode(text or ""))) for key, text in rows)
+
+
 def test_counting_needs_no_shuffle(spark, sample):
     docs = queries.read_corpus_table(spark, sample, "documents")
     assert "Exchange" not in physical_plan(with_token_counts(docs, tokenizer_file(VOCABULARY)))
