@@ -32,7 +32,7 @@ from lakewright.operators.components import connected_components
 from lakewright.operators.skew import salted_join
 from lakewright.runtime.sizes import rows_per_task
 from lakewright.runtime.tasks import ship_library
-from lakewright.runtime.workspace import materialize, scratch_scope
+from lakewright.runtime.workspace import materialize, materialize_and_measure, scratch_scope
 from lakewright.session import setting, shuffle_partitions
 
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -106,16 +106,31 @@ def jaccard_components(
 def drop_near_duplicates(
     docs: DataFrame, *, threshold: float = 0.8, width: int = 5, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """Keep the document with the smallest id of each of the :func:`jaccard_components`, with all its columns.
+    """Keep exactly one row of each of the :func:`jaccard_components`, with all its columns.
 
-    Of rows that agree in id and text, one stays. A row without id can stand for no component, and goes.
+    It is the row with the smallest id. Rows without id come last and ties go by a hash of the text, so a document
+    that has no copy stays whatever its id. Of rows that agree in id and text, one stays even if they have no words.
+
+    Only the surplus rows are listed. While that list fits a broadcast, the texts are filtered where they lie;
+    beyond that they are shuffled once. An empty table gives an empty result.
     """
+    key = free_name(docs, "row_key")
+    precedence = F.isnull(id_column).alias("no_id"), F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text")
+    keyed = docs.withColumn(key, F.struct(*precedence))
     found = jaccard_components(
-        docs, threshold=threshold, width=width, count_links=False, id_column=id_column, text_column=text_column
+        keyed, threshold=threshold, width=width, count_links=False, id_column=key, text_column=text_column
     )
-    first = free_name(docs, "first")
-    firsts = found.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias(first))
-    return docs.join(firsts, F.col(id_column) == F.col(first), "left_semi").dropDuplicates([id_column, text_column])
+    judged = found.select(F.col("doc_id").alias(key), (F.col("doc_id") == F.col("component_id")).alias("first"))
+    surplus = judged.groupBy(key, "first").count().where(~F.col("first") | (F.col("count") > 1))
+    surplus, measured = materialize_and_measure(surplus, "surplus", repeated_firsts=F.count_if("first"))
+
+    def matched(listed: DataFrame, how: str) -> DataFrame:
+        return salted_join(keyed, listed.select(key), [key], how, sized_by=judged, salt_by=[key])
+
+    kept = matched(surplus, "left_anti")
+    if measured["repeated_firsts"]:
+        kept = kept.union(matched(surplus.where("first"), "left_semi").dropDuplicates([key]))
+    return kept.drop(key)
 
 
 def _members(texts: DataFrame, width: int) -> DataFrame:

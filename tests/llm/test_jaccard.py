@@ -17,6 +17,8 @@ from lakewright.session import setting
 from tests.llm.support import ODD_TEXTS, corpus_sql, documents, prose
 from tests.support import bag, sample_tables
 
+BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
+
 
 def plain_components(rows, percent: int = 80, width: int = 5) -> Counter:
     sets = []
@@ -67,14 +69,14 @@ def test_odd_rows(spark):
 @pytest.mark.parametrize(("percent", "width"), [(80, 5), (55, 2)])
 def test_hot_columns_and_groups_larger_than_a_block(spark, percent, width):
     rows = odd_corpus()
-    with setting(spark, ROWS_PER_TASK_SETTING, "70"), setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+    with setting(spark, ROWS_PER_TASK_SETTING, "70"), setting(spark, BROADCAST_SETTING, "-1"):
         result = bag(jaccard_components(documents(spark, rows), threshold=percent / 100, width=width, block_rows=16))
     assert result == plain_components(rows, percent, width)
 
 
 def test_components_are_the_same_without_counting_links(spark):
     rows = odd_corpus()
-    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+    with setting(spark, BROADCAST_SETTING, "-1"):
         result = bag(jaccard_components(documents(spark, rows), count_links=False, block_rows=4))
     assert result == Counter(row[:-1] for row in plain_components(rows).elements())
 
@@ -114,6 +116,23 @@ def test_one_document_of_each_group_stays(spark):
     assert bag(kept, "doc_id", "first", "component_id") == {(key, "extra", "extra"): 1 for key in (2, 4, 5, 6)}
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_null_and_repeated_ids_neither_lose_nor_double_a_group(spark, broadcast_limit):
+    first, second, unnamed = (prose(seed, 100) for seed in range(3))
+    stays = [(1, first), (2, second), (None, unnamed), (None, "alone"), (None, None), (None, ""), (7, "hot")]
+    goes = [(2, f"{first} more"), (None, second), (None, unnamed), *[(7, "hot")] * 200, *[(8, "HOT")] * 200]
+    docs = documents(spark, stays + goes, "row_key", "count")
+    with setting(spark, ROWS_PER_TASK_SETTING, "70"), setting(spark, BROADCAST_SETTING, broadcast_limit):
+        kept = drop_near_duplicates(docs)
+        assert kept.dtypes == docs.dtypes and bag(kept, "doc_id", "text") == Counter(stays)
+
+
+def test_texts_are_not_shuffled_to_drop_a_few(spark):
+    kept = drop_near_duplicates(documents(spark, [(key, prose(key % 20, 60)) for key in range(30)]))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(20))
+    assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
 def test_the_query_finds_every_link(spark):
     data_dir = sample_tables("sf0.01")
     expected = plain_components(corpus_sql(data_dir, "SELECT doc_id, text FROM documents"))
