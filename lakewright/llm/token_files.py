@@ -31,6 +31,8 @@ _DOCUMENT = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("tokens", "<i8")])
 # Bytes of code, ids in the vocabulary, documents, blocks, tokens per block, and the magic word.
 _FOOTER = struct.Struct("<5q8s")
 _MAGIC = b"LWTOKEN1"
+# The digest of the token ids orders the rows of one id. The serial only lets a file end among identical rows.
+_ORDER = ("doc_id", "digest", "serial")
 
 _MIN_FILE_TOKENS = 1 << 18
 _SAMPLES_PER_FILE = 16
@@ -57,7 +59,8 @@ def write_token_files(
     A file holds about ``file_tokens``, or fewer where that keeps all tasks busy.
 
     A null or empty text is just its end id. Rows without id come first, and rows with the same id are all written,
-    in the order of their coded bytes. Other columns are ignored, and an empty table gives a manifest of no files.
+    in the order of a hash of their tokens. However many they are, they are divided among files like any others.
+    Other columns are ignored, and an empty table gives a manifest of no files.
     """
     spark = docs.sparkSession
     tasks.ship_library(spark)
@@ -74,12 +77,13 @@ def write_token_files(
     texts = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), F.col(text_column).alias("text"))
     with scratch_scope(spark):
         tokenized = texts.mapInArrow(tokenize, "doc_id bigint, tokens bigint, ids binary")
+        tokenized = tokenized.withColumns({"digest": F.xxhash64("ids"), "serial": F.monotonically_increasing_id()})
         tokenized = materialize(tokenized, "token-ids", compression="zstd")
         counts = _count_ids(tokenized, id_type, vocabulary)
         lengths = code_lengths(counts, max_code_bits)
         share = max(int(counts.sum()) // shuffle_partitions(spark), _MIN_FILE_TOKENS)
-        first_ids = _first_ids_of_files(tokenized, min(share, file_tokens))
-        coded = _coded(tokenized, id_type, lengths, first_ids, block_tokens)
+        file_starts = _file_starts(tokenized, min(share, file_tokens))
+        coded = _coded(tokenized, id_type, lengths, file_starts, block_tokens)
 
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if (first := next(batches, None)) is not None:
@@ -87,7 +91,7 @@ def write_token_files(
                 tokens = _write_file(_path(folder, file_no[0].as_py()), chain([first], batches), lengths, block_tokens)
                 yield pa.record_batch({"file_no": file_no, "documents": [len(tokens)], "tokens": [tokens.sum()]})
 
-        files = coded.repartitionById(len(first_ids) + 1, "file_no").sortWithinPartitions("doc_id", "code")
+        files = coded.repartitionById(len(file_starts) + 1, "file_no").sortWithinPartitions("doc_id", "digest", "code")
         files.mapInArrow(write, _MANIFEST_SCHEMA).write.parquet(f"{folder}/manifest")
 
 
@@ -167,13 +171,21 @@ def _count_ids(tokenized: DataFrame, id_type: np.dtype, vocabulary: int) -> np.n
     return counts
 
 
-def _first_ids_of_files(tokenized: DataFrame, file_tokens: int) -> np.ndarray:
-    """The document ids at which a new file begins, from a few documents per file that are drawn by their length."""
+def _sort_keys(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+    """The rows' ``_ORDER`` as records that NumPy compares as Spark does, null ids first."""
+    fields = [rows["doc_id"].is_valid(), *[rows[name].fill_null(0) for name in _ORDER]]
+    return np.rec.fromarrays([np.asarray(field) for field in fields])
+
+
+def _file_starts(tokenized: DataFrame, file_tokens: int) -> np.ndarray:
+    """The sort keys at which a new file begins, from a few documents per file that are drawn by their length."""
     spacing = max(file_tokens // _SAMPLES_PER_FILE, 1)
-    drawn = tokenized.where(F.isnotnull("doc_id") & (F.pmod(F.xxhash64("doc_id"), F.lit(spacing)) < F.col("tokens")))
-    drawn = drawn.groupBy("doc_id").agg(F.sum("tokens").alias("tokens")).toArrow().sort_by("doc_id")
-    files = arrays.balanced_slices(np.maximum(drawn["tokens"].to_numpy(), spacing), file_tokens)
-    return np.unique(drawn["doc_id"].to_numpy()[[file.start for file in files[1:]]])
+    drawn = tokenized.where(F.pmod(F.xxhash64("serial"), F.lit(spacing)) < F.col("tokens"))
+    drawn = drawn.select(*_ORDER, "tokens").toArrow()
+    keys = _sort_keys(drawn)
+    order = np.argsort(keys)
+    files = arrays.balanced_slices(np.maximum(drawn["tokens"].to_numpy()[order], spacing), file_tokens)
+    return keys[order[[file.start for file in files[1:]]]]
 
 
 def _blocks(document_starts: np.ndarray, block_tokens: int) -> tuple[np.ndarray, np.ndarray]:
@@ -183,7 +195,7 @@ def _blocks(document_starts: np.ndarray, block_tokens: int) -> tuple[np.ndarray,
 
 
 def _coded(
-    tokenized: DataFrame, id_type: np.dtype, lengths: np.ndarray, first_ids: np.ndarray, block_tokens: int
+    tokenized: DataFrame, id_type: np.dtype, lengths: np.ndarray, file_starts: np.ndarray, block_tokens: int
 ) -> DataFrame:
     """Each document's file and ``code``, with its ``checkpoints`` counted from the start of that code."""
 
@@ -194,11 +206,11 @@ def _coded(
             data, bits = code.encode(ids, starts)
             block_starts, blocks = _blocks(starts, block_tokens)
             checkpoints = bits[block_starts] - np.repeat(bits[starts[:-1]], blocks)
-            file_no = np.searchsorted(first_ids, batch["doc_id"].fill_null(-(2**63)).to_numpy(), "right")
             yield pa.record_batch(
                 {
-                    "file_no": file_no.astype(np.int32),
+                    "file_no": np.searchsorted(file_starts, _sort_keys(batch), "right").astype(np.int32),
                     "doc_id": batch["doc_id"],
+                    "digest": batch["digest"],
                     "tokens": batch["tokens"],
                     "code": arrays.packed(data, bits[starts] // 8),
                     "checkpoints": pa.ListArray.from_arrays(arrays.offsets_of(blocks), checkpoints),
@@ -206,7 +218,7 @@ def _coded(
             )
 
     return tokenized.mapInArrow(
-        encode, "file_no int, doc_id bigint, tokens bigint, code binary, checkpoints array<bigint>"
+        encode, "file_no int, doc_id bigint, digest bigint, tokens bigint, code binary, checkpoints array<bigint>"
     )
 
 

@@ -1,6 +1,7 @@
 """Huffman codes against all possible ones, and token files by reading them back."""
 
 import zlib
+from collections import Counter
 from itertools import accumulate, product
 
 import numpy as np
@@ -10,9 +11,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lakewright.llm import queries
+from lakewright.llm.arrays import offsets_of
 from lakewright.llm.encoder import tokenizer_file
 from lakewright.llm.huffman import CanonicalCode, code_lengths
-from lakewright.llm.arrays import offsets_of
 from lakewright.llm.token_files import TokenFile, read_token_files, write_token_files
 from tests.llm.support import ODD_TEXTS, corpus_sql, documents, plain_ids, prose, unpack_ids
 
@@ -84,3 +85,17 @@ def test_the_query_describes_every_document(spark, sample):
         expected.append((key, start, len(ids), zlib.crc32(ids)))
         start += len(ids)
     assert sorted(map(tuple, queries.token_file_round_trip(spark, sample).collect())) == expected
+
+
+def test_rows_that_share_an_id_are_divided_among_files(spark, tmp_path):
+    rows = [(key, prose(seed, 10)) for key in (None, 5) for seed in range(600)] + [(9, prose(0, 10))] * 600
+    results = []
+    for partitions in (1, 5):
+        folder, docs = str(tmp_path / str(partitions)), documents(spark, rows).repartition(partitions)
+        write_token_files(docs, tokenizer_file(VOCABULARY), folder, end_id=2, file_tokens=2000)
+        assert max(file.documents for file in spark.read.parquet(f"{folder}/manifest").collect()) < 200
+        results.append(sorted(read_token_files(spark, folder).collect(), key=lambda row: row.start))
+    assert results[0] == results[1]
+    assert [row.doc_id for row in results[0]] == [key for key, _ in rows]
+    decoded = Counter((row.doc_id, *unpack_ids(row.ids)) for row in results[0])
+    assert decoded == Counter((key, *plain_ids(VOCABULARY, text), 2) for key, text in rows)
