@@ -69,7 +69,7 @@ def write_archive(
 
     with scratch_scope(spark):
         revisits = _revisits(captures.where(F.length("payload") >= min_revisit_bytes))
-        records = captures.join(revisits, ["page_id", "digest"], "left").select(
+        records = salted_join(captures, revisits, ["page_id", "digest"], "left", salt_by=["url"]).select(
             _record_id("page_id").alias("record_id"), "page_id", _record(date).alias("record")
         )
         records.mapInArrow(write_bundles, INDEX_SCHEMA).write.parquet(f"{folder}/index")
