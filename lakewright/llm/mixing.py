@@ -1,7 +1,7 @@
 """Mixing the sources of a corpus to target weights by Poisson replication."""
 
 import operator
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lakewright.llm.expressions import free_name, let, running
 from lakewright.operators.skew import salted_join
-from lakewright.runtime.workspace import materialize
+from lakewright.runtime.workspace import materialize, materialize_and_measure
 from lakewright.session import shuffle_partitions
 
 _BYTES_PER_TASK = 128 << 20
@@ -70,34 +70,65 @@ def mix_sources(
 
     Adds ``target_share``, ``repetition_rate``, ``copy_no`` (from 0) and ``shuffle_key``, in place of any columns
     of these names; all others pass through. A null source is a source of its own. Null and empty texts have no size
-    but are drawn like the rest of their source. A row without id is drawn by its text, and repeated rows get equal
-    draws. An empty table, or weights that are all 0, give an empty result.
+    but are drawn like the rest of their source. Rows with a null or repeated id, identical ones too, are each drawn and
+    placed by themselves, so however many they are, they upset no share and crowd no task. An empty table, or
+    weights that are all 0, give an empty result.
     """
     rates = repetition_rates(docs, weight, epochs=epochs, source_column=source_column, text_column=text_column)
     rate = F.col("repetition_rate")
     top_rate, mixed_bytes = rates.agg(F.max(rate), F.sum(rate * F.col("size"))).first()
     tasks = max(shuffle_partitions(docs.sparkSession), ceil((mixed_bytes or 0) / _BYTES_PER_TASK))
 
+    key, cdf, count, twin = (free_name(docs, name) for name in ("source_key", "cdf", "copies", "twin"))
+    docs = _told_apart(docs, twin, id_column, text_column, tasks)
     # Within a struct, null sources are equal.
-    key, cdf, count = (free_name(docs, name) for name in ("source_key", "cdf", "copies"))
     tables = rates.where(rate > 0).select(F.struct("source").alias(key), "target_share", rate, _cdf(rate).alias(cdf))
     keyed = docs.drop("target_share", "repetition_rate").withColumn(key, F.struct(F.col(source_column).alias("source")))
     rated = salted_join(keyed, materialize(tables, "rates"), [key], salt_by=[id_column])
 
-    identity = [F.lit(seed), F.col(id_column), F.when(F.isnull(id_column), F.col(text_column))]
+    identity = [F.lit(seed), F.col(id_column), F.col(twin)]
     inverse = let(_uniform(*identity), lambda draw: F.size(F.filter(cdf, lambda chance: chance <= draw)))
     counted = rated.withColumn(count, _least_count(rate) + inverse).drop(key, cdf).where(F.col(count) > 0)
 
-    last, copy_no = F.col(count) - 1, F.col("copy_no")
-    lots = counted.withColumn("copy_no", F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_PER_TASK))))
-    if (top_rate or 0) > _COPIES_PER_TASK:
-        lots = lots.repartition(tasks, *identity, copy_no)
-    copies = lots.withColumn("copy_no", F.explode(F.sequence(copy_no, F.least(copy_no + _COPIES_PER_TASK - 1, last))))
-    placed = copies.drop(count).withColumn("shuffle_key", _uniform(*identity, copy_no))
+    copies = _replicated(counted, count, "copy_no", identity, tasks if (top_rate or 0) > _COPIES_PER_TASK else None)
+    placed = copies.withColumn("shuffle_key", _uniform(*identity, F.col("copy_no"))).drop(twin)
     # The keys are uniform, so equal ranges are balanced without the sampling pass of a range partitioner.
     return placed.repartitionById(tasks, (F.col("shuffle_key") * tasks).cast("int")).sortWithinPartitions("shuffle_key")
 
 
+def _told_apart(docs: DataFrame, twin: str, id_column: str, text_column: str, tasks: int) -> DataFrame:
+    """Add the column ``twin``: null where the id is unique, else a hash of the row and its number among its equals.
+
+    Only ids are shuffled to find such rows. Identical ones are counted and made anew, since a window that numbered
+    them would take them all into one task.
+    """
+    key = free_name(docs, "id_key")
+    keyed = docs.withColumn(key, F.struct(F.col(id_column).alias("id")))
+    unclear = keyed.groupBy(key).count().where((F.col("count") > 1) | F.col(key).id.isNull()).select(key)
+    unclear, found = materialize_and_measure(unclear, "unclear-ids", ids=F.count("*"))
+    no_twin = F.lit(None).cast("bigint")
+    if not found["ids"]:
+        return docs.withColumn(twin, no_twin)
+
+    def matched(how: str) -> DataFrame:
+        return salted_join(keyed, unclear, [key], how, salt_by=[text_column]).drop(key)
+
+    content = F.xxhash64(F.col("row").cast("string"))
+    equals = matched("left_semi").select(F.struct("*").alias("row")).groupBy("row").count()
+    twins = _replicated(equals, "count", "number", [content], tasks).select("row.*", F.xxhash64(content, "number"))
+    return matched("left_anti").withColumn(twin, no_twin).union(twins)
+
+
+def _replicated(rows: DataFrame, count: str, number: str, identity: Sequence[Column], tasks: int | None) -> DataFrame:
+    """Each row ``count`` times, with its ``number`` from 0. Given ``tasks``, the work is dealt out to them in lots."""
+    first, last = F.col(number), F.col(count) - 1
+    lot = F.greatest(F.ceil(F.sqrt(count)), F.lit(_COPIES_PER_TASK))
+    lots = rows.withColumn(number, F.explode(F.sequence(F.lit(0), last, lot)))
+    if tasks:
+        lots = lots.repartition(tasks, *identity, first)
+    return lots.withColumn(number, F.explode(F.sequence(first, F.least(first + lot - 1, last)))).drop(count)
+
+
 def _uniform(*values: Column) -> Column:
     """A number in [0, 1) that looks random and follows from ``values``."""
     return F.shiftrightunsigned(F.xxhash64(*values), 11) / float(2**53)

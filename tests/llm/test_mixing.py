@@ -64,16 +64,31 @@ def test_rates_follow_bytes(spark):
 
 def test_odd_rows(spark):
     rows = [(1, None, "a"), (2, "", "a"), (None, "no id", "a"), (3, "x" * 500_000, "a"), *[(4, "twice", "a")] * 2]
-    docs = documents(spark, rows, "copy_no", "repetition_rate", "cdf", "size", "copies", "a.b")
+    docs = documents(spark, rows, "copy_no", "repetition_rate", "cdf", "size", "copies", "a.b", "row", "count", "twin")
     result = mix_sources(docs, tempered_weights(1), epochs=20)
     assert set(result.columns) == {*docs.columns, "target_share", "shuffle_key"}
     drawn = bag(result, "doc_id", "text", "source", "cdf", "size", "copies", "`a.b`")
     assert drawn.keys() == {(*row, *["extra"] * 4) for row in rows}
-    assert set(bag(result.where("doc_id = 4"), "copy_no").values()) == {2}
+    assert bag(result, "row", "count", "twin").keys() == {("extra",) * 3}
+    assert bag(result.where("copy_no = 0"), "doc_id", "text", "source") == Counter(rows)
     assert not bag(mix_sources(docs, fixed_weights({"a": 0})))
     assert not bag(mix_sources(documents(spark, []), tempered_weights(0.5)))
 
 
+@pytest.mark.usefixtures("tiny_tasks")
+def test_a_flood_of_identical_rows_upsets_no_share_and_crowds_no_task(spark):
+    floods = [(0, "ten bytes.", "repeated"), (None, "ten bytes.", "unnamed")] * 2000
+    docs = documents(spark, [*floods, *[(key, "ten bytes.", "plain") for key in range(1, 2001)]])
+    result = mix_sources(docs, tempered_weights(0))
+    drawn = result.collect()
+    shares = Counter(row.source for row in drawn)
+    assert shares == pytest.approx({"repeated": 2000, "unnamed": 2000, "plain": 2000}, rel=0.08)
+    loads = bag(result.select(F.spark_partition_id())).values()
+    assert max(loads) < 1.25 * min(loads)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        assert mix_sources(docs.repartition(5), tempered_weights(0)).collect() == drawn
+
+
 def test_the_query_returns_whole_documents(spark, sample):
     docs = queries.read_corpus_table(spark, sample, "documents")
     drawn, given = bag(queries.source_mix(spark, sample), *docs.columns), bag(docs)
