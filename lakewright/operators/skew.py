@@ -58,6 +58,9 @@ def salted_join(
     salts = _SALTS_PER_TASK * shuffle_partitions(facts.sparkSession)
     scatter = F.hash(*(salt_by or facts.columns)).cast("bigint") + F.spark_partition_id()
     salt = F.pmod(scatter, F.lit(salts)).cast("int")
-    salted = facts.withColumn("_salt", F.when(large, salt).otherwise(0))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(large, salts - 1).otherwise(0))))
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+    name, taken = "_salt", {column.lower() for column in (*facts.columns, *lookup.columns)}
+    while name in taken:
+        name += "_"
+    salted = facts.withColumn(name, F.when(large, salt).otherwise(0))
+    copied = lookup.withColumn(name, F.explode(F.sequence(F.lit(0), F.when(large, salts - 1).otherwise(0))))
+    return salted.join(copied, [*keys, name], how).drop(name)

@@ -147,3 +147,11 @@ def test_greatest_rows_never_mix_versions(spark):
     rows = [(1, 5, None, "z"), (1, 5, "a", None), (1, None, "z", "z"), (2, None, None, None)]
     versions = frame(spark, "id int, sent int, a string, b string", rows)
     assert bag(greatest_rows(versions, ["id"], ["sent"])) == Counter([rows[1], rows[3]])
+
+
+@pytest.mark.usefixtures("tiny_tasks")
+def test_a_salted_join_keeps_columns_named_like_its_salt(spark):
+    facts = frame(spark, "key int, _salt string", [(1, "fact")] * 50)
+    lookup = frame(spark, "key int, _SALT_ string", [(1, "lookup")])
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        assert bag(salted_join(facts, lookup, ["key"])) == {(1, "fact", "lookup"): 50}
