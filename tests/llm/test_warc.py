@@ -93,6 +93,15 @@ def test_damage_to_a_frame_is_noticed_and_spares_the_others():
         FrameReader(pa.BufferReader(stream.getvalue()[:-2]))
 
 
+@pytest.mark.usefixtures("tiny_tasks")
+def test_floods_of_identical_rows_each_get_one_record(spark, tmp_path):
+    pages = frame(spark, PAGES, [(key, "http://a.example/", "h" * 200) for key in (None, 1, 2)] * 40)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        warc.write_archive(pages, str(tmp_path))
+    records = bag(warc.read_archive(spark, str(tmp_path)), "page_id", "record_type", "refers_to")
+    assert records == {(None, "response", None): 40, (1, "response", None): 40, (2, "revisit", 1): 40}
+
+
 def test_no_pages_give_an_empty_archive(spark, tmp_path):
     warc.write_archive(frame(spark, PAGES, []), str(tmp_path))
     assert warc.read_archive(spark, str(tmp_path)).collect() == []
