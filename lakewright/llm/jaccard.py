@@ -31,7 +31,7 @@ from lakewright.llm.incidence import BLOCK_SCHEMA, SparseRows, overlaps
 from lakewright.operators.components import connected_components
 from lakewright.operators.skew import salted_join
 from lakewright.runtime.sizes import rows_per_task
-from lakewright.runtime.tasks import ship_library
+from lakewright.runtime.tasks import returning_memory, ship_library
 from lakewright.runtime.workspace import materialize, materialize_and_measure, scratch_scope
 from lakewright.session import setting, shuffle_partitions
 
@@ -136,6 +136,7 @@ def drop_near_duplicates(
 def _members(texts: DataFrame, width: int) -> DataFrame:
     """The set of each document, as its ``digest`` and ``size``."""
 
+    @returning_memory
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rebatched(batches, "text", _TEXT_BYTES_AT_ONCE):
             rows = SparseRows.of_texts(batch["text"], width)
@@ -158,6 +159,7 @@ def _shared_entries(texts: DataFrame, width: int, documents: int, entries: int)
         places = pc.index_in(columns, pa.array(hot_columns))
         return np.asarray(places.is_valid()), hot_frequencies[places.drop_null().to_numpy()]
 
+    @returning_memory
     def deal_by_column(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rebatched(batches, "text", _TEXT_BYTES_AT_ONCE):
             rows = SparseRows.of_texts(batch["text"], width).distinct()
@@ -187,6 +189,7 @@ def _hot_columns(texts: DataFrame, width: int, documents: int) -> tuple[np.ndarr
     if documents <= limit:
         return np.empty(0, np.int64), np.empty(0)
 
+    @returning_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rebatched(batches, "text", _TEXT_BYTES_AT_ONCE):
             columns, counts = np.unique(SparseRows.of_texts(batch["text"], width).columns, return_counts=True)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lakewright.llm.arrays import offsets_of, packed, places_within, rebatched
 from lakewright.llm.encoder import load_encoder
 from lakewright.runtime.sizes import estimated_bytes
-from lakewright.runtime.tasks import ship_library
+from lakewright.runtime.tasks import returning_memory, ship_library
 
 POOL_BYTES = 16 << 20
 # Input partitions are merged until they are about this large, since every task leaves a last sequence part empty.
@@ -53,6 +53,7 @@ def pack_documents(
         raise ValueError("a window must hold at least one token")
     ship_library(docs.sparkSession)
 
+    @returning_memory
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequences_before = 0
         for pool in rebatched(batches, "text", pool_bytes):

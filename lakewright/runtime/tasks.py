@@ -1,4 +1,4 @@
-"""What Python tasks need on a cluster: this library, and files in shared storage.
+"""What Python tasks need on a cluster: this library, files in shared storage, and a tidy worker.
 
 Tasks reach files through Arrow, which knows mounted folders, HDFS, S3, Google Cloud Storage and Azure.
 """
@@ -6,9 +6,9 @@ Tasks reach files through Arrow, which knows mounted folders, HDFS, S3, Google C
 import io
 import uuid
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import lru_cache
+from functools import lru_cache, wraps
 from pathlib import Path
 from threading import Lock
 
@@ -20,6 +20,8 @@ import lakewright
 from lakewright.runtime import filesystem
 from lakewright.runtime.workspace import shared_folder
 
+ArrowTask = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 _supplied_applications: set[str] = set()
 _supplying = Lock()
 
@@ -42,6 +44,22 @@ def ship_library(spark: SparkSession) -> None:
         _supplied_applications.add(context.applicationId)
 
 
+def returning_memory(task: ArrowTask) -> ArrowTask:
+    """Make a function for ``mapInArrow`` give its working memory back to the system when it ends.
+
+    Python workers outlive their tasks, and Arrow's allocator and the C library's each keep what was freed for their
+    own later use. An idle worker would go on holding the peaks of both, on top of whatever its executor needs next.
+    """
+
+    @wraps(task)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    return run
+
+
 def open_file(uri: str) -> pa.NativeFile:
     """A file in shared storage, for random access."""
     store, path = locate(uri)
