@@ -3,6 +3,8 @@
 A window sends all rows of a key to one task. Here only the ordinary keys take that way.
 Oversized keys are cut into consecutive slices by Spark's range partitioner; each slice is
 windowed alone and then given one summary of the slices before or after it.
+
+On both ways the number of tasks follows the number of rows, so a task's memory does not grow with the input.
 """
 
 from __future__ import annotations
@@ -13,9 +15,10 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from lakewright.operators.skew import in_large_group
+from lakewright.operators.skew import group_sizes
+from lakewright.runtime.sizes import rows_per_task, tasks_for_rows
 from lakewright.runtime.workspace import materialize
-from lakewright.session import shuffle_partitions
+from lakewright.session import SHUFFLE_PARTITIONS_SETTING, setting, shuffle_partitions
 
 _SLICE = "_slice"
 _CARRY = "_carry"
@@ -41,7 +44,8 @@ class Sequences:
     keys: tuple[str, ...]
     order: tuple[str, ...]
     whole: DataFrame
-    sliced: DataFrame | None
+    sliced: DataFrame | None = None
+    slices: int = 0
 
     @classmethod
     def of(
@@ -54,10 +58,7 @@ class Sequences:
         """
         if not keys:
             return cls.of(rows.withColumn("_all", F.lit(0)), ["_all"], order)
-        large = in_large_group(rows if sized_by is None else sized_by, keys)
-        if large is None:
-            return cls(tuple(keys), tuple(order), rows, None)
-        return cls(tuple(keys), tuple(order), rows.where(~large), _slices(rows.where(large), [*keys, *order]))
+        return cls._arranged(rows, keys, order, rows if sized_by is None else sized_by)
 
     @classmethod
     def merging_ties(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], *merged: Column) -> Sequences:
@@ -69,10 +70,31 @@ class Sequences:
         def merge(part: DataFrame) -> DataFrame:
             return part.groupBy(*keys, *order).agg(*merged) if merged else part.select(*keys, *order).distinct()
 
-        large = in_large_group(rows, keys)
+        return cls._arranged(rows, keys, order, rows, merge)
+
+    @classmethod
+    def _arranged(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        sized_by: DataFrame,
+        merge: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> Sequences:
+        spark = rows.sparkSession
+        large, large_rows, ordinary_rows = group_sizes(sized_by, keys)
         ordinary = rows if large is None else rows.where(~large)
-        sliced = None if large is None else _slices(merge(rows.where(large)), [*keys, *order])
-        return cls(tuple(keys), tuple(order), merge(ordinary.repartition(*keys)), sliced)
+        if ordinary_rows > rows_per_task(spark):
+            # Left alone, Spark sizes tasks by compressed bytes, a small part of what hashing and sorting the rows take.
+            ordinary = ordinary.repartition(tasks_for_rows(spark, ordinary_rows), *keys)
+        elif merge:
+            ordinary = ordinary.repartition(*keys)
+        whole = merge(ordinary) if merge else ordinary
+        if large is None:
+            return cls(tuple(keys), tuple(order), whole)
+        oversized = merge(rows.where(large)) if merge else rows.where(large)
+        slices = max(tasks_for_rows(spark, large_rows), shuffle_partitions(spark))
+        return cls(tuple(keys), tuple(order), whole, _slices(oversized, [*keys, *order], slices), slices)
 
     @property
     def rows(self) -> DataFrame:
@@ -120,7 +142,7 @@ class Sequences:
         if self.sliced is None:
             return replace(self, whole=whole)
 
-        # One row per oversized key and slice: at most twice the number of shuffle partitions.
+        # One row per oversized key and slice: fewer than there are such keys and slices together.
         slice_id = F.struct(*self.keys, _SLICE)
         other_slices = _earlier(Window.partitionBy(*self.keys).orderBy(direction(_SLICE)))
         carries = (
@@ -129,7 +151,7 @@ class Sequences:
             .select(slice_id.alias("_slice_id"), fold.aggregate(F.col(_CARRY)).over(other_slices).alias(_CARRY))
         )
         sliced = (
-            self.sliced.repartitionById(shuffle_partitions(self.sliced.sparkSession), _SLICE)
+            self.sliced.repartitionById(self.slices, _SLICE)
             .withColumn(name, in_window(Window.partitionBy(_SLICE, *self.keys).orderBy(*order)))
             .join(F.broadcast(carries), slice_id == F.col("_slice_id"))
             .withColumn(name, fold.combine(F.col(name), F.col(_CARRY)))
@@ -144,10 +166,12 @@ def numbered(values: DataFrame, name: str) -> DataFrame:
     return counted.withColumn(name, F.coalesce(name, F.lit(0)))
 
 
-def _slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def _slices(rows: DataFrame, order: Sequence[str], slices: int) -> DataFrame:
     """The ranges come from a sample, so the slice numbers are written down before anything relies on them."""
-    ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *order)
-    return materialize(ranges.withColumn(_SLICE, F.spark_partition_id()), "slices")
+    ranges = rows.repartitionByRange(slices, *order)
+    # The shuffle that merges ties takes its number of tasks from the session.
+    with setting(rows.sparkSession, SHUFFLE_PARTITIONS_SETTING, str(slices)):
+        return materialize(ranges.withColumn(_SLICE, F.spark_partition_id()), "slices")
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:

@@ -1,6 +1,7 @@
 """Finding and splitting groups that are too large for one task."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,22 +16,42 @@ _MIN_BYTES_PER_ROW = 8
 _SALTS_PER_TASK = 4
 
 
-def in_large_group(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition on ``keys`` that holds for the oversized groups of ``rows``, or None if there are none.
+class GroupSizes(NamedTuple):
+    """A condition that holds for the oversized groups, None if there are none, and the rows in and outside them."""
+
+    large: Column | None = None
+    large_rows: int = 0
+    ordinary_rows: int = 0
+
+
+def group_sizes(rows: DataFrame, keys: Sequence[str], *, most_groups: int | None = None) -> GroupSizes:
+    """Find the oversized groups of ``rows``, or only the ``most_groups`` largest. Both counts are 0 if all fit a task.
 
     Sizes are estimated from a thin sample of the key columns. They only steer where rows
-    are processed, so an error costs time and never changes a result. At most one group per
-    shuffle partition is picked: any further one is smaller than an average partition.
+    are processed, so an error costs time and never changes a result.
     """
-    spark = rows.sparkSession
-    limit = rows_per_task(spark)
+    limit = rows_per_task(rows.sparkSession)
     if estimated_bytes(rows) < limit * _MIN_BYTES_PER_ROW:
-        return None
+        return GroupSizes()
     fraction = min(1.0, _SAMPLED_ROWS_PER_LARGE_GROUP / limit)
     fingerprint = F.xxhash64(*keys)
-    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(fingerprint.alias("fingerprint")).count()
-    largest = sizes.where(F.col("count") > limit * fraction).orderBy(F.desc("count")).take(shuffle_partitions(spark))
-    return fingerprint.isin([group.fingerprint for group in largest]) if largest else None
+    sampled = rows.select(*keys).sample(fraction, seed=0).select(fingerprint.alias("fingerprint"))
+    oversized = sampled.rollup("fingerprint").count().where(F.col("count") > limit * fraction)
+    if most_groups is not None:
+        oversized = oversized.orderBy(F.desc("count")).limit(most_groups + 1)
+    sizes = {group: round(count / fraction) for group, count in oversized.collect()}
+    # A hash is never null, so null marks the rollup's total.
+    all_rows = sizes.pop(None, 0)
+    large_rows = sum(sizes.values())
+    return GroupSizes(fingerprint.isin(list(sizes)) if sizes else None, large_rows, max(all_rows - large_rows, 0))
+
+
+def in_large_group(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A condition on ``keys`` that holds for the oversized groups of ``rows``, or None if there are none.
+
+    At most one group per shuffle partition is picked: any further one is smaller than an average partition.
+    """
+    return group_sizes(rows, keys, most_groups=shuffle_partitions(rows.sparkSession)).large
 
 
 def salted_join(

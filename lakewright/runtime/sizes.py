@@ -35,6 +35,12 @@ def spread(scan: DataFrame, below_bytes_per_core: int = _SPREAD_BELOW_BYTES_PER_
     return scan.repartition(cores) if estimated_bytes(scan) < cores * below_bytes_per_core else scan
 
 
+def tasks_for_rows(spark: SparkSession, rows: int) -> int:
+    """The number of tasks that keeps each within :func:`rows_per_task`, with equally many for every core."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(ceil(rows / (cores * rows_per_task(spark))), 1)
+
+
 def tasks_for_text(spark: SparkSession, total_bytes: int) -> int:
     """The number of tasks that text files of ``total_bytes`` and the cluster's cores call for.
 

@@ -114,6 +114,17 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark):
         assert largest_task(previous.where((F.col("key") == -1) & F.col("previous").isNotNull())) < 8_000
 
 
+@pytest.mark.parametrize("arranged", [Sequences.of, Sequences.merging_ties])
+@pytest.mark.parametrize("rows_per_key", [4, 10**9], ids=["ordinary_keys", "one_oversized_key"])
+def test_more_rows_make_more_tasks_instead_of_larger_ones(spark, arranged, rows_per_key):
+    rows = spark.range(48_000).withColumn("key", F.floor(F.col("id") / rows_per_key))
+    with setting(spark, ROWS_PER_TASK_SETTING, "2000"):
+        found = arranged(rows, ["key"], ["id"]).previous("previous").rows
+        assert largest_task(found.where(F.isnotnull("previous"))) < 3000
+        expected = Counter((step, step - 1 if step % rows_per_key else None) for step in range(48_000))
+        assert bag(found, "id", "previous.id") == expected
+
+
 @pytest.mark.usefixtures("any_task_size")
 def test_exact_quantiles(skewed):
     values = {}
